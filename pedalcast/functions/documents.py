@@ -1,0 +1,34 @@
+"""Strict reading of JSON documents."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_object(text: Column, members: str) -> Column:
+    """Parse a text under a declared schema, or give null unless it is one whole, valid JSON object.
+
+    `from_json` alone stops after the first value and ignores what follows. So the text is parsed as the first item of
+    a list whose second item is its checksum: only if nothing lies between the two does the checksum come back.
+    """
+    checksum = F.xxhash64(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]"))
+    parsed = F.from_json(listed, f"ARRAY<STRUCT<{members}, _checksum BIGINT>>", _STRICT)
+
+    def document(items: Column) -> Column:
+        whole = (F.array_size(items) == 2) & (F.get(items, 1)["_checksum"] == checksum)
+        return F.when(whole, F.get(items, 0))
+
+    # `transform` over a single item binds the parser's result to a name, so that it runs once.
+    return F.get(F.transform(F.array(parsed), document), 0)
+
+
+def json_type(member: Column) -> Column:
+    """What a member declared as VARIANT holds: `number`, `string`, `null` or `other`. Null if the key was absent."""
+    kind = F.substring_index(F.schema_of_variant(member), "(", 1)
+    names = {"BIGINT": "number", "DECIMAL": "number", "DOUBLE": "number", "STRING": "string", "VOID": "null"}
+    known = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return F.when(member.isNotNull(), F.coalesce(F.try_element_at(known, kind), F.lit("other")))

@@ -1,0 +1,22 @@
+"""Statistical aggregates that give null, rather than NaN or an error, where they are undefined."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pedalcast.functions.numbers import clamp
+
+# Sums and means of equal values can differ by this fraction through the order of addition alone.
+_FLOAT_NOISE = 1e-13
+
+
+def varies(value: Column) -> Column:
+    """Aggregate: whether a series is not constant."""
+    return F.max(value) - F.min(value) > F.max(F.abs(value)) * _FLOAT_NOISE
+
+
+def correlation(first: Column, second: Column) -> Column:
+    """Aggregate: Pearson's correlation, null if either series is constant."""
+    ratio = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
+    return F.when(varies(first) & varies(second), clamp(ratio, -1.0, 1.0))
