@@ -78,7 +78,7 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
     complete = F.filter(zipped, lambda slot: all_of(slot[name].isNotNull() & ~F.isnan(slot[name]) for name in SERIES))
     return (
         payloads.withColumns({"status": payload_status(), "grid_slots": _grid_slots()})
-        .withColumn("complete_slots", F.when(F.col("status") == "valid", F.array_size(complete)))
+        .withColumn("complete_slots", F.when(F.col("status") == "valid", F.array_size(complete).cast("long")))
         .drop("variables")
     )
 
