@@ -33,23 +33,17 @@ INTEGER_TEXT = r"\A[+-]?[0-9]++\z"
 DECIMAL_TEXT = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def is_placeholder(value: Column, data_type: T.DataType) -> Column:
-    """Whether a value that is not null still says nothing: a missing marker in text, or NaN."""
-    if isinstance(data_type, T.StringType):
-        return value.isin(*MISSING_MARKERS)
-    if isinstance(data_type, T.DoubleType | T.FloatType):
-        return F.isnan(value)
-    return F.lit(False)
-
-
-def is_missing(value: Column, data_type: T.DataType) -> Column:
-    """Whether a value is null or a placeholder. The answer itself is never null."""
-    return value.isNull() | is_placeholder(value, data_type)
-
-
-def is_missing_text(text: Column) -> Column:
-    """Whether a text is null or a missing marker."""
-    return is_missing(text, T.StringType())
+def is_missing(schema: T.StructType, *columns: str) -> Column:
+    """Whether any of some columns is null, NaN or a missing marker. The answer itself is never null."""
+    # One SQL text, because building its hundreds of literals one call at a time takes longer than a small job does.
+    tests = []
+    for name in columns:
+        tests.append(f"`{name}` IS NULL")
+        if isinstance(schema[name].dataType, T.StringType):
+            tests.append(f"`{name}` IN {MISSING_MARKERS}")
+        elif isinstance(schema[name].dataType, T.DoubleType | T.FloatType):
+            tests.append(f"isnan(`{name}`)")
+    return F.expr(" OR ".join(tests))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -84,7 +84,8 @@ def report_skipped_archives(statuses: DataFrame, target: Table, part: str | None
 def _read_records(
     month_ranges: DataFrame, landing: Landing, target: Table, publisher: Publisher
 ) -> tuple[DataFrame, LoadReport]:
-    statuses, records = archives.extract(read_archives(landing, month_manifest(month_ranges, publisher)))
+    manifest = month_manifest(month_ranges, publisher)
+    statuses, records = archives.extract(manifest, read_archives(landing, manifest))
     report = report_skipped_archives(statuses, target)
     if not report.inputs_loaded:
         log.warning("no archive could be loaded; %s is left as it was", target.location)

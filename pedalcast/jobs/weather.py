@@ -22,7 +22,7 @@ from pedalcast.operators.merge import upsert
 from pedalcast.plans import hourly, polls
 from pedalcast.sources.landing import Landing
 from pedalcast.sources.tables import Table
-from pedalcast.workspace import materialize
+from pedalcast.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -95,9 +95,6 @@ def quarantine_polls(parsed: DataFrame, quarantine: Table, part: str | None = No
 @contextmanager
 def parsed_polls(landed: DataFrame, target: Table, part: str | None = None) -> Iterator[DataFrame]:
     """Parse polls once for several uses, and list the rejected ones in the target's companion `rejected_polls`."""
-    parsed = polls.parse(landed).persist()
-    try:
+    with cached(polls.parse(landed)) as parsed:
         quarantine_polls(parsed, target.companion("rejected_polls"), part)
         yield parsed
-    finally:
-        parsed.unpersist()

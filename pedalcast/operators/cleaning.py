@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.functions.labels import any_of
 from pedalcast.functions.missing import is_missing
 from pedalcast.operators.joins import lookup
 from pedalcast.workspace import materialize
@@ -19,7 +18,7 @@ from pedalcast.workspace import materialize
 
 def missing_flags(rows: DataFrame, columns: Sequence[str] | None = None) -> dict[str, Column]:
     """For each of `columns` (default: all), whether its value is null, NaN or a missing marker."""
-    return {name: is_missing(F.col(name), rows.schema[name].dataType) for name in columns or rows.columns}
+    return {name: is_missing(rows.schema, name) for name in columns or rows.columns}
 
 
 def nullify_missing(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -29,7 +28,7 @@ def nullify_missing(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 def drop_incomplete_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop the rows in which any of `columns` (default: all) is missing."""
-    return rows.where(~any_of(missing_flags(rows, columns).values()))
+    return rows.where(~is_missing(rows.schema, *columns or rows.columns))
 
 
 def count_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,7 +43,7 @@ def singleton_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def tally_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with its number of `copies`. The other columns are meaningful only where that is 1."""
-    others = [F.first(name).alias(name) for name in rows.columns if name not in keys]
+    others = [F.expr(f"first(`{name}`) AS `{name}`") for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(F.count("*").alias("copies"), *others)
 
 
@@ -55,7 +54,7 @@ def drop_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep each key's row with the highest `order`, nulls included. Rows that tie must be identical."""
-    others = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
+    others = [F.expr(f"max_by(`{name}`, `{order}`) AS `{name}`") for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*others).select(*rows.columns)
 
 

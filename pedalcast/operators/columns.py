@@ -43,14 +43,14 @@ def union_by_name(*tables: DataFrame) -> DataFrame:
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
 
 
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """`withColumns` for costly expressions that later filters will test.
+def computed_once(rows: DataFrame, costly: Sequence[str]) -> DataFrame:
+    """Keep later filters from computing some columns again. Those columns move to the end.
 
     The optimizer pushes a filter below a projection by copying the projection's expressions into it, so a parser would
     run once more for every mention. It cannot do that to the output of a generator.
     """
-    untouched = [name for name in rows.columns if name not in columns]
-    return rows.select(*untouched, F.inline(F.array(F.struct(*named(columns)))))
+    others = (f"`{name}`" for name in rows.columns if name not in costly)
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(costly)})))")
 
 
 def arrays_to_rows(rows: DataFrame, arrays: Sequence[str], position: str = "slot") -> DataFrame:

@@ -58,6 +58,7 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: s
     sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
     hot = F.broadcast(materialize(sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    salt = F.when(salts > 1, F.pmod(F.xxhash64(*facts.columns), salts)).otherwise(0)
+    spread = facts.join(hot, keys, "left").withColumn("_salt", salt)
     copied = dimension.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")

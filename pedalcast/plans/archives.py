@@ -1,6 +1,6 @@
 """From trip archives to load statuses, ride records and profiles of the files' columns.
 
-Every function takes manifest rows that carry `zip_bytes`, as `sources.archives.read_archives` returns them.
+Every function takes a manifest of the archives to expect, and the names and bytes of those that have landed.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from pedalcast import schemas
 from pedalcast.functions.labels import first_label
-from pedalcast.functions.missing import DECIMAL_TEXT, INTEGER_TEXT, is_missing_text, parse_decimal
+from pedalcast.functions.missing import DECIMAL_TEXT, INTEGER_TEXT, parse_decimal
 from pedalcast.functions.numbers import total
 from pedalcast.operators.cleaning import nullify_missing
-from pedalcast.operators.columns import named
-from pedalcast.sources.archives import unpack
-from pedalcast.workspace import materialize
+from pedalcast.operators.columns import union_by_name
+from pedalcast.sources.archives import examine, read_columns, read_records
+from pedalcast.workspace import materialize, materialize_measuring
 
-_SOURCE_COLUMNS = schemas.RIDE_SOURCE.names
 _COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
 
 
@@ -30,46 +29,41 @@ class Extract(NamedTuple):
     records: DataFrame
 
 
-def load_statuses(archives: DataFrame) -> DataFrame:
-    """Whether each archive loads or why it is skipped, and how many rows it brings."""
-    return _statuses(unpack(archives))
+def load_statuses(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """Whether each expected archive loads or why it is skipped, and how many rows it brings."""
+    return _statuses(examine(manifest, landed), _absent(manifest, landed))
 
 
-def extract(archives: DataFrame) -> Extract:
-    """Decode the archives once, for both results. Columns are found by header name, and a bad archive is skipped whole."""
-    described = ["place_id", "file_month", "archive_name", "status", "n_records"]
-    positions = {name: (F.array_position("header", name) - 1).cast("int") for name in _SOURCE_COLUMNS}
-    fields = (
-        unpack(archives, with_records=["loaded"])
-        .select(*described, *named(positions), "records")
-        .select(*described, *_SOURCE_COLUMNS, F.explode_outer("records").alias("record"))
-        .select(*described, *named({name: F.get("record", F.col(name)) for name in _SOURCE_COLUMNS}))
-    )
-    typed = nullify_missing(fields, [name for name in _SOURCE_COLUMNS if name not in _COORDINATES])
-    decoded = materialize(typed.withColumns({name: parse_decimal(F.col(name)) for name in _COORDINATES}))
-    is_record = F.col("status").isNull()
-    return Extract(_statuses(decoded.where(~is_record)), decoded.where(is_record).select(*schemas.RIDE_EXTRACT.names))
+def extract(manifest: DataFrame, landed: DataFrame, more_to_come: bool = False) -> Extract:
+    """Read the archives that load, finding columns by header name. With `more_to_come`, none is reported absent."""
+    verdicts = materialize(examine(manifest, landed))
+    texts = read_records(verdicts.where(F.col("status") == "loaded"), landed)
+    typed = nullify_missing(texts, [name for name in schemas.RIDE_SOURCE.names if name not in _COORDINATES])
+    records = typed.withColumns({name: parse_decimal(F.col(name)) for name in _COORDINATES})
+    return Extract(_statuses(verdicts) if more_to_come else _statuses(verdicts, _absent(manifest, verdicts)), records)
+
+
+def _absent(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    return manifest.join(landed.select("archive_name"), "archive_name", "left_anti").withColumn("status", F.lit("absent"))
 
 
-def _statuses(verdicts: DataFrame) -> DataFrame:
+def _statuses(*verdicts: DataFrame) -> DataFrame:
     n_rows = F.when(F.col("status") == "loaded", F.col("n_records")).otherwise(0)
-    return verdicts.select("place_id", "file_month", "archive_name", "status", n_rows.alias("n_rows"))
+    return union_by_name(*verdicts).select("place_id", "file_month", "archive_name", "status", n_rows.alias("n_rows"))
 
 
-def column_types(archives: DataFrame) -> DataFrame:
+def column_types(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     """The type that a reader without a schema would give each column of each file."""
+    profiles, _ = _column_profiles(manifest, landed)
     inferred = first_label({"empty": F.col("n_values") == 0, "integer": F.col("integers"), "double": F.col("decimals")})
-    return _column_profiles(archives).select(
-        "place_id", "file_month", "column_name", "n_values", inferred.otherwise("string").alias("inferred_type")
-    )
+    return profiles.select("place_id", "file_month", "column_name", "n_values", inferred.otherwise("string").alias("inferred_type"))
 
 
-def schema_drift(archives: DataFrame) -> DataFrame:
+def schema_drift(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     """For each header name, how many rows would lack it, leave it empty or fill it if all files were stacked."""
-    profiles = materialize(_column_profiles(archives).drop("integers", "decimals"))
-    stacked_rows = profiles.where(F.col("position") == 0).agg(total(F.col("n_records"))).first()[0]
+    profiles, stacked_rows = _column_profiles(manifest, landed)
     return profiles.groupBy("column_name").agg(
-        F.col("column_name").isin(_SOURCE_COLUMNS).alias("declared"),
+        F.col("column_name").isin(schemas.RIDE_SOURCE.names).alias("declared"),
         F.count("*").alias("n_archives"),
         F.min("file_month").alias("first_month"),
         F.max("file_month").alias("last_month"),
@@ -79,25 +73,14 @@ def schema_drift(archives: DataFrame) -> DataFrame:
     )
 
 
-def _column_profiles(archives: DataFrame) -> DataFrame:
-    """One row per readable file and header name, whatever the header. Of a repeated name the first counts."""
-    columns = F.transform(
-        F.array_distinct("header"),
-        lambda name: F.struct(name.alias("column_name"), (F.array_position("header", name) - 1).cast("int").alias("position")),
-    )
-    field = F.get("record", F.col("position"))
-    value = F.col("value")
-    return (
-        unpack(archives, with_records=["loaded", "missing_column"])
-        .withColumn("columns", columns)
-        .withColumn("record", F.explode_outer("records"))
-        .select("place_id", "file_month", "n_records", "record", F.inline("columns"))
-        .withColumn("value", F.when(~is_missing_text(field), field))
-        .groupBy("place_id", "file_month", "column_name", "position")
-        .agg(
-            F.max("n_records").alias("n_records"),
-            F.count(value).alias("n_values"),
-            F.bool_and(value.rlike(INTEGER_TEXT)).alias("integers"),
-            F.bool_and(value.rlike(DECIMAL_TEXT)).alias("decimals"),
-        )
+def _column_profiles(manifest: DataFrame, landed: DataFrame) -> tuple[DataFrame, int]:
+    """One row per readable file and header name, and the number of records in all those files."""
+    readable = examine(manifest, landed).where(F.col("status").isin("loaded", "missing_column"))
+    readable, n_records = materialize_measuring(readable, total(F.col("n_records")))
+    fields = nullify_missing(read_columns(readable, landed).withColumn("field", F.explode_outer("fields")), ["field"])
+    profiles = fields.groupBy("place_id", "file_month", "n_records", "column_name").agg(
+        F.count("field").alias("n_values"),
+        F.bool_and(F.col("field").rlike(INTEGER_TEXT)).alias("integers"),
+        F.bool_and(F.col("field").rlike(DECIMAL_TEXT)).alias("decimals"),
     )
+    return profiles, n_records

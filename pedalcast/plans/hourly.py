@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pedalcast import schemas
 from pedalcast.functions.comfort import COMFORT_LEVELS, comfort_index
 from pedalcast.functions.labels import all_of, any_of, first_label
+from pedalcast.functions.missing import is_missing
 from pedalcast.functions.numbers import total
 from pedalcast.functions.times import HOUR_SECONDS, calendar_parts, from_epoch, grid_slots, grid_time, to_epoch
 from pedalcast.operators.cleaning import drop_incomplete_rows, keep_latest, nullify_missing
@@ -102,7 +103,7 @@ def load_verdicts(payloads: DataFrame) -> DataFrame:
 
 def stage_counts(payloads: DataFrame) -> DataFrame:
     """One row with the number of hours that were `extracted`, `complete` and `unique`, from a single pass."""
-    complete = all_of(F.col(name).isNotNull() & ~F.isnan(name) for name in MEASURES)
+    complete = ~is_missing(schemas.WEATHER, *MEASURES)
     hours = grid_rows(payloads).groupBy("place_id", "date")
     return hours.agg(F.count("*").alias("slots"), F.count_if(complete).alias("complete_slots")).agg(
         total(F.col("slots")).alias("extracted"),

@@ -10,56 +10,64 @@ from pyspark.sql import functions as F
 
 from pedalcast import schemas
 from pedalcast.functions.comfort import comfort_index
-from pedalcast.functions.documents import json_type, parse_object
 from pedalcast.functions.labels import all_of, any_of, first_label
 from pedalcast.functions.times import calendar_parts, floor_to_hour, parse_minute, seconds_between
 from pedalcast.operators.cleaning import keep_latest, nullify_missing
 from pedalcast.operators.columns import computed_once, conform, named, union_by_name
+from pedalcast.operators.documents import holds_number_or_null, with_json_object
 from pedalcast.operators.ordered import with_earlier_max, with_next, with_previous
 from pedalcast.schemas import MEASURES
 
-# The members of a document's `current` object that are used, with the columns they become.
+# The members of a document's `current` object that are used, with their types and the columns they become.
 MEMBERS = {
-    "last_updated": "date",
-    "temp_f": "temp",
-    "feelslike_f": "temp_feel",
-    "humidity": "humidity",
-    "precip_mm": "rain",
+    "last_updated": ("STRING", "date"),
+    "temp_f": ("DOUBLE", "temp"),
+    "feelslike_f": ("DOUBLE", "temp_feel"),
+    "humidity": ("DOUBLE", "humidity"),
+    "precip_mm": ("DOUBLE", "rain"),
 }
-
-# As VARIANT, a member tells an absent key from a null and a number from a text that looks like one.
-DOCUMENT = "current STRUCT<" + ", ".join(f"{member} VARIANT" for member in MEMBERS) + ">"
+DOCUMENT = "current STRUCT<" + ", ".join(f"{member} {kind}" for member, (kind, _) in MEMBERS.items()) + ">"
 
 REJECT_REASONS = ("not_json", "no_current", "missing_key", "bad_value", "bad_time")
 FEED_OUTCOMES = ("rejected", "undated", "advanced", "went_back", "repeated", "revised")
 
 
 def parse(polls: DataFrame) -> DataFrame:
-    """Add each poll's `date` and measures, or the `reason` why it is rejected. Only a rejected poll keeps its body."""
-    body, current = F.col("body"), F.col("_document.current")
-    kinds = {member: F.col("_kinds")[member] for member in MEMBERS}
-    numbers = {member: name for member, name in MEMBERS.items() if name in MEASURES}
-    values = {
-        "_kinds": F.struct(*named({member: json_type(current[member]) for member in MEMBERS})),
-        "date": parse_minute(current["last_updated"].try_cast("string")),
-        **{name: current[member].try_cast("double") for member, name in numbers.items()},
-    }
-    faults = {
-        "not_json": F.isnull("_document"),
-        "no_current": current.isNull() | _current_is_overridden(body),
-        "missing_key": any_of(kind.isNull() for kind in kinds.values()),
-        "bad_value": any_of(~kinds[member].isin("number", "null") for member in numbers),
-        "bad_time": F.isnull("date") & (kinds["last_updated"] != "null"),
-    }
-    documents = computed_once(polls, {"_document": parse_object(body, DOCUMENT)})
-    judged = computed_once(computed_once(documents, values), {"reason": first_label(faults)})
-    return judged.withColumn("body", F.when(F.isnotnull("reason"), body)).select(*polls.columns, "reason", "date", *MEASURES)
+    """Add each poll's `date` and measures, or the `reason` why it is rejected. Only a rejected poll keeps its body.
+
+    Under the declared schema an absent key, a JSON null and a value of the wrong type all read as null. The few
+    documents with such a gap are parsed again, without types, to tell which it is.
+    """
+    body = F.col("body")
+    has_gap = F.expr(" OR ".join(f"_typed.current.{member} IS NULL" for member in MEMBERS))
+    documents = with_json_object(polls, "_typed", body, DOCUMENT).withColumn("_has_gap", has_gap)
+
+    # Read as text, `current` shows its last value, the one that counts. As VARIANT, members show their JSON types.
+    variants = "current STRUCT<" + ", ".join(f"{member} VARIANT" for member in MEMBERS) + ">"
+    untyped = F.when(F.col("_object.current").startswith("{"), F.from_json(body, variants)["current"])
+    examined = with_json_object(documents, "_object", F.when(F.col("_has_gap"), body), "current STRING")
+    values = (
+        f"coalesce(_typed.current.{member}, try_cast(_untyped.{member} AS {kind})) AS {name}"
+        for member, (kind, name) in MEMBERS.items()
+    )
+    flattened = examined.withColumn("_untyped", untyped).selectExpr("*", *values)
+    dated_polls = flattened.withColumns({"_written": F.col("date"), "date": parse_minute(F.col("date"))})
 
+    results = ["reason", "date", *MEASURES]
+    judged = computed_once(dated_polls.withColumn("reason", _reject_reason()).select(*polls.columns, *results), results)
+    return judged.withColumn("body", F.when(F.isnotnull("reason"), body))
 
-def _current_is_overridden(body: Column) -> Column:
-    """Whether `current` is repeated and its last value, the one that counts, is no object. The parser skips such a value."""
-    repeated = F.substring_index(body, '"current"', 2) != body
-    return repeated & ~F.from_json(body, "current STRING")["current"].startswith("{")
+
+def _reject_reason() -> Column:
+    _, *numbers = members = [F.col(f"_untyped.{member}") for member in MEMBERS]
+    gaps = {
+        "not_json": F.isnull("_object"),
+        "no_current": F.isnull("_untyped"),
+        "missing_key": any_of(map(F.isnull, members)),
+        "bad_value": ~all_of(map(holds_number_or_null, numbers)),
+    }
+    bad_time = F.isnotnull("_written") & F.isnull("date")
+    return F.coalesce(F.when(F.col("_has_gap"), first_label(gaps)), F.when(bad_time, "bad_time"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pedalcast import schemas
 from pedalcast.functions.labels import any_of, first_label
+from pedalcast.functions.missing import is_missing
 from pedalcast.functions.numbers import round_to_hundredths, total
 from pedalcast.functions.times import calendar_parts, minutes_between, parse_ride_time
 from pedalcast.operators import quality
@@ -40,9 +41,9 @@ def tally(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     This is the only shuffle of cleaning. It also carries enough to count every stage exactly: see `stage_counts`.
     """
-    parsed = _with_fault(raw).withColumns({name: F.col(f"_{name}") for name in _TIMES})
-    keyed = parsed.withColumn("ride_id", F.when(F.col("fault").isNull(), F.col("ride_id")))
-    return tally_copies(keyed.select(*within, "fault", *_SOURCE_COLUMNS, "place_id"), ["ride_id", "fault", *within])
+    replaced = {"ride_id": "if(fault IS NULL, ride_id, NULL)", **{name: f"_{name}" for name in _TIMES}}
+    columns = (f"{replaced.get(name, name)} AS {name}" for name in (*_SOURCE_COLUMNS, "place_id", "fault", *within))
+    return tally_copies(_with_fault(raw).selectExpr(*columns), ["ride_id", "fault", *within])
 
 
 def survivors(tallied: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -128,9 +129,8 @@ def missing_values(raw: DataFrame) -> DataFrame:
 def _with_fault(raw: DataFrame) -> DataFrame:
     """Add the parsed times, as `_started_at` and `_ended_at`, and the row's `fault`, which is null if it is complete."""
     times = {f"_{name}": parse_ride_time(F.col(name)) for name in _TIMES}
-    examined = computed_once(raw, {"_missing": any_of(missing_flags(raw, _SOURCE_COLUMNS).values()), **times})
-    malformed = any_of(F.isnull(name) for name in times)
-    return examined.withColumn("fault", first_label({"missing_value": F.col("_missing"), "malformed_time": malformed}))
+    faults = {"missing_value": is_missing(schemas.RIDE_SOURCE, *_SOURCE_COLUMNS), "malformed_time": any_of(map(F.isnull, times))}
+    return computed_once(raw.withColumns(times).withColumn("fault", first_label(faults)), [*times, "fault"])
 
 
 def _survives() -> Column:

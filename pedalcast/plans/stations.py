@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.geo import is_usable_point
-from pedalcast.functions.missing import is_missing_text
+from pedalcast.functions.missing import is_missing
 from pedalcast.operators.columns import named
 from pedalcast.operators.joins import lookup
 from pedalcast.operators.nearest import nearest_site
@@ -123,7 +123,7 @@ def top_routes(rides: DataFrame, limit: int = 10) -> DataFrame:
 def nearest_to_undocked(raw: DataFrame, stations: DataFrame, radius_m: float = 1000) -> DataFrame:
     """The raw rides that ended at a usable point but at no station, with the nearest of the place's `stations`."""
     point = ["place_id", "end_lat", "end_lng"]
-    no_station = is_missing_text(F.col("end_station_id"))
+    no_station = is_missing(raw.schema, "end_station_id")
     undocked = raw.where(no_station & is_usable_point(F.col("end_lat"), F.col("end_lng"))).select("ride_id", *point)
     sites = stations.where(is_usable_point(F.col("latitude"), F.col("longitude"))).select(*STATION, *_POSITION)
     points = undocked.select(*point).toDF("place_id", *_POSITION)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast import schemas
 from pedalcast.plans import demand, hourly, polls, rides
-from pedalcast.sources.archives import month_manifest, read_archives
+from pedalcast.sources.archives import month_manifest
 from pedalcast.sources.formats import PARQUET, FileFormat
 from pedalcast.sources.landing import Landing
 from pedalcast.sources.tables import Table
@@ -31,9 +31,9 @@ class DataFolder:
         """A table as it is stored."""
         return self.landing(name).read(schemas.DATA_FOLDER[name])
 
-    def archives(self) -> DataFrame:
-        """The places' manifest with the bytes of each archive."""
-        return read_archives(self.landing("ride_archives"), month_manifest(self.table("places")))
+    def archives(self) -> tuple[DataFrame, DataFrame]:
+        """The manifest of the places' archives, and the archives that have landed."""
+        return month_manifest(self.table("places")), self.landing("ride_archives").read(schemas.ARCHIVES)
 
     def rides(self) -> DataFrame:
         """The cleaned rides of the raw extract."""

@@ -21,17 +21,17 @@ def month_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each expected archive loads, or why it is skipped."""
-    return archives.load_statuses(DataFolder(spark, data_dir).archives())
+    return archives.load_statuses(*DataFolder(spark, data_dir).archives())
 
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns would fill with nulls if files with differing headers were stacked by name."""
-    return archives.schema_drift(DataFolder(spark, data_dir).archives())
+    return archives.schema_drift(*DataFolder(spark, data_dir).archives())
 
 
 def archive_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each file's columns appear to have, to find files that a reader without a schema would misread."""
-    return archives.column_types(DataFolder(spark, data_dir).archives())
+    return archives.column_types(*DataFolder(spark, data_dir).archives())
 
 
 def rides_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,7 +183,7 @@ def hourly_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll with the five members taken from its document, or with the reason why they cannot be."""
     parsed = polls.parse(DataFolder(spark, data_dir).table("weather_polls"))
-    members = (F.when(F.isnull("reason"), F.col(name)).alias(member) for member, name in polls.MEMBERS.items())
+    members = (F.when(F.isnull("reason"), F.col(name)).alias(member) for member, (_, name) in polls.MEMBERS.items())
     return parsed.select("poll_seq", *members, "reason")
 
 

@@ -18,12 +18,12 @@ from pedalcast.sources.warehouse import offer_view
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the named member of each archive that loads."""
-    return archives.extract(DataFolder(spark, data_dir).archives()).records
+    return archives.extract(*DataFolder(spark, data_dir).archives()).records
 
 
 def skipped_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected archives that do not load, with the reason."""
-    statuses = archives.load_statuses(DataFolder(spark, data_dir).archives())
+    statuses = archives.load_statuses(*DataFolder(spark, data_dir).archives())
     return statuses.where(F.col("status") != "loaded").drop("n_rows")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pedalcast import schemas
 from pedalcast.functions.times import month_number, year_and_month
+from pedalcast.operators.joins import lookup
 from pedalcast.sources import zip_members
 from pedalcast.sources.formats import ZIP_FILES
 from pedalcast.sources.landing import Landing
@@ -23,10 +24,8 @@ cloudpickle.register_pickle_by_value(zip_members)
 SKIP_REASONS = ("absent", "corrupt", "no_member", "bad_member", "missing_column")
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_UNPACKED = (
-    "place_id BIGINT, file_month INT, archive_name STRING, status STRING, n_records BIGINT, "
-    "header ARRAY<STRING>, records ARRAY<ARRAY<STRING>>"
-)
+_VERDICTS = "place_id BIGINT, file_month INT, archive_name STRING, member_name STRING, status STRING, n_records BIGINT"
+_COLUMN_CHUNKS = "place_id BIGINT, file_month INT, n_records BIGINT, column_name STRING, fields ARRAY<STRING>"
 
 
 @dataclass(frozen=True)
@@ -85,18 +84,16 @@ def _month_of(yyyymm: Column) -> Column:
 
 
 def read_archives(landing: Landing, manifest: DataFrame) -> DataFrame:
-    """The manifest with each archive's `zip_bytes`, null if it has not landed.
+    """The `archive_name` and `zip_bytes` of landed archives.
 
     The landing holds either ZIP files or a table with one file per row. ZIP files of months that the manifest does
     not ask for are dropped from the file listing, so they are never opened.
     """
-    if landing.file_format == ZIP_FILES:
-        months = manifest.agg(F.collect_set("file_month")).first()[0]
-        files = landing.read(T.StructType.fromDDL(_BINARY_FILE))
-        landed = _named_files(files.where(F.col("_metadata.file_name").rlike("|".join(map(str, months)))))
-    else:
-        landed = landing.read(schemas.ARCHIVES)
-    return manifest.join(landed.hint("merge"), "archive_name", "left")
+    if landing.file_format != ZIP_FILES:
+        return landing.read(schemas.ARCHIVES)
+    months = manifest.agg(F.collect_set("file_month")).first()[0]
+    files = landing.read(T.StructType.fromDDL(_BINARY_FILE))
+    return _named_files(files.where(F.col("_metadata.file_name").rlike("|".join(map(str, months)))))
 
 
 def stream_archives(landing: Landing) -> DataFrame:
@@ -110,14 +107,27 @@ def _named_files(files: DataFrame) -> DataFrame:
     return files.select(F.substring_index("path", "/", -1).alias("archive_name"), F.col("content").alias("zip_bytes"))
 
 
-def unpack(archives: DataFrame, with_records: Sequence[str] = ()) -> DataFrame:
-    """Open manifest rows that carry `zip_bytes`, on the executors.
+def examine(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """The manifest rows whose archive has landed, with its `status` and the `n_records` of a member that can be read.
 
-    Each gives one row with its `status`, `header` and `n_records`. Where the status is one of `with_records`, further
-    rows with a null status carry the `header` again and a chunk of the `records`.
+    Damage may show only at a member's very end. Judging it in a pass of its own lets a bad archive be skipped whole
+    although no task ever holds more than a chunk of its records.
     """
-    schema = T.StructType.fromDDL(_UNPACKED)
-    decode = partial(
-        zip_members.unpack, schema=to_arrow_schema(schema), required=schemas.RIDE_SOURCE.names, wanted=with_records
-    )
-    return archives.select("place_id", "file_month", "archive_name", "member_name", "zip_bytes").mapInArrow(decode, schema)
+    return _decode(manifest, landed, partial(zip_members.verdicts, required=schemas.RIDE_SOURCE.names), _VERDICTS)
+
+
+def read_records(loaded: DataFrame, landed: DataFrame) -> DataFrame:
+    """The source columns, all as text, of the archives that `examine` found loadable."""
+    fields = ", ".join(f"{name} STRING" for name in schemas.RIDE_SOURCE.names)
+    return _decode(loaded, landed, zip_members.rows_by_name, f"{fields}, place_id BIGINT, file_month INT")
+
+
+def read_columns(readable: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every column of the archives that `examine` could read, as a `column_name` with chunks of its `fields`."""
+    return _decode(readable, landed, zip_members.values_by_name, _COLUMN_CHUNKS)
+
+
+def _decode(wanted: DataFrame, landed: DataFrame, decoder: Callable[..., Iterator], columns: str) -> DataFrame:
+    schema = T.StructType.fromDDL(columns)
+    archives = lookup(landed, wanted, ["archive_name"], "inner")
+    return archives.mapInArrow(partial(decoder, schema=to_arrow_schema(schema)), schema)

@@ -14,11 +14,13 @@ import struct
 import uuid
 import zipfile
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from typing import Any
 
 import pyarrow as pa
 
-RECORDS_PER_CHUNK = 2_000
+RECORDS_PER_CHUNK = 5_000
 
 # How damage shows while a ZIP file is opened, unpacked, decoded and split. The bytes are in memory, so none of these
 # can be a passing I/O fault.
@@ -38,6 +40,7 @@ _DAMAGE = (
 
 def records(archive: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
     """Stream a member's CSV records, header first, without its blank lines."""
+    csv.field_size_limit(2**31 - 1)
     # One more line is fed to the reader. It comes back as a record of its own unless a quote was left open.
     end = uuid.uuid4().hex
     with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="") as text:
@@ -48,47 +51,61 @@ def records(archive: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
     raise csv.Error("the member ends inside a quoted field")
 
 
-def examine(content: bytes | None, member: str, required: Sequence[str]) -> tuple[str, list[str] | None, int]:
-    """Read a member to its end and return its status, and its header and number of records if it is sound."""
-    if content is None:
-        return "absent", None, 0
+def examine(content: bytes, member: str, required: Sequence[str]) -> tuple[str, int]:
+    """Read a member to its end. Return its status and, if it is sound, its number of data records."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
     except _DAMAGE:
-        return "corrupt", None, 0
+        return "corrupt", 0
     if member not in archive.namelist():
-        return "no_member", None, 0
+        return "no_member", 0
     try:
         lines = records(archive, member)
-        header, n_records = next(lines, None), 0
-        for record in lines:
-            if len(record) > len(header):
-                return "bad_member", None, 0
-            n_records += 1
+        header = next(lines, None)
+        widths = Counter(map(len, lines))
     except _DAMAGE:
-        return "bad_member", None, 0
-    if header is None:
-        return "bad_member", None, 0
-    return "loaded" if set(required) <= set(header) else "missing_column", header, n_records
+        return "bad_member", 0
+    if header is None or max(widths, default=0) > len(header):
+        return "bad_member", 0
+    return "loaded" if set(required) <= set(header) else "missing_column", widths.total()
 
 
-def unpack(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, required: Sequence[str], wanted: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """For each archive yield a row with its verdict and then, if its status is `wanted`, its records in chunks.
+def verdicts(archives: Iterator[pa.RecordBatch], schema: pa.Schema, required: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Replace each archive's bytes by its `status` and `n_records`."""
+    for batch in archives:
+        rows = []
+        for entry, content in _entries(batch):
+            status, n_records = examine(content, entry["member_name"], required)
+            rows.append({**entry, "status": status, "n_records": n_records})
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
-    The member is streamed twice, so memory does not grow with it and no record of a damaged one gets out.
-    """
-    csv.field_size_limit(2**31 - 1)
-    for batch in batches:
-        verdicts = []
-        for index in range(batch.num_rows):
-            (entry,) = batch.slice(index, 1).to_pylist()
-            content, member = entry.pop("zip_bytes"), entry.pop("member_name")
-            status, entry["header"], n_records = examine(content, member, required)
-            verdicts.append({**entry, "status": status, "n_records": n_records})
-            if status in wanted:
-                lines = itertools.islice(records(zipfile.ZipFile(io.BytesIO(content)), member), 1, None)
-                while chunk := list(itertools.islice(lines, RECORDS_PER_CHUNK)):
-                    yield pa.RecordBatch.from_pylist([{**entry, "records": chunk}], schema)
-        yield pa.RecordBatch.from_pylist(verdicts, schema)
+
+def rows_by_name(archives: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """One row per record of sound archives, with the archive's own columns and the fields that `schema` names."""
+    for entry, columns, n_records in _chunks(archives):
+        repeated = {name: [value] * n_records for name, value in entry.items()}
+        yield pa.RecordBatch.from_pydict(columns | repeated, schema)
+
+
+def values_by_name(archives: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """One row per chunk and `column_name` of sound archives, whatever their headers, with the list of its `fields`."""
+    for entry, columns, _ in _chunks(archives):
+        rows = [{**entry, "column_name": name, "fields": fields} for name, fields in columns.items()]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _entries(batch: pa.RecordBatch) -> Iterator[tuple[dict[str, Any], bytes]]:
+    for index in range(batch.num_rows):
+        (entry,) = batch.slice(index, 1).to_pylist()
+        yield entry, entry.pop("zip_bytes")
+
+
+def _chunks(archives: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, Any], dict[str, Sequence[str | None]], int]]:
+    """Stream each member as columns, at least once. Short records end in nulls; of a repeated name the first counts."""
+    for entry, content in itertools.chain.from_iterable(map(_entries, archives)):
+        lines = records(zipfile.ZipFile(io.BytesIO(content)), entry["member_name"])
+        header, n_records = next(lines), RECORDS_PER_CHUNK
+        while n_records == RECORDS_PER_CHUNK:
+            named_columns = list(itertools.zip_longest(header, *itertools.islice(lines, RECORDS_PER_CHUNK)))
+            n_records = len(named_columns[0]) - 1
+            yield entry, {column[0]: column[1:] for column in reversed(named_columns)}, n_records

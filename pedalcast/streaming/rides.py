@@ -21,7 +21,7 @@ from pedalcast.sources.archives import DEFAULT_PUBLISHER, Publisher, month_manif
 from pedalcast.sources.landing import Landing
 from pedalcast.sources.tables import Table
 from pedalcast.streaming.batches import POLL_INTERVAL, Batch, month_part, redraft, start, touched_parts
-from pedalcast.workspace import materialize
+from pedalcast.workspace import cached, materialize
 
 # No time zone is this far from UTC.
 _ZONE_REACH = timedelta(days=1)
@@ -41,9 +41,10 @@ def keep_rides(
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(target):
             return
-        statuses, records = archives.extract(manifest.join(batch.rows.hint("merge"), "archive_name"))
-        report_skipped_archives(statuses, target, batch.name)
-        arrivals = _complete_arrivals(records, schemas.RIDES.names)
+        with cached(batch.rows) as landed:
+            statuses, records = archives.extract(manifest, landed, more_to_come=True)
+            report_skipped_archives(statuses, target, batch.name)
+            arrivals = _complete_arrivals(records, schemas.RIDES.names)
         entries = _post(batch, target, arrivals, lambda rows: rows.select("ride_id", "copies", "started_at"))
         changed = entries.where(F.col("sign") != 0)
 
