@@ -28,6 +28,7 @@ MISSING_MARKERS = (
     "nan",
     "null",
 )
+_LONGEST_MARKER = max(map(len, MISSING_MARKERS))
 
 INTEGER_TEXT = r"\A[+-]?[0-9]++\z"
 DECIMAL_TEXT = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -40,7 +41,7 @@ def is_missing(schema: T.StructType, *columns: str) -> Column:
     for name in columns:
         tests.append(f"`{name}` IS NULL")
         if isinstance(schema[name].dataType, T.StringType):
-            tests.append(f"`{name}` IN {MISSING_MARKERS}")
+            tests.append(f"octet_length(`{name}`) <= {_LONGEST_MARKER} AND `{name}` IN {MISSING_MARKERS}")
         elif isinstance(schema[name].dataType, T.DoubleType | T.FloatType):
             tests.append(f"isnan(`{name}`)")
     return F.expr(" OR ".join(tests))

@@ -95,13 +95,12 @@ def report_checks(checks: DataFrame) -> tuple[dict[str, int], int]:
     return {check.table_name: check.n_rows for check in results}, sum(check.failures for check in results)
 
 
-def restate_summary(rides: DataFrame, summary: Table, run_at: datetime) -> None:
-    """Bring a monthly summary up to one run's rides, and add the months that changed to its companion `restatements`."""
+def restate_summary(recomputed: DataFrame, summary: Table, run_at: datetime) -> None:
+    """Replace a stored monthly summary by a run's, and add the months that changed to its companion `restatements`."""
     if has_seen_run(summary, run_at):
         return
-    draft = summary.draft(ridership.monthly_summary(rides))
-    recomputed = draft.read()
-    changed = ridership.restatements(summary.read(or_empty=recomputed.schema), recomputed)
+    draft = summary.draft(recomputed)
+    changed = ridership.restatements(summary.read(or_empty=recomputed.schema), draft.read())
     # The summary goes last: until it is published, a repeated run finds the same changes and rewrites the same part.
     entries = changed.select(time_literal(run_at).alias("run_at"), "*")
     summary.companion("restatements").draft_part(run_name(run_at), entries).publish()

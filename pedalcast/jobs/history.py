@@ -31,7 +31,7 @@ def advance_history(
     """Record one run's extract in a history table. An extract with repeated or null keys is refused."""
     if has_seen_run(target, run_at):
         return
-    open_versions = target.read([OPEN], or_empty=history.opened(extract, run_at).schema)
+    open_versions = target.read([OPEN], or_empty=history.versions_schema(extract))
     versions = history.advance(open_versions, extract, tracking, run_at, close_missing)
     draft, counts = draft_versions(target, versions, tracking.keys, run_name(run_at))
     require_primary_key(draft.read([OPEN]), tracking.keys)

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
-from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,8 @@ from pedalcast import schemas
 from pedalcast.functions.numbers import total
 from pedalcast.functions.times import time_literal
 from pedalcast.jobs.reports import LoadReport, describe_counts, report_faults
-from pedalcast.jobs.runs import has_seen_run, run_name, run_note
+from pedalcast.jobs.runs import has_seen_run, run_note
+from pedalcast.operators.history import extract_of, run_times
 from pedalcast.operators.joins import lookup
 from pedalcast.operators.merge import upsert
 from pedalcast.plans import hourly, polls
@@ -51,21 +51,22 @@ def report_invalid_payloads(payloads: DataFrame, target: Table, part: str | None
     return LoadReport(seen["sound"], seen["faulty"], rows)
 
 
-def refresh_places(payloads: DataFrame, target: Table, run_at: datetime) -> None:
-    """Apply one run's full fetch to the hourly table, place by place.
+def refresh_places(fetches: DataFrame, target: Table) -> None:
+    """Apply full fetches to the hourly table in order of `run_at`, publishing after each run that is new to it.
 
     A place's responses replace its rows only if all are valid and they yield an hour. Otherwise its earlier rows stay
     in service and the load is listed in the companion `failed_loads`.
     """
-    if has_seen_run(target, run_at):
-        return
-    run = time_literal(run_at)
-    verdicts = materialize(hourly.load_verdicts(payloads).withColumn("run_at", run))
-    report_faults(verdicts, "status", hourly.LOAD_FAULTS, target.companion("failed_loads"), run_name(run_at))
-    passed = verdicts.where(F.col("status") == "passed").select("place_id")
-    fresh = hourly.hourly_weather(lookup(payloads, passed, ["place_id"], "left_semi")).withColumn("run_at", run)
-    kept = lookup(target.read(or_empty=schemas.LOADED_HOURLY_WEATHER), passed, ["place_id"], "left_anti")
-    target.replace(fresh.unionByName(kept), **run_note(run_at))
+    verdicts = materialize(hourly.load_verdicts(fetches))
+    report_faults(verdicts, "status", hourly.LOAD_FAULTS, target.companion("failed_loads"))
+    passed = verdicts.where(F.col("status") == "passed").drop("status")
+    hours = hourly.hourly_weather(lookup(fetches, passed, passed.columns, "left_semi"), within=["run_at"])
+    for run_at in run_times(verdicts):
+        if not has_seen_run(target, run_at):
+            stored = target.read(or_empty=schemas.LOADED_HOURLY_WEATHER)
+            kept = lookup(stored, extract_of(passed, run_at), ["place_id"], "left_anti")
+            fresh = hours.where(F.col("run_at") == time_literal(run_at))
+            target.replace(fresh.unionByName(kept), **run_note(run_at))
 
 
 def ingest_observations(landing: Landing, target: Table) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.numbers import clamp
@@ -63,15 +64,10 @@ def backtest(rides: DataFrame, cutoff: datetime) -> holdout.Evaluation:
 
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that a casual ride scores above a member's, ties counting half. None unless both occur."""
-    # Probabilities have five decimals, so this window sees 100,001 rows at most.
-    members_up_to = F.sum("members").over(Window.orderBy("casual_probability"))
-    return (
-        scored.groupBy("casual_probability")
-        .agg(F.count_if(_is_casual()).alias("casuals"), F.count_if(~_is_casual()).alias("members"))
-        .withColumn("wins", F.col("casuals") * (members_up_to - F.col("members") / 2))
-        .agg(F.try_divide(F.try_divide(F.sum("wins"), F.sum("casuals")), F.sum("members")))
-        .first()[0]
-    )
+    if scored.select("member_casual").distinct().count() < len(RIDER_TYPES):
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="casual_probability", numBins=0)
+    return evaluator.evaluate(scored.withColumn("label", _is_casual().cast("double")))
 
 
 def _is_casual() -> Column:

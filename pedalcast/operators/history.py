@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from pedalcast.functions.labels import all_labels, any_of, first_label
 from pedalcast.functions.times import time_literal
@@ -62,16 +63,17 @@ def with_bookkeeping(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return versions.withColumns({"version_id": F.md5(identity), "updated_at": F.coalesce("valid_to", "valid_from")})
 
 
-def opened(rows: DataFrame, run_at: datetime) -> DataFrame:
-    """Rows as versions that are valid from `run_at` on."""
-    return rows.withColumns({"valid_from": time_literal(run_at), "valid_to": F.lit(None).cast("timestamp_ntz")})
+def versions_schema(extract: DataFrame) -> StructType:
+    """The columns of an extract's history, without its `BOOKKEEPING`."""
+    validity = [StructField(name, TimestampNTZType()) for name in ("valid_from", "valid_to")]
+    return StructType([*extract.schema, *validity])
 
 
 def classify_changes(old: DataFrame, new: DataFrame, tracking: Tracking) -> DataFrame:
     """Every key of either table with its `change` and with both rows, as the structs `old` and `new`."""
     keys = list(tracking.keys)
-    before = old.select(*keys, F.struct(*old.columns).alias("old"))
-    after = new.select(*keys, F.struct(*new.columns).alias("new"))
+    before = old.select(*keys, F.struct("*").alias("old"))
+    after = new.select(*keys, F.struct("*").alias("new"))
     return before.join(after, keys, "full_outer").withColumn("change", tracking.change(F.col("old"), F.col("new")))
 
 
@@ -83,10 +85,11 @@ def advance(
     A version keeps the values it opened with, even if unchecked columns change. With `close_missing`, the extract is
     taken to be full, and a key that it lacks is closed.
     """
-    candidates = opened(extract, run_at)
+    now = time_literal(run_at)
+    candidates = extract.withColumns({"valid_from": now, "valid_to": F.lit(None).cast("timestamp_ntz")})
     compared = classify_changes(open_versions.select(*candidates.columns), candidates, tracking)
     ends = F.col("change").isin(["changed", "deleted"] if close_missing else ["changed"])
-    earlier = F.col("old").withField("valid_to", F.when(ends, time_literal(run_at)))
+    earlier = F.col("old").withField("valid_to", F.when(ends, now))
     later = F.when(F.col("change") != "unchanged", F.col("new"))
     versions = compared.select(F.explode(F.array(earlier, later)).alias("version"))
     return versions.where(F.col("version").isNotNull()).select("version.*")

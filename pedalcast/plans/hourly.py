@@ -95,10 +95,11 @@ def audit(payloads: DataFrame, places: DataFrame, tolerance: float = 0.5) -> Dat
     )
 
 
-def load_verdicts(payloads: DataFrame) -> DataFrame:
-    """Judge each place's responses as one load: `passed`, or failed for an `invalid_payload` or for `no_rows`."""
+def load_verdicts(fetches: DataFrame) -> DataFrame:
+    """Judge the responses of each place and `run_at` as one load: `passed`, or the first of `LOAD_FAULTS`."""
     faults = {"invalid_payload": F.bool_or(F.col("status") != "valid"), "no_rows": F.sum("complete_slots") == 0}
-    return with_verdict(payloads).groupBy("place_id").agg(first_label(faults).otherwise("passed").alias("status"))
+    status = first_label(faults).otherwise("passed")
+    return with_verdict(fetches).groupBy("place_id", "run_at").agg(status.alias("status"))
 
 
 def stage_counts(payloads: DataFrame) -> DataFrame:

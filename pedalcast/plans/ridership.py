@@ -51,9 +51,9 @@ def with_average_duration(totals: DataFrame) -> DataFrame:
     return totals.withColumn("average_duration", average).drop("duration_hundredths")
 
 
-def monthly_summary(rides: DataFrame) -> DataFrame:
+def monthly_summary(rides: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rides per month by rider type and bike type, and their average duration. Outliers count like any other ride."""
-    return with_average_duration(monthly_totals(rides))
+    return with_average_duration(monthly_totals(rides, by))
 
 
 def in_period_order(summary: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +16,17 @@ DEFAULT_AS_OF = datetime(2024, 11, 3, 21, 30)
 
 def rides_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of rides after all daily extracts. A ride that disappears is closed."""
-    return _record_runs(DataFolder(spark, data_dir).table("ride_reloads"), rides.clean, histories.RIDES)
+    return _record_runs(*_cleaned_extracts(spark, data_dir), histories.RIDES)
 
 
 def weather_hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of hourly weather, as the daily fetches revised, added and withdrew hours."""
-    return _record_runs(DataFolder(spark, data_dir).table("hourly_reloads"), hourly.hourly_weather, histories.WEATHER)
+    return _record_runs(*_fetched_hours(spark, data_dir), histories.WEATHER)
 
 
 def rides_history_without_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of rides if extracts are taken as partial, so that a ride which disappears stays open."""
-    return _record_runs(DataFolder(spark, data_dir).table("ride_reloads"), rides.clean, histories.RIDES, close_missing=False)
+    return _record_runs(*_cleaned_extracts(spark, data_dir), histories.RIDES, close_missing=False)
 
 
 def rides_history_rebuilt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +60,8 @@ def ride_history_stale_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each daily fetch revised each place's hourly weather."""
-    fetches = DataFolder(spark, data_dir).table("hourly_reloads")
-    hours = hourly.latest_hours(fetches, within=["run_at"])
-    return histories.weather_revisions(history.rebuild(hours, histories.WEATHER, history.run_times(fetches)))
+    hours, runs = _fetched_hours(spark, data_dir)
+    return histories.weather_revisions(history.rebuild(hours, histories.WEATHER, runs))
 
 
 def _cleaned_extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[datetime]]:
@@ -71,12 +69,15 @@ def _cleaned_extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, li
     return rides.clean(extracts, within=["run_at"]), history.run_times(extracts)
 
 
+def _fetched_hours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[datetime]]:
+    fetches = DataFolder(spark, data_dir).table("hourly_reloads")
+    return hourly.hourly_weather(fetches, within=["run_at"]), history.run_times(fetches)
+
+
 def _record_runs(
-    extracts: DataFrame, transform: Callable[[DataFrame], DataFrame], tracking: history.Tracking, close_missing: bool = True
+    extracts: DataFrame, runs: list[datetime], tracking: history.Tracking, close_missing: bool = True
 ) -> DataFrame:
     target = fresh_table(extracts.sparkSession, "history")
-    for run_at in history.run_times(extracts):
-        advance_history(target, transform(history.extract_of(extracts, run_at)), tracking, run_at, close_missing)
-    if not target.exists():
-        return history.opened(transform(extracts), datetime.min)
-    return target.read().drop(*history.BOOKKEEPING)
+    for run_at in runs:
+        advance_history(target, history.extract_of(extracts, run_at), tracking, run_at, close_missing)
+    return target.read(or_empty=history.versions_schema(extracts.drop("run_at"))).drop(*history.BOOKKEEPING)

@@ -41,8 +41,9 @@ def checked_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_summary_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month whose published summary a daily extract changed."""
     extracts, summary = DataFolder(spark, data_dir).table("ride_reloads"), fresh_table(spark, "ride_monthly_summary")
+    summaries = materialize(ridership.monthly_summary(rides.clean(extracts, within=["run_at"]), by=["run_at"]))
     for run_at in run_times(extracts):
-        analytics.restate_summary(rides.clean(extract_of(extracts, run_at)), summary, run_at)
+        analytics.restate_summary(extract_of(summaries, run_at), summary, run_at)
     return summary.companion("restatements").read(or_empty=schemas.RESTATEMENTS)
 
 
@@ -68,11 +69,12 @@ def _refresh_every_run(data: DataFolder) -> Warehouse:
     """For each daily run, load the raw layer as it then stood and refresh the analytics."""
     warehouse, extracts, fetches = fresh_warehouse(data.spark), data.table("ride_reloads"), data.table("hourly_reloads")
     observed = materialize(polls.accepted(polls.parse(data.table("weather_polls"))))
+    cleaned, hours = rides.clean(extracts, within=["run_at"]), hourly.hourly_weather(fetches, within=["run_at"])
     for run_at in run_times(extracts.select("run_at").union(fetches.select("run_at"))):
         polled = observed.where(F.col("polled_at") <= time_literal(run_at)).drop("polled_at")
         raw_layer = {
-            "rides": rides.clean(extract_of(extracts, run_at)),
-            "weather_hourly": hourly.hourly_weather(extract_of(fetches, run_at)),
+            "rides": extract_of(cleaned, run_at),
+            "weather_hourly": extract_of(hours, run_at),
             "weather_current": polls.last_arrivals(polled),
         }
         loads = [partial(warehouse.table("raw", name).replace, rows) for name, rows in raw_layer.items()]

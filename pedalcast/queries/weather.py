@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalcast import schemas
 from pedalcast.jobs import weather as jobs
 from pedalcast.jobs.analytics import build_comfort
-from pedalcast.operators.history import extract_of, run_times
 from pedalcast.plans import feeds, hourly, polls
 from pedalcast.queries.inputs import DataFolder, fresh_landing, fresh_table, fresh_warehouse
 from pedalcast.sources.formats import JSON_LINES
@@ -25,9 +24,8 @@ def weather_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_publish_or_keep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after all daily fetches, where a place whose load failed keeps its earlier rows."""
-    fetches, target = DataFolder(spark, data_dir).table("hourly_reloads"), fresh_table(spark, "weather_hourly")
-    for run_at in run_times(fetches):
-        jobs.refresh_places(extract_of(fetches, run_at), target, run_at)
+    target = fresh_table(spark, "weather_hourly")
+    jobs.refresh_places(DataFolder(spark, data_dir).table("hourly_reloads"), target)
     return target.read(or_empty=schemas.LOADED_HOURLY_WEATHER)
 
 

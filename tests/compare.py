@@ -36,10 +36,10 @@ def in_order(rows: Iterable[Sequence[Any]]) -> list[tuple]:
     return sorted(map(tuple, rows), key=sort_key)
 
 
-def assert_matches_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Check a result's column names, types and rows."""
-    actual = result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_tuples(actual), _tuples(expected), strict=True):
         if found != wanted:

@@ -10,17 +10,27 @@ from pyspark.sql import SparkSession
 from pedalcast.session import build_session
 from pedalcast.sources.tables import Table
 from pedalcast.sources.warehouse import Warehouse
+from tests.builders import write_folder
 from tests.compare import open_folder
+from tests.messy import write_messy_folder
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--data-set", default="sf0.01", help="the folder under TEST_DATA_DIR that whole queries run on")
+    parser.addoption(
+        "--data-set",
+        default="sf0.01",
+        help="what whole queries run on: a folder under TEST_DATA_DIR, or the generated `messy` or `empty`",
+    )
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # The session's zone changes its clocks, so any result that depends on that zone fails its test.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # This zone changes its clocks, so any result that depends on the session's zone fails its test.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -28,8 +38,11 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir(request: pytest.FixtureRequest) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--data-set"))
+def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
+    name = request.config.getoption("--data-set")
+    if write := {"messy": write_messy_folder, "empty": write_folder}.get(name):
+        return write(tmp_path_factory.mktemp(name))
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")

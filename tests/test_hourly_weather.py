@@ -88,13 +88,21 @@ def test_the_job_reports_invalid_responses_and_survives_a_damaged_file(spark, tm
 
 
 def test_a_failed_load_keeps_only_its_own_places_rows(spark, table):
-    def fetch(place_id, temp, **changes):
-        return payload(place_id, "2024-01-01 00:00", [temp], place_id=place_id, **changes)
+    def fetch(run_at, place_id, temp, **changes):
+        return payload(place_id, "2024-01-01 00:00", [temp], place_id=place_id, run_at=run_at, **changes)
 
     first, second = at("2024-02-01"), at("2024-02-02")
-    refresh_places(responses(spark, *(fetch(place_id, 10) for place_id in (1, 2, 3, 4))), table, first)
-    later = responses(spark, fetch(1, 20), fetch(2, 20), fetch(2, 20, variables=None), fetch(3, None), fetch(5, NAN))
-    refresh_places(later, table, second)
-    refresh_places(responses(spark, fetch(1, 99)), table, first)
-    assert rows_of(table.read(), "place_id", "temp", "run_at") == [(1, 20, second), (2, 10, first), (3, 10, first), (4, 10, first)]
-    assert rows_of(table.companion("failed_loads").read()) == [(2, "invalid_payload", second), (3, "no_rows", second), (5, "no_rows", second)]
+    earlier = [fetch(first, place_id, 10) for place_id in (1, 2, 3, 4)]
+    failing = [fetch(second, 2, 20, variables=None), fetch(second, 3, None), fetch(second, 5, NAN)]
+    for fetches in (earlier, [*earlier, fetch(second, 1, 20), fetch(second, 2, 20), *failing]):
+        refresh_places(frame(spark, schemas.DATA_FOLDER["hourly_reloads"], fetches), table)
+
+    assert table.version().number == 2
+    assert rows_of(table.read(), "place_id", "temp", "run_at") == [
+        (1, 20, second),
+        (2, 10, first),
+        (3, 10, first),
+        (4, 10, first),
+    ]
+    failed = rows_of(table.companion("failed_loads").read())
+    assert failed == [(2, second, "invalid_payload"), (3, second, "no_rows"), (5, second, "no_rows")]

@@ -6,7 +6,7 @@ from pedalcast import schemas
 from pedalcast.jobs import analytics
 from pedalcast.jobs.daily import refresh_raw_layer
 from pedalcast.jobs.history import version_counts
-from pedalcast.plans import hourly, polls
+from pedalcast.plans import hourly, polls, ridership
 from pedalcast.queries.inputs import DataFolder
 from pedalcast.queries.refreshes import daily_historical_refresh
 from tests.builders import START, archive, at, cleaned, csv_text, document, frame, payload, place, poll, raw_ride, write_folder
@@ -85,7 +85,8 @@ def test_a_stopped_analytics_refresh_adds_no_version_twice(warehouse):
 
 def test_restatements_survive_a_stop_and_a_repeat(spark, table):
     def rides_in(*months):
-        return cleaned(spark, [raw_ride(str(number), at(f"2024-0{month}-01")) for number, month in enumerate(months)])
+        raw = [raw_ride(str(number), at(f"2024-0{month}-01")) for number, month in enumerate(months)]
+        return ridership.monthly_summary(cleaned(spark, raw))
 
     analytics.restate_summary(rides_in(1, 2, 3), table, FIRST)
     with stopping_at("table"), pytest.raises(Stopped):
