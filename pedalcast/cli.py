@@ -1,4 +1,4 @@
-"""The command line: one command per job, for a scheduler or a person to call. A failure gives a non-zero exit status."""
+"""The command line: one command per job, for a scheduler or a person. A failure gives a non-zero exit status."""
 
 from __future__ import annotations
 
@@ -160,8 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     for job in (ingest_hourly, merge_polls, rebuild_poll_history):
         command(job, "landing", "warehouse", default="json")
     daily_refresh = command(refresh_daily, "places", "archives", "payloads", "warehouse", default=None)
+    now = datetime.now(UTC).isoformat()
     for refresh in (daily_refresh, command(refresh_analytics, "warehouse")):
-        refresh.add_argument("--run-at", type=_utc, default=datetime.now(UTC).isoformat(), help="ISO time; default: now")
+        refresh.add_argument("--run-at", type=_utc, default=now, help="the run's time in ISO form; default: now")
 
     streams = command(stream, "landing", "warehouse", "checkpoint", default=None)
     streams.add_argument("name", choices=STREAMS)

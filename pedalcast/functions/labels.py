@@ -20,10 +20,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def first_label(conditions: Mapping[str, Column]) -> Column:
-    """The label of the first condition that holds; null if none does, unless `otherwise` is added."""
+def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The label of the first condition that holds."""
     (label, condition), *rest = conditions.items()
-    return reduce(lambda case, rule: case.when(rule[1], rule[0]), rest, F.when(condition, label))
+    case = F.when(condition, label)
+    for label, condition in rest:
+        case = case.when(condition, label)
+    return case if otherwise is None else case.otherwise(otherwise)
 
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:

@@ -30,21 +30,6 @@ def mean_of_hundredths(total: Column, count: Column) -> Column:
     return F.when(count > 0, F.when(total < 0, -nearest).otherwise(nearest) / 100)
 
 
-def exact_mean(value: Column) -> Column:
-    """Aggregate: the exact mean of two-decimal values, to two decimals, ties away from zero. Nulls are skipped."""
-    return mean_of_hundredths(F.sum(hundredths(value)), F.count(value))
-
-
-def total(value: Column) -> Column:
-    """Aggregate: a sum that is 0 rather than null when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
-def repeatable_sum(value: Column) -> Column:
-    """Aggregate: the sum of doubles taken to six decimals, which is the same in any order of addition."""
-    return F.sum(F.rint(value * 1e6).cast("long")) / 1e6
-
-
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """Limit a value to a range. Null stays null."""
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)

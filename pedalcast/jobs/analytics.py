@@ -81,7 +81,8 @@ def record_history(warehouse: Warehouse, name: str, run_at: datetime) -> None:
 def not_null_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `NOT_NULL` checks of analytics tables given by name, one row per check."""
     reports = [
-        not_null_report(rows, NOT_NULL[name]).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+        not_null_report(rows, NOT_NULL[name]).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
     ]
     return union_by_name(*reports)
 
@@ -89,9 +90,9 @@ def not_null_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
 def report_checks(checks: DataFrame) -> tuple[dict[str, int], int]:
     """Log each of `not_null_checks`. Return the row count of each checked table, and the number of failures."""
     results = checks.collect()
-    for check in results:
-        level = logging.INFO if check.passed else logging.WARNING
-        log.log(level, "%s.%s is null in %d of %d rows", check.table_name, check.column_name, check.failures, check.n_rows)
+    for table, column, n_rows, failures, passed in results:
+        report = log.info if passed else log.warning
+        report("%s.%s is null in %d of %d rows", table, column, failures, n_rows)
     return {check.table_name: check.n_rows for check in results}, sum(check.failures for check in results)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast import schemas
-from pedalcast.functions.numbers import total
+from pedalcast.functions.aggregates import total
 from pedalcast.functions.times import time_literal
 from pedalcast.jobs.reports import LoadReport, describe_counts, report_faults
 from pedalcast.jobs.runs import has_seen_run, run_note
@@ -44,7 +44,7 @@ def report_invalid_payloads(payloads: DataFrame, target: Table, part: str | None
         target.companion("invalid_payloads"),
         part,
         extracted=total(F.when(F.col("status") == "valid", F.col("grid_slots"))),
-        complete=total(F.col("complete_slots")),
+        complete=total("complete_slots"),
     )
     rows = {stage: seen[stage] for stage in ("extracted", "complete")}
     log.info("hourly weather: %s", describe_counts(rows))

@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.functions.numbers import clamp, repeatable_sum
+from pedalcast.functions.aggregates import repeatable_sum
+from pedalcast.functions.numbers import clamp
 from pedalcast.functions.times import is_weekend, utc_to_local
 from pedalcast.models import features, holdout, linear
 from pedalcast.operators.joins import lookup
@@ -47,37 +48,46 @@ def with_slot(hours: DataFrame, places: DataFrame) -> DataFrame:
 
 def train(demand: DataFrame) -> DemandModel:
     """Learn from hourly demand `with_slot`."""
-    rides = F.col("total_rides")
-    spans = demand.groupBy("place_id").agg(F.avg(rides).alias("place_mean"), F.max("date").alias("last_hour"))
+    spans = demand.groupBy("place_id").agg(F.avg("total_rides").alias("place_mean"), F.max("date").alias("last_hour"))
     demand = lookup(demand, materialize(spans), ["place_id"])
+    response = _fit_response(demand)
+    return DemandModel(response, materialize(_fit_scales(demand, response)))
 
-    # Hours of the same slot and like weather are pooled, so the regression's input does not grow with the data.
-    temp, rain = F.rint(clamp(F.col("temp"), 0, 110) / 2) * 2, F.ceil(clamp(F.col("rain"), 0, 30) * 2) / 2
-    cells = demand.groupBy("slot", temp.alias("temp"), rain.alias("rain")).agg(
-        F.sum(rides).alias("rides"), repeatable_sum(F.col("place_mean")).alias("exposure")
+
+def _fit_response(demand: DataFrame) -> linear.LinearModel:
+    """How an hour's rides compare with its place's mean.
+
+    Hours of the same slot and like weather are pooled first, so the regression's input does not grow with the data.
+    """
+    two_degrees = F.rint(clamp(F.col("temp"), *features.TEMP_RANGE) / 2) * 2
+    half_millimetres = F.ceil(clamp(F.col("rain"), *features.RAIN_RANGE) * 2) / 2
+    cells = demand.groupBy("slot", two_degrees.alias("temp"), half_millimetres.alias("rain")).agg(
+        F.sum("total_rides").alias("rides"), repeatable_sum(F.col("place_mean")).alias("exposure")
     )
     exposure = F.col("exposure")
-    response = linear.fit(cells.where(exposure > 0), _features(), F.col("rides") / exposure, "poisson", exposure)
+    return linear.fit(cells.where(exposure > 0), _features(), F.col("rides") / exposure, "poisson", weight=exposure)
+
 
+def _fit_scales(demand: DataFrame, response: linear.LinearModel) -> DataFrame:
+    """For each place and slot, the factor by which recent rides exceeded the shared response."""
     recency = F.pow(0.5, F.datediff("last_hour", "date") / HALF_LIFE_DAYS)
+    slots = demand.groupBy("place_id", "place_mean", "slot").agg(
+        repeatable_sum(recency * F.col("total_rides")).alias("seen"),
+        repeatable_sum(recency * F.exp(response.predictor(_features()))).alias("expected"),
+    )
+
     place = Window.partitionBy("place_id")
     level = F.coalesce(F.try_divide(F.sum("seen").over(place), F.sum("expected").over(place)), F.lit(0.0))
-    every_slot = F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1)))
-    own_share = F.coalesce(F.try_element_at("corrections", "slot"), F.lit(1.0))
     correction = (F.col("seen") + _PRIOR_RIDES) / (F.col("expected") * F.col("level") + _PRIOR_RIDES)
-    scales = (
-        demand.groupBy("place_id", "place_mean", "slot")
-        .agg(
-            repeatable_sum(recency * rides).alias("seen"),
-            repeatable_sum(recency * F.exp(response.predictor(_features()))).alias("expected"),
-        )
-        .withColumn("level", F.round(level, 9))
+    places = (
+        slots.withColumn("level", F.round(level, 9))
         .groupBy("place_id", "place_mean", "level")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", correction))).alias("corrections"))
-        .withColumn("slot", every_slot)
-        .select("place_id", "slot", "place_mean", (F.col("level") * own_share).alias("scale"))
     )
-    return DemandModel(response, materialize(scales))
+
+    every_slot = places.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
+    scale = F.col("level") * F.coalesce(F.try_element_at("corrections", "slot"), F.lit(1.0))
+    return every_slot.select("place_id", "slot", "place_mean", scale.alias("scale"))
 
 
 def backtest(demand: DataFrame, places: DataFrame, cutoff: datetime) -> holdout.Evaluation:
@@ -94,4 +104,4 @@ def backtest(demand: DataFrame, places: DataFrame, cutoff: datetime) -> holdout.
 
 
 def _features() -> dict[str, Column]:
-    return features.weather() | {f"slot_{slot}": F.col("slot") == slot for slot in range(1, _SLOTS)}
+    return features.weather() | {f"slot_{slot}": F.expr(f"slot = {slot}") for slot in range(1, _SLOTS)}

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.aggregates import sums
 from pedalcast.models import holdout
 from pedalcast.operators.joins import lookup
 from pedalcast.operators.ordered import top_per_key
@@ -36,7 +37,8 @@ class DestinationModel:
         """Add `predicted_stations`, likeliest first. The list is empty in a place that was not trained on."""
         lists = (F.coalesce(name, F.array()) for name in ("from_station", "in_place"))
         predicted = F.slice(F.array_distinct(F.concat(*lists)), 1, self.n_stations)
-        return lookup(lookup(rides, self.by_station, _START), self.by_place, ["place_id"]).withColumn("predicted_stations", predicted)
+        with_lists = lookup(lookup(rides, self.by_station, _START), self.by_place, ["place_id"])
+        return with_lists.withColumn("predicted_stations", predicted)
 
 
 def train(rides: DataFrame, n_stations: int = 3) -> DestinationModel:
@@ -45,12 +47,13 @@ def train(rides: DataFrame, n_stations: int = 3) -> DestinationModel:
     arrivals = routes.groupBy("place_id", "end_station_id").agg(F.sum("rides").alias("arrivals"))
     popularity = lookup(arrivals, routes.groupBy("place_id").agg(F.sum("rides").alias("place_rides")), ["place_id"])
     reversed_routes = routes.select("place_id", "end_station_id", "start_station_id", F.col("rides") * _REVERSE_WEIGHT)
-    evidence = routes.union(reversed_routes).groupBy(*ROUTE).agg(F.sum("rides").alias("rides"))
+    evidence = routes.union(reversed_routes).groupBy(*ROUTE).agg(*sums("rides"))
+    candidates = evidence.join(popularity, ["place_id", "end_station_id"])
     score = F.col("rides") + _PRIOR_RIDES * F.col("arrivals") / F.col("place_rides")
     return DestinationModel(
-        _likeliest(evidence.join(popularity, ["place_id", "end_station_id"]), _START, score, n_stations, "from_station"),
-        _likeliest(arrivals, ["place_id"], F.col("arrivals"), n_stations, "in_place"),
-        n_stations,
+        by_station=_likeliest(candidates, _START, score, n_stations, "from_station"),
+        by_place=_likeliest(arrivals, ["place_id"], F.col("arrivals"), n_stations, "in_place"),
+        n_stations=n_stations,
     )
 
 

@@ -14,8 +14,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.aggregates import repeatable_sum
 from pedalcast.functions.labels import first_label
-from pedalcast.functions.numbers import clamp, repeatable_sum
+from pedalcast.functions.numbers import clamp
 from pedalcast.models import features, holdout, linear
 from pedalcast.operators.joins import lookup
 from pedalcast.operators.ordered import lower_median
@@ -83,9 +84,9 @@ def backtest(rides_with_weather: DataFrame, cutoff: datetime) -> holdout.Evaluat
 def anomaly_scores(rides: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score every ride within the duration limit by how far it lies from what is usual for its route, bike and hour.
 
-    `anomaly_score` is in robust standard deviations of the logarithm, negative for rides that were too quick. Loops vary
-    far more than trips between stations, so each kind has its own deviation in each place. `suspicion` is null unless
-    the score is beyond the `threshold` or the duration is not positive.
+    `anomaly_score` is in robust standard deviations of the logarithm, negative for rides that were too quick. Loops
+    vary far more than trips between stations, so each kind has its own deviation in each place. `suspicion` is null
+    unless the score is beyond the `threshold` or the duration is not positive.
     """
     shaped = materialize(features.with_trip_shape(within_duration_limit(rides)).select(*_RIDE_COLUMNS))
     residual = F.log(F.greatest("duration", F.lit(_SHORTEST_MINUTES)) / F.col("predicted_duration"))
@@ -95,7 +96,11 @@ def anomaly_scores(rides: DataFrame, threshold: float = 4.0) -> DataFrame:
     histogram = materialize(compared.groupBy(*kind, F.round(F.abs("residual"), 2).alias("deviation")).count())
     spreads = materialize(lower_median(histogram, kind, "deviation", "count", width=1))
     score = F.col("residual") / F.greatest(F.col("deviation") * _MAD_TO_SIGMA, F.lit(_LEAST_SIGMA))
-    suspicions = {"not_positive": F.col("duration") <= 0, "too_slow": score > threshold, "too_quick": score < -threshold}
+    suspicions = {
+        "not_positive": F.col("duration") <= 0,
+        "too_slow": score > threshold,
+        "too_quick": score < -threshold,
+    }
     return lookup(compared, spreads, kind).select(
         "ride_id",
         "place_id",

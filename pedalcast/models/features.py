@@ -13,9 +13,16 @@ from pedalcast.plans.ridership import straight_line_km
 MORNING_HOURS = (6, 9)
 EVENING_HOURS = (16, 19)
 
+# Weather outside these ranges changes demand no further.
+TEMP_RANGE = (0, 110)
+RAIN_RANGE = (0, 30)
+
 # Beyond this a position is wrong, since no one rides a shared bike so far.
 _FARTHEST_KM = 100
 
+# Taking out and returning a bike costs about as much time as riding this far.
+_DOCKING_KM = 0.1
+
 
 def on_workday_between(time: Column, hours: tuple[int, int]) -> Column:
     """Whether a local time lies within some hours of Monday to Friday."""
@@ -24,9 +31,9 @@ def on_workday_between(time: Column, hours: tuple[int, int]) -> Column:
 
 def with_trip_shape(rides: DataFrame) -> DataFrame:
     """Add `is_loop`, for a ride back to its start station, and `log_km`, for any other whose positions are credible."""
-    shaped = rides.withColumns({"is_loop": F.col("start_station_id") == F.col("end_station_id"), "log_km": straight_line_km()})
-    km = F.col("log_km")
-    return shaped.withColumn("log_km", F.when(~F.col("is_loop") & (km <= _FARTHEST_KM), F.log(km + 0.1)))
+    km, is_loop = F.col("km"), F.col("start_station_id") == F.col("end_station_id")
+    log_km = F.when(~is_loop & (km <= _FARTHEST_KM), F.log(km + _DOCKING_KM))
+    return rides.withColumn("km", straight_line_km()).withColumns({"is_loop": is_loop, "log_km": log_km}).drop("km")
 
 
 def trip() -> dict[str, Column]:
@@ -56,11 +63,11 @@ def start_time() -> dict[str, Column]:
 
 
 def weather() -> dict[str, Column]:
-    """Warmth and rain, limited to the range in which riders react. All are 0 on a dry hour of 60 degrees."""
-    warmth = (clamp(F.col("temp"), 0, 110) - 60) / 20
+    """Warmth and rain. All are 0 in a dry hour of 60 degrees."""
+    warmth = (clamp(F.col("temp"), *TEMP_RANGE) - 60) / 20
     return {
         "warmth": warmth,
         "warmth_squared": warmth**2,
         "wet": F.col("rain") > 0,
-        "log_rain": F.log1p(clamp(F.col("rain"), 0, 30)),
+        "log_rain": F.log1p(clamp(F.col("rain"), *RAIN_RANGE)),
     }

@@ -31,24 +31,25 @@ class LinearModel:
 
 
 def fit(
-    rows: DataFrame, features: Mapping[str, Column], label: Column, family: str = "gaussian", weight: Column | None = None
+    rows: DataFrame, features: Mapping[str, Column], label: Column, family: str = "gaussian", weight: Column | int = 1
 ) -> LinearModel:
     """Fit a model of the given family with its usual link. Null features count as 0; no rows give the zero model.
 
     A ridge penalty worth one example keeps the fit finite and unique when examples are few or features collinear.
     """
     columns = {name: _as_number(feature) for name, feature in features.items()}
-    columns |= {"label": label.cast("double"), "weight": F.lit(1.0 if weight is None else weight).cast("double")}
-    spread = ", ".join(f"max({name}) > min({name}) AS {name}" for name in features)
-    examples, seen = materialize_measuring(rows.select(*named(columns)), F.expr(f"struct(sum(weight) AS weight, {spread})"))
+    examples = rows.select(*named(columns | {"label": _as_number(label), "weight": _as_number(F.lit(weight))}))
+    spreads = ", ".join(f"max({name}) > min({name}) AS {name}" for name in features)
+    examples, seen = materialize_measuring(examples, F.expr(f"struct(sum(weight) AS weight, {spreads})"))
     if not seen["weight"]:
         return LinearModel(0.0, {})
+
     # MLlib leaves a constant feature unpenalized, and then falls back on a solver that stops short of the optimum.
     varying = [name for name in features if seen[name]]
-    vectors = VectorAssembler(inputCols=varying, outputCol="features").transform(examples)
-    fitted = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1 / seen["weight"], tol=1e-4).fit(vectors)
-    coefficients = {name: round(float(value), _DECIMALS) for name, value in zip(varying, fitted.coefficients, strict=True)}
-    return LinearModel(round(fitted.intercept, _DECIMALS), coefficients)
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1 / seen["weight"], tol=1e-4)
+    fitted = regression.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(examples))
+    coefficients = fitted.coefficients.toArray().round(_DECIMALS).tolist()
+    return LinearModel(round(fitted.intercept, _DECIMALS), dict(zip(varying, coefficients, strict=True)))
 
 
 def _as_number(feature: Column) -> Column:

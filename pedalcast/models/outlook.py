@@ -13,7 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.functions.numbers import repeatable_sum
+from pedalcast.functions.aggregates import repeatable_sum
 from pedalcast.functions.times import month_number, year_and_month
 from pedalcast.models import features, linear
 from pedalcast.operators.columns import named
@@ -27,36 +27,51 @@ _PRIOR_NOISE, _PRIOR_MONTHS, _PRIOR_GROWTH = 0.15, 4, 0.1
 
 
 def ridership_outlook(rides: DataFrame, hours: DataFrame, horizon: int = 12, coverage: float = 0.8) -> DataFrame:
-    """The `projected_rides` of the months after each place's last ride, with a band meant to hold `coverage` of outcomes."""
+    """The `projected_rides` of the months after each place's last ride, in a band for `coverage` of the outcomes."""
     months = materialize(_with_climate(_calendar(rides, horizon), hours))
-    past = months.where(F.col("months_ahead") <= 0)
-    place, inputs = Window.partitionBy("place_id"), _features()
-    log_rate = F.log((F.col("total_rides") + 0.5) / F.col("days"))
+    shared = _fit_shared(months.where(_is_past())).predictor(_features())
 
-    centred = past.select(*named({name: value - F.avg(value).over(place) for name, value in {**inputs, "rate": log_rate}.items()}))
-    shared = linear.fit(centred, {name: F.col(name) for name in inputs}, F.col("rate")).predictor(inputs)
-
-    residual, years = F.col("residual"), F.when(F.col("months_ahead") <= 0, inputs["years"])
-    n_months = F.count(residual).over(place)
-    scatter = F.var_pop(residual).over(place) * n_months + _PRIOR_MONTHS * _PRIOR_NOISE**2
-    fitted = months.withColumn("residual", F.when(F.col("months_ahead") <= 0, log_rate - shared)).withColumns(
-        {
-            "n_months": n_months,
-            "level": F.avg(residual).over(place),
-            "noise": scatter / (n_months - 1 + _PRIOR_MONTHS),
-            "elapsed": inputs["years"] - F.avg(years).over(place),
-            "time_spread": F.var_pop(years).over(place) * n_months,
-            "drift": F.covar_pop(years, residual).over(place) * n_months,
-        }
-    )
     information = F.col("time_spread") + F.col("noise") / _PRIOR_GROWTH**2
-    expected = F.col("days") * F.exp(shared + F.col("level") + F.col("drift") / information * F.col("elapsed"))
+    own_growth = F.col("drift") / information
+    expected = F.col("days") * F.exp(shared + F.col("level") + own_growth * F.col("elapsed"))
     variance = F.col("noise") * (1 + 1 / F.col("n_months") + F.col("elapsed") ** 2 / information)
     margin = F.exp(F.sqrt(variance) * NormalDist().inv_cdf((1 + coverage) / 2))
     band = {"projected_rides": expected, "low_rides": expected / margin, "high_rides": expected * margin}
-    return fitted.where(F.col("months_ahead") > 0).select(
-        "place_id", "year", "month", "months_ahead", *named({name: F.round(value, 1) for name, value in band.items()})
-    )
+
+    ahead = _with_own_fit(months, shared).where(~_is_past())
+    return ahead.select("place_id", "year", "month", "months_ahead", *(F.round(band[n], 1).alias(n) for n in band))
+
+
+def _fit_shared(past: DataFrame) -> linear.LinearModel:
+    """Regress on how each month differs from its place's average, so that the sizes of places do not matter."""
+    inputs, place = _features(), Window.partitionBy("place_id")
+    centred = {name: value - F.avg(value).over(place) for name, value in {**inputs, "rate": _log_rate()}.items()}
+    return linear.fit(past.select(*named(centred)), {name: F.col(name) for name in inputs}, F.col("rate"))
+
+
+def _with_own_fit(months: DataFrame, shared: Column) -> DataFrame:
+    """Add the statistics of a straight line through what the shared model leaves unexplained in each place."""
+    place, years = Window.partitionBy("place_id"), _features()["years"]
+    residual, past_years = F.col("residual"), F.when(_is_past(), years)
+    n_months = F.count(residual).over(place)
+    scatter = F.var_pop(residual).over(place) * n_months + _PRIOR_MONTHS * _PRIOR_NOISE**2
+    statistics = {
+        "n_months": n_months,
+        "level": F.avg(residual).over(place),
+        "noise": scatter / (n_months - 1 + _PRIOR_MONTHS),
+        "elapsed": years - F.avg(past_years).over(place),
+        "time_spread": F.var_pop(past_years).over(place) * n_months,
+        "drift": F.covar_pop(past_years, residual).over(place) * n_months,
+    }
+    return months.withColumn("residual", F.when(_is_past(), _log_rate() - shared)).withColumns(statistics)
+
+
+def _is_past() -> Column:
+    return F.col("months_ahead") <= 0
+
+
+def _log_rate() -> Column:
+    return F.log(F.col("total_rides") / F.col("days"))
 
 
 def _features() -> dict[str, Column]:
@@ -66,24 +81,22 @@ def _features() -> dict[str, Column]:
 
 
 def _calendar(rides: DataFrame, horizon: int) -> DataFrame:
-    """Each place's months with rides and the months ahead. `days` leaves out those before its first ride and after its last."""
+    """Each place's months with rides and the months ahead, with the number of `days` on which it was or is open."""
     place = Window.partitionBy("place_id")
     day, number = F.col("started_at").cast("date"), F.col("number")
-    ridden = (
-        rides.groupBy("place_id", month_number(F.col("start_year"), F.col("start_month")).alias("number"))
-        .agg(F.count("*").alias("total_rides"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
-        .withColumns(
-            {
-                "first_day": F.min("first_day").over(place),
-                "last_day": F.max("last_day").over(place),
-                "last_number": F.max(number).over(place),
-            }
-        )
-    )
+    span = {
+        "first_day": F.min("first_day").over(place),
+        "last_day": F.max("last_day").over(place),
+        "last_number": F.max(number).over(place),
+    }
+    until = F.when(number == F.col("last_number"), number + horizon).otherwise(number)
     month_start = F.make_date("year", "month", F.lit(1))
     month_end = F.least(F.last_day(month_start), F.when(F.col("months_ahead") == 0, F.col("last_day")))
     return (
-        ridden.withColumn("number", F.explode(F.sequence(number, F.when(number == F.col("last_number"), number + horizon).otherwise(number))))
+        rides.groupBy("place_id", month_number(F.col("start_year"), F.col("start_month")).alias("number"))
+        .agg(F.count("*").alias("total_rides"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+        .withColumns(span)
+        .withColumn("number", F.explode(F.sequence(number, until)))
         .withColumns({"months_ahead": number - F.col("last_number"), **year_and_month(number)})
         .withColumn("days", F.datediff(month_end, F.greatest(month_start, "first_day")) + 1)
         .select("place_id", "year", "month", "months_ahead", "total_rides", "days")

@@ -21,6 +21,7 @@ from pedalcast.workspace import materialize, materialize_measuring
 _PRIOR_RIDES = 20
 _DECIMALS = 5
 _ENDS = ("start", "end")
+_VISITS = "struct(visits, casual_visits)"
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,8 @@ def train(labelled: DataFrame) -> RiderTypeModel:
         .agg(F.count("*").alias("visits"), F.count_if(_is_casual()).alias("casual_visits")),
         F.coalesce((F.sum("casual_visits") + 1) / (F.sum("visits") + 2), F.lit(0.5)),
     )
-    regression = linear.fit(_with_visits(labelled, stations), _features(casual_share, in_training=True), _is_casual(), "binomial")
+    inputs = _features(casual_share, in_training=True)
+    regression = linear.fit(_with_visits(labelled, stations), inputs, _is_casual(), "binomial")
     return RiderTypeModel(regression, stations, casual_share)
 
 
@@ -76,7 +78,7 @@ def _is_casual() -> Column:
 
 def _with_visits(rides: DataFrame, stations: DataFrame) -> DataFrame:
     for end in _ENDS:
-        counts = stations.select("place_id", F.col("station_id").alias(f"{end}_station_id"), F.struct("visits", "casual_visits").alias(end))
+        counts = stations.selectExpr("place_id", f"station_id AS {end}_station_id", f"{_VISITS} AS {end}")
         rides = lookup(rides, counts, ["place_id", f"{end}_station_id"])
     return rides
 
@@ -87,7 +89,8 @@ def _features(casual_share: float, in_training: bool) -> dict[str, Column]:
         if in_training:
             # A ride is left out of its own stations' counts, or the feature would give its label away.
             visits, casual_visits = visits - 1, casual_visits - _is_casual().cast("int")
-        return F.log((casual_visits + _PRIOR_RIDES * casual_share) / (visits - casual_visits + _PRIOR_RIDES * (1 - casual_share)))
+        share = (casual_visits + _PRIOR_RIDES * casual_share) / (visits + _PRIOR_RIDES)
+        return F.log(share / (1 - share))
 
     log_minutes = F.log(clamp(F.col("duration"), 1, 120))
     pace = {

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.aggregates import varies
 from pedalcast.functions.labels import all_of
-from pedalcast.functions.statistics import varies
 from pedalcast.functions.times import is_weekend
 from pedalcast.operators.columns import named
 
@@ -43,16 +43,18 @@ def weather_sensitivity(days: DataFrame, min_days: int = 30) -> DataFrame:
         **slopes,
         "r_squared": 1 - F.try_divide(_entry("rides", "rides"), F.col("variance_rides")),
     }
-    return solved.select("place_id", "n_days", *named({name: F.when(F.col("solvable"), value) for name, value in fit.items()}))
+    fit_or_null = {name: F.when(F.col("solvable"), value) for name, value in fit.items()}
+    return solved.select("place_id", "n_days", *named(fit_or_null))
 
 
 def _eliminate(matrices: DataFrame, pivot: str, names: list[str]) -> DataFrame:
-    """One step of Gauss-Jordan elimination on each row's covariance matrix."""
+    """One step of Gauss-Jordan elimination on each row's covariance matrix. Finished columns are left alone."""
     entries = {}
-    for column in names:
+    for column in names[names.index(pivot) + 1 :]:
         scaled = F.try_divide(_entry(pivot, column), _entry(pivot, pivot))
         for row in names:
-            entries[f"{row}_by_{column}"] = scaled if row == pivot else _entry(row, column) - _entry(row, pivot) * scaled
+            reduced = _entry(row, column) - _entry(row, pivot) * scaled
+            entries[f"{row}_by_{column}"] = scaled if row == pivot else reduced
     independent = _entry(pivot, pivot) > F.col(f"variance_{pivot}") * _COLLINEAR
     return matrices.withColumns({**entries, "solvable": F.col("solvable") & independent})
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import itertools
-import math
-from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.functions.numbers import repeatable_sum
+from pedalcast.functions.aggregates import repeatable_sum
 from pedalcast.functions.times import is_weekend
 from pedalcast.models.features import EVENING_HOURS, MORNING_HOURS, on_workday_between
 from pedalcast.operators.columns import named
@@ -20,8 +19,6 @@ SHARES = ("morning_share", "evening_share", "weekend_share", "other_share")
 # Iteration ends when no centre moves further than this.
 _SETTLED = 1e-3
 
-Centres = Sequence[Sequence[float]]
-
 
 def usage_profiles(rides: DataFrame, min_departures: int = 20) -> DataFrame:
     """The shares of each start station's rides on workday mornings and evenings, at weekends and at other times."""
@@ -44,30 +41,28 @@ def usage_clusters(rides: DataFrame, n_clusters: int = 3) -> DataFrame:
     if extremes[0] is None:
         return profiles.withColumn("cluster", F.lit(0))
 
-    trials: list[Centres] = list(itertools.combinations(extremes, n_clusters))
+    trials = np.array(list(itertools.combinations(extremes, n_clusters)))
     while True:
         moved, costs = _lloyd_step(profiles, trials)
-        if all(math.dist(old, new) <= _SETTLED for pair in zip(trials, moved, strict=True) for old, new in zip(*pair, strict=True)):
-            return profiles.withColumn("cluster", _nearest(F.lit(_as_lists(trials[costs.index(min(costs))])))["cluster"])
+        if np.linalg.norm(moved - trials, axis=-1).max() <= _SETTLED:
+            tightest = F.lit(trials[costs.argmin()].tolist())
+            return profiles.withColumn("cluster", _nearest(tightest)["cluster"])
         trials = moved
 
 
-def _lloyd_step(profiles: DataFrame, trials: list[Centres]) -> tuple[list[Centres], list[float]]:
+def _lloyd_step(profiles: DataFrame, trials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Move each trial's centres to the mean of their profiles, and give its summed squared distance before the move."""
+    centre = F.array(*(repeatable_sum(F.col(share)) / F.count("*") for share in SHARES))
     clusters = (
-        profiles.select(*SHARES, F.posexplode(F.lit([_as_lists(centres) for centres in trials])).alias("trial", "centres"))
+        profiles.select(*SHARES, F.posexplode(F.lit(trials.tolist())).alias("trial", "centres"))
         .withColumn("nearest", _nearest(F.col("centres")))
         .groupBy("trial", "nearest.cluster")
-        .agg(
-            F.array(*(repeatable_sum(F.col(share)) / F.count("*") for share in SHARES)).alias("centre"),
-            repeatable_sum(F.col("nearest.cost")).alias("cost"),
-        )
+        .agg(centre, repeatable_sum(F.col("nearest.cost")))
     )
-    moved, costs = [list(centres) for centres in trials], [0.0] * len(trials)
-    for trial, cluster, centre, cost in sorted(clusters.collect()):
-        moved[trial][cluster] = centre
-        costs[trial] += cost
-    return moved, costs
+    moved, costs = trials.copy(), np.zeros(trials.shape[:2])
+    for trial, cluster, mean, cost in clusters.collect():
+        moved[trial, cluster], costs[trial, cluster] = mean, cost
+    return moved, costs.sum(axis=1)
 
 
 def _nearest(centres: Column) -> Column:
@@ -78,7 +73,3 @@ def _nearest(centres: Column) -> Column:
         return F.struct(cost.alias("cost"), cluster.alias("cluster"))
 
     return F.array_min(F.transform(centres, candidate))
-
-
-def _as_lists(centres: Centres) -> list[list[float]]:
-    return [list(centre) for centre in centres]

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.aggregates import best_by, sums
 from pedalcast.operators.columns import union_by_name
 from pedalcast.operators.graphs import connected_components
 from pedalcast.operators.joins import lookup
@@ -41,7 +42,7 @@ def _arcs(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     both_ways = edges.select(*graph, "src", "dst", "weight").union(edges.select(*graph, "dst", "src", "weight"))
     degrees = materialize(both_ways.groupBy(*graph, "src").agg(F.sum("weight").alias("degree")))
     sized = lookup(degrees, degrees.groupBy(*graph).agg(F.sum("degree").alias("volume")), graph)
-    return both_ways.groupBy(*graph, "src", "dst").agg(F.sum("weight").alias("weight")).join(sized, [*graph, "src"])
+    return both_ways.groupBy(*graph, "src", "dst").agg(*sums("weight")).join(sized, [*graph, "src"])
 
 
 def _gain(weight: Column, degree: Column, other_degree: Column) -> Column:
@@ -49,17 +50,13 @@ def _gain(weight: Column, degree: Column, other_degree: Column) -> Column:
     return weight - degree.cast("double") * other_degree / F.col("volume")
 
 
-def _choice(score: Column, candidate: str) -> Column:
-    """Aggregate: the candidate with the highest score, the smallest on ties."""
-    return F.min(F.struct(0.0 - score, candidate))[candidate]
-
-
 def _seed(arcs: DataFrame, trial: list[str]) -> DataFrame:
     """Tie every node to one neighbour, and take the connected groups as a division: `node`, `degree`, `community`."""
     degrees = arcs.select(*trial, F.col("src").alias("dst"), F.col("degree").alias("dst_degree")).distinct()
     gain = _gain(F.col("weight"), F.col("degree"), F.col("dst_degree"))
     score = F.when(F.col("seeding") == "heaviest", F.col("weight")).otherwise(gain)
-    ties = materialize(arcs.join(degrees, [*trial, "dst"]).groupBy(*trial, "src", "degree").agg(_choice(score, "dst").alias("dst")))
+    choices = arcs.join(degrees, [*trial, "dst"]).groupBy(*trial, "src", "degree")
+    ties = materialize(choices.agg(best_by("dst", score).alias("dst")))
     nodes = ties.select(*trial, F.col("src").alias("node"), "degree")
     return materialize(connected_components(nodes, ties, trial).withColumnRenamed("component", "community"))
 
@@ -83,20 +80,21 @@ def _merge(division: DataFrame, arcs: DataFrame, trial: list[str]) -> DataFrame:
         _labelled(division, arcs, trial)
         .where(F.col("community") != F.col("other"))
         .groupBy(*trial, "volume", "community", "other")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(*sums("weight"))
     )
     gain = _gain(F.col("weight"), F.col("community_degree"), F.col("other_degree"))
     mutual = (
         _with_degree(_with_degree(between, division, trial, "other"), division, trial, "community")
         .where(gain > 0)
         .groupBy(*trial, "community")
-        .agg(_choice(gain, "other").alias("other"))
-        .groupBy(*trial, F.greatest("community", "other").alias("community"), F.least("community", "other").alias("into"))
+        .agg(best_by("other", gain).alias("other"))
+        .selectExpr(*trial, "greatest(community, other) AS community", "least(community, other) AS survivor")
+        .groupBy(*trial, "community", "survivor")
         .count()
         .where(F.col("count") == 2)
     )
     merged = division.join(mutual, [*trial, "community"], "left")
-    return merged.select(*trial, "node", "degree", F.coalesce("into", "community").alias("community"))
+    return merged.select(*trial, "node", "degree", F.coalesce("survivor", "community").alias("community"))
 
 
 def _move(division: DataFrame, arcs: DataFrame, trial: list[str], refinement: int) -> DataFrame:
@@ -108,9 +106,9 @@ def _move(division: DataFrame, arcs: DataFrame, trial: list[str], refinement: in
     without_node = F.col("other_degree") - F.when(F.col("other") == F.col("community"), F.col("degree")).otherwise(0)
     may_move = F.lit(refinement == 0) | (F.xxhash64("src", F.lit(refinement)) > 0)
     return (
-        _with_degree(towards.agg(F.sum("weight").alias("weight")), division, trial, "other")
+        _with_degree(towards.agg(*sums("weight")), division, trial, "other")
         .groupBy(*trial, "src", "degree", "community")
-        .agg(_choice(_gain(F.col("weight"), F.col("degree"), without_node), "other").alias("other"))
+        .agg(best_by("other", _gain(F.col("weight"), F.col("degree"), without_node)).alias("other"))
         .withColumn("community", F.when(may_move, F.col("other")).otherwise(F.col("community")))
         .select(*trial, F.col("src").alias("node"), "degree", "community")
     )
@@ -132,6 +130,7 @@ def _best(candidates: DataFrame, arcs: DataFrame, graph: Sequence[str]) -> DataF
         .agg(F.max(F.struct("modularity", *variant)).alias("best"))
         .select(*graph, "best.*")
     )
+    # The label is empty where all nodes stay together. Unlike null, that can be joined on.
     chosen = lookup(candidates, materialize(winners), [*graph, *variant], "inner").select(
         *graph,
         "node",

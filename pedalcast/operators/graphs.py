@@ -1,8 +1,10 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Edges have `src` and `dst`, nodes have `node`, and the columns named in `graph` tell separate graphs apart. All graphs
-are solved together, and work is spread by node rather than by graph, so one may be far larger than the rest. Each
-iteration is written to the shared folder, which keeps plans short and lets a lost executor cost one iteration at most.
+are solved together, and work is spread by node rather than by graph, so one may be far larger than the rest. Edges are
+distinct pairs, so even a hub brings a task no more rows than its graph has nodes.
+
+Iterations are written to the shared folder, which keeps plans short and bounds what a lost executor costs.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.aggregates import sums
 from pedalcast.operators.joins import lookup
 from pedalcast.workspace import materialize, materialize_measuring
 
@@ -29,35 +32,39 @@ def page_rank(edges: DataFrame, graph: Sequence[str], damping: float = 0.85, tol
     A node without edges passes its score to all nodes equally. That only rescales the solution of
     mass = 1 + damping * received, so this system is iterated and each graph is normalized once, at the end.
     """
-    links = materialize(_transitions(edges, graph))
-    state = links.where(F.col("src") == F.col("dst")).select(*graph, "src", F.lit(1 / (1 - damping)).alias("mass"))
     # The masses before a step solve the system exactly if its 1 is replaced by `fed`. The solution grows with what is
     # fed in, so the spread of `fed` bounds the relative error of every node.
     fed = 1 + F.col("mass_before") - F.col("mass")
+    within_tolerance = F.coalesce(F.max(fed) <= F.min(fed) * (1 + tolerance), F.lit(True))
+    step = [
+        (1 + damping * F.sum(F.col("mass") * F.col("share"))).alias("mass"),
+        F.max(F.when(F.col("src") == F.col("dst"), F.col("mass"))).alias("mass_before"),
+    ]
+
+    links = materialize(_transitions(edges, graph))
+    masses = links.where("src = dst").select(*graph, "src", F.lit(1 / (1 - damping)).alias("mass"))
     converged = False
     while not converged:
         for _ in range(_STEPS_PER_WRITE):
-            state = (
-                links.join(state.hint("shuffle_hash"), [*graph, "src"])
-                .groupBy(*graph, "dst")
-                .agg(
-                    (1 + damping * F.sum(F.col("mass") * F.col("share"))).alias("mass"),
-                    F.max(F.when(F.col("src") == F.col("dst"), F.col("mass"))).alias("mass_before"),
-                )
-                .withColumnRenamed("dst", "src")
-            )
-        state, converged = materialize_measuring(state, F.coalesce(F.max(fed) <= F.min(fed) * (1 + tolerance), F.lit(True)))
-    totals = state.groupBy(*graph).agg(F.sum("mass").alias("total"))
-    return lookup(state, totals, graph).select(*graph, F.col("src").alias("node"), (F.col("mass") / F.col("total")).alias("score"))
+            sent = links.join(masses.hint("shuffle_hash"), [*graph, "src"])
+            masses = sent.groupBy(*graph, "dst").agg(*step).withColumnRenamed("dst", "src")
+        masses, converged = materialize_measuring(masses, within_tolerance)
+
+    with_totals = lookup(masses, masses.groupBy(*graph).agg(F.sum("mass").alias("total")), graph)
+    return with_totals.selectExpr(*graph, "src AS node", "mass / total AS score")
 
 
 def _transitions(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each edge's `share` of its source's weight. Every node gets a loop, of share 0 if new, so no join loses it."""
-    loops = nodes_of(edges, graph).select(*graph, F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("weight"))
-    looped = edges.select(*loops.columns).union(loops).groupBy(*graph, "src", "dst").agg(F.sum("weight").alias("weight"))
+    loops = nodes_of(edges, graph).selectExpr(*graph, "node AS src", "node AS dst", "0 AS weight")
     outgoing = edges.groupBy(*graph, "src").agg(F.sum("weight").alias("outgoing"))
-    share = F.coalesce(F.col("weight") / F.col("outgoing"), F.lit(0.0))
-    return looped.join(outgoing, [*graph, "src"], "left").select(*graph, "src", "dst", share.alias("share"))
+    return (
+        loops.unionByName(edges.select(*loops.columns))
+        .groupBy(*graph, "src", "dst")
+        .agg(*sums("weight"))
+        .join(outgoing, [*graph, "src"], "left")
+        .selectExpr(*graph, "src", "dst", "coalesce(weight / outgoing, 0) AS share")
+    )
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -66,12 +73,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, graph: Sequence[str
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). The number of iterations grows with the logarithm of a component's size, not with its diameter.
     """
-    oriented = edges.select(*graph, F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-    links = materialize(oriented.where(F.col("high") != F.col("low")).distinct())
+    oriented = edges.where("src <> dst").selectExpr(*graph, "greatest(src, dst) AS high", "least(src, dst) AS low")
+    links = materialize(oriented.distinct())
     while not _are_stars(links, graph):
         links = materialize(_small_star(_large_star(links, graph), graph))
-    centres = links.select(*graph, F.col("high").alias("node"), "low")
-    return nodes.join(centres, [*graph, "node"], "left").withColumn("component", F.coalesce("low", "node")).drop("low")
+    centred = nodes.join(links.withColumnRenamed("high", "node"), [*graph, "node"], "left")
+    return centred.withColumn("component", F.coalesce("low", "node")).drop("low")
 
 
 def _lowest_neighbours(links: DataFrame, graph: Sequence[str], as_end: str) -> DataFrame:
@@ -81,20 +88,20 @@ def _lowest_neighbours(links: DataFrame, graph: Sequence[str], as_end: str) -> D
 def _large_star(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Move the low end of each link on to that end's lowest neighbour."""
     joined = links.join(_lowest_neighbours(links, graph, "low"), [*graph, "low"], "left")
-    return joined.select(*graph, "high", F.coalesce("lowest", "low").alias("low"))
+    return joined.selectExpr(*graph, "high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
-    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     joined = links.join(_lowest_neighbours(links, graph, "high"), [*graph, "high"])
-    return joined.select(*graph, high.alias("high"), F.col("lowest").alias("low")).distinct()
+    return joined.selectExpr(*graph, "if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def _are_stars(links: DataFrame, graph: Sequence[str]) -> bool:
     """Whether every node that has a lower neighbour has no other."""
-    ends = links.unpivot(list(graph), ["high", "low"], "end", "node").groupBy(*graph, "node")
-    return ends.agg(((F.count("*") > 1) & F.bool_or(F.col("end") == "high")).alias("tangled")).where("tangled").isEmpty()
+    ends = links.unpivot(list(graph), ["high", "low"], "end", "node")
+    tangled = (F.count("*") > 1) & F.bool_or(F.col("end") == "high")
+    return ends.groupBy(*graph, "node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 
 def shortest_paths(sources: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -102,14 +109,15 @@ def shortest_paths(sources: DataFrame, edges: DataFrame, graph: Sequence[str]) -
 
     Costs are whole numbers and not negative. Only the nodes that improved in one iteration are followed in the next.
     """
-    edges = materialize(edges.select(*graph, F.col("src").alias("node"), "dst", F.col("cost").alias("edge_cost")))
-    state = sources.select(*graph, "node", F.lit(0).cast("long").alias("cost"), F.lit(0).alias("hops"), F.lit(True).alias("improved"))
+    edges = materialize(edges.selectExpr(*graph, "src AS node", "dst", "cost AS edge_cost"))
+    paths = sources.selectExpr(*graph, "node", "0L AS cost", "0 AS hops", "TRUE AS improved")
+    # False sorts before true, so an offer that merely ties does not count as an improvement.
+    best = F.min(F.struct("cost", "hops", "improved")).alias("best")
     n_improved = None
     while n_improved != 0:
-        offers = state.where("improved").join(edges, [*graph, "node"])
-        offers = offers.select(*graph, "dst", F.col("cost") + F.col("edge_cost"), F.col("hops") + 1, "improved")
-        # False sorts before true, so an offer that merely ties does not count as an improvement.
-        best = state.withColumn("improved", F.lit(False)).union(offers).groupBy(*graph, "node")
-        best = best.agg(F.min(F.struct("cost", "hops", "improved")).alias("best")).select(*graph, "node", "best.*")
-        state, n_improved = materialize_measuring(best, F.count_if("improved"))
-    return state.drop("improved")
+        followed = paths.where("improved").join(edges, [*graph, "node"])
+        offers = followed.selectExpr(*graph, "dst AS node", "cost + edge_cost AS cost", "hops + 1 AS hops", "improved")
+        candidates = paths.withColumn("improved", F.lit(False)).unionByName(offers)
+        shortest = candidates.groupBy(*graph, "node").agg(best).select(*graph, "node", "best.*")
+        paths, n_improved = materialize_measuring(shortest, F.count_if("improved"))
+    return paths.drop("improved")

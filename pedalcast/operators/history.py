@@ -37,7 +37,7 @@ class Tracking:
     def change(self, old: Column, new: Column) -> Column:
         """Whether a key was inserted, deleted, changed or unchanged. The struct of an absent row is null."""
         changed = any_of(self.differences(old, new).values())
-        return first_label({"inserted": old.isNull(), "deleted": new.isNull(), "changed": changed}).otherwise("unchanged")
+        return first_label({"inserted": old.isNull(), "deleted": new.isNull(), "changed": changed}, "unchanged")
 
     def by_run(self) -> WindowSpec:
         """A key's rows in the order of their runs."""

@@ -9,27 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalcast.functions.numbers import total
-from pedalcast.workspace import materialize
-
-ROWS_PER_TASK = 1_000_000
+from pedalcast.functions.aggregates import total
+from pedalcast.workspace import materialize_measuring
 
 # Bounds the broadcast list of salted keys. A key that misses the list holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
+
+# Hot keys are cut into about this many slices per core, within limits on the rows of a slice.
+_SLICES_PER_CORE = 16
+_MIN_SLICE_ROWS, _MAX_SLICE_ROWS = 100, 1_000_000
+
 _WORD_BYTES = 8
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to `dimension` (inner, left, left_semi or left_anti) without sending a hot key to one task.
 
     The dimension is measured first, so it should be cheap to read twice: a stored or materialized table. If it fits
-    the session's broadcast limit it is broadcast. Otherwise the keys with more than `rows_per_task` facts are salted.
+    the session's broadcast limit it is broadcast. Otherwise the facts' keys are counted and the commonest are salted.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return _salted_join(facts, dimension, list(keys), how, rows_per_task)
+    return _salted_join(facts, dimension, list(keys), how)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -50,15 +51,24 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, rows_per_task: int) -> DataFrame:
+def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key's facts over as many salts as it needs, and copy its dimension row to each of them.
 
     The salt is a hash of the fact, so a task that is run again sends every row to the same place.
     """
-    sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-    hot = F.broadcast(materialize(sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)))
-    salts = F.coalesce("_salts", F.lit(1))
-    salt = F.when(salts > 1, F.pmod(F.xxhash64(*facts.columns), salts)).otherwise(0)
-    spread = facts.join(hot, keys, "left").withColumn("_salt", salt)
-    copied = dimension.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    hot, salts = F.broadcast(_hot_keys(facts, keys)), F.coalesce("_salts", F.lit(1))
+    own_salt = F.when(salts > 1, F.pmod(F.xxhash64(*facts.columns), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    spread = facts.join(hot, keys, "left").withColumn("_salt", own_salt).drop("_salts")
+    copied = dimension.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with more facts than one slice holds, and the number of `_salts` that each needs."""
+    commonest = facts.groupBy(*keys).count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    commonest, n_rows = materialize_measuring(commonest, total("count"))
+    n_slices = _SLICES_PER_CORE * facts.sparkSession.sparkContext.defaultParallelism
+    slice_rows = min(max(n_rows // n_slices, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
+    salts = F.ceil(F.col("count") / slice_rows)
+    return commonest.where(salts > 1).select(*keys, salts.alias("_salts"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.aggregates import sums
 from pedalcast.functions.labels import all_of
 from pedalcast.operators.cleaning import keep_latest
 from pedalcast.operators.columns import union_by_name
@@ -45,8 +46,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
 
 def add_totals(stored: DataFrame, changes: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Add signed changes to stored sums, and drop the keys whose `count` has fallen to zero."""
-    sums = [F.sum(name).alias(name) for name in changes.columns if name not in keys]
-    return stored.select(*changes.columns).unionByName(changes).groupBy(*keys).agg(*sums).where(F.col(count) > 0)
+    stacked = changes.unionByName(stored)
+    return stacked.groupBy(*keys).agg(*sums(*changes.drop(*keys).columns)).where(F.col(count) > 0)
 
 
 def ledger_entries(arrivals: DataFrame, earlier: DataFrame, key: str) -> DataFrame:

@@ -20,9 +20,9 @@ _SLACK_KM = 1e-6
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, keys: Sequence[str], site_id: str, radius_km: float) -> DataFrame:
-    """For each distinct point, the nearest site with the same `keys` and its distance in `km`; ties go to the lowest id.
+    """For each distinct point, the nearest site with the same `keys` and its distance in `km`.
 
-    Both inputs have `latitude` and `longitude`. Points without a site within the radius are left out.
+    Both inputs have `latitude` and `longitude`. Ties go to the lowest id. Points with no site in reach are left out.
     """
     point = [*keys, "latitude", "longitude"]
     sites = materialize(sites.select(*point, site_id))
@@ -45,16 +45,18 @@ def _search(points: DataFrame, sites: DataFrame, keys: Sequence[str], site_id: s
     width = 2 * reach
 
     listed = sites
-    for axis, km in axes.items():
-        listed = listed.withColumn(axis, F.explode(F.sequence(F.floor((km - reach) / width), F.floor((km + reach) / width))))
-    listed = listed.select(*keys, *axes, F.struct(site_id, latitude, longitude).alias("site"))
+    for axis, position in axes.items():
+        cubes = F.sequence(F.floor((position - reach) / width), F.floor((position + reach) / width))
+        listed = listed.withColumn(axis, F.explode(cubes))
+    listed = listed.select(*keys, *axes, site_id, F.struct(latitude, longitude).alias("site"))
 
     km = distance_km(latitude, longitude, F.col("site.latitude"), F.col("site.longitude"))
+    nearest = F.min(F.when(F.col("km") <= radius_km, F.struct("km", site_id)))
     return (
-        points.withColumns({axis: F.floor(km / width) for axis, km in axes.items()})
+        points.withColumns({axis: F.floor(position / width) for axis, position in axes.items()})
         .join(listed.hint("merge"), [*keys, *axes], "left")
         .withColumn("km", F.when(F.isnotnull("site"), km))
         .groupBy(*points.columns)
-        .agg(F.min(F.when(F.col("km") <= radius_km, F.struct("km", F.col("site")[site_id].alias(site_id)))).alias("best"))
-        .select(*points.columns, "best.*")
+        .agg(nearest.alias("nearest"))
+        .select(*points.columns, "nearest.*")
     )

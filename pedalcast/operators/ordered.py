@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalcast.functions.aggregates import sums
 from pedalcast.operators.columns import union_by_name
 
-BUCKET_WIDTH = 1 << 20
+BUCKET_WIDTH = 50_000
 
 
 def with_earlier_max(
@@ -60,7 +61,6 @@ def running_peak(
     """
     within = Window.partitionBy(*keys, "_bucket").orderBy(instant).rowsBetween(Window.unboundedPreceding, 0)
     across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sums = [F.sum(name).alias(name) for name in totals]
 
     def first_highest(level: Column, at: Column) -> Column:
         return F.min(F.struct((-level).alias("depth"), at.alias("at"))).alias("_best")
@@ -69,12 +69,12 @@ def running_peak(
         steps.withColumns({"_bucket": bucket, "_change": change})
         .withColumn("_level", F.sum("_change").over(within))
         .groupBy(*keys, "_bucket")
-        .agg(F.sum("_change").alias("_change"), first_highest(F.col("_level"), F.col(instant)), *sums)
+        .agg(first_highest(F.col("_level"), F.col(instant)), *sums("_change", *totals))
     )
     return (
         buckets.withColumn("_level", F.coalesce(F.sum("_change").over(across), F.lit(0)) - F.col("_best.depth"))
         .groupBy(*keys)
-        .agg(first_highest(F.col("_level"), F.col("_best.at")), *sums)
+        .agg(first_highest(F.col("_level"), F.col("_best.at")), *sums(*totals))
         .select(*keys, *totals, (-F.col("_best.depth")).alias("peak"), F.col("_best.at").alias("peak_at"))
     )
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast import schemas
+from pedalcast.functions.aggregates import total
 from pedalcast.functions.labels import first_label
 from pedalcast.functions.missing import DECIMAL_TEXT, INTEGER_TEXT, parse_decimal
-from pedalcast.functions.numbers import total
 from pedalcast.operators.cleaning import nullify_missing
 from pedalcast.operators.columns import union_by_name
 from pedalcast.sources.archives import examine, read_columns, read_records
@@ -44,7 +44,8 @@ def extract(manifest: DataFrame, landed: DataFrame, more_to_come: bool = False)
 
 
 def _absent(manifest: DataFrame, landed: DataFrame) -> DataFrame:
-    return manifest.join(landed.select("archive_name"), "archive_name", "left_anti").withColumn("status", F.lit("absent"))
+    missing = manifest.join(landed.select("archive_name"), "archive_name", "left_anti")
+    return missing.withColumn("status", F.lit("absent"))
 
 
 def _statuses(*verdicts: DataFrame) -> DataFrame:
@@ -55,8 +56,9 @@ def _statuses(*verdicts: DataFrame) -> DataFrame:
 def column_types(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     """The type that a reader without a schema would give each column of each file."""
     profiles, _ = _column_profiles(manifest, landed)
-    inferred = first_label({"empty": F.col("n_values") == 0, "integer": F.col("integers"), "double": F.col("decimals")})
-    return profiles.select("place_id", "file_month", "column_name", "n_values", inferred.otherwise("string").alias("inferred_type"))
+    kinds = {"empty": F.col("n_values") == 0, "integer": F.col("integers"), "double": F.col("decimals")}
+    inferred = first_label(kinds, "string").alias("inferred_type")
+    return profiles.select("place_id", "file_month", "column_name", "n_values", inferred)
 
 
 def schema_drift(manifest: DataFrame, landed: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def schema_drift(manifest: DataFrame, landed: DataFrame) -> DataFrame:
 def _column_profiles(manifest: DataFrame, landed: DataFrame) -> tuple[DataFrame, int]:
     """One row per readable file and header name, and the number of records in all those files."""
     readable = examine(manifest, landed).where(F.col("status").isin("loaded", "missing_column"))
-    readable, n_records = materialize_measuring(readable, total(F.col("n_records")))
+    readable, n_records = materialize_measuring(readable, total("n_records"))
     fields = nullify_missing(read_columns(readable, landed).withColumn("field", F.explode_outer("fields")), ["field"])
     profiles = fields.groupBy("place_id", "file_month", "n_records", "column_name").agg(
         F.count("field").alias("n_values"),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalcast.functions.aggregates import correlation, sums
 from pedalcast.functions.comfort import HEAVY_RAIN_ABOVE, comfort_index
 from pedalcast.functions.labels import first_label
-from pedalcast.functions.statistics import correlation
 from pedalcast.functions.times import HOUR_SECONDS, WEEK_SECONDS, floor_to_hour, to_epoch
 from pedalcast.operators.columns import named
 from pedalcast.operators.joins import lookup
@@ -26,7 +26,7 @@ def with_weather_hour(rides: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def with_weather(rides: DataFrame, hours: DataFrame, places: DataFrame) -> DataFrame:
-    """Add the measures and `comfort_index` of the hour in which each ride started; all null if there is no such hour."""
+    """Add the measures and `comfort_index` of the hour in which each ride started; null without such an hour."""
     # The join is on a key of its own, so that both sides come straight from a shuffle. Only then can adaptive
     # execution split a crowded hour, or the null hour of a place without a zone.
     weather = hours.select("place_id", to_epoch(F.col("date")).alias("_hour"), *MEASURES)
@@ -64,8 +64,9 @@ def hourly_demand(rides: DataFrame, hours: DataFrame, places: DataFrame) -> Data
     """Every weather hour of each place that has rides, with the rides that started in it, zero included."""
     by_hour = with_weather_hour(rides, places).groupBy("place_id", F.col("weather_hour").alias("date"))
     counts = materialize(by_hour.agg(*ride_counts(bike_types=["electric_bike"])))
-    ridden = lookup(hours.select("place_id", "date", *MEASURES), counts.select("place_id").distinct(), ["place_id"], "left_semi")
-    joined = polls.with_comfort(ridden).join(counts.hint("merge"), ["place_id", "date"], "left")
+    ridden = lookup(hours, counts.select("place_id").distinct(), ["place_id"], "left_semi")
+    weather = polls.with_comfort(ridden.select("place_id", "date", *MEASURES))
+    joined = weather.join(counts.hint("merge"), ["place_id", "date"], "left")
     return joined.fillna(0, counts.drop("place_id", "date").columns)
 
 
@@ -99,7 +100,7 @@ def by_comfort(demand: DataFrame) -> DataFrame:
 def by_weather_band(demand: DataFrame, degrees: int = 10) -> DataFrame:
     """Demand, casual share and electric share by band of temperature and of rain, all places together."""
     temp_band = (F.floor(F.col("temp") / degrees).cast("double") * degrees).try_cast("int")
-    rain_band = first_label({"heavy": F.col("rain") > HEAVY_RAIN_ABOVE, "light": F.col("rain") > 0}).otherwise("dry")
+    rain_band = first_label({"heavy": F.col("rain") > HEAVY_RAIN_ABOVE, "light": F.col("rain") > 0}, "dry")
     rides = F.sum("total_rides")
     return demand.groupBy(temp_band.alias("temp_band"), rain_band.alias("rain_band")).agg(
         *_hours_and_sums("total_rides"),
@@ -129,10 +130,10 @@ def rain_spells(demand: DataFrame) -> DataFrame:
         .withColumn("week_before", week_before)
         .where(F.col("rain") > 0)
     )
-    begins_spell = ~(F.col("last_wet") + HOUR_SECONDS).eqNullSafe(second)
-    marked = with_earlier_max(wet, place, second, second, "last_wet").withColumn("begun", F.when(begins_spell, F.col("date")))
+    begun = F.when(~(F.col("last_wet") + HOUR_SECONDS).eqNullSafe(second), F.col("date"))
+    marked = with_earlier_max(wet, place, second, second, "last_wet", hourly.BUCKET_SECONDS).withColumn("begun", begun)
     return (
-        with_earlier_max(marked, place, second, F.col("begun"), "begun_earlier")
+        with_earlier_max(marked, place, second, F.col("begun"), "begun_earlier", hourly.BUCKET_SECONDS)
         .groupBy("place_id", F.coalesce("begun", "begun_earlier").alias("first_hour"))
         .agg(
             F.max("date").alias("last_hour"),
@@ -145,4 +146,4 @@ def rain_spells(demand: DataFrame) -> DataFrame:
 
 
 def _hours_and_sums(*counts: str) -> list[Column]:
-    return [F.count("*").alias("n_hours"), *(F.sum(name).alias(name) for name in counts)]
+    return [F.count("*").alias("n_hours"), *sums(*counts)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.functions.numbers import total
+from pedalcast.functions.aggregates import total
 from pedalcast.operators.cleaning import drop_incomplete_rows
 from pedalcast.plans.ridership import start_month
 from pedalcast.workspace import materialize_measuring
@@ -14,7 +14,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def duration_percentiles(rides: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Monthly median and tail durations by rider type. Each is a real duration whose rank is off by at most n / accuracy."""
+    """Monthly median and tail durations by rider type: real durations whose ranks are off by n / accuracy at most."""
     estimates = rides.groupBy(*start_month(), "member_casual").agg(
         F.count("*").alias("n_rides"),
         F.percentile_approx("duration", list(QUANTILES.values()), accuracy).alias("quantiles"),
@@ -51,5 +51,5 @@ def busiest_stations(raw: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """
     stations = drop_incomplete_rows(raw.select("place_id", F.col("start_station_id").alias("station_id")))
     counts = stations.groupBy("place_id", "station_id").agg(F.count("*").alias("est_rows"))
-    counts, n_rows = materialize_measuring(counts, total(F.col("est_rows")))
+    counts, n_rows = materialize_measuring(counts, total("est_rows"))
     return counts.where(F.col("est_rows") >= min_share * n_rows).withColumn("total_rows", F.lit(n_rows).cast("long"))

@@ -8,11 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast import schemas
+from pedalcast.functions.aggregates import best_by, total
 from pedalcast.functions.comfort import COMFORT_LEVELS, comfort_index
 from pedalcast.functions.labels import all_of, any_of, first_label
 from pedalcast.functions.missing import is_missing
-from pedalcast.functions.numbers import total
-from pedalcast.functions.times import HOUR_SECONDS, calendar_parts, from_epoch, grid_slots, grid_time, to_epoch
+from pedalcast.functions.times import (
+    DAY_SECONDS,
+    HOUR_SECONDS,
+    calendar_parts,
+    from_epoch,
+    grid_slots,
+    grid_time,
+    to_epoch,
+)
 from pedalcast.operators.cleaning import drop_incomplete_rows, keep_latest, nullify_missing
 from pedalcast.operators.columns import arrays_to_rows, named
 from pedalcast.operators.joins import lookup
@@ -25,6 +33,9 @@ SERIES = ("temp", "humidity", "temp_feel", "rain")
 PAYLOAD_FAULTS = ("bad_grid", "missing_series", "length_mismatch")
 LOAD_FAULTS = ("invalid_payload", "no_rows")
 
+# A place's hours are put in order a month at a time.
+BUCKET_SECONDS = 30 * DAY_SECONDS
+
 
 def hourly_weather(payloads: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The hourly table of a set of responses. With `within`, each value of those columns is a set of its own."""
@@ -70,7 +81,7 @@ def payload_status() -> Column:
         "missing_series": any_of(array.isNull() for array in arrays),
         "length_mismatch": any_of(F.array_size(array) != slots for array in arrays),
     }
-    return first_label(faults).otherwise("valid")
+    return first_label(faults, "valid")
 
 
 def with_verdict(payloads: DataFrame) -> DataFrame:
@@ -85,7 +96,7 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
 
 
 def audit(payloads: DataFrame, places: DataFrame, tolerance: float = 0.5) -> DataFrame:
-    """Each response's verdict, and whether it is for a point over `tolerance` degrees from the place that was asked for."""
+    """Each response's verdict, and whether it is for a point over `tolerance` degrees from its place."""
     position = ["latitude", "longitude"]
     asked = nullify_missing(places, position).select("place_id", F.struct(*position).alias("asked"))
     offsets = [F.abs(F.col(name) - F.col("asked")[name]) for name in position]
@@ -98,7 +109,7 @@ def audit(payloads: DataFrame, places: DataFrame, tolerance: float = 0.5) -> Dat
 def load_verdicts(fetches: DataFrame) -> DataFrame:
     """Judge the responses of each place and `run_at` as one load: `passed`, or the first of `LOAD_FAULTS`."""
     faults = {"invalid_payload": F.bool_or(F.col("status") != "valid"), "no_rows": F.sum("complete_slots") == 0}
-    status = first_label(faults).otherwise("passed")
+    status = first_label(faults, "passed")
     return with_verdict(fetches).groupBy("place_id", "run_at").agg(status.alias("status"))
 
 
@@ -107,8 +118,8 @@ def stage_counts(payloads: DataFrame) -> DataFrame:
     complete = ~is_missing(schemas.WEATHER, *MEASURES)
     hours = grid_rows(payloads).groupBy("place_id", "date")
     return hours.agg(F.count("*").alias("slots"), F.count_if(complete).alias("complete_slots")).agg(
-        total(F.col("slots")).alias("extracted"),
-        total(F.col("complete_slots")).alias("complete"),
+        total("slots").alias("extracted"),
+        total("complete_slots").alias("complete"),
         F.count_if(F.col("complete_slots") > 0).alias("unique"),
     )
 
@@ -130,8 +141,8 @@ def daily_summary(hours: DataFrame) -> DataFrame:
     return hours.groupBy("place_id", F.col("date").cast("date").alias("weather_day")).agg(
         F.count("*").alias("n_hours"),
         *named({name: measures[name] for name in ("day_temp_max", "day_temp_min")}),
-        F.min(F.struct(0.0 - F.col("temp"), "date"))["date"].alias("hottest_at"),
-        F.min(F.struct("temp", "date"))["date"].alias("coldest_at"),
+        best_by("date", F.col("temp")).alias("hottest_at"),
+        best_by("date", -F.col("temp")).alias("coldest_at"),
         *named({name: measures[name] for name in ("temp_mean", "humidity_mean", "rain_total")}),
         *named({f"comfort_{level}_hours": F.count_if(comfort_index() == level) for level in COMFORT_LEVELS}),
     )
@@ -145,11 +156,11 @@ def fill_gaps(hours: DataFrame, longest_filled: int = 6) -> DataFrame:
     missing, gap_hours = F.col("missing_hour") * HOUR_SECONDS, last_hour - first_hour + 1
 
     def interpolated(name: str) -> Column:
-        before = F.col("previous")[name]
-        return F.when(gap_hours <= longest_filled, before + (F.col(name) - before) * ((missing - start) / (end - start)))
+        before, along = F.col("previous")[name], (missing - start) / (end - start)
+        return F.when(gap_hours <= longest_filled, before + (F.col(name) - before) * along)
 
     return (
-        with_previous(timed, ["place_id"], end, ["second", *MEASURES])
+        with_previous(timed, ["place_id"], end, ["second", *MEASURES], BUCKET_SECONDS)
         .where(gap_hours > 0)
         .withColumn("missing_hour", F.explode(F.sequence(first_hour, last_hour)))
         .select(

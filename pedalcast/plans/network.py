@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.aggregates import best_by, sums
 from pedalcast.functions.numbers import hundredths
 from pedalcast.operators import graphs
 from pedalcast.operators.communities import communities
@@ -31,7 +32,7 @@ def station_components(rides: DataFrame, min_rides: int = 3) -> DataFrame:
     """The separate networks that regular rides connect. A link takes `min_rides`, both directions together."""
     edges = routes(rides)
     pairs = edges.groupBy("place_id", F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    links = pairs.agg(F.sum("weight").alias("weight")).where(F.col("weight") >= min_rides)
+    links = pairs.agg(*sums("weight")).where(F.col("weight") >= min_rides)
     labelled = materialize(graphs.connected_components(graphs.nodes_of(edges, _PLACE), links, _PLACE))
     sizes = labelled.groupBy("place_id", "component").agg(F.count("*").alias("component_size"))
     return lookup(labelled, sizes, ["place_id", "component"]).select(
@@ -46,8 +47,8 @@ def hub_travel_times(rides: DataFrame, min_rides: int = 3) -> DataFrame:
     """
     durations = stations.route_durations(with_plausible_duration(rides))
     edges = materialize(stations.median_durations(durations).withColumnsRenamed(_AS_EDGE))
-    departures = edges.groupBy("place_id", "src").agg(F.sum("total_rides").alias("departures"))
-    hubs = materialize(departures.groupBy("place_id").agg(F.min(F.struct(-F.col("departures"), "src"))["src"].alias("hub_id")))
+    departures = edges.groupBy("place_id", "src").agg(*sums("total_rides"))
+    hubs = materialize(departures.groupBy("place_id").agg(best_by("src", F.col("total_rides")).alias("hub_id")))
     legs = edges.where((F.col("total_rides") >= min_rides) & (F.col("src") != F.col("dst")))
     reached = graphs.shortest_paths(
         hubs.withColumnRenamed("hub_id", "node"), legs.withColumn("cost", hundredths(F.col("duration"))), _PLACE
@@ -64,4 +65,5 @@ def hub_travel_times(rides: DataFrame, min_rides: int = 3) -> DataFrame:
 def station_communities(rides: DataFrame) -> DataFrame:
     """Service areas: groups of stations within which most rides stay."""
     edges = routes(rides.where(F.col("start_station_id") != F.col("end_station_id")))
-    return communities(edges, _PLACE).withColumnsRenamed({"node": "station_id", "degree": "n_rides", "community": "community_id"})
+    names = {"node": "station_id", "degree": "n_rides", "community": "community_id"}
+    return communities(edges, _PLACE).withColumnsRenamed(names)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.functions.times import known_zone, local_to_utc
+from pedalcast.functions.numbers import round_to_hundredths
+from pedalcast.functions.times import known_zone, local_to_utc, minutes_between, utc_to_local
 from pedalcast.operators.joins import lookup
 
+_DAY = timedelta(days=1)
+
 
 def with_zone(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Add the `zone` of each row's place; null if the place or its zone is unknown."""
@@ -17,3 +22,21 @@ def with_zone(rows: DataFrame, places: DataFrame) -> DataFrame:
 def with_utc(rows: DataFrame, places: DataFrame, local_time: str, utc_time: str) -> DataFrame:
     """Add the column `utc_time`: `local_time` read in the zone of the row's place, or null without a zone."""
     return with_zone(rows, places).withColumn(utc_time, local_to_utc(F.col(local_time), F.col("zone"))).drop("zone")
+
+
+def rides_across_clock_changes(rides: DataFrame, places: DataFrame) -> DataFrame:
+    """The rides during which their place's clocks changed, with `elapsed_minutes` beside the wall-clock `duration`.
+
+    An end in the repeated hour is read as its first occurrence, unless the ride would then end before it started.
+    """
+    zone, started_at, ended_at = F.col("zone"), F.col("started_at"), F.col("ended_at")
+    start, first_end = local_to_utc(started_at, zone), local_to_utc(ended_at, zone)
+    second_end = local_to_utc(ended_at + _DAY, zone) - _DAY
+    end = F.when((first_end < start) & (utc_to_local(second_end, zone) == ended_at), second_end).otherwise(first_end)
+    return (
+        with_zone(rides, places)
+        .withColumn("elapsed_minutes", minutes_between(start, end))
+        .where(F.col("elapsed_minutes") != minutes_between(started_at, ended_at))
+        .withColumn("elapsed_minutes", round_to_hundredths(F.col("elapsed_minutes")))
+        .select("ride_id", "place_id", "started_at", "ended_at", "duration", "elapsed_minutes")
+    )

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pedalcast import schemas
 from pedalcast.functions.comfort import comfort_index
 from pedalcast.functions.labels import all_of, any_of, first_label
-from pedalcast.functions.times import calendar_parts, floor_to_hour, parse_minute, seconds_between
+from pedalcast.functions.times import calendar_parts, floor_to_hour, parse_minute, seconds_between, to_epoch
 from pedalcast.operators.cleaning import keep_latest, nullify_missing
 from pedalcast.operators.columns import computed_once, conform, named, union_by_name
 from pedalcast.operators.documents import holds_number_or_null, with_json_object
 from pedalcast.operators.ordered import with_earlier_max, with_next, with_previous
 from pedalcast.schemas import MEASURES
+from pedalcast.workspace import materialize
 
 # The members of a document's `current` object that are used, with their types and the columns they become.
 MEMBERS = {
@@ -119,6 +120,19 @@ def hourly_rollup(revisions: DataFrame) -> DataFrame:
     )
 
 
+def temperature_spikes(observed: DataFrame, degrees: float = 15, within_minutes: int = 120) -> DataFrame:
+    """The observations more than `degrees` above, or below, both of their neighbours in time: likely sensor faults."""
+    readings = materialize(last_revisions(observed).where(F.isnotnull("temp")).select("place_id", "date", "temp"))
+    place, minute, seen = ["place_id"], F.floor(to_epoch(F.col("date")) / 60), ["date", "temp"]
+    jumps = [F.col("temp") - F.col(f"{side}.temp") for side in ("previous", "next")]
+    return (
+        with_next(with_previous(readings, place, minute, seen), place, minute, seen)
+        .where(seconds_between(F.col("previous.date"), F.col("next.date")) <= within_minutes * 60)
+        .where((F.least(*jumps) > degrees) | (F.greatest(*jumps) < -degrees))
+        .selectExpr("place_id", "date", "temp", "previous.temp AS temp_before", "next.temp AS temp_after")
+    )
+
+
 def feed_health(parsed: DataFrame) -> DataFrame:
     """Count each place's polls per UTC day by what they brought, compared with the last dated poll before them."""
     usable = F.isnull("reason") & F.isnotnull("date")
@@ -132,9 +146,12 @@ def feed_health(parsed: DataFrame) -> DataFrame:
     }
     return (
         with_earlier_max(parsed, ["place_id"], F.col("poll_seq"), reading, "previous")
-        .withColumn("outcome", first_label(outcomes).otherwise("revised"))
+        .withColumn("outcome", first_label(outcomes, "revised"))
         .groupBy("place_id", F.col("polled_at").cast("date").alias("poll_day"))
-        .agg(F.count("*").alias("n_polls"), *named({name: F.count_if(F.col("outcome") == name) for name in FEED_OUTCOMES}))
+        .agg(
+            F.count("*").alias("n_polls"),
+            *named({name: F.count_if(F.col("outcome") == name) for name in FEED_OUTCOMES}),
+        )
     )
 
 
@@ -191,7 +208,9 @@ def waits(parsed: DataFrame, unfinished: DataFrame | None = None) -> DataFrame:
     rows back as `unfinished` continues them with later polls.
     """
     good = F.when(F.isnull("reason"), F.struct("poll_seq", "polled_at"))
-    events = parsed.select("place_id", "poll_seq", good.alias("good"), F.isnull(good).cast("long").alias("rejected_polls"))
+    events = parsed.select(
+        "place_id", "poll_seq", good.alias("good"), F.isnull(good).cast("long").alias("rejected_polls")
+    )
     if unfinished is not None:
         resumed = unfinished.select("place_id", "since.poll_seq", F.col("since").alias("good"), "rejected_polls")
         events = union_by_name(events, resumed)

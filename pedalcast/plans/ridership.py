@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalcast.functions.aggregates import exact_mean, sums
 from pedalcast.functions.geo import distance_km, is_usable_point
 from pedalcast.functions.labels import first_label
-from pedalcast.functions.numbers import exact_mean, hundredths, mean_of_hundredths
+from pedalcast.functions.numbers import hundredths, mean_of_hundredths
 from pedalcast.functions.times import month_number, year_and_month
 from pedalcast.operators.columns import named
 from pedalcast.operators.history import Tracking, classify_changes
@@ -63,12 +64,13 @@ def in_period_order(summary: DataFrame) -> DataFrame:
 
 def restatements(published: DataFrame, recomputed: DataFrame) -> DataFrame:
     """The months whose figures differ between two monthly summaries, with the new figures and the change in rides."""
-    compared = classify_changes(published, recomputed, Tracking(("year", "month"), (*COUNT_COLUMNS, "average_duration")))
+    figures = Tracking(keys=("year", "month"), checked=(*COUNT_COLUMNS, "average_duration"))
+    compared = classify_changes(published, recomputed, figures)
     counts = {name: F.coalesce(F.col("new")[name], F.lit(0)) for name in COUNT_COLUMNS}
     return compared.where(F.col("change") != "unchanged").select(
         "year",
         "month",
-        first_label({"added": F.isnull("old"), "removed": F.isnull("new")}).otherwise("revised").alias("change"),
+        first_label({"added": F.isnull("old"), "removed": F.isnull("new")}, "revised").alias("change"),
         *named(counts),
         "new.average_duration",
         (counts["total_rides"] - F.coalesce("old.total_rides", F.lit(0))).alias("total_delta"),
@@ -118,10 +120,10 @@ def growth(rides: DataFrame) -> DataFrame:
 def cube(rides: DataFrame) -> DataFrame:
     """Rides and average duration by place, year, rider type and bike type, with every subtotal. Null means all."""
     dimensions = ["place_id", "start_year", "member_casual", "rideable_type"]
-    sums = {"total_rides": F.count("*"), "duration_hundredths": F.sum(hundredths(F.col("duration")))}
+    measures = {"total_rides": F.count("*"), "duration_hundredths": F.sum(hundredths(F.col("duration")))}
     # A cube copies each input row 16 times, so it is given the finest totals rather than the rides.
-    finest = rides.groupBy(*dimensions).agg(*named(sums))
-    return with_average_duration(finest.cube(*dimensions).agg(*(F.sum(name).alias(name) for name in sums)))
+    finest = rides.groupBy(*dimensions).agg(*named(measures))
+    return with_average_duration(finest.cube(*dimensions).agg(*sums(*measures)))
 
 
 def weekly_profile(rides: DataFrame) -> DataFrame:

@@ -8,17 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast import schemas
+from pedalcast.functions.aggregates import total
 from pedalcast.functions.labels import any_of, first_label
 from pedalcast.functions.missing import is_missing
-from pedalcast.functions.numbers import round_to_hundredths, total
-from pedalcast.functions.times import calendar_parts, minutes_between, parse_ride_time
+from pedalcast.functions.numbers import round_to_hundredths
+from pedalcast.functions.times import calendar_parts, minutes_between, month_number, parse_ride_time
 from pedalcast.operators import quality
 from pedalcast.operators.cleaning import missing_flags, nullify_missing, tally_copies
-from pedalcast.operators.columns import computed_once
+from pedalcast.operators.columns import computed_once, named
 from pedalcast.operators.joins import lookup
 from pedalcast.workspace import materialize
 
@@ -126,10 +127,32 @@ def missing_values(raw: DataFrame) -> DataFrame:
     )
 
 
+def late_filings(raw: DataFrame) -> DataFrame:
+    """For each month of riding, how many complete rows came in that month's file and how many in each later one.
+
+    `share_so_far` tells how far a monthly summary can be trusted that many months on.
+    """
+    started_at, file_month = F.col("_started_at"), F.col("file_month")
+    filed = month_number(F.floor(file_month / 100), file_month % 100)
+    months_late = (filed - month_number(F.year(started_at), F.month(started_at))).cast("int")
+    month = Window.partitionBy("year", "month")
+    so_far = F.sum("n_rows").over(month.orderBy("months_late")) / F.sum("n_rows").over(month)
+    return (
+        _with_fault(raw)
+        .where(F.isnull("fault"))
+        .groupBy(*named(calendar_parts(started_at, ["year", "month"])), months_late.alias("months_late"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("share_so_far", so_far)
+    )
+
+
 def _with_fault(raw: DataFrame) -> DataFrame:
-    """Add the parsed times, as `_started_at` and `_ended_at`, and the row's `fault`, which is null if it is complete."""
+    """Add the parsed times, as `_started_at` and `_ended_at`, and the row's `fault`; null if it is complete."""
     times = {f"_{name}": parse_ride_time(F.col(name)) for name in _TIMES}
-    faults = {"missing_value": is_missing(schemas.RIDE_SOURCE, *_SOURCE_COLUMNS), "malformed_time": any_of(map(F.isnull, times))}
+    faults = {
+        "missing_value": is_missing(schemas.RIDE_SOURCE, *_SOURCE_COLUMNS),
+        "malformed_time": any_of(map(F.isnull, times)),
+    }
     return computed_once(raw.withColumns(times).withColumn("fault", first_label(faults)), [*times, "fault"])
 
 

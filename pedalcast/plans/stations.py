@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.aggregates import best_by, sums
 from pedalcast.functions.geo import is_usable_point
 from pedalcast.functions.missing import is_missing
 from pedalcast.operators.columns import named
@@ -45,7 +46,7 @@ def directory(rides: DataFrame) -> DataFrame:
     seen = materialize(
         sightings(rides)
         .groupBy(*STATION, "station_name", *_POSITION)
-        .agg(*_traffic(), F.count("*").alias("count"), F.min("instant").alias("first_seen"), F.max("instant").alias("last_seen"))
+        .agg(*_traffic(), F.count("*").alias("count"), *_seen_between())
     )
     totals = {
         "departures": F.sum("departures"),
@@ -53,14 +54,26 @@ def directory(rides: DataFrame) -> DataFrame:
         "first_seen": F.min("first_seen"),
         "last_seen": F.max("last_seen"),
     }
-    commonest_name = F.min(F.struct(-F.col("count"), "station_name"))["station_name"]
     described = (
         seen.groupBy(*STATION, "station_name")
-        .agg(F.sum("count").alias("count"), *named(totals))
+        .agg(*sums("count"), *named(totals))
         .groupBy(*STATION)
-        .agg(commonest_name.alias("station_name"), F.count("*").alias("n_names"), *named(totals))
+        .agg(best_by("station_name", F.col("count")).alias("station_name"), *named({"n_names": F.count("*"), **totals}))
     )
-    return described.join(_median_positions(seen), STATION).select(*STATION, "station_name", "n_names", *_POSITION, *totals)
+    placed = described.join(_median_positions(seen), STATION)
+    return placed.select(*STATION, "station_name", "n_names", *_POSITION, *totals)
+
+
+def names(rides: DataFrame) -> DataFrame:
+    """Every name under which a station with several has been seen, how often and from when to when."""
+    seen = sightings(rides).groupBy(*STATION, "station_name").agg(F.count("*").alias("sightings"), *_seen_between())
+    seen = materialize(seen)
+    renamed = seen.groupBy(*STATION).count().where(F.col("count") > 1).drop("count")
+    return lookup(seen, renamed, STATION, "left_semi")
+
+
+def _seen_between() -> list[Column]:
+    return [F.min("instant").alias("first_seen"), F.max("instant").alias("last_seen")]
 
 
 def positions(rides: DataFrame) -> DataFrame:
@@ -72,7 +85,7 @@ def _median_positions(counts: DataFrame) -> DataFrame:
     values = (
         counts.unpivot([*STATION, "count"], _POSITION, "axis", "degrees")
         .groupBy(*STATION, "axis", "degrees")
-        .agg(F.sum("count").alias("count"))
+        .agg(*sums("count"))
     )
     medians = lower_median(values, [*STATION, "axis"], "degrees", "count", _DEGREES_PER_SLICE)
     axes = {axis: F.max(F.when(F.col("axis") == axis, F.col("degrees"))) for axis in _POSITION}
@@ -82,10 +95,12 @@ def _median_positions(counts: DataFrame) -> DataFrame:
 def daily_flow(rides: DataFrame) -> DataFrame:
     """Each station's departures and arrivals per local day, and the bikes it needs at midnight to never run empty."""
     day = [*STATION, "ride_day"]
-    steps = sightings(rides).withColumn("ride_day", F.col("instant").cast("date")).groupBy(*day, "instant").agg(*_traffic())
+    events = sightings(rides).withColumn("ride_day", F.col("instant").cast("date"))
+    steps = events.groupBy(*day, "instant").agg(*_traffic())
     outflow = F.col("departures") - F.col("arrivals")
     peaks = running_peak(steps, day, "instant", outflow, bucket=F.hour("instant"), totals=["departures", "arrivals"])
-    return peaks.withColumns({"net_flow": -outflow, "bikes_needed": F.greatest("peak", F.lit(0))}).drop("peak", "peak_at")
+    needs = {"net_flow": -outflow, "bikes_needed": F.greatest("peak", F.lit(0))}
+    return peaks.withColumns(needs).drop("peak", "peak_at")
 
 
 def _traffic() -> list[Column]:
@@ -105,7 +120,7 @@ def median_durations(durations: DataFrame) -> DataFrame:
 def top_routes(rides: DataFrame, limit: int = 10) -> DataFrame:
     """Each place's most ridden routes, with their median duration."""
     durations = route_durations(rides)
-    routes = durations.groupBy(*ROUTE).agg(*(F.sum(name).alias(name) for name in ("total_rides", "casual_rides")))
+    routes = durations.groupBy(*ROUTE).agg(*sums("total_rides", "casual_rides"))
     order = [F.desc("total_rides"), F.asc("start_station_id"), F.asc("end_station_id")]
     top = materialize(top_per_key(routes, ["place_id"], order, limit, "route_rank"))
     medians = median_durations(durations.join(top, ROUTE, "left_semi")).drop("total_rides")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalcast import schemas
 from pedalcast.jobs import rides as jobs
 from pedalcast.operators.columns import preview
-from pedalcast.plans import archives, rides
+from pedalcast.plans import archives, places, rides
 from pedalcast.queries.inputs import DataFolder, fresh_table
 from pedalcast.sources import archives as archive_files
 from pedalcast.sources.formats import CSV, GZIP_CSV
@@ -79,7 +79,8 @@ def ride_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw ride that cleaning drops, with the reason, as quarantined."""
     quarantine = fresh_table(spark, "ride_quarantine")
     jobs.quarantine_rides(DataFolder(spark, data_dir).table("rides_raw"), quarantine)
-    return quarantine.read().select("ride_id", "started_at", "ended_at", "place_id", "file_month", "reason", "column_name")
+    columns = ["ride_id", "started_at", "ended_at", "place_id", "file_month", "reason", "column_name"]
+    return quarantine.read().select(*columns)
 
 
 def ride_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +91,14 @@ def ride_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of which monthly files lack values, and how many rides each alone costs."""
     return rides.missing_values(DataFolder(spark, data_dir).table("rides_raw"))
+
+
+def late_ride_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's rides were delivered only in later files, and how much later."""
+    return rides.late_filings(DataFolder(spark, data_dir).table("rides_raw"))
+
+
+def clock_change_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides whose duration is wrong because the clocks changed on the way, with the minutes that really passed."""
+    data = DataFolder(spark, data_dir)
+    return places.rides_across_clock_changes(data.rides(), data.table("places"))

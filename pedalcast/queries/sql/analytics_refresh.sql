@@ -3,7 +3,8 @@ rides AS (${rides_by_run}),
 polls AS (${current_weather_by_run}),
 history AS (
     SELECT 'rides' AS kind, valid_from, valid_to FROM (WITH tracked AS (${tracked_rides}) SELECT * FROM (${versions}))
-    UNION ALL SELECT 'hourly', valid_from, valid_to FROM (WITH tracked AS (${tracked_hours}) SELECT * FROM (${versions}))
+    UNION ALL SELECT 'hourly', valid_from, valid_to
+        FROM (WITH tracked AS (${tracked_hours}) SELECT * FROM (${versions}))
     UNION ALL SELECT 'current', valid_from, valid_to FROM (${checked_weather_history})
 )
 SELECT

@@ -7,5 +7,7 @@ WITH days AS (
     FROM (${hourly_demand_weather})
     GROUP BY ALL
 )
-SELECT *, avg(total_rides) OVER (PARTITION BY place_id ORDER BY weather_day RANGE INTERVAL 6 DAY PRECEDING) AS rides_7d_mean
+SELECT
+    *,
+    avg(total_rides) OVER (PARTITION BY place_id ORDER BY weather_day RANGE INTERVAL 6 DAY PRECEDING) AS rides_7d_mean
 FROM days

@@ -6,7 +6,8 @@ SELECT
     END AS grid_slots,
     CASE
         WHEN grid_slots IS NULL THEN 'bad_grid'
-        WHEN variables[1] IS NULL OR variables[2] IS NULL OR variables[3] IS NULL OR variables[4] IS NULL THEN 'missing_series'
+        WHEN variables[1] IS NULL OR variables[2] IS NULL OR variables[3] IS NULL OR variables[4] IS NULL
+            THEN 'missing_series'
         WHEN len(variables[1]) <> grid_slots OR len(variables[2]) <> grid_slots
             OR len(variables[3]) <> grid_slots OR len(variables[4]) <> grid_slots THEN 'length_mismatch'
         ELSE 'valid'

@@ -4,13 +4,18 @@ members AS (
     SELECT
         *,
         json_type(document, '$.current.last_updated') AS time_type,
-        json_type(document, ['$.current.temp_f', '$.current.feelslike_f', '$.current.humidity', '$.current.precip_mm']) AS types,
+        json_type(
+            document, ['$.current.temp_f', '$.current.feelslike_f', '$.current.humidity', '$.current.precip_mm']
+        ) AS types,
         document ->> '$.current.last_updated' AS written
     FROM documents
 )
 SELECT
     poll_seq, place_id, polled_at,
-    if(regexp_full_match(written, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d'), try_cast(written || ':00' AS TIMESTAMP), NULL) AS date,
+    if(
+        regexp_full_match(written, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d'),
+        try_cast(written || ':00' AS TIMESTAMP), NULL
+    ) AS date,
     try_cast(document ->> '$.current.temp_f' AS DOUBLE) AS temp,
     try_cast(document ->> '$.current.feelslike_f' AS DOUBLE) AS temp_feel,
     try_cast(document ->> '$.current.humidity' AS DOUBLE) AS humidity,

@@ -8,7 +8,9 @@ WITH months AS (
 members AS (
     SELECT
         place_id, file_month,
-        concat_ws('-', archive_prefix, file_month, if(file_month = 202207, 'bikshare', 'bikeshare'), 'tripdata.csv') AS member_name
+        concat_ws(
+            '-', archive_prefix, file_month, if(file_month = 202207, 'bikshare', 'bikeshare'), 'tripdata.csv'
+        ) AS member_name
     FROM months
     WHERE file_month % 100 BETWEEN 1 AND 12 AND (file_month < 202411 OR first_month > 202411)
 )

@@ -6,7 +6,8 @@ WITH outcomes AS (
             WHEN date IS NULL THEN 'undated'
             WHEN date < lag(date) OVER alike THEN 'went_back'
             WHEN date IS DISTINCT FROM lag(date) OVER alike THEN 'advanced'
-            WHEN (temp, temp_feel, humidity, rain) IS DISTINCT FROM lag((temp, temp_feel, humidity, rain)) OVER alike THEN 'revised'
+            WHEN (temp, temp_feel, humidity, rain) IS DISTINCT FROM lag((temp, temp_feel, humidity, rain)) OVER alike
+                THEN 'revised'
             ELSE 'repeated'
         END AS outcome
     FROM (${judged_polls})

@@ -7,6 +7,7 @@ wet AS (
 )
 SELECT
     place_id, min(date) AS first_hour, max(date) AS last_hour, count(*) AS n_hours, sum(rain) AS rain_total,
-    sum(total_rides)::BIGINT AS total_rides, if(count(week_before) = count(*), sum(week_before), NULL)::BIGINT AS rides_week_before
+    sum(total_rides)::BIGINT AS total_rides,
+    if(count(week_before) = count(*), sum(week_before), NULL)::BIGINT AS rides_week_before
 FROM (SELECT *, count_if(begins) OVER (PARTITION BY place_id ORDER BY date) AS spell FROM wet)
 GROUP BY place_id, spell

@@ -1,4 +1,6 @@
-SELECT place_id, rideable_type, count(*) AS n_rides, sum(km) AS total_km, avg(km) AS mean_km, sum(km) / sum(duration) * 60 AS speed_kmh
+SELECT
+    place_id, rideable_type, count(*) AS n_rides, sum(km) AS total_km,
+    avg(km) AS mean_km, sum(km) / sum(duration) * 60 AS speed_kmh
 FROM (
     SELECT *, ${great_circle_km} AS km
     FROM (${rides_within_duration_limit})

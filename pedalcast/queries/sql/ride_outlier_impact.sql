@@ -9,6 +9,9 @@ everything AS (
     GROUP BY ALL
 ),
 limited AS (
-    SELECT place_id, year, month, ${average_duration} AS average_within_limit FROM rides WHERE duration <= 1500 GROUP BY ALL
+    SELECT place_id, year, month, ${average_duration} AS average_within_limit
+    FROM rides
+    WHERE duration <= 1500
+    GROUP BY ALL
 )
 SELECT * FROM everything LEFT JOIN limited USING (place_id, year, month)

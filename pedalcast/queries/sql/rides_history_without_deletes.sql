@@ -1,5 +1,7 @@
 WITH changes AS (
-    SELECT * FROM (${tracked_rides}) QUALIFY checked IS DISTINCT FROM lag(checked) OVER (PARTITION BY ride_id ORDER BY run_at)
+    SELECT *
+    FROM (${tracked_rides})
+    QUALIFY checked IS DISTINCT FROM lag(checked) OVER (PARTITION BY ride_id ORDER BY run_at)
 )
 SELECT
     * EXCLUDE (identity, checked, run_at),

@@ -4,7 +4,10 @@ WITH pairs AS (
 missing AS (
     SELECT *, count(*) OVER (PARTITION BY place_id, a.date) AS gap_hours,
         if(gap_hours <= 6, (epoch(date) - epoch(a.date)) / (epoch(b.date) - epoch(a.date)), NULL) AS along
-    FROM (SELECT *, unnest(range(date_trunc('hour', a.date) + INTERVAL 1 HOUR, b.date, INTERVAL 1 HOUR)) AS date FROM pairs)
+    FROM (
+        SELECT *, unnest(range(date_trunc('hour', a.date) + INTERVAL 1 HOUR, b.date, INTERVAL 1 HOUR)) AS date
+        FROM pairs
+    )
 )
 SELECT
     place_id, date, gap_hours,

@@ -13,6 +13,11 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.directory(DataFolder(spark, data_dir).rides())
 
 
+def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The renamings and misspellings of stations, which split a station in any report that goes by name."""
+    return stations.names(DataFolder(spark, data_dir).rides())
+
+
 def station_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily departures and arrivals, and the bikes it needs at midnight."""
     return stations.daily_flow(DataFolder(spark, data_dir).rides())

@@ -28,7 +28,7 @@ def delivering_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stacked_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw extract and the daily extracts stacked by column name, each null in the column that only the other has."""
+    """The raw extract and the daily extracts stacked by name, each null in the column that only the other has."""
     data = DataFolder(spark, data_dir)
     return union_by_name(data.table("rides_raw"), data.table("ride_reloads"))
 
@@ -79,7 +79,8 @@ def ride_start_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_start_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's start written to the second."""
-    return DataFolder(spark, data_dir).rides().select("ride_id", times.format_to_second(F.col("started_at")).alias("started"))
+    started = times.format_to_second(F.col("started_at"))
+    return DataFolder(spark, data_dir).rides().select("ride_id", started.alias("started"))
 
 
 def unrounded_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,12 +158,13 @@ def payload_time_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parallel arrays of each valid response as rows, gaps included."""
-    return cleaning.nullify_missing(hourly.grid_rows(DataFolder(spark, data_dir).table("hourly_payloads")), schemas.MEASURES)
+    slots = hourly.grid_rows(DataFolder(spark, data_dir).table("hourly_payloads"))
+    return cleaning.nullify_missing(slots, schemas.MEASURES)
 
 
 def weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC day to which each weather hour belongs."""
-    return DataFolder(spark, data_dir).hours().select("place_id", "date", F.col("date").cast("date").alias("weather_day"))
+    return DataFolder(spark, data_dir).hours().selectExpr("place_id", "date", "CAST(date AS DATE) AS weather_day")
 
 
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +179,8 @@ def daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comfort index of each archived hour."""
-    return polls.with_comfort(DataFolder(spark, data_dir).hours().select("place_id", "date", "temp", "humidity", "rain"))
+    hours = DataFolder(spark, data_dir).hours()
+    return polls.with_comfort(hours.select("place_id", "date", "temp", "humidity", "rain"))
 
 
 def parsed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +217,8 @@ def stored_weather_key_violations(spark: SparkSession, data_dir: str) -> DataFra
 
 def merged_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """`stored_weather` with all observations upserted, without publishing it."""
-    return merge.upsert(stored_weather(spark, data_dir), observations(spark, data_dir), ["place_id", "date"], "poll_seq")
+    stored, observed = stored_weather(spark, data_dir), observations(spark, data_dir)
+    return merge.upsert(stored, observed, ["place_id", "date"], "poll_seq")
 
 
 def _monthly(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:

@@ -62,8 +62,8 @@ def weather_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with its comfort index, built from the raw layer into the analytics layer."""
-    warehouse = fresh_warehouse(spark)
-    jobs.ingest_observations(DataFolder(spark, data_dir).landing("weather_polls"), warehouse.table("raw", "weather_current"))
+    data, warehouse = DataFolder(spark, data_dir), fresh_warehouse(spark)
+    jobs.ingest_observations(data.landing("weather_polls"), warehouse.table("raw", "weather_current"))
     return build_comfort(warehouse)
 
 
@@ -85,6 +85,11 @@ def poll_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.feed_health(materialize(polls.parse(DataFolder(spark, data_dir).table("weather_polls")).drop("body")))
 
 
+def observation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live observations whose temperature leaps away from those just before and after."""
+    return polls.temperature_spikes(DataFolder(spark, data_dir).observations())
+
+
 def weather_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's archived hours and newer live observations on one UTC time line."""
     data = DataFolder(spark, data_dir)

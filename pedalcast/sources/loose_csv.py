@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions.labels import first_label
@@ -19,14 +19,11 @@ def read_inferring_types(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.options(**CSV.read_options).csv(path)
     # Header names may hold any character, so columns go by position until the end.
     texts = nullify_missing(files.toDF(*(f"column_{position}" for position in range(len(files.columns)))))
-    verdicts = [
-        first_label(
-            {
-                "bigint": F.bool_and(texts[name].rlike(INTEGER_TEXT) & (F.length(name) <= 18)),
-                "double": F.bool_and(texts[name].rlike(DECIMAL_TEXT)),
-            }
-        ).otherwise("string")
-        for name in texts.columns
-    ]
-    types = texts.agg(*verdicts).first()
-    return texts.select(*(texts[name].cast(kind) for name, kind in zip(texts.columns, types, strict=True))).toDF(*files.columns)
+    types = texts.agg(*(_inferred_type(texts[name]).alias(name) for name in texts.columns)).first()
+    return texts.select(*(texts[name].cast(types[name]) for name in texts.columns)).toDF(*files.columns)
+
+
+def _inferred_type(text: Column) -> Column:
+    """Aggregate: the narrowest type that holds every text that is not null."""
+    whole = F.when(text.isNotNull(), text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull())
+    return first_label({"bigint": F.bool_and(whole), "double": F.bool_and(text.rlike(DECIMAL_TEXT))}, "string")

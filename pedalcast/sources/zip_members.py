@@ -20,6 +20,8 @@ from typing import Any
 
 import pyarrow as pa
 
+Batches = Iterator[pa.RecordBatch]
+
 RECORDS_PER_CHUNK = 5_000
 
 # How damage shows while a ZIP file is opened, unpacked, decoded and split. The bytes are in memory, so none of these
@@ -70,7 +72,7 @@ def examine(content: bytes, member: str, required: Sequence[str]) -> tuple[str,
     return "loaded" if set(required) <= set(header) else "missing_column", widths.total()
 
 
-def verdicts(archives: Iterator[pa.RecordBatch], schema: pa.Schema, required: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def verdicts(archives: Batches, schema: pa.Schema, required: Sequence[str]) -> Batches:
     """Replace each archive's bytes by its `status` and `n_records`."""
     for batch in archives:
         rows = []
@@ -80,14 +82,14 @@ def verdicts(archives: Iterator[pa.RecordBatch], schema: pa.Schema, required: Se
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def rows_by_name(archives: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def rows_by_name(archives: Batches, schema: pa.Schema) -> Batches:
     """One row per record of sound archives, with the archive's own columns and the fields that `schema` names."""
     for entry, columns, n_records in _chunks(archives):
         repeated = {name: [value] * n_records for name, value in entry.items()}
         yield pa.RecordBatch.from_pydict(columns | repeated, schema)
 
 
-def values_by_name(archives: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def values_by_name(archives: Batches, schema: pa.Schema) -> Batches:
     """One row per chunk and `column_name` of sound archives, whatever their headers, with the list of its `fields`."""
     for entry, columns, _ in _chunks(archives):
         rows = [{**entry, "column_name": name, "fields": fields} for name, fields in columns.items()]
@@ -100,7 +102,7 @@ def _entries(batch: pa.RecordBatch) -> Iterator[tuple[dict[str, Any], bytes]]:
         yield entry, entry.pop("zip_bytes")
 
 
-def _chunks(archives: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, Any], dict[str, Sequence[str | None]], int]]:
+def _chunks(archives: Batches) -> Iterator[tuple[dict[str, Any], dict[str, Sequence[str | None]], int]]:
     """Stream each member as columns, at least once. Short records end in nulls; of a repeated name the first counts."""
     for entry, content in itertools.chain.from_iterable(map(_entries, archives)):
         lines = records(zipfile.ZipFile(io.BytesIO(content)), entry["member_name"])

@@ -49,7 +49,7 @@ def start(arrivals: DataFrame, apply: Callable[[Batch], None], checkpoint: str,
         apply(Batch(rows, f"{stream_id}-{batch_id}"))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return arrivals.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return arrivals.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def day_part(time: Column) -> Column:

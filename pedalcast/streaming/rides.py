@@ -68,8 +68,8 @@ def keep_monthly_summary(
         if batch.is_new_to(totals):
             entries = _post(batch, target, _complete_arrivals(batch.rows, columns))
             changes = ridership.monthly_totals(entries, by=["place_id"], weight=F.col("sign"))
-            summed = add_totals(totals.read(or_empty=changes.schema), changes, ["place_id", "year", "month"], "total_rides")
-            batch.publish(totals.draft(summed))
+            stored = totals.read(or_empty=changes.schema)
+            batch.publish(totals.draft(add_totals(stored, changes, ["place_id", "year", "month"], "total_rides")))
         target.replace(ridership.with_average_duration(totals.read()))
 
     return start(landing.stream(schemas.RIDE_EXTRACT), apply, checkpoint, interval)
@@ -87,10 +87,9 @@ def keep_rides_by_comfort(
     keys, part = ["place_id", "ride_day", "comfort_index"], month_part(F.col("ride_day"))
 
     def with_comfort(arrivals: DataFrame) -> DataFrame:
-        starts = arrivals.select(F.explode(F.array(*(F.col("started_at") + side * _ZONE_REACH for side in (-1, 1)))))
-        nearby = hours.where(month_part(F.col("date")).isin(touched_parts(starts, month_part(F.col("col")))))
-        enriched = demand.with_weather(arrivals, nearby, places).withColumn("ride_day", F.col("started_at").cast("date"))
-        return enriched.select("ride_id", "copies", "member_casual", *keys)
+        enriched = demand.with_weather(arrivals, _hours_around(arrivals, hours), places)
+        dated = enriched.withColumn("ride_day", F.col("started_at").cast("date"))
+        return dated.select("ride_id", "copies", "member_casual", *keys)
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(target):
@@ -107,6 +106,13 @@ def keep_rides_by_comfort(
     return start(landing.stream(schemas.RIDE_EXTRACT), apply, checkpoint, interval)
 
 
+def _hours_around(arrivals: DataFrame, hours: DataFrame) -> DataFrame:
+    """The hours in the months that a batch's rides can fall into, so that the rest of the weather is not shuffled."""
+    reach = F.array(F.col("started_at") - _ZONE_REACH, F.col("started_at") + _ZONE_REACH)
+    month = month_part(F.col("date"))
+    return hours.where(month.isin(touched_parts(arrivals.select(F.explode(reach).alias("date")), month)))
+
+
 def _complete_arrivals(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per id among a batch's complete rows, with its `copies` in the batch."""
     complete = rides.tally(raw).where(F.isnull("fault"))

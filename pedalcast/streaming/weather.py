@@ -73,11 +73,7 @@ def keep_current_weather_history(
     def apply(batch: Batch) -> None:
         run_together(warehouse.spark, partial(refresh_tables, batch), partial(check, batch))
         if batch.is_new_to(history):
-            arrived = polls.accepted(batch.rows)
-            still_open = history.read([OPEN], or_empty=schemas.OBSERVATION_VERSIONS)
-            earlier = still_open.withColumnRenamed("valid_from", "polled_at").select(*arrived.columns)
-            draft, counts = draft_versions(history, polls.versions(arrived.unionByName(earlier)), ["poll_seq"], batch.name)
-            batch.publish(draft, **counts)
+            _advance_history(batch, history)
 
     return _start_on_polls(landing, current, apply, checkpoint, interval)
 
@@ -137,7 +133,8 @@ def keep_hourly_weather(
         redraft(target, schemas.MERGED_HOURLY_WEATHER, touched_parts(arrived, part), part, merged).publish()
 
     def apply(batch: Batch) -> None:
-        run_together(target.spark, partial(merge, batch), partial(report_invalid_payloads, batch.rows, target, batch.name))
+        report = partial(report_invalid_payloads, batch.rows, target, batch.name)
+        run_together(target.spark, partial(merge, batch), report)
 
     return start(landing.stream(schemas.HOURLY_PAYLOADS), apply, checkpoint, interval)
 
@@ -159,6 +156,15 @@ def _replace_current(batch: Batch, target: Table) -> None:
     target.replace(polls.last_arrivals(arrived.unionByName(target.read(or_empty=schemas.OBSERVATIONS))))
 
 
+def _advance_history(batch: Batch, history: Table) -> None:
+    """Replay a batch's polls after the ones that opened the open versions. Closed versions are not touched."""
+    arrived = polls.accepted(batch.rows)
+    still_open = history.read([OPEN], or_empty=schemas.OBSERVATION_VERSIONS)
+    openers = still_open.withColumnRenamed("valid_from", "polled_at").select(*arrived.columns)
+    draft, counts = draft_versions(history, polls.versions(arrived.unionByName(openers)), ["poll_seq"], batch.name)
+    batch.publish(draft, **counts)
+
+
 def _merge_observations(batch: Batch, target: Table) -> list[str]:
     """Upsert a batch into a table with one part per day, and return the days that it touched."""
     arrived = polls.accepted(batch.rows).drop("polled_at")

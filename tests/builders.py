@@ -29,7 +29,9 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping[str, Any] | Sequence[Any]]) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping[str, Any] | Sequence[Any]]
+) -> DataFrame:
     """A DataFrame of dicts or tuples."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -40,7 +42,8 @@ def write_folder(folder: Path, **tables: Sequence[Row]) -> str:
     """A data folder with the given rows. The tables that are not named are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in schemas.DATA_FOLDER.items():
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema)), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema))
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -50,7 +53,9 @@ def place(place_id: int = 1, **changes: Any) -> Row:
     return {"place_id": place_id, "place_name": "Town", **position, **feed, **changes}
 
 
-def raw_ride(ride_id: str | None, start: datetime = START, minutes: float = 10, route: Sequence[str] = "AB", **changes: Any) -> Row:
+def raw_ride(
+    ride_id: str | None, start: datetime = START, minutes: float = 10, route: Sequence[str] = "AB", **changes: Any
+) -> Row:
     """A complete raw ride between the two stations of `route`."""
     return {
         "ride_id": ride_id,
@@ -93,7 +98,13 @@ def document(last_updated: str | None = "2024-12-05 15:30", **changes: Any) -> s
 
 def poll(poll_seq: int, body: str | None, **changes: Any) -> Row:
     """A poll of a half-hourly feed."""
-    return {"poll_seq": poll_seq, "place_id": 1, "polled_at": START + timedelta(minutes=30 * poll_seq), "body": body, **changes}
+    return {
+        "poll_seq": poll_seq,
+        "place_id": 1,
+        "polled_at": START + timedelta(minutes=30 * poll_seq),
+        "body": body,
+        **changes,
+    }
 
 
 def csv_text(rides: Iterable[Row], columns: Sequence[str] = tuple(schemas.RIDE_SOURCE.names), **dialect: Any) -> str:

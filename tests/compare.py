@@ -54,4 +54,5 @@ def _agree(column: str, found: Any, wanted: Any) -> bool:
     if not (isinstance(found, float) and isinstance(wanted, float)):
         return found == wanted
     tolerance = 0 if column in EXACT_COLUMNS else 1e-9
-    return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(found) and math.isnan(wanted))
+    both_nan = math.isnan(found) and math.isnan(wanted)
+    return both_nan or math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)

@@ -103,4 +103,8 @@ def _poll(draw: random.Random, number: int) -> Row:
 
 def _stored(draw: random.Random) -> Row:
     measures = {name: draw.choice([1.0, 2.0, None, NAN]) for name in ("temp_f", "temp_feel", "humidity", "rain")}
-    return {"place_id": draw.choice(PLACE_IDS), "observed_at": draw.choice([None, *[_moment(draw, 60)] * 5]), **measures}
+    return {
+        "place_id": draw.choice(PLACE_IDS),
+        "observed_at": draw.choice([None, *[_moment(draw, 60)] * 5]),
+        **measures,
+    }

@@ -20,6 +20,8 @@ from tests.compare import in_order, rows_of
 COLUMNS = schemas.RIDE_SOURCE.names
 PLACES = schemas.DATA_FOLDER["places"]
 AWKWARD = raw_ride("awkward", start_station_name=' Quay, "North"\r\n\\ é ', start_station_id="4014.10")
+FULLY_QUOTED = csv_text([raw_ride("quoted")], quoting=csv.QUOTE_ALL, lineterminator="\r\n")
+WITH_GAPS = csv_text([raw_ride("marked", end_lat="north", end_station_id="N/A")])
 
 
 def good(ride_id):
@@ -34,9 +36,9 @@ def failing_checksum(file_month):
 # Archives made up for the test, many of them damaged on purpose, with the status and row count that each must get.
 CASES = [
     (archive(202301, csv_text([AWKWARD, raw_ride("twice")])), "loaded", 2),
-    (archive(202302, "\ufeff" + csv_text([raw_ride("quoted")], quoting=csv.QUOTE_ALL, lineterminator="\r\n")), "loaded", 1),
+    (archive(202302, "\ufeff" + FULLY_QUOTED), "loaded", 1),
     (archive(202303, csv_text([raw_ride("twice", fare="3")], ["fare", *reversed(COLUMNS)])), "loaded", 1),
-    (archive(202304, "\n" + csv_text([raw_ride("marked", end_lat="north", end_station_id="N/A")]) + "\r\n\nshort,bike"), "loaded", 2),
+    (archive(202304, f"\n{WITH_GAPS}\r\n\nshort,bike"), "loaded", 2),
     (archive(202305, csv_text([])), "loaded", 0),
     (archive(202306, zip_bytes=zipped({"draft.csv": good("draft"), member_name(202306): good("beside")})), "loaded", 1),
     (archive(202307, zip_bytes=b"<html>Not found</html>"), "corrupt", 0),
@@ -55,7 +57,9 @@ UNLISTED = archive(202212, good("quoted"))
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     landed = [UNLISTED, *(case[0] for case in CASES)]
-    return write_folder(tmp_path_factory.mktemp("archives"), places=[place(first_month=202301, last_month=202404)], ride_archives=landed)
+    return write_folder(
+        tmp_path_factory.mktemp("archives"), places=[place(first_month=202301, last_month=202404)], ride_archives=landed
+    )
 
 
 def land_files(spark, path, archives):
@@ -66,7 +70,15 @@ def land_files(spark, path, archives):
 
 
 def test_the_manifest_stops_only_where_the_range_holds_the_stop_month(spark):
-    ranges = [(202110, 202410), (202409, 202501), (202412, 202501), (202411, 202501), (202403, 202401), (202400, 202403), (None, 202403)]
+    ranges = [
+        (202110, 202410),
+        (202409, 202501),
+        (202412, 202501),
+        (202411, 202501),
+        (202403, 202401),
+        (202400, 202403),
+        (None, 202403),
+    ]
     places = [place(number, first_month=first, last_month=last) for number, (first, last) in enumerate(ranges)]
     manifest = month_manifest(frame(spark, PLACES, [*places, place(9, archive_prefix=None)]))
     assert rows_of(manifest.groupBy("place_id").count()) == [(0, 37), (1, 2), (2, 2)]
@@ -86,7 +98,9 @@ def test_each_archive_gets_the_first_status_that_applies(spark, folder):
     expected = [(landed["archive_name"], status, n_rows) for landed, status, n_rows in CASES]
     expected.append((f"{member_name(202404)}.zip", "absent", 0))
     assert rows_of(queries.archive_load_status(spark, folder), "archive_name", "status", "n_rows") == expected
-    assert rows_of(transfers.skipped_archives(spark, folder), "archive_name", "status") == [row[:2] for row in expected if row[1] != "loaded"]
+    assert rows_of(transfers.skipped_archives(spark, folder), "archive_name", "status") == [
+        row[:2] for row in expected if row[1] != "loaded"
+    ]
 
 
 @pytest.mark.parametrize("query", [queries.rides_extract, transfers.archive_records])
@@ -105,7 +119,11 @@ def test_records_arrive_unchanged_and_only_from_sound_archives(spark, folder, qu
 
 @pytest.mark.parametrize("query", [queries.rides_ingest, stream_archive_ingest])
 def test_archives_are_cleaned_together(spark, folder, query):
-    assert rows_of(query(spark, folder), "ride_id", "start_station_id") == [("awkward", "4014.10"), ("beside", "A"), ("quoted", "A")]
+    assert rows_of(query(spark, folder), "ride_id", "start_station_id") == [
+        ("awkward", "4014.10"),
+        ("beside", "A"),
+        ("quoted", "A"),
+    ]
 
 
 def test_drift_shows_what_stacking_would_leave_null(spark, folder):
@@ -130,7 +148,9 @@ def test_a_member_longer_than_a_chunk_with_a_repeated_column(spark, tmp_path):
     lines = csv_text(raw_ride(str(number)) for number in range(n_rides)).splitlines()
     text = "\n".join([f"{lines[0]},ride_id", *(f"{line},second" for line in lines[1:])])
     folder = write_folder(tmp_path, places=[place()], ride_archives=[archive(202401, text)])
-    assert rows_of(queries.rides_ingest(spark, folder), "ride_id") == in_order((str(number),) for number in range(n_rides))
+    assert rows_of(queries.rides_ingest(spark, folder), "ride_id") == in_order(
+        (str(number),) for number in range(n_rides)
+    )
 
 
 def test_places_that_share_a_prefix_share_its_rides(spark, tmp_path):
@@ -146,16 +166,21 @@ def test_no_damage_to_the_bytes_raises_or_slips_through(compression):
         damaged = bytearray(sound)
         damaged[generator.randrange(len(sound))] = generator.randrange(256)
         status, n_records = zip_members.examine(bytes(damaged), "rides.csv", COLUMNS)
-        assert (status, n_records) == ("loaded", 5) or (status in ("corrupt", "no_member", "bad_member") and n_records == 0)
+        assert (status, n_records) in [("loaded", 5), ("corrupt", 0), ("no_member", 0), ("bad_member", 0)]
 
 
 def test_ingesting_zip_files_reports_the_skipped_and_can_be_repeated(spark, tmp_path, table):
-    landing = land_files(spark, tmp_path / "landing", [archive(202401, good("one")), failing_checksum(202402), UNLISTED])
+    landing = land_files(
+        spark, tmp_path / "landing", [archive(202401, good("one")), failing_checksum(202402), UNLISTED]
+    )
     for _ in range(2):
         report = ingest_rides(frame(spark, PLACES, [place()]), landing, table)
         assert (report.inputs_loaded, report.inputs_skipped, report.rows["unique"]) == (1, 2, 1)
         assert rows_of(table.read(), "ride_id") == [("one",)]
-        assert rows_of(table.companion("skipped_archives").read(), "file_month", "status") == [(202402, "bad_member"), (202403, "absent")]
+        assert rows_of(table.companion("skipped_archives").read(), "file_month", "status") == [
+            (202402, "bad_member"),
+            (202403, "absent"),
+        ]
 
 
 def test_files_of_other_months_are_not_read(spark, tmp_path):

@@ -23,14 +23,18 @@ def run(spark, tmp_path, warehouse):
 
     def run_command(*words, **locations):
         paths = {"places": f"{folder}/places.parquet", "warehouse": warehouse.root}
-        return cli.main([*words, *(f"--{option}={paths.get(name, tmp_path / name)}" for option, name in locations.items())])
+        return cli.main(
+            [*words, *(f"--{option}={paths.get(name, tmp_path / name)}" for option, name in locations.items())]
+        )
 
     return run_command
 
 
 def test_a_day_of_operations(run, tmp_path, warehouse):
     def take_in_polls():
-        return run("stream", "current-weather", "--once", landing="polls", warehouse="warehouse", checkpoint="checkpoint")
+        return run(
+            "stream", "current-weather", "--once", landing="polls", warehouse="warehouse", checkpoint="checkpoint"
+        )
 
     assert run("refresh-daily", places="places", archives="archives", payloads="payloads", warehouse="warehouse") == 0
     assert take_in_polls() == 0

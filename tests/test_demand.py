@@ -31,15 +31,26 @@ def test_no_ride_is_lost_for_want_of_a_zone_or_an_hour(spark):
 
 def test_a_place_without_a_zone_still_has_its_hours_of_zero_demand(spark):
     weather = hours(spark, payload(1, "2024-05-06 08:00", [50]), payload(2, "2024-05-06 08:00", [50], place_id=2))
-    counted = demand.hourly_demand(cleaned(spark, [raw_ride("a")]), weather, places(spark, place(tz_id="Nowhere"), place(2)))
+    counted = demand.hourly_demand(
+        cleaned(spark, [raw_ride("a")]), weather, places(spark, place(tz_id="Nowhere"), place(2))
+    )
     assert rows_of(counted, "place_id", "total_rides") == [(1, 0)]
 
 
 def test_an_observation_serves_for_exactly_an_hour(spark):
-    seen = observations(spark, poll(3, document("2024-05-06 08:45")), poll(1, document("2024-05-06 08:45")), poll(5, document("2024-05-06 08:15")))
+    seen = observations(
+        spark,
+        poll(3, document("2024-05-06 08:45")),
+        poll(1, document("2024-05-06 08:45")),
+        poll(5, document("2024-05-06 08:15")),
+    )
     starts = ["08:14:59", "08:15:00", "08:44:59.9", "09:45:00", "09:45:00.001"]
     rides = cleaned(spark, [raw_ride(start, at(f"2024-05-06 {start}")) for start in starts])
-    assert rows_of(demand.with_latest_observation(rides, seen), "ride_id", "poll_seq") == [("08:15:00", 5), ("08:44:59.9", 5), ("09:45:00", 3)]
+    assert rows_of(demand.with_latest_observation(rides, seen), "ride_id", "poll_seq") == [
+        ("08:15:00", 5),
+        ("08:44:59.9", 5),
+        ("09:45:00", 3),
+    ]
 
 
 def test_spells_cross_midnight_but_not_a_dry_or_missing_hour(spark):
@@ -66,7 +77,9 @@ def test_a_spell_may_outlast_many_buckets(spark):
 def test_live_rows_extend_the_archive_but_fill_no_gap(spark):
     archive = hours(spark, payload(1, "2024-03-10 04:00", [1, None, 3]))
     minutes = ["00:00", "01:00", "03:30", "02:30"]
-    live = observations(spark, *(poll(seq, document(f"2024-03-10 {minute}", temp_f=10 + seq)) for seq, minute in enumerate(minutes)))
+    live = observations(
+        spark, *(poll(seq, document(f"2024-03-10 {minute}", temp_f=10 + seq)) for seq, minute in enumerate(minutes))
+    )
     assert rows_of(feeds.timeline(archive, live, places(spark, place())), "date_utc", "source", "temp") == [
         (at("2024-03-10 04:00"), "archive", 1),
         (at("2024-03-10 06:00"), "archive", 3),

@@ -28,7 +28,9 @@ RIDES = list(build_rides())
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     raw = [raw_ride(str(number), *ride[:3], place_id=ride[3]) for number, ride in enumerate(RIDES)]
-    return write_folder(tmp_path_factory.mktemp("estimates"), rides_raw=[*raw, *[raw_ride("no station", start_station_id="NA")] * 500])
+    return write_folder(
+        tmp_path_factory.mktemp("estimates"), rides_raw=[*raw, *[raw_ride("no station", start_station_id="NA")] * 500]
+    )
 
 
 def test_percentiles_are_real_durations_of_nearly_the_right_rank(spark, folder):
@@ -36,10 +38,13 @@ def test_percentiles_are_real_durations_of_nearly_the_right_rank(spark, folder):
     for start, minutes, _, _ in RIDES:
         bisect.insort(durations[start.year, start.month], minutes)
     estimates = rows_of(queries.approx_duration_percentiles(spark, folder))
-    assert [(row[:2], row[3]) for row in estimates] == sorted((month, len(values)) for month, values in durations.items())
+    assert [(row[:2], row[3]) for row in estimates] == sorted(
+        (month, len(values)) for month, values in durations.items()
+    )
     for year, month, _, n, *values in estimates:
         for quantile, value in zip(QUANTILES.values(), values, strict=True):
-            first, last = bisect.bisect_left(durations[year, month], value) + 1, bisect.bisect_right(durations[year, month], value)
+            first = bisect.bisect_left(durations[year, month], value) + 1
+            last = bisect.bisect_right(durations[year, month], value)
             assert first <= last and first - (0.001 * n + 1) <= quantile * n <= last + (0.001 * n + 1)
 
 
@@ -49,7 +54,11 @@ def test_distinct_counts_are_within_a_few_percent(spark, folder):
         for period in ((start.year, start.month), (start.year, None), (None, None)):
             routes[period].append((place, *route))
     expected = {
-        period: (len(ridden), pytest.approx(len({route[:2] for route in ridden}), rel=0.03), pytest.approx(len(set(ridden)), rel=0.03))
+        period: (
+            len(ridden),
+            pytest.approx(len({route[:2] for route in ridden}), rel=0.03),
+            pytest.approx(len(set(ridden)), rel=0.03),
+        )
         for period, ridden in routes.items()
     }
     assert {row[:2]: row[2:] for row in rows_of(queries.approx_active_routes(spark, folder))} == expected
@@ -57,5 +66,7 @@ def test_distinct_counts_are_within_a_few_percent(spark, folder):
 
 def test_the_busiest_stations_are_those_above_the_share(spark, folder):
     counts = Counter((place, route[0]) for _, _, route, place in RIDES)
-    expected = sorted((*station, count, len(RIDES)) for station, count in counts.items() if count >= 0.0015 * len(RIDES))
+    expected = sorted(
+        (*station, count, len(RIDES)) for station, count in counts.items() if count >= 0.0015 * len(RIDES)
+    )
     assert rows_of(queries.approx_busiest_stations(spark, folder)) == expected

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalcast.functions import geo, numbers, times
+from pedalcast.functions.aggregates import correlation, exact_mean
 from pedalcast.functions.comfort import comfort_index
 from pedalcast.functions.missing import MISSING_MARKERS, is_missing, parse_decimal
-from pedalcast.functions.statistics import correlation
 from tests.builders import at, frame
 
 
@@ -18,7 +18,8 @@ def evaluate(spark, schema, rows, column):
 
 
 def on_texts(spark, function, texts):
-    return dict(zip(texts, evaluate(spark, "text STRING", [(text,) for text in texts], function(F.col("text"))), strict=True))
+    results = evaluate(spark, "text STRING", [(text,) for text in texts], function(F.col("text")))
+    return dict(zip(texts, results, strict=True))
 
 
 def test_markers_match_exactly(spark):
@@ -52,7 +53,11 @@ def test_minutes_parse_strictly(spark):
 
 
 def test_fractions_are_padded_only_where_absent(spark):
-    expected = {"2024-01-01 10:00:00": "2024-01-01 10:00:00.000000", "2024-01-01 10:00:00.5": "2024-01-01 10:00:00.5", None: None}
+    expected = {
+        "2024-01-01 10:00:00": "2024-01-01 10:00:00.000000",
+        "2024-01-01 10:00:00.5": "2024-01-01 10:00:00.5",
+        None: None,
+    }
     assert on_texts(spark, times.pad_fraction, expected) == expected
 
 
@@ -94,15 +99,21 @@ def test_durations_round_as_python_does(spark):
     lengths = [timedelta(milliseconds=100 * tenths) for tenths in range(-2_000, 40_000)]
     lengths += [timedelta(microseconds=random.Random(seed).randrange(10**13)) for seed in range(2_000)]
     duration = numbers.round_to_hundredths(times.minutes_between(F.col("start"), F.col("end")))
-    found = evaluate(spark, "start TIMESTAMP_NTZ, end TIMESTAMP_NTZ", [(start, start + length) for length in lengths], duration)
+    found = evaluate(
+        spark, "start TIMESTAMP_NTZ, end TIMESTAMP_NTZ", [(start, start + length) for length in lengths], duration
+    )
     assert found == [round(length.total_seconds() / 60, 2) for length in lengths]
 
 
 def test_means_are_exact_with_ties_away_from_zero(spark):
     generator = random.Random(1)
-    groups = {key: [generator.randrange(-300, 300) for _ in range(generator.choice([1, 2, 4, 7]))] for key in range(300)}
-    rows = frame(spark, "key INT, value DOUBLE", [(key, value / 100) for key, values in groups.items() for value in values])
-    found = dict(rows.groupBy("key").agg(numbers.exact_mean(F.col("value"))).collect())
+    groups = {
+        key: [generator.randrange(-300, 300) for _ in range(generator.choice([1, 2, 4, 7]))] for key in range(300)
+    }
+    rows = frame(
+        spark, "key INT, value DOUBLE", [(key, value / 100) for key, values in groups.items() for value in values]
+    )
+    found = dict(rows.groupBy("key").agg(exact_mean(F.col("value"))).collect())
     for key, values in groups.items():
         assert found[key] == float((Decimal(sum(values)) / len(values)).quantize(1, ROUND_HALF_UP) / 100)
 

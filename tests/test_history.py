@@ -31,13 +31,18 @@ def replay_in_python(extracts):
 
 def test_versions_open_close_and_reopen(spark, table):
     second = [("a", 2, "x"), ("b", 1, "y"), ("d", 5, "x"), ("e", 1, "x")]
-    extracts = [[("a", 1, "x"), ("b", 1, "x"), ("c", 1, "x"), ("d", None, "x")], second, *[[*second, ("c", 1, "x")]] * 2]
+    extracts = [
+        [("a", 1, "x"), ("b", 1, "x"), ("c", 1, "x"), ("d", None, "x")],
+        second,
+        *[[*second, ("c", 1, "x")]] * 2,
+    ]
     counts = []
     for run_at, rows in zip(RUNS, extracts, strict=False):
         advance_history(table, frame(spark, SCHEMA, rows), TRACKING, run_at)
         counts.append(version_counts(table))
     assert counts == [(4, 4), (7, 4), (8, 5), (8, 5)]
-    assert rows_of(table.read().where("key IN ('b', 'c')"), "key", "unchecked", "valid_from", "valid_to", "updated_at") == [
+    versions = table.read().where("key IN ('b', 'c')")
+    assert rows_of(versions, "key", "unchecked", "valid_from", "valid_to", "updated_at") == [
         ("b", "x", RUNS[0], None, RUNS[0]),
         ("c", "x", RUNS[0], RUNS[1], RUNS[1]),
         ("c", "x", RUNS[2], None, RUNS[2]),
@@ -48,7 +53,11 @@ def test_versions_open_close_and_reopen(spark, table):
 def test_advancing_and_rebuilding_equal_a_plain_replay(spark, table):
     generator = random.Random(1)
     extracts = [
-        [(str(key), generator.choice([1, 1, 1, 2, None]), generator.choice("xy")) for key in range(80) if generator.random() < share]
+        [
+            (str(key), generator.choice([1, 1, 1, 2, None]), generator.choice("xy"))
+            for key in range(80)
+            if generator.random() < share
+        ]
         for share in (0.8, 0.8, 0.8, 0, 0.8, 0.8)
     ]
     for run_at, rows in zip(RUNS, extracts, strict=True):
@@ -97,7 +106,8 @@ def test_changes_and_stale_values_of_rides(spark, tmp_path):
     }
     rows = [raw_ride(name, run_at=RUNS[run], **edit) for name, edits in runs.items() for run, edit in enumerate(edits)]
     folder = write_folder(tmp_path, ride_reloads=rows)
-    assert [row for row in rows_of(queries.ride_changes(spark, folder)) if row[0] != RUNS[0] and row[2] != "unchanged"] == [
+    changes = rows_of(queries.ride_changes(spark, folder))
+    assert [row for row in changes if row[0] != RUNS[0] and row[2] != "unchanged"] == [
         (RUNS[1], "incomplete", "deleted", None),
         (RUNS[2], "incomplete", "inserted", None),
         (RUNS[3], "renamed", "changed", "rideable_type,end_station_name"),
@@ -111,7 +121,9 @@ def test_changes_and_stale_values_of_rides(spark, tmp_path):
 
 def test_polls_at_the_same_instant_still_get_distinct_version_ids(spark, tmp_path, table):
     landing = Landing(spark, str(tmp_path / "landing"), JSON_LINES)
-    landing.land(frame(spark, schemas.POLLS, [poll(seq, document(temp_f=seq % 2), polled_at=START) for seq in range(3)]))
+    landing.land(
+        frame(spark, schemas.POLLS, [poll(seq, document(temp_f=seq % 2), polled_at=START) for seq in range(3)])
+    )
     for _ in range(2):
         rebuild_current_weather_history(landing, table)
     assert version_counts(table) == (3, 1)

@@ -16,17 +16,27 @@ def responses(spark, *rows):
 
 
 def test_extremes_are_taken_after_incomplete_hours_are_dropped(spark):
-    hours = hourly.hourly_weather(responses(spark, payload(1, "2024-01-01 21:00", [30, 99, 20, 10], rain=[0, None, 0, 0])))
-    assert rows_of(hours, "day", "hour", "day_temp_max", "day_temp_min") == [(1, 21, 30, 20), (1, 23, 30, 20), (2, 0, 10, 10)]
+    hours = hourly.hourly_weather(
+        responses(spark, payload(1, "2024-01-01 21:00", [30, 99, 20, 10], rain=[0, None, 0, 0]))
+    )
+    assert rows_of(hours, "day", "hour", "day_temp_max", "day_temp_min") == [
+        (1, 21, 30, 20),
+        (1, 23, 30, 20),
+        (2, 0, 10, 10),
+    ]
 
 
 def test_series_are_bound_by_their_position_in_the_response(spark):
     response = payload(1, "2024-01-01 00:00", [0], variables=[[1], [2], [3], [4], [5, 6]], utc_offset_seconds=-18000)
-    assert rows_of(hourly.hourly_weather(responses(spark, response)), "date", *schemas.MEASURES) == [(at("2024-01-01"), 1, 3, 2, 4)]
+    assert rows_of(hourly.hourly_weather(responses(spark, response)), "date", *schemas.MEASURES) == [
+        (at("2024-01-01"), 1, 3, 2, 4)
+    ]
 
 
 def test_a_later_response_wins_only_where_it_is_complete(spark):
-    overlapping = responses(spark, payload(9, "2024-01-01 00:00", [NAN, 21]), payload(2, "2024-01-01 00:00", [10, 11, 12]))
+    overlapping = responses(
+        spark, payload(9, "2024-01-01 00:00", [NAN, 21]), payload(2, "2024-01-01 00:00", [10, 11, 12])
+    )
     assert rows_of(hourly.latest_hours(overlapping), "temp", "payload_id") == [(10, 2), (12, 2), (21, 9)]
 
 
@@ -69,13 +79,17 @@ def test_short_gaps_are_interpolated_and_long_ones_only_listed(spark):
 
 
 def test_the_earliest_of_equally_extreme_hours_is_named(spark):
-    summary = hourly.daily_summary(hourly.latest_hours(responses(spark, payload(1, "2024-01-01 00:00", [5, 9, 0.0, 9, -0.0]))))
+    summary = hourly.daily_summary(
+        hourly.latest_hours(responses(spark, payload(1, "2024-01-01 00:00", [5, 9, 0.0, 9, -0.0])))
+    )
     assert rows_of(summary, "hottest_at", "coldest_at") == [(at("2024-01-01 01:00"), at("2024-01-01 02:00"))]
 
 
 def test_the_job_reports_invalid_responses_and_survives_a_damaged_file(spark, tmp_path, table):
     landing = Landing(spark, str(tmp_path / "landing"), JSON_LINES)
-    landing.land(responses(spark, payload(1, "2024-01-01 00:00", [1, NAN, None]), payload(2, "2024-01-01 00:00", [1], rain=[])))
+    landing.land(
+        responses(spark, payload(1, "2024-01-01 00:00", [1, NAN, None]), payload(2, "2024-01-01 00:00", [1], rain=[]))
+    )
     report = ingest_hourly_weather(landing, table)
     assert (report.inputs_loaded, report.inputs_skipped, report.rows) == (1, 1, {"extracted": 3, "complete": 1})
     assert rows_of(table.companion("invalid_payloads").read(), "payload_id", "status") == [(2, "length_mismatch")]

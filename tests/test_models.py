@@ -34,7 +34,11 @@ ODD_RIDES = [
 
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory):
-    tables = {"rides_raw": [*town.rides(), *ODD_RIDES], "hourly_payloads": [town.weather()], "places": [place(tz_id="UTC")]}
+    tables = {
+        "rides_raw": [*town.rides(), *ODD_RIDES],
+        "hourly_payloads": [town.weather()],
+        "places": [place(tz_id="UTC")],
+    }
     return DataFolder(spark, write_folder(tmp_path_factory.mktemp("town"), **tables))
 
 
@@ -70,11 +74,16 @@ def test_durations_are_predicted_better_than_by_the_median_and_without_peeking(d
 
 def test_casual_rides_are_told_apart_without_peeking(rides):
     predictions, metrics = rider_type.backtest(rides, CUTOFF)
-    scores = {kind: np.array(rows_of(predictions.where(F.col("member_casual") == kind), "casual_probability")) for kind in ("casual", "member")}
+    scores = {
+        kind: np.array(rows_of(predictions.where(F.col("member_casual") == kind), "casual_probability"))
+        for kind in ("casual", "member")
+    }
     wins = np.sign(scores["casual"] - scores["member"].T)
     assert metrics["area_under_roc"] == pytest.approx((wins.mean() + 1) / 2) and metrics["area_under_roc"] > 0.9
     expected = dict(rows_of(predictions, "ride_id", "casual_probability"))
-    assert all(0 <= expected[name] <= 1 for name in ("unseen stations", "unseen place", "no fix", "unlabelled", "backwards"))
+    assert all(
+        0 <= expected[name] <= 1 for name in ("unseen stations", "unseen place", "no fix", "unlabelled", "backwards")
+    )
     altered = with_other_answers(rides, HELD_OUT, "member_casual", "casual")
     assert dict(rows_of(rider_type.backtest(altered, CUTOFF).predictions, "ride_id", "casual_probability")) == expected
 
@@ -95,7 +104,9 @@ def test_only_stations_at_which_a_ride_ended_are_predicted(spark):
 
 
 def test_suspect_rides_stand_out(spark, data):
-    suspects = dict(rows_of(queries.ride_anomaly_scores(spark, data.path).where("suspicion IS NOT NULL"), "ride_id", "suspicion"))
+    suspects = dict(
+        rows_of(queries.ride_anomaly_scores(spark, data.path).where("suspicion IS NOT NULL"), "ride_id", "suspicion")
+    )
     assert {"forgotten": "too_slow", "teleported": "too_quick", "backwards": "not_positive"}.items() <= suspects.items()
     assert len(suspects) < 10
 
@@ -120,7 +131,8 @@ def test_sensitivities_equal_least_squares_where_it_has_one_solution(spark):
         5: zip(days[:29], temps, rains, rides, strict=False),
     }
     schema = "place_id BIGINT, weather_day DATE, temp_mean DOUBLE, rain_total DOUBLE, total_rides BIGINT"
-    fits = rows_of(sensitivity.weather_sensitivity(frame(spark, schema, [(key, *row) for key, rows in places.items() for row in rows])))
+    table = frame(spark, schema, [(key, *row) for key, rows in places.items() for row in rows])
+    fits = rows_of(sensitivity.weather_sensitivity(table))
     design = np.column_stack([np.ones(60), temps, rains, [day.weekday() >= 5 for day in days]])
     solution, (residual,), _, _ = np.linalg.lstsq(design, rides)
     assert fits[0] == pytest.approx((1, 60, *solution, 1 - residual / (60 * np.var(rides))), rel=1e-9)
@@ -130,11 +142,16 @@ def test_sensitivities_equal_least_squares_where_it_has_one_solution(spark):
 def test_the_outlook_continues_trend_and_season_also_for_a_young_place(spark):
     def true_rides(size, number):
         year, month = 2021 + number // 12, number % 12 + 1
-        return size * calendar.monthrange(year, month)[1] * math.exp(0.15 * number / 12 - 0.6 * math.cos((month - 1) * math.pi / 6))
+        growth, season = 0.15 * number / 12, -0.6 * math.cos((month - 1) * math.pi / 6)
+        return size * calendar.monthrange(year, month)[1] * math.exp(growth + season)
 
     generator, sizes, first_months = random.Random(2), {1: 20, 2: 8, 3: 12}, {1: 0, 2: 6, 3: 31}
     days = [
-        (key, datetime(2021 + number // 12, number % 12 + 1, day), round(true_rides(size, number) * generator.lognormvariate(0, 0.1) / 2))
+        (
+            key,
+            datetime(2021 + number // 12, number % 12 + 1, day),
+            round(true_rides(size, number) * generator.lognormvariate(0, 0.1) / 2),
+        )
         for key, size in sizes.items()
         for number in range(first_months[key], 36)
         for day in (1, calendar.monthrange(2021 + number // 12, number % 12 + 1)[1])
@@ -152,11 +169,21 @@ def test_the_outlook_continues_trend_and_season_also_for_a_young_place(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.hourly_demand_forecast, queries.ride_duration_model, queries.rider_type_model, queries.ride_anomaly_scores, queries.ridership_outlook],
+    [
+        queries.hourly_demand_forecast,
+        queries.ride_duration_model,
+        queries.rider_type_model,
+        queries.ride_anomaly_scores,
+        queries.ridership_outlook,
+    ],
 )
 @pytest.mark.parametrize("earlier", [[], [raw_ride("only", at("2024-07-01 12:00"))]], ids=["no ride", "one ride"])
 def test_models_answer_with_next_to_nothing_to_learn_from(spark, tmp_path, query, earlier):
-    folder = write_folder(tmp_path, rides_raw=[*earlier, raw_ride("later", LATER)], hourly_payloads=[town.weather()], places=[place()])
+    folder = write_folder(
+        tmp_path, rides_raw=[*earlier, raw_ride("later", LATER)], hourly_payloads=[town.weather()], places=[place()]
+    )
     result = query(spark, folder)
-    numbers = [value for row in rows_of(result, *(name for name, kind in result.dtypes if kind == "double")) for value in row]
+    numbers = [
+        value for row in rows_of(result, *(name for name, kind in result.dtypes if kind == "double")) for value in row
+    ]
     assert numbers and all(math.isfinite(value) for value in numbers)

@@ -1,18 +1,17 @@
 """The graph queries against plain single-machine solutions, on networks that the tests build."""
 
-import heapq
 import itertools
 import random
-import statistics
-from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from pedalcast.queries import stations as queries
+from tests import networks
 from tests.builders import raw_ride, write_folder
 from tests.compare import rows_of
 
+DROPPED = [raw_ride("twice", route="XY"), raw_ride("twice", route="XY"), raw_ride(None, route="XZ")]
+
 
 def clustered_routes(generator, n_clusters, size, n_rides, leaving):
     for _ in range(n_rides):
@@ -22,7 +21,6 @@ def clustered_routes(generator, n_clusters, size, n_rides, leaving):
 
 
 def build_places():
-    """Each place's rides as (start, end, minutes)."""
     generator = random.Random(1)
     line = generator.sample([f"{number:02d}" for number in range(12)], 12)
     routes = {
@@ -40,9 +38,12 @@ PLACES = build_places()
 
 
 def write_rides(path, places):
-    rides = [(place, *ride) for place, rides in places.items() for ride in rides]
-    raw = [raw_ride(str(number), minutes=minutes, route=(a, b), place_id=place) for number, (place, a, b, minutes) in enumerate(rides)]
-    return write_folder(path, rides_raw=[*raw, raw_ride("twice", route="XY"), raw_ride("twice", route="XY"), raw_ride(None, route="XZ")])
+    raw = [
+        raw_ride(f"{place}-{number}", minutes=minutes, route=route, place_id=place)
+        for place, rides in places.items()
+        for number, (*route, minutes) in enumerate(rides)
+    ]
+    return write_folder(path, rides_raw=raw + DROPPED)
 
 
 @pytest.fixture(scope="module")
@@ -50,84 +51,21 @@ def folder(tmp_path_factory):
     return write_rides(tmp_path_factory.mktemp("network"), PLACES)
 
 
-def stations_of(rides):
-    return sorted({station for ride in rides for station in ride[:2]})
-
-
-def groups_of(stations, links):
-    group = {station: {station} for station in stations}
-    for a, b in links:
-        joined = group[a] | group[b]
-        group |= dict.fromkeys(joined, joined)
-    return group
-
-
 def test_ranks_are_within_a_thousandth_of_the_exact_solution(spark, folder):
-    expected = []
-    for place, rides in PLACES.items():
-        stations = stations_of(rides)
-        counts = np.zeros((len(stations), len(stations)))
-        for a, b, _ in rides:
-            counts[stations.index(a), stations.index(b)] += 1
-        counts[counts.sum(axis=1) == 0] = 1
-        passed = (counts / counts.sum(axis=1, keepdims=True)).T
-        scores = np.linalg.solve(np.eye(len(stations)) - 0.85 * passed, np.full(len(stations), 0.15 / len(stations)))
-        expected += [(place, station, pytest.approx(score, rel=1e-3)) for station, score in zip(stations, scores, strict=True)]
-    assert rows_of(queries.station_rank(spark, folder)) == expected
+    assert rows_of(queries.station_rank(spark, folder)) == networks.ranks(PLACES)
 
 
 def test_components_equal_a_union_of_sets_even_along_a_long_chain(spark, tmp_path):
     chain = random.Random(2).sample([f"{number:03d}" for number in range(400)], 400)
     places = {**PLACES, 7: [(a, b, 1) for a, b in itertools.pairwise(chain)] * 3}
-    expected = []
-    for place, rides in places.items():
-        counts = Counter(tuple(sorted(ride[:2])) for ride in rides)
-        groups = groups_of(stations_of(rides), (pair for pair, count in counts.items() if count >= 3))
-        expected += [(place, station, min(group), len(group)) for station, group in groups.items()]
-    assert rows_of(queries.station_components(spark, write_rides(tmp_path, places))) == expected
+    assert rows_of(queries.station_components(spark, write_rides(tmp_path, places))) == networks.components(places)
 
 
 def test_travel_times_equal_dijkstras(spark, folder):
-    expected = []
-    for place, rides in PLACES.items():
-        durations = defaultdict(list)
-        for a, b, minutes in rides:
-            durations[a, b].append(minutes)
-        legs = {route: statistics.median_low(times) for route, times in durations.items() if len(times) >= 3}
-        _, hub = min((-count, station) for station, count in Counter(ride[0] for ride in rides).items())
-        best, queue = {}, [(0, 0, hub)]
-        while queue:
-            minutes, n_legs, station = heapq.heappop(queue)
-            if station not in best:
-                best[station] = (minutes, n_legs)
-                for (a, b), time in legs.items():
-                    if a == station:
-                        heapq.heappush(queue, (minutes + time, n_legs + 1, b))
-        expected += [(place, station, hub, *best.get(station, (None, None))) for station in stations_of(rides)]
-    assert rows_of(queries.hub_travel_times(spark, folder)) == expected
-
-
-def modularity(weights, community):
-    volume, inside, degree = sum(weights.values()), Counter(), Counter()
-    for (a, b), weight in weights.items():
-        degree[community[a]] += weight
-        inside[community[a]] += weight * (community[a] == community[b])
-    return sum(inside[name] / volume - (degree[name] / volume) ** 2 for name in degree)
+    assert rows_of(queries.hub_travel_times(spark, folder)) == networks.travel_times(PLACES)
 
 
 def test_communities_beat_heaviest_neighbours_and_find_planted_clusters(spark, folder):
     found = rows_of(queries.station_communities(spark, folder))
-    for place, rides in PLACES.items():
-        weights = Counter(pair for a, b, _ in rides if a != b for pair in ((a, b), (b, a)))
-        stations, rows = stations_of(weights), [row[1:] for row in found if row[0] == place]
-        assert [row[:2] for row in rows] == [(name, sum(w for (a, _), w in weights.items() if a == name)) for name in stations]
-
-        community = {station: name for station, _, name, _ in rows}
-        assert all(name == min(station for station in stations if community[station] == name) for name in community.values())
-        assert all(row[3] == pytest.approx(modularity(weights, community), abs=1e-9) for row in rows)
-
-        ties = [(name, min((-w, b) for (a, b), w in weights.items() if a == name)[1]) for name in stations]
-        baseline = {station: min(group) for station, group in groups_of(stations, ties).items()}
-        assert modularity(weights, community) >= max(0, modularity(weights, baseline)) - 1e-12
-
+    networks.check_communities(found, PLACES)
     assert all(name == f"0-{station[-1]}" for place, station, _, name, _ in found if place == 1 and "-" in station)

@@ -31,7 +31,9 @@ def test_the_latest_row_wins_with_its_nulls(spark):
 
 
 def test_incomplete_rows_have_a_null_a_nan_or_a_marker(spark):
-    table = frame(spark, "text STRING, number DOUBLE", [("a", 1.0), ("NA", 1.0), (None, 1.0), ("a", float("nan")), ("a", None)])
+    table = frame(
+        spark, "text STRING, number DOUBLE", [("a", 1.0), ("NA", 1.0), (None, 1.0), ("a", float("nan")), ("a", None)]
+    )
     assert rows_of(cleaning.drop_incomplete_rows(table)) == [("a", 1.0)]
     assert rows_of(cleaning.nullify_missing(table)) == [(None, 1.0), (None, 1.0), ("a", None), ("a", None), ("a", 1.0)]
 
@@ -51,16 +53,16 @@ def test_parallel_arrays_must_be_equally_long(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
-    facts = frame(spark, "key INT, fact INT", zip(skewed_keys(random.Random(2), 400), itertools.count()))
+    facts = frame(spark, "key INT, fact INT", zip(skewed_keys(random.Random(2), 4_000), itertools.count()))
     dimension = frame(spark, "key INT, label STRING", [(key, str(key)) for key in (None, 0, 2, 5, 7, 99)])
-    assert rows_of(joins.lookup(facts, dimension, ["key"], how, rows_per_task=10)) == rows_of(facts.join(dimension, "key", how))
+    assert rows_of(joins.lookup(facts, dimension, ["key"], how)) == rows_of(facts.join(dimension, "key", how))
 
 
 def test_a_salted_lookup_spreads_a_hot_key_over_tasks(spark, without_broadcasts):
     facts = spark.range(30_000).select(F.lit(0).alias("key"), "id")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = joins.lookup(facts, frame(spark, "key INT, label STRING", [(0, "hot")]), ["key"], rows_per_task=500)
+        joined = joins.lookup(facts, frame(spark, "key INT, label STRING", [(0, "hot")]), ["key"])
         largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -81,10 +83,11 @@ def test_neighbours_are_found_across_buckets(spark, width):
     linked = ordered.with_next(linked, ["key"], F.col("seq"), ["seq"], width)
 
     def neighbours(key, seq):
-        others = [other for other_key, other in rows if other_key == key]
-        return max((other for other in others if other < seq), default=None), min((other for other in others if other > seq), default=None)
+        in_turn = [None, *sorted(other for other_key, other in rows if other_key == key), None]
+        return in_turn[in_turn.index(seq) - 1], in_turn[in_turn.index(seq) + 1]
 
-    assert rows_of(linked, "key", "seq", "previous.seq", "next.seq") == in_order((*row, *neighbours(*row)) for row in rows)
+    expected = in_order((*row, *neighbours(*row)) for row in rows)
+    assert rows_of(linked, "key", "seq", "previous.seq", "next.seq") == expected
 
 
 def test_running_peaks_equal_a_plain_scan(spark):
@@ -129,7 +132,8 @@ def test_a_ledger_counts_a_key_in_once_and_out_once(spark):
     ledger = []
     batches = [[("a", 1, 10), ("b", 2, 20), ("c", 1, 30)], [("a", 3, 11), ("b", 1, 21), ("d", 1, 40)], [("a", 1, 12)]]
     for batch in batches:
-        arrivals, earlier = frame(spark, "key STRING, copies INT, fact INT", batch), frame(spark, "key STRING, sign INT, fact INT", ledger)
+        arrivals = frame(spark, "key STRING, copies INT, fact INT", batch)
+        earlier = frame(spark, "key STRING, sign INT, fact INT", ledger)
         ledger += rows_of(merge.ledger_entries(arrivals, earlier, "key"))
     assert ledger == [("a", 1, 10), ("b", 0, 20), ("c", 1, 30), ("a", -1, 10), ("d", 1, 40)]
 

@@ -101,7 +101,9 @@ def test_randomly_damaged_documents_are_judged_as_a_strict_parser_would(spark):
             start = generator.randrange(len(body) + 1)
             body = body[:start] + generator.choice(pieces) + body[start + generator.choice([0, 0, 1, 2, 4]) :]
         bodies.append(body)
-    found = rows_of(parsed(spark, map(poll, range(len(bodies)), bodies)), "poll_seq", "reason", "date", *schemas.MEASURES)
+    found = rows_of(
+        parsed(spark, map(poll, range(len(bodies)), bodies)), "poll_seq", "reason", "date", *schemas.MEASURES
+    )
     for body, (_, reason, *values) in zip(bodies, found, strict=True):
         assert (reason or tuple(values)) == judge_in_python(body), body
 
@@ -112,23 +114,45 @@ def test_a_document_becomes_one_row(spark):
 
 
 def test_feed_health_compares_with_the_last_dated_poll(spark):
-    bodies = [SOUND, None, document(None), SOUND, document(temp_f=None), document(temp_f=None), document("2024-12-05 15:00"), SOUND]
+    bodies = [
+        SOUND,
+        None,
+        document(None),
+        SOUND,
+        document(temp_f=None),
+        document(temp_f=None),
+        document("2024-12-05 15:00"),
+        SOUND,
+    ]
     health = polls.feed_health(parsed(spark, map(poll, range(len(bodies)), bodies))).first().asDict()
     counts = {"rejected": 1, "undated": 1, "advanced": 2, "went_back": 1, "repeated": 2, "revised": 1}
     assert health == {"place_id": 1, "poll_day": START.date(), "n_polls": 8, **counts}
 
 
 def test_an_outage_is_longer_than_45_minutes(spark):
-    seconds_and_bodies = [(0, None), (60, SOUND), (2760, SOUND), (3000, "{}"), (4000, None), (5460.5, document(None)), (20_000, None)]
-    rows = [poll(seq, body, polled_at=START + timedelta(seconds=seconds)) for seq, (seconds, body) in enumerate(seconds_and_bodies)]
-    assert rows_of(polls.outages(polls.waits(parsed(spark, rows))), "poll_seq", "gap_seconds", "rejected_polls") == [(5, 2700, 2)]
+    seconds_and_bodies = [
+        (0, None),
+        (60, SOUND),
+        (2760, SOUND),
+        (3000, "{}"),
+        (4000, None),
+        (5460.5, document(None)),
+        (20_000, None),
+    ]
+    rows = [
+        poll(seq, body, polled_at=START + timedelta(seconds=seconds))
+        for seq, (seconds, body) in enumerate(seconds_and_bodies)
+    ]
+    outages = polls.outages(polls.waits(parsed(spark, rows)))
+    assert rows_of(outages, "poll_seq", "gap_seconds", "rejected_polls") == [(5, 2700, 2)]
 
 
 def test_merging_updates_every_stored_copy_and_reports_rejects(spark, tmp_path, table):
     stored = [(1, at("2024-12-05 15:30"), 1.0, 1.0, 1.0, 1.0)] * 2 + [(1, None, float("nan"), 2.0, 2.0, 2.0)]
     create_current_weather(frame(spark, schemas.DATA_FOLDER["weather_stored"], stored), table)
     landing = Landing(spark, str(tmp_path / "landing"), JSON_LINES)
-    landing.land(frame(spark, schemas.POLLS, [poll(1, SOUND), poll(2, document(temp_f=50)), poll(3, document(None)), poll(4, "{}")]))
+    landed = [poll(1, SOUND), poll(2, document(temp_f=50)), poll(3, document(None)), poll(4, "{}")]
+    landing.land(frame(spark, schemas.POLLS, landed))
     merge_observations(landing, table)
     assert rows_of(table.read(), "hour", "temp") == [(None, None), (None, 37.9), (15, 50.0), (15, 50.0)]
     assert rows_of(table.companion("rejected_polls").read(), "poll_seq", "body", "reason") == [(4, "{}", "no_current")]

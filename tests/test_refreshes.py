@@ -9,20 +9,50 @@ from pedalcast.jobs.history import version_counts
 from pedalcast.plans import hourly, polls, ridership
 from pedalcast.queries.inputs import DataFolder
 from pedalcast.queries.refreshes import daily_historical_refresh
-from tests.builders import START, archive, at, cleaned, csv_text, document, frame, payload, place, poll, raw_ride, write_folder
+from tests.builders import (
+    START,
+    archive,
+    at,
+    cleaned,
+    csv_text,
+    document,
+    frame,
+    payload,
+    place,
+    poll,
+    raw_ride,
+    write_folder,
+)
 from tests.compare import rows_of
 from tests.faults import Stopped, stopping_at
 
 FIRST, SECOND = at("2024-11-01 21:30"), at("2024-11-02 21:30")
-PAYLOADS = [payload(1, "2024-01-01 00:00", [1, 2]), payload(2, "2024-01-01 00:00", []), payload(3, "2024-01-01 00:00", [1], rain=[])]
-DESCRIBED = [(1, "rides", 1, 2, 1, 1, START, START), (2, "weather_hourly", 2, 1, 2, 1, at("2024-01-01 00:00"), at("2024-01-01 01:00"))]
+PAYLOADS = [
+    payload(1, "2024-01-01 00:00", [1, 2]),
+    payload(2, "2024-01-01 00:00", []),
+    payload(3, "2024-01-01 00:00", [1], rain=[]),
+]
+DESCRIBED = [
+    (1, "rides", 1, 2, 1, 1, START, START),
+    (2, "weather_hourly", 2, 1, 2, 1, at("2024-01-01 00:00"), at("2024-01-01 01:00")),
+]
 
 
 @pytest.fixture
 def daily(spark, tmp_path, warehouse):
-    tables = {"places": [place()], "ride_archives": [archive(202401, csv_text([raw_ride("a")]))], "hourly_payloads": PAYLOADS}
+    tables = {
+        "places": [place()],
+        "ride_archives": [archive(202401, csv_text([raw_ride("a")]))],
+        "hourly_payloads": PAYLOADS,
+    }
     data = DataFolder(spark, write_folder(tmp_path / "data", **tables))
-    return partial(refresh_raw_layer, data.table("places"), data.landing("ride_archives"), data.landing("hourly_payloads"), warehouse)
+    return partial(
+        refresh_raw_layer,
+        data.table("places"),
+        data.landing("ride_archives"),
+        data.landing("hourly_payloads"),
+        warehouse,
+    )
 
 
 def raw_versions(warehouse):
@@ -51,7 +81,9 @@ def test_a_table_that_was_never_published_is_described_as_empty(spark, tmp_path)
 def load_raw_layer(warehouse, ride_ids, body):
     spark = warehouse.spark
     warehouse.table("raw", "rides").replace(cleaned(spark, map(raw_ride, ride_ids)))
-    warehouse.table("raw", "weather_hourly").replace(hourly.hourly_weather(frame(spark, schemas.HOURLY_PAYLOADS, PAYLOADS)))
+    warehouse.table("raw", "weather_hourly").replace(
+        hourly.hourly_weather(frame(spark, schemas.HOURLY_PAYLOADS, PAYLOADS))
+    )
     warehouse.table("raw", "weather_current").replace(polls.observations(frame(spark, schemas.POLLS, [poll(1, body)])))
 
 

@@ -25,7 +25,13 @@ RAW = [
     raw_ride("at_limit", at("2021-10-31 23:00"), 1500, rideable_type="docked_bike", member_casual="casual"),
     raw_ride("over_limit", at("2021-10-31 23:00"), ended_at="2021-11-02 00:00:01"),
     raw_ride("clock_change", at("2021-11-07 01:55"), -50),
-    raw_ride("misspelt", at("2024-06-01 08:00:00.100"), ended_at="2024-06-01 08:01:01", rideable_type="cargo", member_casual="Member"),
+    raw_ride(
+        "misspelt",
+        at("2024-06-01 08:00:00.100"),
+        ended_at="2024-06-01 08:01:01",
+        rideable_type="cargo",
+        member_casual="Member",
+    ),
     raw_ride("bad_time", ended_at="2024-05-06T08:10:00"),
     raw_ride("NULL", started_at="yesterday"),
 ]
@@ -48,7 +54,8 @@ def test_incomplete_rows_go_before_repeated_ids(raw):
 
 
 def test_the_summary_counts_outliers_and_is_in_order(spark, tmp_path):
-    assert [tuple(row) for row in ride_monthly_summary(spark, write_folder(tmp_path, rides_raw=RAW[::-1])).collect()] == [
+    summary = ride_monthly_summary(spark, write_folder(tmp_path, rides_raw=RAW[::-1]))
+    assert summary.collect() == [
         (2021, 10, 4, 2, 2, 1, 1, 2, 765.1),
         (2021, 11, 1, 1, 0, 0, 0, 1, -50.0),
         (2024, 6, 1, 0, 0, 0, 0, 0, 1.01),
@@ -57,11 +64,14 @@ def test_the_summary_counts_outliers_and_is_in_order(spark, tmp_path):
 
 def test_the_duration_limit_is_a_view_without_a_lower_bound(spark, tmp_path):
     rides_within_duration_limit(spark, write_folder(tmp_path, rides_raw=RAW))
-    assert tuple(spark.sql("SELECT min(duration), max(duration) FROM rides_within_duration_limit").first()) == (-50, 1500)
+    extremes = spark.sql("SELECT min(duration), max(duration) FROM rides_within_duration_limit")
+    assert rows_of(extremes) == [(-50, 1500)]
 
 
 def test_the_preview_is_in_code_point_order(spark, tmp_path):
-    folder = write_folder(tmp_path, rides_raw=[raw_ride(ride_id) for ride_id in ["😀", "\uffee", "a", "A", "A", "B", "é", "😁"]])
+    folder = write_folder(
+        tmp_path, rides_raw=[raw_ride(ride_id) for ride_id in ["😀", "\uffee", "a", "A", "A", "B", "é", "😁"]]
+    )
     assert [ride.ride_id for ride in rides_preview(spark, folder).collect()] == ["B", "a", "é", "\uffee", "😀"]
 
 
@@ -125,7 +135,11 @@ def test_growth_counts_months_without_rides(spark):
     starts = ["2023-01-05", "2023-01-06", "2023-12-01", "2024-01-01", "2024-01-02", "2024-01-03"]
     growth = rows_of(ridership.growth(cleaned(spark, [raw_ride(start, at(start)) for start in starts])))
     assert len(growth) == 13
-    assert growth[:3] == [(1, 2023, 1, 2, None, None, 2), (1, 2023, 2, 0, -1.0, None, 2), (1, 2023, 3, 0, None, None, 2)]
+    assert growth[:3] == [
+        (1, 2023, 1, 2, None, None, 2),
+        (1, 2023, 2, 0, -1.0, None, 2),
+        (1, 2023, 3, 0, None, None, 2),
+    ]
     assert growth[-1] == (1, 2024, 1, 3, 2.0, 0.5, 3)
 
 

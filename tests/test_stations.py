@@ -13,7 +13,8 @@ def test_the_directory_takes_the_commonest_name_and_the_lower_median(spark):
     sightings = [("b", 1.0, 9.0), ("a", 2.0, 8.0), ("b", 3.0, 7.0), ("a", 4.0, 6.0)]
     raw = [raw_ride(str(lat), start_station_name=name, start_lat=lat, start_lng=lng) for name, lat, lng in sightings]
     record = stations.directory(cleaned(spark, raw)).where("station_id = 'A'")
-    assert rows_of(record, "station_name", "n_names", "latitude", "longitude", "departures", "arrivals") == [("a", 2, 2.0, 7.0, 4, 0)]
+    columns = ["station_name", "n_names", "latitude", "longitude", "departures", "arrivals"]
+    assert rows_of(record, *columns) == [("a", 2, 2.0, 7.0, 4, 0)]
 
 
 def test_a_bike_that_arrives_as_one_leaves_is_not_needed_beforehand(spark):
@@ -23,12 +24,17 @@ def test_a_bike_that_arrives_as_one_leaves_is_not_needed_beforehand(spark):
         raw_ride("out later", at("2024-05-06 17:00"), 10, "AC"),
         raw_ride("back", at("2024-05-06 18:00"), 10, "CA"),
     ]
-    assert rows_of(stations.daily_flow(cleaned(spark, raw)), "station_id", "net_flow", "bikes_needed") == [("A", 0, 1), ("B", -1, 1), ("C", 1, 0)]
+    assert rows_of(stations.daily_flow(cleaned(spark, raw)), "station_id", "net_flow", "bikes_needed") == [
+        ("A", 0, 1),
+        ("B", -1, 1),
+        ("C", 1, 0),
+    ]
 
 
 def haversine_km(first, second):
     (lat1, lng1), (lat2, lng2) = (map(math.radians, point) for point in (first, second))
-    return 2 * 6371 * math.asin(math.sqrt(math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2))
+    haversine = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2
+    return 2 * 6371 * math.asin(math.sqrt(haversine))
 
 
 def test_the_nearest_site_equals_a_full_search_also_at_the_pole_and_the_date_line(spark):
@@ -40,7 +46,8 @@ def test_the_nearest_site_equals_a_full_search_also_at_the_pole_and_the_date_lin
     ]
     sites = [(area, *draw(), f"site {number}") for area, draw in enumerate(areas) for number in range(40)]
     sites += [(*site[:3], "a twin") for site in sites[::40]]
-    points = [(area, *draw()) for area, draw in enumerate(areas) for _ in range(300)] + [site[:3] for site in sites[::20]]
+    points = [(area, *draw()) for area, draw in enumerate(areas) for _ in range(300)]
+    points += [site[:3] for site in sites[::20]]
 
     expected = {}
     for point in points:
@@ -48,6 +55,8 @@ def test_the_nearest_site_equals_a_full_search_also_at_the_pole_and_the_date_lin
         if km <= 1:
             expected[point] = (name, pytest.approx(km))
     position = "area INT, latitude DOUBLE, longitude DOUBLE"
-    found = nearest_site(frame(spark, position, points * 2), frame(spark, f"{position}, name STRING", sites), ["area"], "name", 1)
-    assert [(row[:3], row[3:]) for row in rows_of(found, "area", "latitude", "longitude", "name", "km")] == sorted(expected.items())
+    point_rows, site_rows = frame(spark, position, points * 2), frame(spark, f"{position}, name STRING", sites)
+    nearest = nearest_site(point_rows, site_rows, ["area"], "name", radius_km=1)
+    found = rows_of(nearest, "area", "latitude", "longitude", "name", "km")
+    assert [(row[:3], row[3:]) for row in found] == sorted(expected.items())
     assert len(points) / 2 < len(expected) < len(points)

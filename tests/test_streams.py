@@ -26,7 +26,9 @@ def random_polls():
     for seq in range(90):
         minute = at("2024-12-05 22:00") + timedelta(minutes=15 * (seq // 6 + generator.choice([0, 0, 0, -5])))
         sound = document(f"{minute:%Y-%m-%d %H:%M}", temp_f=generator.choice([70, 70, 50, None]), humidity=30)
-        yield poll(seq, generator.choice([sound] * 6 + [None, "{}", document(None)]), place_id=generator.choice([1, 1, 2]))
+        yield poll(
+            seq, generator.choice([sound] * 6 + [None, "{}", document(None)]), place_id=generator.choice([1, 1, 2])
+        )
 
 
 POLLS = list(random_polls())
@@ -35,7 +37,12 @@ POLL_WAVES = [POLLS[:30], POLLS[30:60], POLLS[60:]]
 # "twice" is withdrawn by its second copy and not brought back by its third; "pair" arrives already repeated.
 RIDE_WAVES = [
     [raw_ride("twice", at("2024-01-31 23:30"), 7), raw_ride("kept", minutes=10.01), raw_ride("pair"), raw_ride("pair")],
-    [raw_ride("twice", place_id=2), raw_ride("kept", end_lat=None), raw_ride("late", at("2023-12-01")), raw_ride("pair")],
+    [
+        raw_ride("twice", place_id=2),
+        raw_ride("kept", end_lat=None),
+        raw_ride("late", at("2023-12-01")),
+        raw_ride("pair"),
+    ],
     [raw_ride("twice"), raw_ride("last", member_casual="casual")],
 ]
 
@@ -82,7 +89,9 @@ def parsed(spark):
 def test_current_weather_is_the_last_to_arrive(run_stream, table, parsed):
     run_stream(weather.keep_current_weather, table, landing_as(schemas.POLLS), POLL_WAVES)
     assert rows_of(table.read()) == rows_of(polls.last_arrivals(polls.accepted(parsed)).drop("polled_at"))
-    assert rows_of(table.companion("rejected_polls").read(), "poll_seq") == rows_of(parsed.where("reason IS NOT NULL"), "poll_seq")
+    assert rows_of(table.companion("rejected_polls").read(), "poll_seq") == rows_of(
+        parsed.where("reason IS NOT NULL"), "poll_seq"
+    )
 
 
 def test_undated_observations_are_added_once(run_stream, table, parsed):
@@ -112,7 +121,11 @@ def test_each_comfort_change_is_appended_once(run_stream, table, parsed):
 
 
 def test_an_outage_counts_the_rejected_polls_of_all_its_batches(run_stream, table):
-    waves = [[poll(0, None), poll(1, document()), poll(2, None)], [poll(3, "{}"), poll(4, None)], [poll(5, document()), poll(6, document())]]
+    waves = [
+        [poll(0, None), poll(1, document()), poll(2, None)],
+        [poll(3, "{}"), poll(4, None)],
+        [poll(5, document()), poll(6, document())],
+    ]
     run_stream(weather.append_poll_outages, table, landing_as(schemas.POLLS), waves)
     assert rows_of(table.read(), "poll_seq", "gap_seconds", "rejected_polls") == [(5, 7200, 3)]
 
@@ -124,7 +137,12 @@ def test_a_revision_lowers_the_maximum_on_rows_it_did_not_deliver(run_stream, ta
         [payload(4, "2024-02-01 01:00", [40])],
     ]
     run_stream(weather.keep_hourly_weather, table, landing_as(schemas.HOURLY_PAYLOADS), waves)
-    assert rows_of(table.read(), "temp", "day_temp_max", "payload_id") == [(10, 20, 1), (20, 20, 2), (40, 50, 4), (50, 50, 1)]
+    assert rows_of(table.read(), "temp", "day_temp_max", "payload_id") == [
+        (10, 20, 1),
+        (20, 20, 2),
+        (40, 50, 4),
+        (50, 50, 1),
+    ]
     assert rows_of(table.companion("invalid_payloads").read(), "payload_id") == [(3,)]
 
 
@@ -140,7 +158,9 @@ def test_counts_by_comfort_take_a_repeated_ride_out_again(spark, run_stream, tab
     waves = [*RIDE_WAVES, [raw_ride("month's end", at("2024-01-31 23:30"))]]
     run_stream(partial(rides.keep_rides_by_comfort, hours, places), table, landing_as(schemas.RIDE_EXTRACT), waves)
     enriched = demand.with_weather(cleaned(spark, sum(waves, [])), hours, places)
-    expected = enriched.groupBy("place_id", F.col("started_at").cast("date"), "comfort_index").agg(*ridership.ride_counts(bike_types=()))
+    expected = enriched.groupBy("place_id", F.col("started_at").cast("date"), "comfort_index").agg(
+        *ridership.ride_counts(bike_types=())
+    )
     assert rows_of(table.read()) == rows_of(expected)
     assert rows_of(table.read(), "comfort_index", "total_rides") == [(None, 1), (3, 1), (4, 2)]
 
@@ -152,7 +172,12 @@ def test_archives_are_ingested_as_their_files_land(spark, tmp_path, run_stream,
             (tmp_path / "landing" / landed["archive_name"]).write_bytes(landed["zip_bytes"])
 
     first, second, third = (archive(202401 + number, csv_text(wave)) for number, wave in enumerate(RIDE_WAVES))
-    waves = [[first], [second, archive(202404, zip_bytes=b"no archive")], [third], [archive(202312, csv_text([raw_ride("kept")]))]]
+    waves = [
+        [first],
+        [second, archive(202404, zip_bytes=b"no archive")],
+        [third],
+        [archive(202312, csv_text([raw_ride("kept")]))],
+    ]
     places = frame(spark, schemas.DATA_FOLDER["places"], [place(last_month=202406)])
     run_stream(partial(rides.keep_rides, places), table, land, waves, ZIP_FILES)
     assert rows_of(table.read()) == rows_of(cleaned(spark, sum(RIDE_WAVES, [])))

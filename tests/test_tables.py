@@ -33,7 +33,7 @@ def test_a_draft_is_invisible_until_published(spark, table):
 def test_a_failed_write_leaves_the_earlier_rows(spark, table):
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="broken on purpose"):
-        table.replace(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("broken on purpose")).alias("id")))
+        table.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('broken on purpose')) AS id"))
     assert ids(table.read()) == [0, 1]
 
 
@@ -73,10 +73,31 @@ def test_only_the_named_parts_are_rewritten(spark, table):
 
 @pytest.mark.parametrize("file_format", [CSV, GZIP_CSV, JSON_LINES, PARQUET], ids=["csv", "gzip", "json", "parquet"])
 def test_every_value_survives_each_format(spark, tmp_path, file_format):
-    texts = [" a ", "a,b", '"', '""', 'a "b"', "\\", 'a\\"', "a\nb", "a\r\nb", "\r", "#a", "\x00", "\ufeff", "é\u2028", "4014.10", "x" * 5000, None]
+    texts = [
+        " a ",
+        "a,b",
+        '"',
+        '""',
+        'a "b"',
+        "\\",
+        'a\\"',
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "#a",
+        "\x00",
+        "\ufeff",
+        "é\u2028",
+        "4014.10",
+        "x" * 5000,
+        None,
+    ]
     numbers = [0.1 + 0.2, -74.00000000000001, 1e-300, float("inf"), None]
     moments = [at("2024-03-10 02:30:00.000001"), at("0001-01-01 00:00"), None]
-    rows = [(texts[i % len(texts)], numbers[i % len(numbers)], moments[i % len(moments)], i, texts[-i % len(texts)]) for i in range(40)]
+    rows = [
+        (texts[i % len(texts)], numbers[i % len(numbers)], moments[i % len(moments)], i, texts[-i % len(texts)])
+        for i in range(40)
+    ]
     written = frame(spark, "first STRING, number DOUBLE, moment TIMESTAMP_NTZ, id INT, last STRING", rows)
     table = Table(spark, str(tmp_path), file_format)
     table.replace(written)

@@ -45,4 +45,6 @@ def _ride(generator: random.Random, ride_id: str, start: datetime, kind: str) ->
     minutes = km * (7 if casual else 5) * generator.lognormvariate(0, 0.15)
     position = {"start_lat": 40 + origin**2 / 400, "end_lat": 40 + destination**2 / 400, "end_lng": -74.0}
     route = (f"{kind} {origin}", f"{KINDS[kind]} {destination}")
-    return raw_ride(ride_id, start, round(minutes, 1), route, member_casual="casual" if casual else "member", **position)
+    return raw_ride(
+        ride_id, start, round(minutes, 1), route, member_casual="casual" if casual else "member", **position
+    )
