@@ -1,4 +1,5 @@
 -- Each row of `extracts` with its first missing column and its first malformed time.
+-- NaN is found by its text, because DuckDB answers isnan() from Parquet statistics, which leave NaN out.
 SELECT
     *,
     CASE
@@ -10,10 +11,10 @@ SELECT
         WHEN coalesce(start_station_id, '') IN ${missing_markers} THEN 'start_station_id'
         WHEN coalesce(end_station_name, '') IN ${missing_markers} THEN 'end_station_name'
         WHEN coalesce(end_station_id, '') IN ${missing_markers} THEN 'end_station_id'
-        WHEN isnan(start_lat) IS NOT FALSE THEN 'start_lat'
-        WHEN isnan(start_lng) IS NOT FALSE THEN 'start_lng'
-        WHEN isnan(end_lat) IS NOT FALSE THEN 'end_lat'
-        WHEN isnan(end_lng) IS NOT FALSE THEN 'end_lng'
+        WHEN coalesce(start_lat::VARCHAR, '') IN ${missing_markers} THEN 'start_lat'
+        WHEN coalesce(start_lng::VARCHAR, '') IN ${missing_markers} THEN 'start_lng'
+        WHEN coalesce(end_lat::VARCHAR, '') IN ${missing_markers} THEN 'end_lat'
+        WHEN coalesce(end_lng::VARCHAR, '') IN ${missing_markers} THEN 'end_lng'
         WHEN coalesce(member_casual, '') IN ${missing_markers} THEN 'member_casual'
     END AS missing_column,
     CASE

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast import schemas
-from pedalcast.functions import numbers, times
+from pedalcast.functions import aggregates, numbers, times
 from pedalcast.operators import cleaning, history, merge, quality
 from pedalcast.operators.columns import union_by_name
 from pedalcast.plans import histories, hourly, polls, ridership, rides
@@ -132,7 +132,7 @@ def months_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_average_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact average duration per start station, where small groups often fall on a tie."""
     stations = cleaned_rides(spark, data_dir).groupBy("place_id", "start_station_id")
-    return stations.agg(numbers.exact_mean(F.col("duration")).alias("average_duration"))
+    return stations.agg(aggregates.exact_mean(F.col("duration")).alias("average_duration"))
 
 
 def net_ride_changes(spark: SparkSession, data_dir: str) -> DataFrame:
