@@ -40,7 +40,7 @@ def advance_history(
 
 def rebuild_current_weather_history(landing: Landing, target: Table) -> None:
     """Replace the history of current weather by a replay of all landed polls."""
-    observed = materialize(polls.accepted(polls.parse(landing.read(schemas.POLLS))))
+    observed = materialize(polls.accepted(polls.parse(landing.read_packed(schemas.POLLS))))
     draft, counts = draft_versions(target, polls.versions(observed), ["poll_seq"], "rebuilt", from_scratch=True)
     draft.publish(**counts)
 

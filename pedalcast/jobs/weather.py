@@ -22,16 +22,20 @@ from pedalcast.operators.merge import upsert
 from pedalcast.plans import hourly, polls
 from pedalcast.sources.landing import Landing
 from pedalcast.sources.tables import Table
-from pedalcast.workspace import cached, materialize
+from pedalcast.workspace import cached, materialize, run_together
 
 log = logging.getLogger(__name__)
 
 
 def ingest_hourly_weather(landing: Landing, target: Table, **notes: Any) -> LoadReport:
     """Replace the hourly table by the complete hours of all landed responses."""
-    payloads = landing.read(schemas.HOURLY_PAYLOADS)
-    report = report_invalid_payloads(payloads, target)
-    target.replace(hourly.hourly_weather(payloads), report=asdict(report), **notes)
+    payloads = landing.read_packed(schemas.HOURLY_PAYLOADS)
+    report, draft = run_together(
+        target.spark,
+        lambda: report_invalid_payloads(payloads, target),
+        lambda: target.draft(hourly.hourly_weather(payloads)),
+    )
+    draft.publish(report=asdict(report), **notes)
     return report
 
 
@@ -71,7 +75,7 @@ def refresh_places(fetches: DataFrame, target: Table) -> None:
 
 def ingest_observations(landing: Landing, target: Table) -> None:
     """Replace `target` by one row for each usable landed poll."""
-    with parsed_polls(landing.read(schemas.POLLS), target) as parsed:
+    with parsed_polls(landing.read_packed(schemas.POLLS), target) as parsed:
         target.replace(polls.accepted(parsed).drop("polled_at"))
 
 
@@ -83,7 +87,7 @@ def create_current_weather(stored: DataFrame, target: Table) -> None:
 
 def merge_observations(landing: Landing, target: Table) -> None:
     """Merge the landed polls into the current-weather table by place and date, in their order of arrival."""
-    with parsed_polls(landing.read(schemas.POLLS), target) as parsed:
+    with parsed_polls(landing.read_packed(schemas.POLLS), target) as parsed:
         stored = target.read(or_empty=schemas.WEATHER)
         target.replace(upsert(stored, polls.accepted(parsed), ["place_id", "date"], "poll_seq"))
 

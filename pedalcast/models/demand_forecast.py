@@ -1,11 +1,12 @@
 """Hourly ride demand from the calendar and the weather.
 
-Demand is a product of two parts. The response to the local hour and to the weather is shared by all places and is a
-Poisson regression. Each place then has its own scale for each hour of the day, which follows its recent months.
+Demand is a product of three parts. A curve over the hours of the day and a Poisson regression on the weather are
+shared by all places. Each place then has its own scale for each hour of the day, which follows its recent months.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -27,16 +28,28 @@ _PRIOR_RIDES = 200
 _SLOTS = 48
 
 
+@dataclass(frozen=True)
+class Response:
+    """How an hour's rides compare with its place's mean: a factor for each slot, times one for the weather."""
+
+    curve: Sequence[float]
+    weather: linear.LinearModel = linear.ZERO
+
+    def factor(self) -> Column:
+        """The factor of an hour `with_slot`."""
+        return F.lit(list(self.curve))[F.col("slot")] * F.exp(self.weather.predictor(features.weather()))
+
+
 @dataclass(frozen=True)
 class DemandModel:
     """The shared response, and the `scale` and `place_mean` of each place and slot."""
 
-    response: linear.LinearModel
+    response: Response
     scales: DataFrame
 
     def predict(self, hours: DataFrame) -> DataFrame:
         """Add `predicted_rides` to hours `with_slot`. Hours of places that were not trained on are left out."""
-        predicted = F.round(F.col("scale") * F.exp(self.response.predictor(_features())), 6)
+        predicted = F.round(F.col("scale") * self.response.factor(), 6)
         return lookup(hours, self.scales, ["place_id", "slot"], "inner").withColumn("predicted_rides", predicted)
 
 
@@ -54,8 +67,8 @@ def train(demand: DataFrame) -> DemandModel:
     return DemandModel(response, materialize(_fit_scales(demand, response)))
 
 
-def _fit_response(demand: DataFrame) -> linear.LinearModel:
-    """How an hour's rides compare with its place's mean.
+def _fit_response(demand: DataFrame) -> Response:
+    """Fit the curve, then the weather given the curve, then the curve again, since afternoons are also warmer.
 
     Hours of the same slot and like weather are pooled first, so the regression's input does not grow with the data.
     """
@@ -64,16 +77,25 @@ def _fit_response(demand: DataFrame) -> linear.LinearModel:
     cells = demand.groupBy("slot", two_degrees.alias("temp"), half_millimetres.alias("rain")).agg(
         F.sum("total_rides").alias("rides"), repeatable_sum(F.col("place_mean")).alias("exposure")
     )
-    exposure = F.col("exposure")
-    return linear.fit(cells.where(exposure > 0), _features(), F.col("rides") / exposure, "poisson", weight=exposure)
+    cells = materialize(cells.where(F.col("exposure") > 0))
+    expected = F.col("exposure") * Response(_fit_curve(cells, linear.ZERO)).factor()
+    weather = linear.fit(cells, features.weather(), F.col("rides") / expected, "poisson", weight=expected)
+    return Response(_fit_curve(cells, weather), weather)
 
 
-def _fit_scales(demand: DataFrame, response: linear.LinearModel) -> DataFrame:
+def _fit_curve(cells: DataFrame, weather: linear.LinearModel) -> list[float]:
+    """Each slot's rides over those that its weather alone would bring. One ride more on both sides keeps it above 0."""
+    expected = repeatable_sum(F.col("exposure") * F.exp(weather.predictor(features.weather())))
+    ratios = dict(cells.groupBy("slot").agg((F.sum("rides") + 1) / (expected + 1)).collect())
+    return [ratios.get(slot, 1.0) for slot in range(_SLOTS)]
+
+
+def _fit_scales(demand: DataFrame, response: Response) -> DataFrame:
     """For each place and slot, the factor by which recent rides exceeded the shared response."""
     recency = F.pow(0.5, F.datediff("last_hour", "date") / HALF_LIFE_DAYS)
     slots = demand.groupBy("place_id", "place_mean", "slot").agg(
         repeatable_sum(recency * F.col("total_rides")).alias("seen"),
-        repeatable_sum(recency * F.exp(response.predictor(_features()))).alias("expected"),
+        repeatable_sum(recency * response.factor()).alias("expected"),
     )
 
     place = Window.partitionBy("place_id")
@@ -101,7 +123,3 @@ def backtest(demand: DataFrame, places: DataFrame, cutoff: datetime) -> holdout.
         squared_error=F.sum((F.col("total_rides") - F.col("predicted_rides")) ** 2),
         baseline_squared_error=F.sum((F.col("total_rides") - F.col("place_mean")) ** 2),
     )
-
-
-def _features() -> dict[str, Column]:
-    return features.weather() | {f"slot_{slot}": F.expr(f"slot = {slot}") for slot in range(1, _SLOTS)}

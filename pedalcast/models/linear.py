@@ -30,10 +30,13 @@ class LinearModel:
         return sum(terms, F.lit(self.intercept))
 
 
+ZERO = LinearModel(0.0, {})
+
+
 def fit(
     rows: DataFrame, features: Mapping[str, Column], label: Column, family: str = "gaussian", weight: Column | int = 1
 ) -> LinearModel:
-    """Fit a model of the given family with its usual link. Null features count as 0; no rows give the zero model.
+    """Fit a model of the given family with its usual link. Null features count as 0; no rows give `ZERO`.
 
     A ridge penalty worth one example keeps the fit finite and unique when examples are few or features collinear.
     """
@@ -42,7 +45,7 @@ def fit(
     spreads = ", ".join(f"max({name}) > min({name}) AS {name}" for name in features)
     examples, seen = materialize_measuring(examples, F.expr(f"struct(sum(weight) AS weight, {spreads})"))
     if not seen["weight"]:
-        return LinearModel(0.0, {})
+        return ZERO
 
     # MLlib leaves a constant feature unpenalized, and then falls back on a solver that stops short of the optimum.
     varying = [name for name in features if seen[name]]

@@ -45,13 +45,14 @@ def usage_clusters(rides: DataFrame, n_clusters: int = 3) -> DataFrame:
     while True:
         moved, costs = _lloyd_step(profiles, trials)
         if np.linalg.norm(moved - trials, axis=-1).max() <= _SETTLED:
-            tightest = F.lit(trials[costs.argmin()].tolist())
-            return profiles.withColumn("cluster", _nearest(tightest)["cluster"])
+            tightest = np.nansum(costs, axis=1).argmin()
+            occupied = trials[tightest][~np.isnan(costs[tightest])]
+            return profiles.withColumn("cluster", _nearest(F.lit(occupied.tolist()))["cluster"])
         trials = moved
 
 
 def _lloyd_step(profiles: DataFrame, trials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Move each trial's centres to the mean of their profiles, and give its summed squared distance before the move."""
+    """The mean of each centre's profiles, and their summed squared distance from it; NaN if it has none."""
     centre = F.array(*(repeatable_sum(F.col(share)) / F.count("*") for share in SHARES))
     clusters = (
         profiles.select(*SHARES, F.posexplode(F.lit(trials.tolist())).alias("trial", "centres"))
@@ -59,10 +60,10 @@ def _lloyd_step(profiles: DataFrame, trials: np.ndarray) -> tuple[np.ndarray, np
         .groupBy("trial", "nearest.cluster")
         .agg(centre, repeatable_sum(F.col("nearest.cost")))
     )
-    moved, costs = trials.copy(), np.zeros(trials.shape[:2])
+    moved, costs = trials.copy(), np.full(trials.shape[:2], np.nan)
     for trial, cluster, mean, cost in clusters.collect():
         moved[trial, cluster], costs[trial, cluster] = mean, cost
-    return moved, costs.sum(axis=1)
+    return moved, costs
 
 
 def _nearest(centres: Column) -> Column:

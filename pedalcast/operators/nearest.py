@@ -25,7 +25,7 @@ def nearest_site(points: DataFrame, sites: DataFrame, keys: Sequence[str], site_
     Both inputs have `latitude` and `longitude`. Ties go to the lowest id. Points with no site in reach are left out.
     """
     point = [*keys, "latitude", "longitude"]
-    sites = materialize(sites.select(*point, site_id))
+    sites = materialize(sites.groupBy(*point).agg(F.min(site_id).alias(site_id)))
     unmatched, found = points.select(*point).distinct(), []
     for fraction in _WIDENING:
         searched = materialize(_search(unmatched, sites, keys, site_id, radius_km * fraction))

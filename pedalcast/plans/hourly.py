@@ -107,7 +107,7 @@ def audit(payloads: DataFrame, places: DataFrame, tolerance: float = 0.5) -> Dat
 
 
 def load_verdicts(fetches: DataFrame) -> DataFrame:
-    """Judge the responses of each place and `run_at` as one load: `passed`, or the first of `LOAD_FAULTS`."""
+    """Check the responses of each place and `run_at` as one load: `passed`, or the first of `LOAD_FAULTS`."""
     faults = {"invalid_payload": F.bool_or(F.col("status") != "valid"), "no_rows": F.sum("complete_slots") == 0}
     status = first_label(faults, "passed")
     return with_verdict(fetches).groupBy("place_id", "run_at").agg(status.alias("status"))

@@ -28,35 +28,42 @@ MEMBERS = {
     "precip_mm": ("DOUBLE", "rain"),
 }
 DOCUMENT = "current STRUCT<" + ", ".join(f"{member} {kind}" for member, (kind, _) in MEMBERS.items()) + ">"
+_UNTYPED_DOCUMENT = "current STRUCT<" + ", ".join(f"{member} VARIANT" for member in MEMBERS) + ">"
 
 REJECT_REASONS = ("not_json", "no_current", "missing_key", "bad_value", "bad_time")
 FEED_OUTCOMES = ("rejected", "undated", "advanced", "went_back", "repeated", "revised")
 
 
 def parse(polls: DataFrame) -> DataFrame:
-    """Add each poll's `date` and measures, or the `reason` why it is rejected. Only a rejected poll keeps its body.
-
-    Under the declared schema an absent key, a JSON null and a value of the wrong type all read as null. The few
-    documents with such a gap are parsed again, without types, to tell which it is.
-    """
-    body = F.col("body")
-    has_gap = F.expr(" OR ".join(f"_typed.current.{member} IS NULL" for member in MEMBERS))
-    documents = with_json_object(polls, "_typed", body, DOCUMENT).withColumn("_has_gap", has_gap)
-
-    # Read as text, `current` shows its last value, the one that counts. As VARIANT, members show their JSON types.
-    variants = "current STRUCT<" + ", ".join(f"{member} VARIANT" for member in MEMBERS) + ">"
-    untyped = F.when(F.col("_object.current").startswith("{"), F.from_json(body, variants)["current"])
-    examined = with_json_object(documents, "_object", F.when(F.col("_has_gap"), body), "current STRING")
+    """Add each poll's `date` and measures, or the `reason` why it is rejected. Only a rejected poll keeps its body."""
     values = (
         f"coalesce(_typed.current.{member}, try_cast(_untyped.{member} AS {kind})) AS {name}"
         for member, (kind, name) in MEMBERS.items()
     )
-    flattened = examined.withColumn("_untyped", untyped).selectExpr("*", *values)
-    dated_polls = flattened.withColumns({"_written": F.col("date"), "date": parse_minute(F.col("date"))})
-
     results = ["reason", "date", *MEASURES]
-    judged = computed_once(dated_polls.withColumn("reason", _reject_reason()).select(*polls.columns, *results), results)
-    return judged.withColumn("body", F.when(F.isnotnull("reason"), body))
+    parsed = (
+        _with_documents(polls)
+        .selectExpr("*", *values)
+        .withColumns({"_written": F.col("date"), "date": parse_minute(F.col("date"))})
+        .withColumn("reason", _reject_reason())
+        .select(*polls.columns, *results)
+    )
+    return computed_once(parsed, results).withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+
+
+def _with_documents(polls: DataFrame) -> DataFrame:
+    """Parse each body under the declared schema, as `_typed`.
+
+    There an absent key, a JSON null and a value of the wrong type all read as null. Only the few documents with such a
+    gap are parsed again to tell which it is: `_object` holds the text of the last `current`, the one that counts, and
+    `_untyped` its members as VARIANT.
+    """
+    body = F.col("body")
+    has_gap = F.expr(" OR ".join(f"_typed.current.{member} IS NULL" for member in MEMBERS))
+    typed = with_json_object(polls, "_typed", body, DOCUMENT).withColumn("_has_gap", has_gap)
+    examined = with_json_object(typed, "_object", F.when(F.col("_has_gap"), body), "current STRING")
+    is_object = F.col("_object.current").startswith("{")
+    return examined.withColumn("_untyped", F.when(is_object, F.from_json(body, _UNTYPED_DOCUMENT)["current"]))
 
 
 def _reject_reason() -> Column:
@@ -73,8 +80,8 @@ def _reject_reason() -> Column:
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The observations among parsed polls, with their `polled_at`. Repeated, late and undated ones all stay."""
-    dated = parsed.where(F.isnull("reason")).withColumns(calendar_parts(F.col("date")))
-    return dated.select(*schemas.OBSERVATIONS.names, "polled_at")
+    usable = parsed.where(F.isnull("reason")).withColumns(calendar_parts(F.col("date")))
+    return usable.select(*schemas.OBSERVATIONS.names, "polled_at")
 
 
 def observations(polls: DataFrame) -> DataFrame:

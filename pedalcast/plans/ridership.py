@@ -131,6 +131,7 @@ def weekly_profile(rides: DataFrame) -> DataFrame:
     slot = F.weekday("started_at") * 24 + F.hour("started_at")
     counts = rides.groupBy("place_id", slot.alias("slot")).agg(*ride_counts(bike_types=()))
     names = counts.drop("place_id", "slot").columns
+    # A place has at most 168 counts, so they fit in one row from which the empty hours can be filled.
     weeks = counts.groupBy("place_id").agg(
         F.map_from_entries(F.collect_list(F.struct("slot", F.struct(*names)))).alias("by_slot"),
         F.sum("total_rides").alias("place_rides"),

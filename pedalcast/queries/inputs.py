@@ -33,7 +33,15 @@ class DataFolder:
 
     def archives(self) -> tuple[DataFrame, DataFrame]:
         """The manifest of the places' archives, and the archives that have landed."""
-        return month_manifest(self.table("places")), self.landing("ride_archives").read(schemas.ARCHIVES)
+        return month_manifest(self.table("places")), self.landing("ride_archives").read_packed(schemas.ARCHIVES)
+
+    def payloads(self) -> DataFrame:
+        """The weather archive's responses."""
+        return self.landing("hourly_payloads").read_packed(schemas.HOURLY_PAYLOADS)
+
+    def polls(self) -> DataFrame:
+        """The polls of the live weather feed."""
+        return self.landing("weather_polls").read_packed(schemas.POLLS)
 
     def rides(self) -> DataFrame:
         """The cleaned rides of the raw extract."""
@@ -41,11 +49,11 @@ class DataFolder:
 
     def hours(self) -> DataFrame:
         """The measures of each place and UTC hour."""
-        return hourly.latest_hours(self.table("hourly_payloads"))
+        return hourly.latest_hours(self.payloads())
 
     def observations(self) -> DataFrame:
         """One row per usable poll."""
-        return polls.observations(self.table("weather_polls"))
+        return polls.observations(self.polls())
 
     def hourly_demand(self) -> DataFrame:
         """The weather hours of places with rides, with their ride counts."""

@@ -59,7 +59,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     flows = {
         "rides": rides.tally(data.table("rides_raw")).agg(*rides.stage_counts()),
-        "weather_hourly": hourly.stage_counts(data.table("hourly_payloads")),
+        "weather_hourly": hourly.stage_counts(data.payloads()),
     }
     counts = union_by_name(*(stages.withColumn("flow", F.lit(flow)) for flow, stages in flows.items()))
     return counts.unpivot("flow", ["extracted", "complete", "unique"], "stage", "n_rows")
@@ -68,7 +68,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _refresh_every_run(data: DataFolder) -> Warehouse:
     """For each daily run, load the raw layer as it then stood and refresh the analytics."""
     warehouse, extracts, fetches = fresh_warehouse(data.spark), data.table("ride_reloads"), data.table("hourly_reloads")
-    observed = materialize(polls.accepted(polls.parse(data.table("weather_polls"))))
+    observed = materialize(polls.accepted(polls.parse(data.polls())))
     cleaned, hours = rides.clean(extracts, within=["run_at"]), hourly.hourly_weather(fetches, within=["run_at"])
     for run_at in run_times(extracts.select("run_at").union(fetches.select("run_at"))):
         polled = observed.where(F.col("polled_at") <= time_literal(run_at)).drop("polled_at")

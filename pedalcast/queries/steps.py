@@ -152,13 +152,13 @@ def payload_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_time_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every UTC time that each valid response covers."""
     grid = times.time_grid(F.col("time_start"), F.col("time_end"), F.col("interval_seconds"))
-    valid = DataFolder(spark, data_dir).table("hourly_payloads").where(hourly.payload_status() == "valid")
+    valid = DataFolder(spark, data_dir).payloads().where(hourly.payload_status() == "valid")
     return valid.select("payload_id", F.explode(grid).alias("date"))
 
 
 def payload_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parallel arrays of each valid response as rows, gaps included."""
-    slots = hourly.grid_rows(DataFolder(spark, data_dir).table("hourly_payloads"))
+    slots = hourly.grid_rows(DataFolder(spark, data_dir).payloads())
     return cleaning.nullify_missing(slots, schemas.MEASURES)
 
 
@@ -169,7 +169,7 @@ def weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table as a plan, without storing it."""
-    return hourly.hourly_weather(DataFolder(spark, data_dir).table("hourly_payloads"))
+    return hourly.hourly_weather(DataFolder(spark, data_dir).payloads())
 
 
 def daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def hourly_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll with the five members taken from its document, or with the reason why they cannot be."""
-    parsed = polls.parse(DataFolder(spark, data_dir).table("weather_polls"))
+    parsed = polls.parse(DataFolder(spark, data_dir).polls())
     members = (F.when(F.isnull("reason"), F.col(name)).alias(member) for member, (_, name) in polls.MEMBERS.items())
     return parsed.select("poll_seq", *members, "reason")
 

@@ -9,11 +9,11 @@ from pedalcast import schemas
 from pedalcast.jobs.rides import load_rides, transform_rides
 from pedalcast.operators.columns import named
 from pedalcast.operators.history import extract_of, run_times
-from pedalcast.plans import archives, hourly, polls, ridership, rides
+from pedalcast.plans import archives, hourly, polls, ridership
 from pedalcast.queries.inputs import DataFolder, fresh_landing, fresh_table, fresh_warehouse
+from pedalcast.queries.rides import rides_within_duration_limit
 from pedalcast.sources.formats import CSV, GZIP_CSV, JSON_LINES
 from pedalcast.sources.loose_csv import read_inferring_types
-from pedalcast.sources.warehouse import offer_view
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def extract_through_untyped_csv(spark: SparkSession, data_dir: str) -> DataFrame
 def payloads_through_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's responses read from JSON files, with the length of each named series."""
     landing = fresh_landing(spark, JSON_LINES)
-    landing.land(DataFolder(spark, data_dir).table("hourly_payloads"))
+    landing.land(DataFolder(spark, data_dir).payloads())
     lengths = {f"{name}_length": F.array_size(values) for name, values in hourly.series().items()}
     return landing.read(schemas.HOURLY_PAYLOADS).select("*", *named(lengths)).drop("variables")
 
@@ -60,7 +60,7 @@ def payloads_through_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def polls_through_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations of polls that are read from JSON files."""
     landing = fresh_landing(spark, JSON_LINES)
-    landing.land(DataFolder(spark, data_dir).table("weather_polls"))
+    landing.land(DataFolder(spark, data_dir).polls())
     return polls.observations(landing.read(schemas.POLLS))
 
 
@@ -73,8 +73,9 @@ def stored_weather_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary of the rides within the duration limit: a stored table built on an inlined view."""
-    view = offer_view(rides.within_duration_limit(DataFolder(spark, data_dir).rides()), "rides_within_duration_limit")
-    return fresh_warehouse(spark).store("analytics", "summary_without_outliers", ridership.monthly_summary(view))
+    rides_within_duration_limit(spark, data_dir)
+    summary = ridership.monthly_summary(spark.table("rides_within_duration_limit"))
+    return fresh_warehouse(spark).store("analytics", "summary_without_outliers", summary)
 
 
 def rides_after_full_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:

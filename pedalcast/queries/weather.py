@@ -17,7 +17,7 @@ from pedalcast.workspace import materialize
 def weather_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly job: from the archive's responses, landed as JSON, to the published table of complete hours."""
     landing, target = fresh_landing(spark, JSON_LINES), fresh_table(spark, "weather_hourly")
-    landing.land(DataFolder(spark, data_dir).table("hourly_payloads"))
+    landing.land(DataFolder(spark, data_dir).payloads())
     jobs.ingest_hourly_weather(landing, target)
     return target.read()
 
@@ -32,7 +32,7 @@ def weather_publish_or_keep(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive response's validity, completeness and position."""
     data = DataFolder(spark, data_dir)
-    return hourly.audit(data.table("hourly_payloads"), data.table("places"))
+    return hourly.audit(data.payloads(), data.table("places"))
 
 
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +76,13 @@ def dated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls that cannot be used, with the reason, as quarantined."""
     quarantine = fresh_table(spark, "poll_quarantine")
-    jobs.quarantine_polls(polls.parse(DataFolder(spark, data_dir).table("weather_polls")), quarantine)
+    jobs.quarantine_polls(polls.parse(DataFolder(spark, data_dir).polls()), quarantine)
     return quarantine.read().drop("body")
 
 
 def poll_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each place's live feed fails, repeats itself, revises values or goes back in time, per day."""
-    return polls.feed_health(materialize(polls.parse(DataFolder(spark, data_dir).table("weather_polls")).drop("body")))
+    return polls.feed_health(materialize(polls.parse(DataFolder(spark, data_dir).polls()).drop("body")))
 
 
 def observation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Runs and micro-batches repeat the same plans, which need more than the 100 generated classes kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream gets a class loader of its own and compiles those classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

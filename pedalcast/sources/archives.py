@@ -90,7 +90,7 @@ def read_archives(landing: Landing, manifest: DataFrame) -> DataFrame:
     not ask for are dropped from the file listing, so they are never opened.
     """
     if landing.file_format != ZIP_FILES:
-        return landing.read(schemas.ARCHIVES)
+        return landing.read_packed(schemas.ARCHIVES)
     months = manifest.agg(F.collect_set("file_month")).first()[0]
     files = landing.read(T.StructType.fromDDL(_BINARY_FILE))
     return _named_files(files.where(F.col("_metadata.file_name").rlike("|".join(map(str, months)))))

@@ -16,6 +16,10 @@ class Folder:
         self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location = location
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._file_system.exists(self._path_class(self._path, name))
+
     def names(self) -> list[str]:
         """The names of the folder's entries in order; none if it does not exist."""
         if not self._file_system.exists(self._path):
@@ -39,5 +43,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._file_system.exists(target) or not self._file_system.rename(unfinished, target):
+        if self.has(name) or not self._file_system.rename(unfinished, target):
             raise FileExistsError(f"{self.location}/{name} was created by another writer")

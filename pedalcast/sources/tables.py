@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from typing import Any
@@ -49,11 +50,15 @@ class Table:
     def version(self) -> Version:
         """The current version; its number is 0 if nothing has been published."""
         folder = self._folder("versions")
-        names = [name for name in folder.names() if name.isdigit()]
-        if not names:
+        # Versions are numbered without gaps. Searching them stays quick when a stream has published many thousands.
+        limit = 1
+        while folder.has(_file_name(limit)):
+            limit *= 2
+        number = bisect_left(range(1, limit), True, key=lambda number: not folder.has(_file_name(number)))
+        if not number:
             return Version()
-        stored = json.loads(folder.read_text(max(names)))
-        return Version(int(max(names)), StructType.fromJson(stored["schema"]), stored["parts"], stored["notes"])
+        stored = json.loads(folder.read_text(_file_name(number)))
+        return Version(number, StructType.fromJson(stored["schema"]), stored["parts"], stored["notes"])
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -98,6 +103,13 @@ class Table:
             raise ValueError(f"rows belong to parts that are not being replaced: {clashes}")
         return Draft(self, base.followed_by(rows.schema, kept | written))
 
+    def compact(self, prefix: str = "") -> None:
+        """Merge the appended parts whose names start with `prefix` into one, between runs of the table's writer."""
+        base = self.version()
+        merged = self._write(self._rows(base, {name for name in base.parts if name.startswith(prefix)}))
+        kept = {name: folder for name, folder in base.parts.items() if not name.startswith(prefix)}
+        Draft(self, base.followed_by(base.schema, {**kept, f"{prefix}compacted": merged})).publish()
+
     def companion(self, name: str) -> Table:
         """A Parquet table kept with this one, such as a report about its load or the state of its stream."""
         return Table(self.spark, f"{self.location}/companions/{name}")
@@ -123,7 +135,7 @@ class Table:
 
     def _publish(self, version: Version, notes: dict[str, Any]) -> None:
         stored = {"schema": version.schema.jsonValue(), "parts": version.parts, "notes": version.notes | notes}
-        self._folder("versions").create_text(f"{version.number:012d}", json.dumps(stored))
+        self._folder("versions").create_text(_file_name(version.number), json.dumps(stored))
 
 
 @dataclass(frozen=True)
@@ -140,3 +152,7 @@ class Draft:
     def publish(self, **notes: Any) -> None:
         """Make this the current version. Fails if another writer has published since the draft was begun."""
         self.table._publish(self.version, notes)
+
+
+def _file_name(version_number: int) -> str:
+    return f"{version_number:012d}.json"

@@ -33,4 +33,4 @@ class Warehouse:
 def offer_view(rows: DataFrame, name: str) -> DataFrame:
     """Let other queries of the session read `rows` by name. Nothing is stored: readers inline the plan."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

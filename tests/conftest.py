@@ -30,6 +30,11 @@ def spark() -> Iterator[SparkSession]:
         # This zone changes its clocks, so any result that depends on the session's zone fails its test.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # The tables are tiny, so the time goes into files, checksums and plan descriptions. These settings save some.
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

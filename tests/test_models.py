@@ -118,6 +118,13 @@ def test_stations_cluster_by_their_kind_however_they_are_partitioned(spark, data
     assert rows_of(station_clusters.usage_clusters(rides.repartition(5)), "station_id", "cluster") == clusters
 
 
+def test_fewer_kinds_than_clusters_are_numbered_without_a_gap(spark):
+    starts = {"A": at("2024-05-04 12:00"), "B": at("2024-05-06 08:00"), "C": at("2024-05-06 08:00")}
+    raw = [raw_ride(f"{name}{number}", start, route=name * 2) for name, start in starts.items() for number in range(20)]
+    clusters = dict(rows_of(station_clusters.usage_clusters(cleaned(spark, raw)), "station_id", "cluster"))
+    assert clusters["B"] == clusters["C"] and set(clusters.values()) == {0, 1}
+
+
 def test_sensitivities_equal_least_squares_where_it_has_one_solution(spark):
     generator = random.Random(1)
     days = [date(2024, 1, 1) + timedelta(days=number) for number in range(60)]

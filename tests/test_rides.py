@@ -9,11 +9,12 @@ from pedalcast import schemas
 from pedalcast.jobs.rides import load_rides, quarantine_rides, transform_rides
 from pedalcast.operators.quality import CheckFailed
 from pedalcast.plans import ridership, rides
+from pedalcast.plans.places import rides_across_clock_changes
 from pedalcast.queries.ridership import ride_monthly_summary
 from pedalcast.queries.rides import rides_preview, rides_within_duration_limit
 from pedalcast.sources.formats import GZIP_CSV
 from pedalcast.sources.tables import Table
-from tests.builders import at, cleaned, frame, raw_ride, write_folder
+from tests.builders import at, cleaned, frame, place, raw_ride, write_folder
 from tests.compare import rows_of
 
 RAW = [
@@ -159,3 +160,14 @@ def test_concurrency_at_midnight_and_back_to_back(spark):
         (date(2024, 5, 4), 1, at("2024-05-04 00:00")),
         (date(2024, 5, 10), 1, at("2024-05-10 23:00")),
     ]
+
+
+def test_clock_changes_are_taken_out_of_durations(spark):
+    raw = [
+        raw_ride("forward", at("2024-03-10 01:55"), 70),
+        raw_ride("back", at("2024-11-03 01:55"), -50),
+        raw_ride("within the repeated hour", at("2024-11-03 01:10"), 10),
+        raw_ride("plainly backwards", at("2024-11-02 12:00"), -5),
+    ]
+    corrected = rides_across_clock_changes(cleaned(spark, raw), frame(spark, schemas.DATA_FOLDER["places"], [place()]))
+    assert rows_of(corrected, "ride_id", "elapsed_minutes") == [("back", 10), ("forward", 10)]

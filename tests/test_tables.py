@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pedalcast import workspace
 from pedalcast.sources.formats import CSV, GZIP_CSV, JSON_LINES, PARQUET
+from pedalcast.sources.landing import Landing
 from pedalcast.sources.loose_csv import read_inferring_types
 from pedalcast.sources.tables import Table
 from tests.builders import at, frame
@@ -60,6 +61,14 @@ def test_appending_a_part_twice_doubles_nothing(spark, table):
     assert (ids(table.read()), ids(table.read(["b"]))) == ([0, 1, 5, 6], [5, 6])
 
 
+def test_compacting_keeps_the_rows_the_notes_and_the_other_parts(spark, table):
+    for number, name in enumerate(["open", "closed-1", "closed-2", "closed-3"]):
+        table.draft_part(name, spark.range(number, number + 1)).publish(last=name)
+    table.compact("closed-")
+    assert (table.version().number, sorted(table.version().parts)) == (5, ["closed-compacted", "open"])
+    assert (ids(table.read()), table.note("last")) == ([0, 1, 2, 3], "closed-3")
+
+
 def test_only_the_named_parts_are_rewritten(spark, table):
     decade = F.floor(F.col("id") / 10).cast("string")
     table.draft_parts([], spark.range(0, 30, 5), decade).publish()
@@ -117,6 +126,18 @@ def test_types_are_inferred_in_spite_of_markers(spark, tmp_path):
     assert rows_of(rows) == [(None, 2.5, "x", None), (1, 2.0, "3", None)]
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "ample", "dealt_out"), [(10, 2**25, False), (2**17, 2**25, True), (2**17, 1, False)]
+)
+def test_only_an_input_too_small_for_all_cores_is_dealt_out(spark, tmp_path, monkeypatch, n_rows, ample, dealt_out):
+    monkeypatch.setattr("pedalcast.sources.landing._AMPLE_BYTES_PER_CORE", ample)
+    written, landing = spark.range(n_rows).select(F.xxhash64("id").alias("id")), Landing(spark, str(tmp_path), PARQUET)
+    landing.land(written)
+    rows = landing.read_packed(written.schema)
+    assert rows.sameSemantics(landing.read(written.schema)) != dealt_out
+    assert rows.count() == n_rows
+
+
 def test_stored_tables_can_be_read_by_name(spark, warehouse):
     warehouse.store("raw", "numbers", spark.range(3))
     assert ids(spark.sql("SELECT * FROM raw_numbers")) == ids(warehouse.table("raw", "numbers").read()) == [0, 1, 2]
