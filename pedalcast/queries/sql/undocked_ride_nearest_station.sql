@@ -1,6 +1,7 @@
 WITH undocked AS (
     SELECT ride_id, place_id, end_lat, end_lng FROM rides_raw
     WHERE coalesce(end_station_id, '') IN ${missing_markers}
+        AND end_lat::VARCHAR NOT IN ${missing_markers} AND end_lng::VARCHAR NOT IN ${missing_markers}
         AND abs(end_lat) <= 90 AND abs(end_lng) <= 180 AND NOT (end_lat = 0 AND end_lng = 0)
 ),
 stations AS (
