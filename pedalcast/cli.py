@@ -68,8 +68,8 @@ def merge_polls(spark: SparkSession, args: Arguments) -> None:
 
 
 def rebuild_poll_history(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild history.weather_polls from all landed polls."""
-    history.rebuild_current_weather_history(_landing(spark, args), _table(spark, args, "history.weather_polls"))
+    """Rebuild history.weather_replayed from all landed polls."""
+    history.rebuild_current_weather_history(_landing(spark, args), _table(spark, args, "history.weather_replayed"))
 
 
 def refresh_daily(spark: SparkSession, args: Arguments) -> None:

@@ -27,14 +27,28 @@ POLL_INTERVAL = "30 minutes"
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Its name is the same when it is replayed, and differs from that of any other stream's batch."""
+    """One micro-batch of the stream that a checkpoint identifies."""
 
     rows: DataFrame
-    name: str
+    stream_id: str
+    number: int
+
+    @property
+    def name(self) -> str:
+        """The same when the batch is replayed, and different for every other batch of any stream."""
+        return f"{self.stream_id}-{self.number}"
 
     def is_new_to(self, table: Table) -> bool:
-        """Whether the table has yet to take in this batch."""
-        return table.note("batch") != self.name
+        """Whether the table has yet to take in this batch.
+
+        A stream with a new checkpoint reads all files again, which would count everything twice. It is therefore
+        refused on a table that it did not fill itself.
+        """
+        version = table.version()
+        last = version.notes.get("batch", "")
+        if version.number and not last.startswith(self.stream_id):
+            raise RuntimeError(f"{table.location} was not filled from this checkpoint; restore it or use a new table")
+        return last != self.name
 
     def publish(self, draft: Draft, **notes: Any) -> None:
         """Publish an update and mark its table as having taken in this batch."""
@@ -46,7 +60,7 @@ def start(arrivals: DataFrame, apply: Callable[[Batch], None], checkpoint: str,
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(Folder(rows.sparkSession, checkpoint).read_text("metadata"))["id"]
-        apply(Batch(rows, f"{stream_id}-{batch_id}"))
+        apply(Batch(rows, stream_id, batch_id))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return arrivals.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=checkpoint)

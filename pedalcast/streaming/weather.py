@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -146,7 +147,7 @@ def _start_on_polls(
 
     def on_batch(batch: Batch) -> None:
         with parsed_polls(batch.rows, target, batch.name) as parsed:
-            apply(Batch(parsed, batch.name))
+            apply(replace(batch, rows=parsed))
 
     return start(landing.stream(schemas.POLLS), on_batch, checkpoint, interval)
 

@@ -184,6 +184,15 @@ def test_archives_are_ingested_as_their_files_land(spark, tmp_path, run_stream,
     assert rows_of(table.companion("skipped_archives").read(), "file_month", "status") == [(202404, "corrupt")]
 
 
+def test_a_new_checkpoint_cannot_withdraw_every_ride_by_reading_it_again(spark, tmp_path, table):
+    landing = Landing(spark, str(tmp_path / "landing"), CSV)
+    landing.land(frame(spark, schemas.RIDE_EXTRACT, [raw_ride("once")]))
+    rides.keep_monthly_summary(landing, table, str(tmp_path / "first"), interval=None).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="not filled from this checkpoint"):
+        rides.keep_monthly_summary(landing, table, str(tmp_path / "second"), interval=None).awaitTermination()
+    assert rows_of(table.read(), "total_rides") == [(1,)]
+
+
 def test_a_running_stream_picks_up_files_at_its_interval(spark, tmp_path, table):
     landing = Landing(spark, str(tmp_path / "landing"), JSON_LINES, files_per_batch=1)
     landing.land(frame(spark, schemas.POLLS, [poll(1, document("2024-12-05 15:30"))]))
