@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pedalcast.functions.labels import all_of
 from pedalcast.functions.times import time_literal
 
 
@@ -56,7 +55,7 @@ def computed_once(rows: DataFrame, costly: Sequence[str]) -> DataFrame:
 def arrays_to_rows(rows: DataFrame, arrays: Sequence[str], position: str = "slot") -> DataFrame:
     """Unroll parallel array columns into one row per position. Arrays of unequal length raise an error."""
     others = [name for name in rows.columns if name not in arrays]
-    aligned = all_of(F.array_size(name).eqNullSafe(F.array_size(arrays[0])) for name in arrays)
+    aligned = F.array_size(F.array_distinct(F.array(*map(F.array_size, arrays)))) == 1
     zipped = F.when(aligned, F.arrays_zip(*arrays)).otherwise(F.raise_error("parallel arrays differ in length"))
     return rows.select(*others, F.posexplode(zipped).alias(position, "_values")).select(*others, position, "_values.*")
 
