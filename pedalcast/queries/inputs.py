@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast import schemas
 from pedalcast.plans import demand, hourly, polls, rides
+from pedalcast.session import with_local_folder
 from pedalcast.sources.archives import month_manifest
 from pedalcast.sources.formats import PARQUET, FileFormat
 from pedalcast.sources.landing import Landing
@@ -23,6 +24,9 @@ class DataFolder:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        with_local_folder(self.spark)
+
     def landing(self, name: str) -> Landing:
         """A table as the landed input of a job."""
         return Landing(self.spark, f"{self.path}/{name}.parquet", PARQUET)
@@ -62,14 +66,14 @@ class DataFolder:
 
 def fresh_table(spark: SparkSession, name: str, file_format: FileFormat = PARQUET) -> Table:
     """An unpublished table in the shared folder."""
-    return Table(spark, scratch_path(spark, name), file_format)
+    return Table(spark, scratch_path(with_local_folder(spark), name), file_format)
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the shared folder."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+    return Warehouse(spark, scratch_path(with_local_folder(spark), "warehouse"))
 
 
 def fresh_landing(spark: SparkSession, file_format: FileFormat) -> Landing:
     """An empty landing folder in the shared folder."""
-    return Landing(spark, scratch_path(spark, "landing"), file_format)
+    return Landing(spark, scratch_path(with_local_folder(spark), "landing"), file_format)

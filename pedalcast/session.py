@@ -1,11 +1,15 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Sessions for the entry points. The library itself works with any session that has a shared folder."""
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from pedalcast.workspace import STAND_IN_SETTING, configured_folder
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,4 +29,11 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("pedalcast").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return with_local_folder((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_local_folder(spark: SparkSession) -> SparkSession:
+    """Give a single-process session a temporary shared folder if it has none. A cluster must name its own."""
+    if not configured_folder(spark) and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.conf.set(STAND_IN_SETTING, tempfile.mkdtemp(prefix="pedalcast-"))
+    return spark

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,17 +11,22 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# `spark.checkpoint.dir` cannot be given to a session that is already running. This setting can, and stands in for it.
+STAND_IN_SETTING = "spark.pedalcast.checkpoint.dir"
+
+
+def configured_folder(spark: SparkSession) -> str | None:
+    """The session's shared folder, if it has one."""
+    settings = spark.conf
+    folder = settings.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder or settings.get(STAND_IN_SETTING, None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    """The folder named by `spark.checkpoint.dir`."""
+    if folder := configured_folder(spark):
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pedalcast-"))
-    return context.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
