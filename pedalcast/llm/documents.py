@@ -45,6 +45,12 @@ def keep_only(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return documents.join(ids, "doc_id", "left_semi").select(_columns(documents.columns))
 
 
+def with_columns_of(original: DataFrame, edited: DataFrame) -> DataFrame:
+    """Edited documents with just the original's columns. An `n_chars` among them is counted anew."""
+    recounted = edited.withColumn("n_chars", F.length("text").cast("long"))
+    return recounted.select(_columns(original.columns))
+
+
 def packed(documents: DataFrame) -> DataFrame:
     """`doc_id`, `text` and the `other` columns as one struct, where their names cannot clash with an operator's."""
     others = [name for name in documents.columns if name.lower() != "text"]

@@ -12,7 +12,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import byte_bpe, exact_dedup, line_dedup, mixing, surrogates
+from pedalcast.llm import (
+    byte_bpe,
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    quality,
+    substring_dedup,
+    surrogates,
+    toxicity,
+)
 from pedalcast.llm.batches import BATCH_BYTES
 from pedalcast.llm.documents import identified, text_or_empty
 
@@ -56,11 +67,48 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(documents).join(digests, "doc_id")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links, at cosine 0.93 or more within its label, and the class that they put it in."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes of each document."""
     return standard_mix(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under links of Jaccard similarity 0.85 or more between four-word shingles."""
+    classes = jaccard_join.similar_documents(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and in what way."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit_toxicity(documents, labels).score(documents)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good. A quarter of the ids are `held_out`: their labels are not learned from."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = quality.fit_quality(documents, labels.where(~held_out)).score(documents)
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes decoded from them."""
     tokens = standard_tokenizer(spark).round_trip(read_table(spark, data_dir, "documents"))
@@ -77,7 +125,7 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = line_dedup.apply_keep_bitmaps(documents, line_dedup.keep_bitmaps(documents, min_documents=10))
     counts = [F.col(name).cast("long").alias(name) for name in ("n_lines", "n_dropped")]
-    return cleaned.select("doc_id", *counts, F.sha2(text_or_empty(), 256).alias("kept_sha256"), "keep_runs")
+    return cleaned.select("doc_id", *counts, F.sha2(text_or_empty(), 256).alias("kept_sha256"))
 
 
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

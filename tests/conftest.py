@@ -42,12 +42,19 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def tables_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
     name = request.config.getoption("--data-set")
     if write := {"messy": write_messy_folder, "empty": write_folder}.get(name):
         return write(tmp_path_factory.mktemp(name))
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    return os.path.join(request.getfixturevalue("tables_dir"), name)
 
 
 @pytest.fixture(scope="session")
