@@ -5,15 +5,15 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalcast.functions.aggregates import total
-from pedalcast.workspace import materialize_measuring
+from pedalcast.workspace import materialize
 
-# Bounds the broadcast list of salted keys. A key that misses the list holds under 1/10,000 of the rows.
-_MAX_HOT_KEYS = 10_000
+# A key is salted only if it holds more than this share of all rows, so fewer than 10,000 such keys are broadcast.
+_LEAST_HOT_SHARE = 1e-4
 
 # Hot keys are cut into about this many slices per core, within limits on the rows of a slice.
 _SLICES_PER_CORE = 16
@@ -22,15 +22,20 @@ _MIN_SLICE_ROWS, _MAX_SLICE_ROWS = 100, 1_000_000
 _WORD_BYTES = 8
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
     """Join `facts` to `dimension` (inner, left, left_semi or left_anti) without sending a hot key to one task.
 
     The dimension is measured first, so it should be cheap to read twice: a stored or materialized table. If it fits
-    the session's broadcast limit it is broadcast. Otherwise the facts' keys are counted and the commonest are salted.
+    the session's broadcast limit it is broadcast. Otherwise the commonest keys are salted. Finding those takes a pass
+    over the facts, unless the caller already has their `counts`: the frequent keys, each with its `count`.
     """
+    keys = list(keys)
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    return _salted_join(facts, dimension, list(keys), how)
+        return facts.join(F.broadcast(dimension), keys, how)
+    hot = _hot_keys(facts.groupBy(*keys).count() if counts is None else counts, keys)
+    return _salted_join(facts, dimension, keys, how, F.broadcast(hot))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -51,24 +56,30 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
     """Spread each hot key's facts over as many salts as it needs, and copy its dimension row to each of them.
 
-    The salt is a hash of the fact, so a task that is run again sends every row to the same place.
+    Facts are salted by their place in their task, so identical copies part too. They are sorted first, which makes a
+    task that is run again send the same rows to each salt, in whatever order they reach it.
     """
-    hot, salts = F.broadcast(_hot_keys(facts, keys)), F.coalesce("_salts", F.lit(1))
-    own_salt = F.when(salts > 1, F.pmod(F.xxhash64(*facts.columns), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    spread = facts.join(hot, keys, "left").withColumn("_salt", own_salt).drop("_salts")
-    copied = dimension.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more facts than one slice holds, and the number of `_salts` that each needs."""
-    commonest = facts.groupBy(*keys).count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    commonest, n_rows = materialize_measuring(commonest, total("count"))
-    n_slices = _SLICES_PER_CORE * facts.sparkSession.sparkContext.defaultParallelism
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.join(hot, [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys], "left").drop("_hot")
+
+    order = (F.when(salts > 1, describe(*facts.columns)) for describe in (F.xxhash64, F.struct))
+    own_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)
+    spread = with_salts(facts).sortWithinPartitions(*order).withColumn("_salt", own_salt)
+    copied = with_salts(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with more facts than one slice holds, as the struct `_hot`, and the `_salts` that each needs."""
+    count, everything = F.col("count"), Observation()
+    frequent = materialize(counts.observe(everything, total(count).alias("n_rows")).where(count > _MIN_SLICE_ROWS))
+    n_rows = everything.get.get("n_rows", 0)
+    n_slices = _SLICES_PER_CORE * counts.sparkSession.sparkContext.defaultParallelism
     slice_rows = min(max(n_rows // n_slices, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
-    salts = F.ceil(F.col("count") / slice_rows)
-    return commonest.where(salts > 1).select(*keys, salts.alias("_salts"))
+    hot = frequent.where(count > max(slice_rows, n_rows * _LEAST_HOT_SHARE))
+    return hot.select(F.struct(*keys).alias("_hot"), F.ceil(count / slice_rows).alias("_salts"))

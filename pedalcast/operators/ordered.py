@@ -13,18 +13,32 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.aggregates import sums
 from pedalcast.operators.columns import union_by_name
+from pedalcast.workspace import materialize
 
-BUCKET_WIDTH = 50_000
+BUCKET_ROWS = 10_000
+
+
+def numbered(rows: DataFrame, keys: Sequence[str], order: Column, name: str) -> DataFrame:
+    """Store rows with a position that rises with `order`, unique within a key, and has next to no gaps.
+
+    A distributed sort cuts the rows at their quantiles, and each task numbers its own. Buckets of such positions hold
+    equally many rows, however far apart or unevenly spread the values of `order` are.
+    """
+    return materialize(rows.orderBy(*keys, order).withColumn(name, F.monotonically_increasing_id()))
 
 
 def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], position: Column, value: Column, name: str, width: int = BUCKET_WIDTH
+    rows: DataFrame, keys: Sequence[str], position: Column, value: Column, name: str, width: int | None = None
 ) -> DataFrame:
     """Add the greatest `value` among the rows of the same key at lower positions; null if there is none.
 
-    `position` is a whole number that is unique within a key, so no task sorts more than `width` rows of one key.
-    `rows` is read twice.
+    `position` is a whole number that is unique within a key. Give the `width` of a bucket if positions are known to
+    lie close together, as the hours of a series do; `rows` is then read twice. Otherwise they are `numbered` first.
     """
+    if width is None:
+        in_turn = numbered(rows, keys, position, "_turn")
+        return with_earlier_max(in_turn, keys, F.col("_turn"), value, name, BUCKET_ROWS).drop("_turn")
+
     placed = rows.withColumns({"_position": position, "_bucket": F.floor(position / width), name: value})
     across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy(*keys, "_bucket").orderBy("_position").rowsBetween(Window.unboundedPreceding, -1)
@@ -37,14 +51,14 @@ def with_earlier_max(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], position: Column, columns: Sequence[str], width: int = BUCKET_WIDTH
+    rows: DataFrame, keys: Sequence[str], position: Column, columns: Sequence[str], width: int | None = None
 ) -> DataFrame:
     """Add the struct `previous` with `columns` of the key's row just before; null on the key's first row."""
     return with_earlier_max(rows, keys, position, F.struct(position.alias("_position"), *columns), "previous", width)
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], position: Column, columns: Sequence[str], width: int = BUCKET_WIDTH
+    rows: DataFrame, keys: Sequence[str], position: Column, columns: Sequence[str], width: int | None = None
 ) -> DataFrame:
     """Add the struct `next` with `columns` of the key's row just after; null on the key's last row."""
     backwards = F.bitwise_not(position)
@@ -114,5 +128,5 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], l
 
     Spark applies a small limit on both sides of the shuffle, so a task sends at most `limit` rows per key.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= limit)
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= limit)

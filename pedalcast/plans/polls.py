@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from pedalcast import schemas
 from pedalcast.functions.comfort import comfort_index
 from pedalcast.functions.labels import all_of, any_of, first_label
-from pedalcast.functions.times import calendar_parts, floor_to_hour, parse_minute, seconds_between, to_epoch
+from pedalcast.functions.times import (
+    WEEK_SECONDS,
+    calendar_parts,
+    floor_to_hour,
+    parse_minute,
+    seconds_between,
+    to_epoch,
+)
 from pedalcast.operators.cleaning import keep_latest, nullify_missing
 from pedalcast.operators.columns import computed_once, conform, named, union_by_name
 from pedalcast.operators.documents import holds_number_or_null, with_json_object
-from pedalcast.operators.ordered import with_earlier_max, with_next, with_previous
+from pedalcast.operators.ordered import BUCKET_ROWS, numbered, with_earlier_max, with_next, with_previous
 from pedalcast.schemas import MEASURES
 from pedalcast.workspace import materialize
 
@@ -130,10 +137,10 @@ def hourly_rollup(revisions: DataFrame) -> DataFrame:
 def temperature_spikes(observed: DataFrame, degrees: float = 15, within_minutes: int = 120) -> DataFrame:
     """The observations more than `degrees` above, or below, both of their neighbours in time: likely sensor faults."""
     readings = materialize(last_revisions(observed).where(F.isnotnull("temp")).select("place_id", "date", "temp"))
-    place, minute, seen = ["place_id"], F.floor(to_epoch(F.col("date")) / 60), ["date", "temp"]
+    place, second, seen = ["place_id"], to_epoch(F.col("date")), ["date", "temp"]
     jumps = [F.col("temp") - F.col(f"{side}.temp") for side in ("previous", "next")]
     return (
-        with_next(with_previous(readings, place, minute, seen), place, minute, seen)
+        with_next(with_previous(readings, place, second, seen, WEEK_SECONDS), place, second, seen, WEEK_SECONDS)
         .where(seconds_between(F.col("previous.date"), F.col("next.date")) <= within_minutes * 60)
         .where((F.least(*jumps) > degrees) | (F.greatest(*jumps) < -degrees))
         .selectExpr("place_id", "date", "temp", "previous.temp AS temp_before", "next.temp AS temp_after")
@@ -167,9 +174,10 @@ def versions(observed: DataFrame) -> DataFrame:
 
     A dated observation that differs from the one before opens a version when it is polled, and closes the last.
     """
-    place, arrival = ["place_id"], F.col("poll_seq")
-    changes = with_previous(dated(observed), place, arrival, ["date", *MEASURES]).where(~_repeats_previous())
-    return with_next(changes.drop("previous"), place, arrival, ["polled_at"]).select(
+    place, turn = ["place_id"], F.col("turn")
+    in_turn = numbered(dated(observed), place, F.col("poll_seq"), "turn")
+    changes = with_previous(in_turn, place, turn, ["date", *MEASURES], BUCKET_ROWS).where(~_repeats_previous())
+    return with_next(changes.drop("previous"), place, turn, ["polled_at"], BUCKET_ROWS).select(
         *schemas.OBSERVATIONS.names, F.col("polled_at").alias("valid_from"), F.col("next.polled_at").alias("valid_to")
     )
 

@@ -1,14 +1,16 @@
-"""Comparing results as multisets of rows."""
+"""Comparing results as multisets of rows, and looking at how they are computed."""
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pedalcast.schemas import DATA_FOLDER
 
@@ -29,6 +31,21 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in result.select(*columns or ["*"]).collect())
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def moved_columns(result: DataFrame) -> set[str]:
+    """The columns that any shuffle or sort of a plan carries."""
+    described = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"^\(\d+\) (?:Exchange|Sort)\b.*\nInput.*", described, re.MULTILINE)
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
 def in_order(rows: Iterable[Sequence[Any]]) -> list[tuple]:
     def sort_key(row: Sequence[Any]) -> list:
         return [(0, 0) if value is None else (2, 0) if value != value else (1, value) for value in row]

@@ -78,3 +78,11 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def uncoalesced(spark: SparkSession, without_broadcasts: None) -> Iterator[None]:
+    """Also leaves shuffles their partitions, so that a test can see how rows are spread over them."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

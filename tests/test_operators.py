@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators import cleaning, columns, joins, merge, ordered, quality
 from tests.builders import frame
-from tests.compare import in_order, rows_of
+from tests.compare import in_order, largest_task, rows_of
 
 
 def skewed_keys(generator, n_rows):
@@ -58,15 +58,26 @@ def test_a_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
     assert rows_of(joins.lookup(facts, dimension, ["key"], how)) == rows_of(facts.join(dimension, "key", how))
 
 
-def test_a_salted_lookup_spreads_a_hot_key_over_tasks(spark, without_broadcasts):
-    facts = spark.range(30_000).select(F.lit(0).alias("key"), "id")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = joins.lookup(facts, frame(spark, "key INT, label STRING", [(0, "hot")]), ["key"])
-        largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert largest < 10_000
+@pytest.mark.parametrize(("key", "fact"), [("0L", "id"), ("0L", "0L"), ("NULL", "0L")], ids=["hot", "same", "null"])
+def test_a_salted_lookup_spreads_a_hot_key_over_tasks(spark, uncoalesced, key, fact):
+    facts = spark.range(200_000).selectExpr(f"if(id % 4 > 0, {key}, id) AS key", f"if(id % 4 > 0, {fact}, id) AS fact")
+    joined = joins.lookup(facts, frame(spark, "key BIGINT, label STRING", [(0, "hot")]), ["key"])
+    assert joined.count() == 200_000 and largest_task(joined) < 50_000
+
+
+def test_a_salted_lookup_sends_rows_to_the_same_tasks_in_whatever_order_they_come(spark, uncoalesced):
+    def tasks_of(facts):
+        joined = joins.lookup(frame(spark, "key INT, fact INT", facts).coalesce(1), dimension, ["key"])
+        return rows_of(joined.select("fact", F.spark_partition_id()))
+
+    rows, dimension = [(0, number % 7) for number in range(3_000)], frame(spark, "key INT", [(0,)])
+    assert tasks_of(rows) == tasks_of(random.Random(0).sample(rows, len(rows)))
+
+
+def test_a_key_is_hot_by_its_share_of_all_rows(spark):
+    count = "CASE id WHEN 0 THEN 9000000 WHEN 1 THEN 300 ELSE 200 END AS count"
+    counts = spark.range(50_000).selectExpr("id AS key", count)
+    assert rows_of(joins._hot_keys(counts, ["key"]), "_hot.key") == [(0,)]
 
 
 def test_broadcasts_go_by_measured_size(spark):
@@ -74,7 +85,7 @@ def test_broadcasts_go_by_measured_size(spark):
     assert not joins.fits_broadcast(spark.range(1_000).select(F.repeat(F.lit("x"), 20_000).alias("text")))
 
 
-@pytest.mark.parametrize("width", [1, 7, 10_000])
+@pytest.mark.parametrize("width", [1, 7, 10_000, None])
 def test_neighbours_are_found_across_buckets(spark, width):
     generator = random.Random(3)
     rows = list(zip(skewed_keys(generator, 150), generator.sample(range(-300, 300), 150), strict=True))
@@ -90,6 +101,17 @@ def test_neighbours_are_found_across_buckets(spark, width):
     assert rows_of(linked, "key", "seq", "previous.seq", "next.seq") == expected
 
 
+def test_positions_far_apart_are_still_cut_into_full_buckets(spark, uncoalesced):
+    polls = spark.range(200_000).selectExpr("1 AS place_id", "id * 1000000 AS poll_seq")
+    in_turn = ordered.numbered(polls, ["place_id"], F.col("poll_seq"), "turn")
+    buckets = rows_of(in_turn.groupBy(F.floor(F.col("turn") / ordered.BUCKET_ROWS)).count(), "count")
+    assert len(buckets) < 40 and max(buckets) == (ordered.BUCKET_ROWS,)
+
+    linked = ordered.with_previous(polls, ["place_id"], F.col("poll_seq"), ["poll_seq"])
+    follows = linked.where("poll_seq - previous.poll_seq = 1000000")
+    assert follows.count() == 199_999 and largest_task(follows) <= 70_000
+
+
 def test_running_peaks_equal_a_plain_scan(spark):
     generator = random.Random(4)
     changes = {key: [generator.randrange(-3, 4) for _ in range(generator.randrange(1, 60))] for key in range(20)}
