@@ -1,137 +1,158 @@
 """Dividing weighted, undirected graphs into communities of high modularity.
 
-Each graph is seeded twice, by tying every node to its heaviest neighbour and to the neighbour that adds most
-modularity. Both seedings are then refined by merging communities and moving single nodes. Nodes that move at the same
-time can undo each other's gain, so every division on the way is scored and the best one wins. The result is therefore
-never worse than either seeding, and depends on nothing but the edges.
+Nodes move to the neighbouring community that suits them best. The communities are then contracted to nodes and divided
+in the same way, until no merger adds anything (Blondel et al., "Fast Unfolding of Communities in Large Networks",
+2008). On the way back each level's nodes move again, which straightens the borders. Many nodes move at once, but only
+in combinations that are sure to raise modularity, so the search ends. The result depends on nothing but the edges.
+
+A *division* has a row per `node` with its `degree`, its `community` and its graph's `volume`, the sum of all degrees.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.functions.aggregates import best_by, sums
+from pedalcast.functions.aggregates import best_by, sums, total
 from pedalcast.operators.columns import union_by_name
 from pedalcast.operators.graphs import connected_components
 from pedalcast.operators.joins import lookup
-from pedalcast.workspace import materialize
+from pedalcast.workspace import materialize, materialize_measuring, run_together
+
+# Once a step adds less than this share of what a level has gained, contracting is the quicker way on.
+_WANING = 0.3
+
+# Gains are added up in whole multiples of this, so that the order of addition cannot change a decision.
+_GAIN_UNIT = 1e-10
 
 
-def communities(edges: DataFrame, graph: Sequence[str], refinements: int = 2) -> DataFrame:
+def communities(edges: DataFrame, graph: Sequence[str], tolerance: float = 1e-4) -> DataFrame:
     """Each node's `degree`, its `community`, named by its smallest node, and the `modularity` of its graph's division.
 
-    `edges` have `src`, `dst` and a whole `weight`, and no loops. The two directions of a pair are added up.
+    `edges` have `src`, `dst` and a whole `weight`, and no loops. The two directions of a pair are added up. Borders
+    count as settled when a step adds less than `tolerance` to the modularity of all graphs together. No graph does
+    worse than by tying every node to its heaviest neighbour.
     """
     arcs = materialize(_arcs(edges, graph))
-    trial = [*graph, "seeding"]
-    arcs = arcs.withColumn("seeding", F.explode(F.lit(["heaviest", "best_gain"])))
-
-    divisions = [materialize(_merge(_seed(arcs, trial), arcs, trial))]
-    for refinement in range(refinements):
-        moved = materialize(_move(divisions[-1], arcs, trial, refinement))
-        divisions.append(materialize(_merge(moved, arcs, trial)))
-    candidates = union_by_name(*(division.withColumn("step", F.lit(step)) for step, division in enumerate(divisions)))
-    return _best(candidates, arcs, graph)
+    degrees = materialize(arcs.groupBy(*graph, F.col("src").alias("node")).agg(F.sum("weight").alias("degree")))
+    nodes = lookup(degrees, degrees.groupBy(*graph).agg(F.sum("degree").alias("volume")), graph)
+    methods = partial(_divide, nodes, arcs, graph, tolerance), partial(_tie_to_heaviest, nodes, arcs, graph)
+    divisions = enumerate(run_together(edges.sparkSession, *methods))
+    return _best(union_by_name(*(found.withColumn("method", F.lit(n)) for n, found in divisions)), arcs, graph)
 
 
 def _arcs(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Each edge in both directions, with its source's `degree` and the graph's `volume`, the sum of all degrees."""
-    both_ways = edges.select(*graph, "src", "dst", "weight").union(edges.select(*graph, "dst", "src", "weight"))
-    degrees = materialize(both_ways.groupBy(*graph, "src").agg(F.sum("weight").alias("degree")))
-    sized = lookup(degrees, degrees.groupBy(*graph).agg(F.sum("degree").alias("volume")), graph)
-    return both_ways.groupBy(*graph, "src", "dst").agg(*sums("weight")).join(sized, [*graph, "src"])
-
-
-def _gain(weight: Column, degree: Column, other_degree: Column) -> Column:
-    """How far the weight between two sets of nodes exceeds what their degrees would give them by chance."""
-    return weight - degree.cast("double") * other_degree / F.col("volume")
-
-
-def _seed(arcs: DataFrame, trial: list[str]) -> DataFrame:
-    """Tie every node to one neighbour, and take the connected groups as a division: `node`, `degree`, `community`."""
-    degrees = arcs.select(*trial, F.col("src").alias("dst"), F.col("degree").alias("dst_degree")).distinct()
-    gain = _gain(F.col("weight"), F.col("degree"), F.col("dst_degree"))
-    score = F.when(F.col("seeding") == "heaviest", F.col("weight")).otherwise(gain)
-    choices = arcs.join(degrees, [*trial, "dst"]).groupBy(*trial, "src", "degree")
-    ties = materialize(choices.agg(best_by("dst", score).alias("dst")))
-    nodes = ties.select(*trial, F.col("src").alias("node"), "degree")
-    return materialize(connected_components(nodes, ties, trial).withColumnRenamed("component", "community"))
-
-
-def _labelled(division: DataFrame, arcs: DataFrame, trial: list[str], variants: Sequence[str] = ()) -> DataFrame:
-    """The arcs with the `community` of their source and the `other` one of their destination."""
-    sources = division.select(*trial, *variants, F.col("node").alias("src"), "community")
-    destinations = division.select(*trial, *variants, F.col("node").alias("dst"), F.col("community").alias("other"))
-    return arcs.join(sources, [*trial, "src"]).join(destinations, [*trial, *variants, "dst"])
-
-
-def _with_degree(rows: DataFrame, division: DataFrame, trial: list[str], side: str) -> DataFrame:
-    """Add `<side>_degree`, the summed degree of the community named in the column `side`."""
-    degrees = division.groupBy(*trial, F.col("community").alias(side)).agg(F.sum("degree").alias(f"{side}_degree"))
-    return rows.join(degrees, [*trial, side])
-
-
-def _merge(division: DataFrame, arcs: DataFrame, trial: list[str]) -> DataFrame:
-    """Merge the communities that are each other's best partner. Such pairs are disjoint, so their gains add up."""
-    between = (
-        _labelled(division, arcs, trial)
-        .where(F.col("community") != F.col("other"))
-        .groupBy(*trial, "volume", "community", "other")
-        .agg(*sums("weight"))
+    """Each edge in both directions. A loop without weight makes every node a neighbour of its own community."""
+    ends = [("src", "dst", "weight"), ("dst", "src", "weight"), ("src", "src", "0L"), ("dst", "dst", "0L")]
+    structs = ", ".join(f"struct({src} AS src, {dst} AS dst, {weight} AS weight)" for src, dst, weight in ends)
+    return edges.selectExpr(*graph, f"inline(array({structs}))").groupBy(*graph, "src", "dst").agg(*sums("weight"))
+
+
+def _divide(nodes: DataFrame, arcs: DataFrame, graph: Sequence[str], tolerance: float) -> DataFrame:
+    division, gain = _move(nodes.withColumn("community", F.col("node")), arcs, graph)
+    if not gain:
+        return division
+    gained = gain
+    while gain > max(_WANING * gained, tolerance):
+        division, gain = _move(division, arcs, graph)
+        gained += gain
+
+    merged = _divide(*_contract(division, arcs, graph), graph, tolerance)
+    mergers = merged.selectExpr(*graph, "node AS part", "community")
+    division = division.withColumnRenamed("community", "part").join(mergers, [*graph, "part"]).drop("part")
+    while True:
+        division, gain = _move(division, arcs, graph)
+        if gain <= tolerance:
+            return division
+
+
+def _contract(division: DataFrame, arcs: DataFrame, graph: Sequence[str]) -> list[DataFrame]:
+    """The nodes and arcs of the graph whose nodes are the communities."""
+    nodes = division.groupBy(*graph, F.col("community").alias("node"), "volume").agg(*sums("degree"))
+    weight = F.sum(F.when(F.col("community") != F.col("other"), F.col("weight")).otherwise(0))
+    between = _labelled(division, arcs, graph).groupBy(*graph, "community", "other").agg(weight)
+    contracted = nodes, between.toDF(*graph, "src", "dst", "weight")
+    return run_together(arcs.sparkSession, *(partial(materialize, rows) for rows in contracted))
+
+
+def _move(division: DataFrame, arcs: DataFrame, graph: Sequence[str]) -> tuple[DataFrame, float]:
+    """Grant as many `_wishes` as cannot spoil each other. Also returns a lower bound on the modularity gained.
+
+    A community either gives nodes or takes them, as the best wish that concerns it says. Nodes that leave or join it
+    together then differ from lone ones only in the degree that moves ahead of them, and each is charged for that.
+    """
+    joins, degree = F.col("joins"), F.col("degree")
+    queue = Window.partitionBy(*graph, "at").orderBy(F.desc("gain"), F.xxhash64("node", "other"), "node")
+    before = queue.rowsBetween(Window.unboundedPreceding, -1)
+    joining, leaving = (F.sum(F.when(side, degree)).over(before) for side in (joins, ~joins))
+    ahead = F.when(joins, joining).otherwise(leaving)
+    net_gain = F.col("gain") - degree.cast("double") * total("ahead")
+    moved = (
+        _wishes(division, arcs, graph)
+        .withColumn("at", F.explode(F.array_compact(F.array("community", "other"))))
+        .withColumn("joins", F.col("at") != F.col("community"))
+        .withColumns({"is_allowed": joins == F.first(joins).over(queue), "ahead": ahead})
+        .groupBy(*division.columns, "other", "gain")
+        .agg(F.when(F.bool_and("is_allowed") & (net_gain > 0), net_gain).alias("net_gain"))
+        .withColumn("community", F.when(F.isnotnull("net_gain"), F.col("other")).otherwise(F.col("community")))
     )
-    gain = _gain(F.col("weight"), F.col("community_degree"), F.col("other_degree"))
-    mutual = (
-        _with_degree(_with_degree(between, division, trial, "other"), division, trial, "community")
-        .where(gain > 0)
-        .groupBy(*trial, "community")
-        .agg(best_by("other", gain).alias("other"))
-        .selectExpr(*trial, "greatest(community, other) AS community", "least(community, other) AS survivor")
-        .groupBy(*trial, "community", "survivor")
-        .count()
-        .where(F.col("count") == 2)
+    units = F.ceil(2 * F.col("net_gain") / F.col("volume") / F.col("volume") / _GAIN_UNIT)
+    moved, n_units = materialize_measuring(moved.select(*division.columns, "net_gain"), total(units))
+    return moved.drop("net_gain"), n_units * _GAIN_UNIT
+
+
+def _wishes(division: DataFrame, arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Add the `other` community, if any, to which each node would best move alone, and its `gain` in whole numbers."""
+    labels = division.selectExpr(*graph, "node AS dst", "community AS other", "degree")
+    sizes = labels.groupBy(*graph, "other").agg(F.sum("degree").alias("other_degree"))
+    is_own, degree = F.col("other") == F.col("community"), F.col("degree").cast("double")
+    by_chance = degree * (F.col("other_degree") - F.when(is_own, degree).otherwise(0))
+    pull = F.col("weight").cast("double") * F.col("volume") - by_chance
+    best = F.max(F.struct(pull.alias("pull"), F.xxhash64("node", "other").alias("lot"), "other"))
+    gain = best["pull"] - F.max(F.when(is_own, pull))
+    return (
+        arcs.join(labels, [*graph, "dst"])
+        .groupBy(*graph, F.col("src").alias("node"), "other")
+        .agg(*sums("weight"))
+        .join(sizes, [*graph, "other"])
+        .join(division, [*graph, "node"])
+        .groupBy(*division.columns)
+        .agg(F.when(gain > 0, best["other"]).alias("other"), gain.alias("gain"))
     )
-    merged = division.join(mutual, [*trial, "community"], "left")
-    return merged.select(*trial, "node", "degree", F.coalesce("survivor", "community").alias("community"))
 
 
-def _move(division: DataFrame, arcs: DataFrame, trial: list[str], refinement: int) -> DataFrame:
-    """Move nodes to the neighbouring community that suits them best.
+def _tie_to_heaviest(nodes: DataFrame, arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
+    ties = arcs.groupBy(*graph, "src").agg(best_by("dst", F.col("weight")).alias("dst"))
+    return materialize(connected_components(nodes, ties, graph).withColumnRenamed("component", "community"))
 
-    After the first refinement, a hash picks half of the nodes to stay put, which breaks up pairs that keep swapping.
-    """
-    towards = _labelled(division, arcs, trial).groupBy(*trial, "volume", "src", "degree", "community", "other")
-    without_node = F.col("other_degree") - F.when(F.col("other") == F.col("community"), F.col("degree")).otherwise(0)
-    may_move = F.lit(refinement == 0) | (F.xxhash64("src", F.lit(refinement)) > 0)
-    return (
-        _with_degree(towards.agg(*sums("weight")), division, trial, "other")
-        .groupBy(*trial, "src", "degree", "community")
-        .agg(best_by("other", _gain(F.col("weight"), F.col("degree"), without_node)).alias("other"))
-        .withColumn("community", F.when(may_move, F.col("other")).otherwise(F.col("community")))
-        .select(*trial, F.col("src").alias("node"), "degree", "community")
-    )
+
+def _labelled(division: DataFrame, arcs: DataFrame, graph: Sequence[str], variants: Sequence[str] = ()) -> DataFrame:
+    """The arcs with the `community` of their source and the `other` one of their destination."""
+    sources = division.select(*graph, *variants, F.col("node").alias("src"), "community", "volume")
+    destinations = division.select(*graph, *variants, F.col("node").alias("dst"), F.col("community").alias("other"))
+    return arcs.join(sources, [*graph, "src"]).join(destinations, [*graph, *variants, "dst"])
 
 
 def _best(candidates: DataFrame, arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each graph's division of highest modularity; all nodes together, which scores 0, if none scores above that."""
-    variant = ["seeding", "step"]
     inside = F.sum(F.when(F.col("community") == F.col("other"), F.col("weight")).otherwise(0))
     # In whole numbers, this sums to modularity times the squared volume, so near-ties always fall the same way.
     surplus = inside.cast("decimal(18,0)") * F.col("volume") - F.sum("weight").cast("decimal(18,0)") * F.sum("weight")
     winners = (
-        _labelled(candidates, arcs, [*graph, "seeding"], ["step"])
-        .groupBy(*graph, *variant, "volume", "community")
+        _labelled(candidates, arcs, graph, ["method"])
+        .groupBy(*graph, "method", "volume", "community")
         .agg(surplus.alias("surplus"))
-        .groupBy(*graph, *variant, "volume")
+        .groupBy(*graph, "method", "volume")
         .agg((F.sum("surplus").cast("double") / F.col("volume") / F.col("volume")).alias("modularity"))
         .groupBy(*graph)
-        .agg(F.max(F.struct("modularity", *variant)).alias("best"))
+        .agg(F.max(F.struct("modularity", "method")).alias("best"))
         .select(*graph, "best.*")
     )
     # The label is empty where all nodes stay together. Unlike null, that can be joined on.
-    chosen = lookup(candidates, materialize(winners), [*graph, *variant], "inner").select(
+    chosen = lookup(candidates, materialize(winners), [*graph, "method"], "inner").select(
         *graph,
         "node",
         "degree",

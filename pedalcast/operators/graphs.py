@@ -4,11 +4,13 @@ Edges have `src` and `dst`, nodes have `node`, and the columns named in `graph`
 are solved together, and work is spread by node rather than by graph, so one may be far larger than the rest. Edges are
 distinct pairs, so even a hub brings a task no more rows than its graph has nodes.
 
-Iterations are written to the shared folder, which keeps plans short and bounds what a lost executor costs.
+Iterations are written to the shared folder, which keeps plans short and bounds what a lost executor costs. Edges that
+do not change are shuffled once and stay on the executors.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.aggregates import sums
 from pedalcast.operators.joins import lookup
-from pedalcast.workspace import materialize, materialize_measuring
+from pedalcast.workspace import cached, materialize, materialize_measuring
 
 _STEPS_PER_WRITE = 6
 
@@ -44,11 +46,12 @@ def page_rank(edges: DataFrame, graph: Sequence[str], damping: float = 0.85, tol
     links = materialize(_transitions(edges, graph))
     masses = links.where("src = dst").select(*graph, "src", F.lit(1 / (1 - damping)).alias("mass"))
     converged = False
-    while not converged:
-        for _ in range(_STEPS_PER_WRITE):
-            sent = links.join(masses.hint("shuffle_hash"), [*graph, "src"])
-            masses = sent.groupBy(*graph, "dst").agg(*step).withColumnRenamed("dst", "src")
-        masses, converged = materialize_measuring(masses, within_tolerance)
+    with cached(links.repartition(*graph, "src")) as by_source:
+        while not converged:
+            for _ in range(_STEPS_PER_WRITE):
+                sent = by_source.join(masses.hint("shuffle_hash"), [*graph, "src"])
+                masses = sent.groupBy(*graph, "dst").agg(*step).withColumnRenamed("dst", "src")
+            masses, converged = materialize_measuring(masses, within_tolerance)
 
     with_totals = lookup(masses, masses.groupBy(*graph).agg(F.sum("mass").alias("total")), graph)
     return with_totals.selectExpr(*graph, "src AS node", "mass / total AS score")
@@ -107,17 +110,25 @@ def _are_stars(links: DataFrame, graph: Sequence[str]) -> bool:
 def shortest_paths(sources: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Every node that the `sources` reach, with the least total `cost` and the fewest `hops` at that cost.
 
-    Costs are whole numbers and not negative. Only the nodes that improved in one iteration are followed in the next.
+    Costs are whole numbers and not negative. An iteration writes only the nodes that it improved, and the next one
+    follows only those.
     """
-    edges = materialize(edges.selectExpr(*graph, "src AS node", "dst", "cost AS edge_cost"))
-    paths = sources.selectExpr(*graph, "node", "0L AS cost", "0 AS hops", "TRUE AS improved")
-    # False sorts before true, so an offer that merely ties does not count as an improvement.
-    best = F.min(F.struct("cost", "hops", "improved")).alias("best")
-    n_improved = None
-    while n_improved != 0:
-        followed = paths.where("improved").join(edges, [*graph, "node"])
-        offers = followed.selectExpr(*graph, "dst AS node", "cost + edge_cost AS cost", "hops + 1 AS hops", "improved")
-        candidates = paths.withColumn("improved", F.lit(False)).unionByName(offers)
-        shortest = candidates.groupBy(*graph, "node").agg(best).select(*graph, "node", "best.*")
-        paths, n_improved = materialize_measuring(shortest, F.count_if("improved"))
-    return paths.drop("improved")
+    node, path = [*graph, "node"], F.struct("cost", "hops")
+
+    def shortest(paths: DataFrame) -> DataFrame:
+        return paths.groupBy(*node).agg(F.min(path).alias("best")).select(*node, "best.*")
+
+    known = improved = sources.selectExpr(*node, "0L AS cost", "0 AS hops")
+    with cached(edges.selectExpr(*graph, "src AS node", "dst", "cost AS edge_cost").repartition(*node)) as by_source:
+        for iteration in itertools.count(1):
+            followed = by_source.join(improved.hint("shuffle_hash"), node)
+            offers = followed.selectExpr(*graph, "dst AS node", "cost + edge_cost AS cost", "hops + 1 AS hops")
+            compared = shortest(offers).join(known.select(*node, path.alias("known")), node, "left")
+            judged = compared.groupBy(*offers.columns).agg(F.min("known").alias("known"))
+            better = judged.where(F.isnull("known") | (path < F.col("known"))).drop("known")
+            improved, n_improved = materialize_measuring(better, F.count("*"))
+            if not n_improved:
+                return shortest(known)
+            known = known.unionByName(improved)
+            if iteration % _STEPS_PER_WRITE == 0:
+                known = materialize(shortest(known))

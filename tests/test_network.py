@@ -2,12 +2,15 @@
 
 import itertools
 import random
+from functools import partial
 
 import pytest
 
+from pedalcast.operators.communities import communities
 from pedalcast.queries import stations as queries
+from pedalcast.workspace import run_together
 from tests import networks
-from tests.builders import raw_ride, write_folder
+from tests.builders import frame, raw_ride, write_folder
 from tests.compare import rows_of
 
 DROPPED = [raw_ride("twice", route="XY"), raw_ride("twice", route="XY"), raw_ride(None, route="XZ")]
@@ -69,3 +72,13 @@ def test_communities_beat_heaviest_neighbours_and_find_planted_clusters(spark, f
     found = rows_of(queries.station_communities(spark, folder))
     networks.check_communities(found, PLACES)
     assert all(name == f"0-{station[-1]}" for place, station, _, name, _ in found if place == 1 and "-" in station)
+
+
+def test_a_large_street_grid_is_divided_about_as_well_as_by_plain_blocks_on_any_partitioning(spark):
+    crossings, steps = set(itertools.product(range(60), repeat=2)), [(0, 1), (1, 0), (1, 1), (1, -1)]
+    streets = [((x, y), (x + east, y + north)) for x, y in sorted(crossings) for east, north in steps]
+    rows = [(1, str(start), str(end), 1) for start, end in streets if end in crossings]
+    edges = frame(spark, "place_id BIGINT, src STRING, dst STRING, weight BIGINT", rows)
+    arrangements = edges, edges.repartition(5, "dst")
+    one, other = map(rows_of, run_together(spark, *(partial(communities, each, ["place_id"]) for each in arrangements)))
+    assert one == other and len(one) == 3_600 and one[0][-1] >= 0.85
