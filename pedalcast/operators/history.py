@@ -6,7 +6,7 @@ however skewed the raw data was.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,12 +16,11 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from pedalcast.functions.labels import all_labels, any_of, first_label
 from pedalcast.functions.times import time_literal
+from pedalcast.operators.joins import lookup
+from pedalcast.workspace import materialize
 
 BOOKKEEPING = ("version_id", "updated_at")
 
-# A daily schedule reaches this after 270 years, so more means that `run_at` is not a run time.
-MAX_RUNS = 100_000
-
 
 @dataclass(frozen=True)
 class Tracking:
@@ -44,12 +43,20 @@ class Tracking:
         return Window.partitionBy(*self.keys).orderBy("run_at")
 
 
-def run_times(extracts: DataFrame) -> list[datetime]:
-    """The distinct values of `run_at`, ascending."""
-    runs = extracts.select("run_at").distinct().orderBy("run_at").limit(MAX_RUNS + 1).collect()
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"run_at has more than {MAX_RUNS} distinct values")
-    return [run.run_at for run in runs]
+def run_times(extracts: DataFrame) -> Iterator[datetime]:
+    """The distinct values of `run_at`, ascending, fetched as they are needed."""
+    return (run.run_at for run in extracts.select("run_at").distinct().orderBy("run_at").toLocalIterator())
+
+
+def schedule_of(extracts: DataFrame) -> DataFrame:
+    """One row per distinct `run_at` with the `next_run`, which is null after the last."""
+    next_run = F.lead("run_at").over(Window.orderBy("run_at"))
+    return materialize(extracts.select("run_at").distinct().withColumn("next_run", next_run))
+
+
+def stored_by_run(extracts: DataFrame) -> DataFrame:
+    """Compute stacked extracts once, into a folder per run, so that `extract_of` reads only its own."""
+    return materialize(extracts, partition_by=["run_at"])
 
 
 def extract_of(extracts: DataFrame, run_at: datetime) -> DataFrame:
@@ -95,17 +102,15 @@ def advance(
     return versions.where(F.col("version").isNotNull()).select("version.*")
 
 
-def with_neighbouring_runs(extracts: DataFrame, tracking: Tracking, runs: Sequence[datetime]) -> DataFrame:
+def with_neighbouring_runs(extracts: DataFrame, tracking: Tracking, schedule: DataFrame) -> DataFrame:
     """Compare each row of stacked full extracts with its key's rows in the runs just before and after.
 
     Adds `next_run` (null in the last), the checked columns one run earlier as the struct `old`, this run's `change`
-    and the `next_change`. `runs` lists all run times, since a run may have no rows.
+    and the `next_change`. The `schedule` has all runs, also those that left no rows.
     """
-    schedule = F.split(F.lit(",".join(run.isoformat() for run in runs) or None), ",").cast("array<timestamp_ntz>")
-    next_run = F.get(schedule, F.array_position(schedule, F.col("run_at")).cast("int"))
     checked, by_run = F.struct(*tracking.checked), tracking.by_run()
     return (
-        extracts.withColumn("next_run", next_run)
+        lookup(extracts, schedule, ["run_at"])
         .withColumns(
             {
                 "old": F.when(F.lag("next_run").over(by_run) == F.col("run_at"), F.lag(checked).over(by_run)),
@@ -119,12 +124,12 @@ def with_neighbouring_runs(extracts: DataFrame, tracking: Tracking, runs: Sequen
     )
 
 
-def rebuild(extracts: DataFrame, tracking: Tracking, runs: Sequence[datetime]) -> DataFrame:
+def rebuild(extracts: DataFrame, tracking: Tracking, schedule: DataFrame) -> DataFrame:
     """The versions that `advance` would leave after all runs, found with one shuffle instead of one per run."""
     opens, ends = F.col("change") != "unchanged", F.col("next_change") != "unchanged"
     valid_to = F.when(ends, F.col("next_run")).otherwise(F.lead("next_run").over(tracking.by_run()))
     return (
-        with_neighbouring_runs(extracts, tracking, runs)
+        with_neighbouring_runs(extracts, tracking, schedule)
         .where(opens | ends)
         .withColumns({"valid_from": F.col("run_at"), "valid_to": valid_to})
         .where(opens)
@@ -132,7 +137,7 @@ def rebuild(extracts: DataFrame, tracking: Tracking, runs: Sequence[datetime]) -
     )
 
 
-def changes_between_runs(extracts: DataFrame, tracking: Tracking, runs: Sequence[datetime]) -> DataFrame:
+def changes_between_runs(extracts: DataFrame, tracking: Tracking, schedule: DataFrame) -> DataFrame:
     """For each run, the `change` of every key that it or the run before has, and its `changed_columns`."""
     differing = all_labels(tracking.differences(F.col("old"), F.struct(*tracking.checked)))
     present = F.struct("run_at", "change", F.when(F.col("change") == "changed", differing).alias("changed_columns"))
@@ -142,7 +147,7 @@ def changes_between_runs(extracts: DataFrame, tracking: Tracking, runs: Sequence
         F.lit(None).cast("string").alias("changed_columns"),
     )
     return (
-        with_neighbouring_runs(extracts, tracking, runs)
+        with_neighbouring_runs(extracts, tracking, schedule)
         .select(*tracking.keys, F.inline(F.array(present, gone)))
         .where(F.col("run_at").isNotNull())
         .select("run_at", *tracking.keys, "change", "changed_columns")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +15,10 @@ RIDES = Tracking(("ride_id",), ("rideable_type", "started_at", "ended_at", "star
 WEATHER = Tracking(("place_id", "date"), schemas.MEASURES)
 
 
-def stale_ride_values(extracts: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+def stale_ride_values(extracts: DataFrame, schedule: DataFrame) -> DataFrame:
     """The unchecked columns in which a ride's open version no longer matches the last extract, and since when.
 
-    `extracts` are the cleaned rides of all `runs`. Every step is keyed by ride, so they are shuffled once.
+    `extracts` are the cleaned rides of the whole `schedule`. Every step is keyed by ride, so they are shuffled once.
     """
     unchecked = [name for name in schemas.RIDE_SOURCE.names if name not in RIDES.keys + RIDES.checked]
     valid_from = F.max(F.when(F.col("change") != "unchanged", F.col("run_at"))).over(RIDES.by_run())
@@ -30,7 +27,7 @@ def stale_ride_values(extracts: DataFrame, runs: Sequence[datetime]) -> DataFram
     # A column turned stale in the run after the last one that agreed with the version. There is no run after the last.
     stale_since = {name: F.max_by("next_run", name) for name in unchecked}
     return (
-        with_neighbouring_runs(extracts, RIDES, runs)
+        with_neighbouring_runs(extracts, RIDES, schedule)
         .withColumn("valid_from", valid_from)
         .withColumns(agreed_at)
         .groupBy("ride_id", "valid_from")

@@ -31,8 +31,8 @@ def rides_history_without_deletes(spark: SparkSession, data_dir: str) -> DataFra
 
 def rides_history_rebuilt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same versions as `rides_history`, derived from all extracts in one pass."""
-    extracts, runs = _cleaned_extracts(spark, data_dir)
-    return history.rebuild(extracts, histories.RIDES, runs)
+    extracts, schedule = _cleaned_extracts(spark, data_dir)
+    return history.rebuild(extracts, histories.RIDES, schedule)
 
 
 def weather_current_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def weather_current_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ride was inserted, changed, unchanged or deleted from one daily extract to the next."""
-    extracts, runs = _cleaned_extracts(spark, data_dir)
-    return history.changes_between_runs(extracts, histories.RIDES, runs)
+    extracts, schedule = _cleaned_extracts(spark, data_dir)
+    return history.changes_between_runs(extracts, histories.RIDES, schedule)
 
 
 def rides_as_of(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -60,24 +60,24 @@ def ride_history_stale_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each daily fetch revised each place's hourly weather."""
-    hours, runs = _fetched_hours(spark, data_dir)
-    return histories.weather_revisions(history.rebuild(hours, histories.WEATHER, runs))
+    hours, schedule = _fetched_hours(spark, data_dir)
+    return histories.weather_revisions(history.rebuild(hours, histories.WEATHER, schedule))
 
 
-def _cleaned_extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[datetime]]:
+def _cleaned_extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     extracts = DataFolder(spark, data_dir).table("ride_reloads")
-    return rides.clean(extracts, within=["run_at"]), history.run_times(extracts)
+    return rides.clean(extracts, within=["run_at"]), history.schedule_of(extracts)
 
 
-def _fetched_hours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[datetime]]:
+def _fetched_hours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     fetches = DataFolder(spark, data_dir).table("hourly_reloads")
-    return hourly.hourly_weather(fetches, within=["run_at"]), history.run_times(fetches)
+    return hourly.hourly_weather(fetches, within=["run_at"]), history.schedule_of(fetches)
 
 
 def _record_runs(
-    extracts: DataFrame, runs: list[datetime], tracking: history.Tracking, close_missing: bool = True
+    extracts: DataFrame, schedule: DataFrame, tracking: history.Tracking, close_missing: bool = True
 ) -> DataFrame:
     target = fresh_table(extracts.sparkSession, "history")
-    for run_at in runs:
+    for run_at in history.run_times(schedule):
         advance_history(target, history.extract_of(extracts, run_at), tracking, run_at, close_missing)
     return target.read(or_empty=history.versions_schema(extracts.drop("run_at"))).drop(*history.BOOKKEEPING)

@@ -138,8 +138,8 @@ def station_average_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_ride_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each ride between the first daily extract and the last."""
     extracts = DataFolder(spark, data_dir).table("ride_reloads")
-    runs = history.run_times(extracts) or [datetime.min]
-    first, last = (rides.clean(history.extract_of(extracts, run_at)) for run_at in (runs[0], runs[-1]))
+    ends = extracts.agg(F.min("run_at"), F.max("run_at")).first()
+    first, last = (rides.clean(history.extract_of(extracts, run_at or datetime.min)) for run_at in ends)
     return history.classify_changes(first, last, histories.RIDES).select("ride_id", "change")
 
 

@@ -63,7 +63,9 @@ def test_advancing_and_rebuilding_equal_a_plain_replay(spark, table):
     for run_at, rows in zip(RUNS, extracts, strict=True):
         advance_history(table, frame(spark, SCHEMA, rows), TRACKING, run_at)
     stacked = [(*row, run_at) for run_at, rows in zip(RUNS, extracts, strict=True) for row in rows]
-    rebuilt = history.rebuild(frame(spark, f"{SCHEMA}, run_at TIMESTAMP_NTZ", stacked), TRACKING, RUNS)
+    schedule = history.schedule_of(frame(spark, "run_at TIMESTAMP_NTZ", zip(RUNS[::-1] * 2)))
+    assert list(history.run_times(schedule)) == RUNS
+    rebuilt = history.rebuild(frame(spark, f"{SCHEMA}, run_at TIMESTAMP_NTZ", stacked), TRACKING, schedule)
     assert rows_of(table.read().drop(*history.BOOKKEEPING)) == rows_of(rebuilt) == replay_in_python(extracts)
     assert rows_of(history.as_of(rebuilt, RUNS[1]), "key") == in_order(row[:1] for row in extracts[1])
     assert history.as_of(rebuilt, RUNS[0] - timedelta(seconds=1)).isEmpty()
