@@ -11,7 +11,7 @@ from pedalcast.functions.labels import first_label
 from pedalcast.functions.times import HOUR_SECONDS, WEEK_SECONDS, floor_to_hour, to_epoch
 from pedalcast.operators.columns import named
 from pedalcast.operators.joins import lookup
-from pedalcast.operators.ordered import with_earlier_max
+from pedalcast.operators.ordered import with_earlier_max, with_previous
 from pedalcast.plans import hourly, polls
 from pedalcast.plans.places import with_utc
 from pedalcast.plans.ridership import ride_counts
@@ -121,17 +121,19 @@ def weather_correlation(demand: DataFrame, min_days: int = 3) -> DataFrame:
 
 
 def rain_spells(demand: DataFrame) -> DataFrame:
-    """Each unbroken run of wet hours, with its rides and those of the same hours a week earlier, if all are known."""
+    """Each unbroken run of wet hours, with its rides and those of the same hours a week earlier, if all are known.
+
+    A spell goes on only if the place's row just before is wet and exactly an hour earlier. On a finer grid, a dry row
+    between two wet hours therefore parts them.
+    """
     place, second = ["place_id"], F.col("second")
     same_hour = Window.partitionBy("place_id", F.pmod(second, F.lit(WEEK_SECONDS))).orderBy(second)
     week_before = F.when(F.lag(second).over(same_hour) == second - WEEK_SECONDS, F.lag("total_rides").over(same_hour))
-    wet = materialize(
-        demand.select("place_id", "date", "rain", "total_rides", to_epoch(F.col("date")).alias("second"))
-        .withColumn("week_before", week_before)
-        .where(F.col("rain") > 0)
-    )
-    begun = F.when(~(F.col("last_wet") + HOUR_SECONDS).eqNullSafe(second), F.col("date"))
-    marked = with_earlier_max(wet, place, second, second, "last_wet", hourly.BUCKET_SECONDS).withColumn("begun", begun)
+    timed = demand.select("place_id", "date", "rain", "total_rides", to_epoch(F.col("date")).alias("second"))
+    hours = materialize(timed.withColumn("week_before", week_before))
+    goes_on = (F.col("previous.rain") > 0) & (F.col("previous.second") + HOUR_SECONDS == second)
+    wet = with_previous(hours, place, second, ["second", "rain"], hourly.BUCKET_SECONDS).where(F.col("rain") > 0)
+    marked = wet.withColumn("begun", F.when(goes_on, None).otherwise(F.col("date")))
     return (
         with_earlier_max(marked, place, second, F.col("begun"), "begun_earlier", hourly.BUCKET_SECONDS)
         .groupBy("place_id", F.coalesce("begun", "begun_earlier").alias("first_hour"))

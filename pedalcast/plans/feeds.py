@@ -20,6 +20,7 @@ _COMPARED = ("temp", "humidity", "rain")
 
 def timeline(hours: DataFrame, observations: DataFrame, places: DataFrame) -> DataFrame:
     """Each place's archived hours, continued by the live observations after the last of them. Gaps stay gaps."""
+    hours = materialize(hours.select("place_id", "date", *MEASURES))
     archive = hours.select("place_id", F.col("date").alias("date_utc"), F.lit("archive").alias("source"), *MEASURES)
     archive_ends = materialize(hours.groupBy("place_id").agg(F.max("date").alias("last_hour")))
     converted = with_utc(observations, places, "date", "date_utc").where(F.isnotnull("date_utc"))

@@ -26,6 +26,7 @@ from pedalcast.operators.columns import arrays_to_rows, named
 from pedalcast.operators.joins import lookup
 from pedalcast.operators.ordered import with_previous
 from pedalcast.schemas import MEASURES
+from pedalcast.workspace import materialize
 
 # The order of the arrays in a response. It differs from the order of the table's columns.
 SERIES = ("temp", "humidity", "temp_feel", "rain")
@@ -150,7 +151,7 @@ def daily_summary(hours: DataFrame) -> DataFrame:
 
 def fill_gaps(hours: DataFrame, longest_filled: int = 6) -> DataFrame:
     """The whole hours missing between a place's rows. Short gaps are interpolated; longer ones keep null measures."""
-    timed = hours.select("place_id", to_epoch(F.col("date")).alias("second"), *MEASURES)
+    timed = materialize(hours.select("place_id", to_epoch(F.col("date")).alias("second"), *MEASURES))
     start, end = F.col("previous.second"), F.col("second")
     first_hour, last_hour = F.floor(start / HOUR_SECONDS) + 1, F.ceil(end / HOUR_SECONDS) - 1
     missing, gap_hours = F.col("missing_hour") * HOUR_SECONDS, last_hour - first_hour + 1

@@ -84,12 +84,14 @@ def with_plausible_duration(rides: DataFrame, limit: float = DURATION_LIMIT) ->
 def rejects(raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning drops, as stored, with the `reason` and the first `column_name` at fault."""
     complete = F.col("fault").isNull()
-    repeated = tally(raw).where(complete & (F.col("copies") > 1)).select("ride_id", "copies")
+    # Incomplete rows have a null `_id`. It matches nothing, and its count spreads them like any other hot key.
+    repeated = tally(raw).where("copies > 1").groupBy(F.col("ride_id").alias("_id")).agg(F.sum("copies").alias("count"))
+    repeated, graded = materialize(repeated), _with_fault(raw).withColumn("_id", F.when(complete, F.col("ride_id")))
     malformed = {name: F.col(f"_{name}").isNull() for name in _TIMES}
     culprit = F.coalesce(first_label(missing_flags(raw, _SOURCE_COLUMNS)), first_label(malformed), F.lit("ride_id"))
     return (
-        lookup(_with_fault(raw), materialize(repeated), ["ride_id"])
-        .where(~complete | F.col("copies").isNotNull())
+        lookup(graded, repeated, ["_id"], counts=repeated)
+        .where(~complete | F.col("count").isNotNull())
         .select(*raw.columns, F.coalesce("fault", F.lit("repeated_id")).alias("reason"), culprit.alias("column_name"))
     )
 
@@ -128,20 +130,30 @@ def missing_values(raw: DataFrame) -> DataFrame:
 
 
 def late_filings(raw: DataFrame) -> DataFrame:
-    """For each month of riding, how many complete rows came in that month's file and how many in each later one.
+    """For each month of riding, the rides that first came in that month's file and those that came in each later one.
 
-    `share_so_far` tells how far a monthly summary can be trusted that many months on.
+    A ride counts in `n_rides` at its first file, unless that already repeats its id. A copy in a later file is no late
+    ride: it takes the first one out of the summary, and counts in `n_withdrawn` there. A month's rides less its
+    withdrawals are its total in the summary. `share_so_far` tells how far that can be trusted so many months on.
     """
-    started_at, file_month = F.col("_started_at"), F.col("file_month")
-    filed = month_number(F.floor(file_month / 100), file_month % 100)
-    months_late = (filed - month_number(F.year(started_at), F.month(started_at))).cast("int")
-    month = Window.partitionBy("year", "month")
-    so_far = F.sum("n_rows").over(month.orderBy("months_late")) / F.sum("n_rows").over(month)
-    return (
+    filed = month_number(F.floor(F.col("file_month") / 100), F.col("file_month") % 100)
+    # An id has one filing per monthly file however many copies it has, so the calendar bounds its list.
+    rides = (
         _with_fault(raw)
         .where(F.isnull("fault"))
-        .groupBy(*named(calendar_parts(started_at, ["year", "month"])), months_late.alias("months_late"))
-        .agg(F.count("*").alias("n_rows"))
+        .groupBy("ride_id", filed.alias("filed"))
+        .agg(F.count("*").alias("copies"), F.min("_started_at").alias("started_at"))
+        .groupBy("ride_id")
+        .agg(F.sort_array(F.collect_list(F.struct("filed", "copies", "started_at"))).alias("filings"))
+        .where("filings[0].copies = 1")
+        .selectExpr("filings[0].started_at AS started_at", "posexplode(slice(filings.filed, 1, 2)) AS (turn, filed)")
+    )
+    started_at, month = F.col("started_at"), Window.partitionBy("year", "month")
+    months_late = (F.col("filed") - month_number(F.year(started_at), F.month(started_at))).cast("int")
+    so_far = F.sum("n_rides").over(month.orderBy("months_late")) / F.sum("n_rides").over(month)
+    return (
+        rides.groupBy(*named(calendar_parts(started_at, ["year", "month"])), months_late.alias("months_late"))
+        .agg(F.count_if(F.col("turn") == 0).alias("n_rides"), F.count_if(F.col("turn") == 1).alias("n_withdrawn"))
         .withColumn("share_so_far", so_far)
     )
 

@@ -1,9 +1,10 @@
 WITH hours AS (${hourly_demand_weather}),
 wet AS (
     SELECT h.*, earlier.total_rides AS week_before,
-        h.date - INTERVAL 1 HOUR IS DISTINCT FROM lag(h.date) OVER (PARTITION BY h.place_id ORDER BY h.date) AS begins
+        h.date - INTERVAL 1 HOUR IS DISTINCT FROM lag(if(h.rain > 0, h.date, NULL)) OVER in_order AS begins
     FROM hours h LEFT JOIN hours earlier ON earlier.place_id = h.place_id AND earlier.date = h.date - INTERVAL 168 HOUR
-    WHERE h.rain > 0
+    WINDOW in_order AS (PARTITION BY h.place_id ORDER BY h.date)
+    QUALIFY h.rain > 0
 )
 SELECT
     place_id, min(date) AS first_hour, max(date) AS last_hour, count(*) AS n_hours, sum(rain) AS rain_total,

@@ -68,6 +68,12 @@ def test_spells_cross_midnight_but_not_a_dry_or_missing_hour(spark):
     ]
 
 
+def test_a_dry_row_between_two_wet_hours_parts_them(spark):
+    weather = hours(spark, payload(1, "2024-05-06 10:00", [50] * 3, step=1800, rain=[1, 0, 2]))
+    spells = demand.rain_spells(demand.hourly_demand(cleaned(spark, [raw_ride("a")]), weather, places(spark, place())))
+    assert rows_of(spells, "first_hour", "n_hours") == [(at("2024-05-06 10:00"), 1), (at("2024-05-06 11:00"), 1)]
+
+
 def test_a_spell_may_outlast_many_buckets(spark):
     weather = hours(spark, payload(1, "2024-01-01 00:00", [50] * 2_000, rain=[1] * 2_000))
     spells = demand.rain_spells(demand.hourly_demand(cleaned(spark, [raw_ride("a")]), weather, places(spark, place())))
