@@ -34,8 +34,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, keys: Sequence[str], site_
     return union_by_name(*found)
 
 
-def _search(points: DataFrame, sites: DataFrame, keys: Sequence[str], site_id: str, radius_km: float) -> DataFrame:
-    """Every point with its nearest site within the radius, or nulls.
+def sites_around(points: DataFrame, sites: DataFrame, keys: Sequence[str], site_id: str, radius_km: float) -> DataFrame:
+    """Every point with the sites near it, or nulls, and their distance in `km`. All within the radius are among them.
 
     Space is cut into cubes as wide as the search. A site is listed in the eight that its surroundings touch, and a
     point looks only in its own.
@@ -51,12 +51,15 @@ def _search(points: DataFrame, sites: DataFrame, keys: Sequence[str], site_id: s
     listed = listed.select(*keys, *axes, site_id, F.struct(latitude, longitude).alias("site"))
 
     km = distance_km(latitude, longitude, F.col("site.latitude"), F.col("site.longitude"))
-    nearest = F.min(F.when(F.col("km") <= radius_km, F.struct("km", site_id)))
     return (
         points.withColumns({axis: F.floor(position / width) for axis, position in axes.items()})
         .join(listed.hint("merge"), [*keys, *axes], "left")
-        .withColumn("km", F.when(F.isnotnull("site"), km))
-        .groupBy(*points.columns)
-        .agg(nearest.alias("nearest"))
-        .select(*points.columns, "nearest.*")
+        .select(*points.columns, site_id, F.when(F.isnotnull("site"), km).alias("km"))
     )
+
+
+def _search(points: DataFrame, sites: DataFrame, keys: Sequence[str], site_id: str, radius_km: float) -> DataFrame:
+    """Every point with its nearest site within the radius, or nulls."""
+    nearest = F.min(F.when(F.col("km") <= radius_km, F.struct("km", site_id)))
+    searched = sites_around(points, sites, keys, site_id, radius_km).groupBy(*points.columns)
+    return searched.agg(nearest.alias("nearest")).select(*points.columns, "nearest.*")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalcast.plans import network, stations
+from pedalcast.plans import network, rebalancing, stations
 from pedalcast.queries.inputs import DataFolder
+from pedalcast.workspace import materialize
 
 
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,12 @@ def station_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.daily_flow(DataFolder(spark, data_dir).rides())
 
 
+def station_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly transfers between nearby stations that cover each one's need, and what must come from the depot."""
+    rides = materialize(DataFolder(spark, data_dir).rides())
+    return rebalancing.moves(stations.daily_flow(rides), stations.positions(rides))
+
+
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most ridden routes of each place, with their median duration."""
     return stations.top_routes(DataFolder(spark, data_dir).rides())
