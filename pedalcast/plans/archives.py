@@ -1,6 +1,7 @@
 """From trip archives to load statuses, ride records and profiles of the files' columns.
 
-Every function takes a manifest of the archives to expect, and the names and bytes of those that have landed.
+Every function takes a manifest of the archives to expect, and the names and bytes of those that have landed. Each
+archive is decoded once, where it is read. What came out is then matched with the manifest by the archive's name.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from pedalcast.functions.aggregates import total
 from pedalcast.functions.labels import first_label
 from pedalcast.functions.missing import DECIMAL_TEXT, INTEGER_TEXT, parse_decimal
 from pedalcast.operators.cleaning import nullify_missing
-from pedalcast.operators.columns import union_by_name
+from pedalcast.operators.joins import lookup
 from pedalcast.sources.archives import examine, read_columns, read_records
 from pedalcast.workspace import materialize, materialize_measuring
 
+READABLE = ("loaded", "missing_column")
+
 _COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
 
 
@@ -31,26 +34,35 @@ class Extract(NamedTuple):
 
 def load_statuses(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     """Whether each expected archive loads or why it is skipped, and how many rows it brings."""
-    return _statuses(examine(manifest, landed), _absent(manifest, landed))
+    return _statuses(_judged(manifest, examine(manifest, landed), "left"))
 
 
 def extract(manifest: DataFrame, landed: DataFrame, more_to_come: bool = False) -> Extract:
     """Read the archives that load, finding columns by header name. With `more_to_come`, none is reported absent."""
-    verdicts = materialize(examine(manifest, landed))
-    texts = read_records(verdicts.where(F.col("status") == "loaded"), landed)
+    decoded = materialize(read_records(manifest, landed))
+    judged = materialize(_judged(manifest, decoded, "inner" if more_to_come else "left"))
+    texts = _contents(decoded, judged.where(F.col("status") == "loaded")).select(*schemas.RIDE_EXTRACT.names)
     typed = nullify_missing(texts, [name for name in schemas.RIDE_SOURCE.names if name not in _COORDINATES])
-    records = typed.withColumns({name: parse_decimal(F.col(name)) for name in _COORDINATES})
-    return Extract(_statuses(verdicts) if more_to_come else _statuses(verdicts, _absent(manifest, verdicts)), records)
+    return Extract(_statuses(judged), typed.withColumns({name: parse_decimal(F.col(name)) for name in _COORDINATES}))
+
+
+def _judged(manifest: DataFrame, decoded: DataFrame, how: str) -> DataFrame:
+    """The rows of the manifest with the verdicts on their archives."""
+    verdicts = decoded.where(F.isnotnull("status")).select("archive_name", "status", "n_records")
+    return manifest.drop("member_name").join(verdicts, "archive_name", how)
 
 
-def _absent(manifest: DataFrame, landed: DataFrame) -> DataFrame:
-    missing = manifest.join(landed.select("archive_name"), "archive_name", "left_anti")
-    return missing.withColumn("status", F.lit("absent"))
+def _contents(decoded: DataFrame, chosen: DataFrame) -> DataFrame:
+    """What was decoded of some `_judged` archives, with their place, month and number of records."""
+    contents = decoded.where(F.isnull("status")).drop("status", "n_records")
+    counts = chosen.select("archive_name", F.col("n_records").alias("count")).distinct()
+    return lookup(contents, chosen.drop("status"), ["archive_name"], "inner", counts)
 
 
-def _statuses(*verdicts: DataFrame) -> DataFrame:
-    n_rows = F.when(F.col("status") == "loaded", F.col("n_records")).otherwise(0)
-    return union_by_name(*verdicts).select("place_id", "file_month", "archive_name", "status", n_rows.alias("n_rows"))
+def _statuses(judged: DataFrame) -> DataFrame:
+    status = F.coalesce("status", F.lit("absent"))
+    n_rows = F.when(status == "loaded", F.col("n_records")).otherwise(0)
+    return judged.select("place_id", "file_month", "archive_name", status.alias("status"), n_rows.alias("n_rows"))
 
 
 def column_types(manifest: DataFrame, landed: DataFrame) -> DataFrame:
@@ -77,9 +89,10 @@ def schema_drift(manifest: DataFrame, landed: DataFrame) -> DataFrame:
 
 def _column_profiles(manifest: DataFrame, landed: DataFrame) -> tuple[DataFrame, int]:
     """One row per readable file and header name, and the number of records in all those files."""
-    readable = examine(manifest, landed).where(F.col("status").isin("loaded", "missing_column"))
+    decoded = materialize(read_columns(manifest, landed))
+    readable = _judged(manifest, decoded, "inner").where(F.col("status").isin(*READABLE))
     readable, n_records = materialize_measuring(readable, total("n_records"))
-    fields = nullify_missing(read_columns(readable, landed).withColumn("field", F.explode_outer("fields")), ["field"])
+    fields = nullify_missing(_contents(decoded, readable).withColumn("field", F.explode_outer("fields")), ["field"])
     profiles = fields.groupBy("place_id", "file_month", "n_records", "column_name").agg(
         F.count("field").alias("n_values"),
         F.bool_and(F.col("field").rlike(INTEGER_TEXT)).alias("integers"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pedalcast import schemas
 from pedalcast.functions.times import month_number, year_and_month
-from pedalcast.operators.joins import lookup
 from pedalcast.sources import zip_members
 from pedalcast.sources.formats import ZIP_FILES
 from pedalcast.sources.landing import Landing
@@ -24,8 +23,9 @@ cloudpickle.register_pickle_by_value(zip_members)
 SKIP_REASONS = ("absent", "corrupt", "no_member", "bad_member", "missing_column")
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_VERDICTS = "place_id BIGINT, file_month INT, archive_name STRING, member_name STRING, status STRING, n_records BIGINT"
-_COLUMN_CHUNKS = "place_id BIGINT, file_month INT, n_records BIGINT, column_name STRING, fields ARRAY<STRING>"
+
+# The names of a manifest are hashed into this many slots. That bounds their broadcast, however long the manifest is.
+_NAME_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def read_archives(landing: Landing, manifest: DataFrame) -> DataFrame:
     not ask for are dropped from the file listing, so they are never opened.
     """
     if landing.file_format != ZIP_FILES:
-        return landing.read_packed(schemas.ARCHIVES)
+        return landing.read(schemas.ARCHIVES)
     months = manifest.agg(F.collect_set("file_month")).first()[0]
     files = landing.read(T.StructType.fromDDL(_BINARY_FILE))
     return _named_files(files.where(F.col("_metadata.file_name").rlike("|".join(map(str, months)))))
@@ -108,26 +108,34 @@ def _named_files(files: DataFrame) -> DataFrame:
 
 
 def examine(manifest: DataFrame, landed: DataFrame) -> DataFrame:
-    """The manifest rows whose archive has landed, with its `status` and the `n_records` of a member that can be read.
+    """A *verdict* for each landed archive of the manifest: its `status`, and the `n_records` of a readable member."""
+    return _decode_wanted(manifest, landed, None, [])
 
-    Damage may show only at a member's very end. Judging it in a pass of its own lets a bad archive be skipped whole
-    although no task ever holds more than a chunk of its records.
-    """
-    return _decode(manifest, landed, partial(zip_members.verdicts, required=schemas.RIDE_SOURCE.names), _VERDICTS)
+
+def read_records(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """The verdicts of `examine` and, from the same pass, a row without a `status` for each record: its source texts."""
+    names = schemas.RIDE_SOURCE.names
+    return _decode_wanted(manifest, landed, partial(zip_members.by_name, names=names), [f"{n} STRING" for n in names])
 
 
-def read_records(loaded: DataFrame, landed: DataFrame) -> DataFrame:
-    """The source columns, all as text, of the archives that `examine` found loadable."""
-    fields = ", ".join(f"{name} STRING" for name in schemas.RIDE_SOURCE.names)
-    return _decode(loaded, landed, zip_members.rows_by_name, f"{fields}, place_id BIGINT, file_month INT")
+def read_columns(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """The verdicts of `examine` and, from the same pass, rows without a `status`: a `column_name` and some `fields`."""
+    return _decode_wanted(manifest, landed, zip_members.by_column, ["column_name STRING", "fields ARRAY<STRING>"])
 
 
-def read_columns(readable: DataFrame, landed: DataFrame) -> DataFrame:
-    """Every column of the archives that `examine` could read, as a `column_name` with chunks of its `fields`."""
-    return _decode(readable, landed, zip_members.values_by_name, _COLUMN_CHUNKS)
+def decode_files(
+    files: DataFrame, layout: zip_members.Layout | None, columns: Sequence[str], required: Sequence[str] | None = None
+) -> DataFrame:
+    """Apply `zip_members.pieces` to two columns, a file's name and its bytes, in the tasks that read them."""
+    schema = T.StructType.fromDDL(", ".join([f"{files.columns[0]} STRING, status STRING, n_records BIGINT", *columns]))
+    decoder = partial(zip_members.decode, schema=to_arrow_schema(schema), layout=layout, required=required)
+    return files.mapInArrow(decoder, schema)
 
 
-def _decode(wanted: DataFrame, landed: DataFrame, decoder: Callable[..., Iterator], columns: str) -> DataFrame:
-    schema = T.StructType.fromDDL(columns)
-    archives = lookup(landed, wanted, ["archive_name"], "inner")
-    return archives.mapInArrow(partial(decoder, schema=to_arrow_schema(schema)), schema)
+def _decode_wanted(
+    manifest: DataFrame, landed: DataFrame, layout: zip_members.Layout | None, columns: Sequence[str]
+) -> DataFrame:
+    """The bytes are never shuffled. An unlisted archive in a listed one's slot is decoded too, but not used."""
+    slot = F.pmod(F.xxhash64("archive_name"), F.lit(_NAME_SLOTS)).alias("slot")
+    wanted = landed.select("*", slot).join(F.broadcast(manifest.select(slot).distinct()), "slot", "left_semi")
+    return decode_files(wanted.select("archive_name", "zip_bytes"), layout, columns, schemas.RIDE_SOURCE.names)

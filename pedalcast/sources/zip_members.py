@@ -1,4 +1,4 @@
-"""The part of reading archives that Spark has no function for: unzipping a member and splitting it into records.
+"""The part of reading packed CSV files that Spark has no function for: unpacking one and splitting it into records.
 
 This runs in executor tasks. It imports nothing from the package and travels with the task, so executors do not need
 the package installed.
@@ -7,25 +7,29 @@ the package installed.
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import itertools
 import lzma
+import re
 import struct
 import uuid
 import zipfile
 import zlib
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
+from typing import IO, Any
 
 import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
+Record = list[str]
+Columns = dict[str, Sequence[Any]]
+Layout = Callable[[Record, list[Record]], Columns]
 
 RECORDS_PER_CHUNK = 5_000
 
-# How damage shows while a ZIP file is opened, unpacked, decoded and split. The bytes are in memory, so none of these
-# can be a passing I/O fault.
+# How damage shows while a file is opened, unpacked, decoded and split. The bytes are in memory, so none of these can
+# be a passing I/O fault.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -39,75 +43,114 @@ _DAMAGE = (
     ValueError,
 )
 
+# `csv` would end a record at a lone CR. It is shown half a surrogate pair instead, which no UTF-8 text can contain.
+_LONE_CR, _MASK = re.compile(r"\r(?!\n)"), "\ud800"
+
+
+class _Unreadable(Exception):
+    """Carries the status of a file that cannot be read to its end."""
+
+
+def decode(files: Batches, schema: pa.Schema, layout: Layout | None, required: Sequence[str] | None) -> Batches:
+    """The `pieces` of files given as names and bytes. The first column gets the name; those a piece lacks are null."""
+    for names, contents in (batch.columns for batch in files):
+        for name, content in zip(names.to_pylist(), contents, strict=True):
+            for piece in pieces(name, content.as_py(), layout, required):
+                n_rows = len(next(iter(piece.values())))
+                columns = [piece.get(column.name) or pa.nulls(n_rows, column.type) for column in schema]
+                yield pa.record_batch([[name] * n_rows, *columns[1:]], schema=schema)
 
-def records(archive: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
-    """Stream a member's CSV records, header first, without its blank lines."""
-    csv.field_size_limit(2**31 - 1)
-    # One more line is fed to the reader. It comes back as a record of its own unless a quote was left open.
-    end = uuid.uuid4().hex
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="") as text:
-        for record in filter(None, csv.reader(itertools.chain(text, [end]))):
-            if record[0] == end:
-                return
-            yield record
-    raise csv.Error("the member ends inside a quoted field")
 
+def pieces(name: str, content: bytes, layout: Layout | None, required: Sequence[str] | None) -> Iterator[Columns]:
+    """Read a file once. Yield its records in chunks of a `layout`, then one row with its `status` and `n_records`.
 
-def examine(content: bytes, member: str, required: Sequence[str]) -> tuple[str, int]:
-    """Read a member to its end. Return its status and, if it is sound, its number of data records."""
+    Damage may show only at the very end, so the chunks count only if that last row says so. With `required` columns,
+    the header must have them and no record may be longer than it. Without, the header is skipped whatever it names.
+    """
+    n_records = 0
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-    except _DAMAGE:
-        return "corrupt", 0
-    if member not in archive.namelist():
-        return "no_member", 0
+        for header, chunk in _chunks(name, content):
+            if required is not None and max(map(len, chunk), default=0) > len(header):
+                raise _Unreadable("bad_member")
+            n_records += len(chunk)
+            if layout:
+                yield layout(header, chunk)
+        status = "loaded" if set(required or ()) <= set(header) else "missing_column"
+    except _Unreadable as refusal:
+        status, n_records = str(refusal), 0
+    yield {"status": [status], "n_records": [n_records]}
+
+
+def by_name(header: Record, chunk: list[Record], names: Sequence[str]) -> Columns:
+    """One row per record, with the fields under some `names`."""
+    columns = _columns(header, chunk)
+    return {name: columns.get(name, [None] * len(chunk)) for name in names}
+
+
+def by_column(header: Record, chunk: list[Record]) -> Columns:
+    """One row per `column_name` of the header, with its `fields`."""
+    columns = _columns(header, chunk)
+    return {"column_name": list(columns), "fields": list(columns.values())}
+
+
+def by_position(header: Record, chunk: list[Record]) -> Columns:
+    """One row per record, with all its `fields`."""
+    return {"fields": chunk}
+
+
+def _columns(header: Record, chunk: list[Record]) -> Columns:
+    """Short records end in nulls. Of a repeated name, the first counts."""
+    return {column[0]: column[1:] for column in reversed(list(itertools.zip_longest(header, *chunk)))}
+
+
+def _chunks(name: str, content: bytes) -> Iterator[tuple[Record, list[Record]]]:
+    """The header with each chunk of the other records, at least once."""
     try:
-        lines = records(archive, member)
-        header = next(lines, None)
-        widths = Counter(map(len, lines))
-    except _DAMAGE:
-        return "bad_member", 0
-    if header is None or max(widths, default=0) > len(header):
-        return "bad_member", 0
-    return "loaded" if set(required) <= set(header) else "missing_column", widths.total()
-
-
-def verdicts(archives: Batches, schema: pa.Schema, required: Sequence[str]) -> Batches:
-    """Replace each archive's bytes by its `status` and `n_records`."""
-    for batch in archives:
-        rows = []
-        for entry, content in _entries(batch):
-            status, n_records = examine(content, entry["member_name"], required)
-            rows.append({**entry, "status": status, "n_records": n_records})
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def rows_by_name(archives: Batches, schema: pa.Schema) -> Batches:
-    """One row per record of sound archives, with the archive's own columns and the fields that `schema` names."""
-    for entry, columns, n_records in _chunks(archives):
-        repeated = {name: [value] * n_records for name, value in entry.items()}
-        yield pa.RecordBatch.from_pydict(columns | repeated, schema)
-
-
-def values_by_name(archives: Batches, schema: pa.Schema) -> Batches:
-    """One row per chunk and `column_name` of sound archives, whatever their headers, with the list of its `fields`."""
-    for entry, columns, _ in _chunks(archives):
-        rows = [{**entry, "column_name": name, "fields": fields} for name, fields in columns.items()]
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _entries(batch: pa.RecordBatch) -> Iterator[tuple[dict[str, Any], bytes]]:
-    for index in range(batch.num_rows):
-        (entry,) = batch.slice(index, 1).to_pylist()
-        yield entry, entry.pop("zip_bytes")
-
-
-def _chunks(archives: Batches) -> Iterator[tuple[dict[str, Any], dict[str, Sequence[str | None]], int]]:
-    """Stream each member as columns, at least once. Short records end in nulls; of a repeated name the first counts."""
-    for entry, content in itertools.chain.from_iterable(map(_entries, archives)):
-        lines = records(zipfile.ZipFile(io.BytesIO(content)), entry["member_name"])
-        header, n_records = next(lines), RECORDS_PER_CHUNK
+        lines = _records(_unpacked(name, content))
+        header, n_records = next(lines, None), RECORDS_PER_CHUNK
+        if header is None:
+            raise csv.Error("there is no header")
         while n_records == RECORDS_PER_CHUNK:
-            named_columns = list(itertools.zip_longest(header, *itertools.islice(lines, RECORDS_PER_CHUNK)))
-            n_records = len(named_columns[0]) - 1
-            yield entry, {column[0]: column[1:] for column in reversed(named_columns)}, n_records
+            chunk = list(itertools.islice(lines, RECORDS_PER_CHUNK))
+            n_records = len(chunk)
+            yield header, chunk
+    except _DAMAGE as damage:
+        raise _Unreadable("bad_member") from damage
+
+
+def _unpacked(name: str, content: bytes) -> IO[bytes]:
+    """A plain or gzip file, or of a ZIP file the member that has its name without `.zip`."""
+    packed = io.BytesIO(content)
+    if not name.endswith(".zip"):
+        return gzip.open(packed) if name.endswith(".gz") else packed
+    try:
+        archive = zipfile.ZipFile(packed)
+    except _DAMAGE as damage:
+        raise _Unreadable("corrupt") from damage
+    member = name.rpartition("/")[2].removesuffix(".zip")
+    if member not in archive.namelist():
+        raise _Unreadable("no_member")
+    return archive.open(member)
+
+
+def _records(unpacked: IO[bytes]) -> Iterator[Record]:
+    """Stream CSV records, which end at LF or CRLF, without blank lines."""
+    csv.field_size_limit(2**31 - 1)
+    # One more line is fed to the reader. It comes back as a record of its own unless a quote was left open.
+    end, n_masked = uuid.uuid4().hex, 0
+
+    def lines() -> Iterator[str]:
+        nonlocal n_masked
+        for line in io.TextIOWrapper(unpacked, encoding="utf-8-sig", newline="\n"):
+            if "\r" in line:
+                line, n_found = _LONE_CR.subn(_MASK, line)
+                n_masked += n_found
+            yield line
+        yield end
+
+    for record in filter(None, csv.reader(lines())):
+        if record[0] == end:
+            return
+        yield [field.replace(_MASK, "\r") for field in record] if n_masked else record
+        n_masked = 0
+    raise csv.Error("the text ends inside a quoted field")

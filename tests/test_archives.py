@@ -153,6 +153,21 @@ def test_a_member_longer_than_a_chunk_with_a_repeated_column(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_lone_carriage_return_stays_in_its_field(spark, tmp_path, line_end):
+    rides = [raw_ride("a"), raw_ride("b", route="CD")]
+    text = csv_text(rides, lineterminator=line_end).replace("Station A", "Main\rSt")
+    folder = write_folder(tmp_path, places=[place()], ride_archives=[archive(202401, text)])
+    assert rows_of(queries.rides_ingest(spark, folder), "start_station_name") == [("Main\rSt",), ("Station C",)]
+
+
+def test_damage_after_many_chunks_still_skips_the_whole_archive(spark, tmp_path, without_broadcasts):
+    text = csv_text(raw_ride(str(number)) for number in range(2 * zip_members.RECORDS_PER_CHUNK + 1))
+    landed = [archive(202401, text + '"never closed'), archive(202402, good("sound"))]
+    folder = write_folder(tmp_path, places=[place()], ride_archives=landed)
+    assert rows_of(queries.rides_extract(spark, folder), "ride_id") == [("sound",)]
+
+
 def test_places_that_share_a_prefix_share_its_rides(spark, tmp_path):
     folder = write_folder(tmp_path, places=[place(1), place(2)], ride_archives=[archive(202401, good("shared"))])
     assert rows_of(queries.rides_extract(spark, folder), "ride_id", "place_id") == [("shared", 1), ("shared", 2)]
@@ -165,7 +180,8 @@ def test_no_damage_to_the_bytes_raises_or_slips_through(compression):
     for _ in range(1_500):
         damaged = bytearray(sound)
         damaged[generator.randrange(len(sound))] = generator.randrange(256)
-        status, n_records = zip_members.examine(bytes(damaged), "rides.csv", COLUMNS)
+        (verdict,) = zip_members.pieces("rides.csv.zip", bytes(damaged), None, COLUMNS)
+        (status,), (n_records,) = verdict.values()
         assert (status, n_records) in [("loaded", 5), ("corrupt", 0), ("no_member", 0), ("bad_member", 0)]
 
 

@@ -5,10 +5,9 @@ import re
 import pytest
 
 from pedalcast.queries import demand, histories, ridership, rides, stations, steps, weather
-
-
-def physical_plan(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+from pedalcast.queries.inputs import DataFolder
+from pedalcast.sources import archives
+from tests.compare import moved_columns, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -19,8 +18,6 @@ def physical_plan(result):
         (rides.rides_preview, 1),
         (steps.hourly_weather, 2),
         (steps.monthly_ride_counts, 2),
-        (histories.rides_history_rebuilt, 2),
-        (histories.ride_history_stale_values, 2),
     ],
 )
 def test_the_input_is_scanned_once_and_shuffled_no_more_than_needed(spark, data_dir, query, n_shuffles):
@@ -28,6 +25,29 @@ def test_the_input_is_scanned_once_and_shuffled_no_more_than_needed(spark, data_
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, n_shuffles)
 
 
+@pytest.mark.parametrize("query", [histories.rides_history_rebuilt, histories.ride_history_stale_values])
+def test_all_runs_are_scanned_once_and_meet_their_schedule_by_a_broadcast(spark, data_dir, query):
+    plan = physical_plan(query(spark, data_dir))
+    assert (plan.count("FileScan parquet [ride_id"), plan.count("FileScan")) == (1, 2)
+    assert [*map(plan.count, ["Exchange hashpartitioning", "BroadcastExchange", "Exchange"])] == [2, 1, 3]
+
+
+@pytest.mark.parametrize("query", [weather.weather_gap_fill, weather.weather_timeline])
+def test_hours_that_are_read_twice_are_unrolled_only_once(spark, data_dir, query):
+    assert "variables" not in physical_plan(query(spark, data_dir))
+
+
+@pytest.mark.parametrize("read", [archives.examine, archives.read_records, archives.read_columns])
+def test_archives_are_decoded_once_and_where_they_are_read(spark, data_dir, without_broadcasts, read):
+    decoded = read(*DataFolder(spark, data_dir).archives())
+    assert moved_columns(decoded) == {"slot"} and physical_plan(decoded).count("MapInArrow") == 1
+
+
+def test_the_bytes_of_archives_are_neither_shuffled_nor_sorted(spark, data_dir, without_broadcasts):
+    moved = moved_columns(rides.archive_load_status(spark, data_dir))
+    assert "archive_name" in moved and "zip_bytes" not in moved
+
+
 def test_copies_of_an_id_collapse_before_the_shuffle_and_times_are_parsed_once(spark, data_dir):
     plan = physical_plan(steps.cleaned_rides(spark, data_dir))
     assert "partial_count" in plan and "Window" not in plan
