@@ -41,7 +41,7 @@ def refresh_raw_layer(
     run_at: datetime,
     publisher: Publisher = DEFAULT_PUBLISHER,
 ) -> DataFrame:
-    """Refresh `raw.rides`, then `raw.weather_hourly`, and return one row that describes each table.
+    """Refresh `raw_data.rides`, then `raw_data.weather_hourly`, and return one row that describes each table.
 
     A table is published together with `run_at`, so starting the same run again skips the steps that finished. A
     failed step leaves its table as it was and does not hold up the next; the failures are raised at the end.
@@ -55,7 +55,7 @@ def refresh_raw_layer(
         try:
             described.append(_run(number, step, warehouse, run_at))
         except Exception as failure:
-            log.exception("step %d failed; raw.%s is left as it was", number, step.table_name)
+            log.exception("step %d failed; raw_data.%s is left as it was", number, step.table_name)
             failures.append(failure)
     if failures:
         raise ExceptionGroup(f"the daily refresh of {run_at} failed", failures)
@@ -63,7 +63,7 @@ def refresh_raw_layer(
 
 
 def _run(number: int, step: _Step, warehouse: Warehouse, run_at: datetime) -> DataFrame:
-    table = warehouse.table("raw", step.table_name)
+    table = warehouse.table("raw_data", step.table_name)
     report = LoadReport(**table.note("report")) if has_seen_run(table, run_at) else step.load(table, **run_note(run_at))
     return table.read(or_empty=step.schema).agg(
         F.lit(number).alias("step"),

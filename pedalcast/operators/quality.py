@@ -16,9 +16,11 @@ class CheckFailed(ValueError):
 
 def not_null_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per checked column, from a single pass: `n_rows`, the `failures` among them and whether it `passed`."""
-    counts = rows.agg(F.count("*").alias("n_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in columns))
-    return counts.unpivot("n_rows", list(columns), "column_name", "failures").select(
-        "column_name", "n_rows", "failures", (F.col("failures") == 0).alias("passed")
+    nulls = F.map_from_arrays(F.lit(list(columns)), F.array(*(F.count_if(F.isnull(f"`{name}`")) for name in columns)))
+    return (
+        rows.agg(F.count("*").alias("n_rows"), nulls.alias("nulls"))
+        .select("n_rows", F.explode("nulls").alias("column_name", "failures"))
+        .select("column_name", "n_rows", "failures", (F.col("failures") == 0).alias("passed"))
     )
 
 

@@ -37,15 +37,15 @@ class DataFolder:
 
     def archives(self) -> tuple[DataFrame, DataFrame]:
         """The manifest of the places' archives, and the archives that have landed."""
-        return month_manifest(self.table("places")), self.landing("ride_archives").read_packed(schemas.ARCHIVES)
+        return month_manifest(self.table("places")), self.landing("ride_archives").read(schemas.ARCHIVES)
 
     def payloads(self) -> DataFrame:
         """The weather archive's responses."""
-        return self.landing("hourly_payloads").read_packed(schemas.HOURLY_PAYLOADS)
+        return self.landing("hourly_payloads").read(schemas.HOURLY_PAYLOADS)
 
     def polls(self) -> DataFrame:
         """The polls of the live weather feed."""
-        return self.landing("weather_polls").read_packed(schemas.POLLS)
+        return self.landing("weather_polls").read(schemas.POLLS)
 
     def rides(self) -> DataFrame:
         """The cleaned rides of the raw extract."""

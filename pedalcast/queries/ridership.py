@@ -13,7 +13,7 @@ from pedalcast.queries.inputs import DataFolder, fresh_warehouse
 def ride_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rides by rider and bike type and their average duration, built from the raw layer and checked."""
     warehouse = fresh_warehouse(spark)
-    transform_rides(DataFolder(spark, data_dir).table("rides_raw"), warehouse.table("raw", "rides"))
+    transform_rides(DataFolder(spark, data_dir).table("rides_raw"), warehouse.table("raw_data", "rides"))
     summary = analytics.build_monthly_summary(warehouse)
     analytics.report_checks(analytics.not_null_checks({"ride_monthly_summary": summary}))
     return ridership.in_period_order(summary)

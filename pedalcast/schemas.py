@@ -33,11 +33,12 @@ RIDE_SOURCE = _columns(
     end_lng=_DOUBLE,
     member_casual=_TEXT,
 )
-RIDE_EXTRACT = _joined(RIDE_SOURCE, _columns(place_id=_LONG, file_month=_INT))
+_ORIGIN = _columns(place_id=_LONG, file_month=_INT)
+RIDE_EXTRACT = _joined(RIDE_SOURCE, _ORIGIN)
+TYPED_RIDE_SOURCE = _joined(RIDE_SOURCE, _columns(started_at=_TIME, ended_at=_TIME))
+DELIVERED_RIDES = _joined(TYPED_RIDE_SOURCE, _ORIGIN)
 RIDES = _joined(
-    RIDE_SOURCE,
-    _columns(started_at=_TIME, ended_at=_TIME),
-    _columns(start_year=_INT, start_month=_INT, start_day=_INT, duration=_DOUBLE, place_id=_LONG),
+    TYPED_RIDE_SOURCE, _columns(start_year=_INT, start_month=_INT, start_day=_INT, duration=_DOUBLE, place_id=_LONG)
 )
 ARCHIVES = _columns(archive_name=_TEXT, zip_bytes=T.BinaryType())
 
@@ -58,6 +59,7 @@ HOURLY_PAYLOADS = _columns(
     variables=T.ArrayType(T.ArrayType(_DOUBLE)),
 )
 POLLS = _columns(poll_seq=_LONG, place_id=_LONG, polled_at=_TIME, body=_TEXT)
+DOCUMENTS = _columns(body=_TEXT)
 WEATHER = _joined(
     _columns(place_id=_LONG, date=_TIME),
     _columns(**dict.fromkeys(MEASURES, _DOUBLE)),
@@ -67,7 +69,15 @@ HOURLY_WEATHER = _joined(WEATHER, _columns(day_temp_max=_DOUBLE, day_temp_min=_D
 MERGED_HOURLY_WEATHER = _joined(HOURLY_WEATHER, _columns(payload_id=_LONG))
 OBSERVATIONS = _joined(_columns(poll_seq=_LONG), WEATHER)
 LOADED_HOURLY_WEATHER = _joined(HOURLY_WEATHER, _columns(run_at=_TIME))
-OBSERVATION_VERSIONS = _joined(OBSERVATIONS, _columns(valid_from=_TIME, valid_to=_TIME))
+WEATHER_COMFORT = _joined(OBSERVATIONS, _columns(comfort_index=_INT))
+LOCATED_OBSERVATIONS = _joined(
+    _columns(place_id=_LONG, location_name=_TEXT, latitude=_DOUBLE, longitude=_DOUBLE, tz_id=_TEXT),
+    _columns(fetched_utc=_TIME, observed_utc=_TIME, date=_TIME, **dict.fromkeys(MEASURES, _DOUBLE)),
+)
+
+# Histories. A stored version also has a digest that identifies it, and the time at which it was last written.
+_VALIDITY, _BOOKKEEPING = _columns(valid_from=_TIME, valid_to=_TIME), _columns(version_id=_TEXT, updated_at=_TIME)
+OBSERVATION_VERSIONS = _joined(OBSERVATIONS, _VALIDITY)
 
 # The tables of a data folder, each stored as <name>.parquet.
 DATA_FOLDER = {
@@ -98,7 +108,9 @@ _MONTHLY_MEASURES = _joined(
     _RIDER_COUNTS,
     _columns(electric_bike_rides=_LONG, docked_bike_rides=_LONG, classic_bike_rides=_LONG, average_duration=_DOUBLE),
 )
-PLACE_MONTHLY_SUMMARY = _joined(_columns(place_id=_LONG, year=_INT, month=_INT), _MONTHLY_MEASURES)
+MONTHLY_SUMMARY = _joined(_columns(year=_INT, month=_INT), _MONTHLY_MEASURES)
+PLACE_MONTHLY_SUMMARY = _joined(_columns(place_id=_LONG), MONTHLY_SUMMARY)
+NOWCASTS = _columns(poll_seq=_LONG, place_id=_LONG, weather_hour=_TIME, predicted_rides=_DOUBLE)
 DAILY_RIDES_BY_COMFORT = _joined(_columns(place_id=_LONG, ride_day=T.DateType(), comfort_index=_INT), _RIDER_COUNTS)
 OBSERVATION_ROLLUP = _columns(
     place_id=_LONG,
@@ -128,6 +140,20 @@ REFRESH_LOG = _columns(
     current_versions=_LONG,
     open_versions=_LONG,
 )
+CATALOG = _columns(
+    layer=_TEXT, table_name=_TEXT, column_name=_TEXT, column_position=_INT, data_type=_TEXT, n_rows=_LONG, n_nulls=_LONG
+)
 RESTATEMENTS = _joined(
     _columns(run_at=_TIME, year=_INT, month=_INT, change=_TEXT), _MONTHLY_MEASURES, _columns(total_delta=_LONG)
 )
+
+# The standard tables of a warehouse, by layer and name.
+WAREHOUSE = {
+    "raw_data": {"rides": RIDES, "weather_hourly": HOURLY_WEATHER, "weather_current": OBSERVATIONS},
+    "analytics": {"ride_monthly_summary": MONTHLY_SUMMARY, "weather_comfort": WEATHER_COMFORT},
+    "snapshots": {
+        "rides_history": _joined(RIDES, _VALIDITY, _BOOKKEEPING),
+        "weather_hourly_history": _joined(HOURLY_WEATHER, _VALIDITY, _BOOKKEEPING),
+        "weather_current_history": _joined(OBSERVATION_VERSIONS, _BOOKKEEPING),
+    },
+}

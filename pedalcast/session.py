@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Archives, documents and arrays take far longer to unpack than to read, so even a small split is worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Runs and micro-batches repeat the same plans, which need more than the 100 generated classes kept by default.

@@ -16,6 +16,10 @@ class Folder:
         self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location = location
 
+    def qualified(self) -> str:
+        """The folder's absolute location, with its scheme."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._file_system.exists(self._path_class(self._path, name))

@@ -44,6 +44,7 @@ _CSV_WRITE = {**_CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 PARQUET = FileFormat("parquet")
 JSON_LINES = FileFormat("json", {"mode": "FAILFAST"}, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+WHOLE_TEXTS = FileFormat("text", {"wholetext": "true", "recursiveFileLookup": "true"})
 ZIP_FILES = FileFormat("binaryFile", {"pathGlobFilter": "*.zip"})
 
 # A header that differs from the declared schema fails the read, so columns cannot be swapped unnoticed.

@@ -9,9 +9,6 @@ from pyspark.sql.types import StructType
 
 from pedalcast.sources.formats import FileFormat
 
-_TRIVIAL_BYTES = 512 * 1024
-_AMPLE_BYTES_PER_CORE = 32 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -29,16 +26,6 @@ class Landing:
         """Everything that has landed."""
         return self.file_format.read(self.spark, self.folder, schema)
 
-    def read_packed(self, schema: StructType) -> DataFrame:
-        """`read` for rows that take far longer to unpack than to move: archives, documents and long arrays.
-
-        Spark gives a task to every few megabytes, so a small input of this kind would keep one core busy and the rest
-        idle. Such an input is dealt out to all cores first. A large one is left as it is split.
-        """
-        rows, cores = self.read(schema), self.spark.sparkContext.defaultParallelism
-        n_bytes = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-        return rows.repartition(cores) if _TRIVIAL_BYTES < n_bytes < cores * _AMPLE_BYTES_PER_CORE else rows
-
     def stream(self, schema: StructType) -> DataFrame:
         """What has landed and what will, oldest files first."""
         limit = {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}

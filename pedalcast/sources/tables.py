@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -25,6 +25,10 @@ _WHOLE = "whole"
 _PART_COLUMN = "part"
 
 
+class SchemaMismatch(ValueError):
+    """Rows do not have the columns of the table that they were meant for."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table: its schema, the folder of each named part, and the writers' notes."""
@@ -41,11 +45,16 @@ class Version:
 
 @dataclass(frozen=True)
 class Table:
-    """A published table at a location on any file system that Spark can reach."""
+    """A published table at a location on any file system that Spark can reach.
+
+    Rows must have just the columns and types of the declared `schema`, in any order. Without one, the schema that was
+    published first holds. The only way to change it is to replace the whole table under a new declaration.
+    """
 
     spark: SparkSession
     location: str
     file_format: FileFormat = PARQUET
+    schema: StructType | None = None
 
     def version(self) -> Version:
         """The current version; its number is 0 if nothing has been published."""
@@ -84,16 +93,19 @@ class Table:
     def draft(self, rows: DataFrame) -> Draft:
         """Write a replacement for the whole table."""
         base = self.version()
+        rows = self._fitted(rows, self.schema or base.schema)
         return Draft(self, base.followed_by(rows.schema, {_WHOLE: self._write(rows)}))
 
     def draft_part(self, name: str, rows: DataFrame) -> Draft:
         """Write rows to add as a named part. It replaces a part of that name, so a repeated append doubles nothing."""
         base = self.version()
+        rows = self._fitted(rows, self.schema, base.schema)
         return Draft(self, base.followed_by(rows.schema, {**base.parts, name: self._write(rows)}))
 
     def draft_parts(self, replaced: Collection[str], rows: DataFrame, part: Column) -> Draft:
         """Write rows to take the place of some parts, each in the part that `part` names. Other parts stay."""
         base = self.version()
+        rows = self._fitted(rows, self.schema, base.schema)
         path = self._write(rows.withColumn(_PART_COLUMN, part), _PART_COLUMN)
         prefix = f"{_PART_COLUMN}="
         folders = [name for name in self._folder(path).names() if name.startswith(prefix)]
@@ -103,35 +115,37 @@ class Table:
             raise ValueError(f"rows belong to parts that are not being replaced: {clashes}")
         return Draft(self, base.followed_by(rows.schema, kept | written))
 
-    def compact(self, prefix: str = "") -> None:
-        """Merge the appended parts whose names start with `prefix` into one, between runs of the table's writer."""
-        base = self.version()
-        merged = self._write(self._rows(base, {name for name in base.parts if name.startswith(prefix)}))
-        kept = {name: folder for name, folder in base.parts.items() if not name.startswith(prefix)}
-        Draft(self, base.followed_by(base.schema, {**kept, f"{prefix}compacted": merged})).publish()
-
     def companion(self, name: str) -> Table:
         """A Parquet table kept with this one, such as a report about its load or the state of its stream."""
         return Table(self.spark, f"{self.location}/companions/{name}")
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the current version does not use, for a retention job to expire."""
-        in_use = {path.split("/")[1] for path in self.version().parts.values()}
-        return [f"{self.location}/data/{name}" for name in self._folder("data").names() if name not in in_use]
+    def _fitted(self, rows: DataFrame, *schemas: StructType | None) -> DataFrame:
+        given = {f"{name} {kind}" for name, kind in rows.dtypes}
+        for schema in filter(None, schemas):
+            wanted = {f"{column.name} {column.dataType.simpleString()}" for column in schema}
+            if given != wanted:
+                raise SchemaMismatch(f"{self.location} needs {sorted(wanted - given)}, not {sorted(given - wanted)}")
+            if rows.columns != schema.names:
+                rows = rows.select(*(f"`{name}`" for name in schema.names))
+        return rows
 
     def _folder(self, path: str) -> Folder:
         return Folder(self.spark, f"{self.location}/{path}")
 
     def _write(self, rows: DataFrame, *partition_columns: str) -> str:
         path = f"data/{uuid.uuid4().hex}"
-        self.file_format.writer(rows).partitionBy(list(partition_columns)).save(f"{self.location}/{path}")
+        self._save(rows, path, partition_columns)
         return path
 
+    def _save(self, rows: DataFrame, path: str, partition_columns: Sequence[str]) -> None:
+        self.file_format.writer(rows).partitionBy(list(partition_columns)).save(f"{self.location}/{path}")
+
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.file_format.read(self.spark, [f"{self.location}/{path}" for path in paths], schema)
+
     def _rows(self, version: Version, parts: Collection[str] | None = None) -> DataFrame:
-        paths = [f"{self.location}/{path}" for name, path in version.parts.items() if parts is None or name in parts]
-        if not paths:
-            return no_rows(self.spark, version.schema)
-        return self.file_format.read(self.spark, paths, version.schema)
+        paths = [path for name, path in version.parts.items() if parts is None or name in parts]
+        return self._load(paths, version.schema) if paths else no_rows(self.spark, version.schema)
 
     def _publish(self, version: Version, notes: dict[str, Any]) -> None:
         stored = {"schema": version.schema.jsonValue(), "parts": version.parts, "notes": version.notes | notes}

@@ -1,33 +1,52 @@
-"""Named tables, grouped in layers under one root folder."""
+"""Named tables, grouped in layers under one root folder. That folder is all that a later session needs to know."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalcast import schemas
+from pedalcast.sources.folders import Folder
 from pedalcast.sources.tables import Table
 
-Layer = Literal["raw", "analytics", "history"]
+Layer = Literal["raw_data", "analytics", "snapshots"]
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """`raw` holds the cleaned feeds, `analytics` what is derived from them and `history` their past versions."""
+    """`raw_data` holds the cleaned feeds, `analytics` what is derived from them and `snapshots` their past versions."""
 
     spark: SparkSession
     root: str
 
     def table(self, layer: Layer, name: str) -> Table:
-        """The table of that name, whether or not it has been published yet."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        """The table of that name, published or not. The standard ones are declared in `schemas.WAREHOUSE`."""
+        return Table(self.spark, f"{self.root}/{layer}/{name}", schema=schemas.WAREHOUSE[layer].get(name))
 
     def store(self, layer: Layer, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and offer its new rows to SQL as `<layer>_<name>`."""
-        table = self.table(layer, name)
-        table.replace(rows)
-        return offer_view(table.read(), f"{layer}_{name}")
+        """Replace a table and offer its new rows to SQL."""
+        draft = self.table(layer, name).draft(rows)
+        draft.publish()
+        return offer_view(draft.read(), view_name(layer, name))
+
+    def offer_tables(self) -> list[tuple[Layer, str]]:
+        """Offer every published table, as it now stands, to the session's SQL. Returns their layers and names."""
+        published = [
+            (layer, name)
+            for layer in get_args(Layer)
+            for name in Folder(self.spark, f"{self.root}/{layer}").names()
+            if self.table(layer, name).exists()
+        ]
+        for named in published:
+            offer_view(self.table(*named).read(), view_name(*named))
+        return published
+
+
+def view_name(layer: Layer, name: str) -> str:
+    """What SQL calls a table of the warehouse."""
+    return f"`{layer}_{name}`"
 
 
 def offer_view(rows: DataFrame, name: str) -> DataFrame:

@@ -1,15 +1,19 @@
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pedalcast import workspace
+from pedalcast.sources.bucketed import BucketedTable
 from pedalcast.sources.formats import CSV, GZIP_CSV, JSON_LINES, PARQUET
-from pedalcast.sources.landing import Landing
 from pedalcast.sources.loose_csv import read_inferring_types
-from pedalcast.sources.tables import Table
-from tests.builders import at, frame
+from pedalcast.sources.tables import SchemaMismatch, Table
+from pedalcast.sources.warehouse import Warehouse
+from tests.builders import at, cleaned, frame, raw_ride
 from tests.compare import rows_of
 
 
@@ -43,8 +47,6 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced_from_itself(spar
     earlier = table.read()
     table.replace(earlier.select((F.col("id") + 10).alias("id")))
     assert (ids(earlier), ids(table.read())) == ([0, 1], [10, 11])
-    (superseded,) = table.superseded_folders()
-    assert ids(spark.read.parquet(superseded)) == [0, 1]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, table):
@@ -61,12 +63,34 @@ def test_appending_a_part_twice_doubles_nothing(spark, table):
     assert (ids(table.read()), ids(table.read(["b"]))) == ([0, 1, 5, 6], [5, 6])
 
 
-def test_compacting_keeps_the_rows_the_notes_and_the_other_parts(spark, table):
-    for number, name in enumerate(["open", "closed-1", "closed-2", "closed-3"]):
-        table.draft_part(name, spark.range(number, number + 1)).publish(last=name)
-    table.compact("closed-")
-    assert (table.version().number, sorted(table.version().parts)) == (5, ["closed-compacted", "open"])
-    assert (ids(table.read()), table.note("last")) == ([0, 1, 2, 3], "closed-3")
+@pytest.mark.parametrize("columns", [["id"], ["id", "1 AS name"], ["id", "'a' AS name", "1 AS more"]], ids=str)
+def test_a_missing_mistyped_or_unknown_column_is_refused_and_the_rows_stay(spark, table, columns):
+    declared = replace(table, schema=StructType.fromDDL("id BIGINT, name STRING"))
+    misfit = spark.range(5).selectExpr(columns)
+    with pytest.raises(SchemaMismatch):
+        declared.replace(misfit)
+    declared.replace(spark.range(2).selectExpr("'a' AS name", "id"))
+    for write in (table.replace, partial(table.draft_part, "more"), partial(table.draft_parts, [], part=F.lit("more"))):
+        with pytest.raises(SchemaMismatch):
+            write(misfit)
+    assert rows_of(table.read()) == [(0, "a"), (1, "a")]
+
+
+def test_a_new_declaration_applies_to_a_whole_table_but_not_to_a_part(spark, table):
+    table.replace(spark.range(2))
+    texts = spark.range(1).selectExpr("string(id) AS id")
+    with pytest.raises(SchemaMismatch):
+        replace(table, schema=texts.schema).draft_part("more", texts)
+    replace(table, schema=texts.schema).replace(texts)
+    assert rows_of(table.read()) == [("0",)]
+
+
+def test_a_bucketed_table_keeps_its_parts_and_leaves_nothing_in_the_catalog(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "it's here"), key="id", n_buckets=3)
+    for name, first in [("a", 0), ("b", 5), ("b", 10)]:
+        table.draft_part(name, spark.range(first, first + 3)).publish()
+    assert ids(table.read().join(spark.range(1, 12).hint("shuffle_hash"), "id")) == [1, 2, 10, 11]
+    assert ids(table.read(["a"])) == [0, 1, 2] and all(entry.isTemporary for entry in spark.catalog.listTables())
 
 
 def test_only_the_named_parts_are_rewritten(spark, table):
@@ -126,21 +150,19 @@ def test_types_are_inferred_in_spite_of_markers(spark, tmp_path):
     assert rows_of(rows) == [(None, 2.5, "x", None), (1, 2.0, "3", None)]
 
 
-@pytest.mark.parametrize(
-    ("n_rows", "ample", "dealt_out"), [(10, 2**25, False), (2**17, 2**25, True), (2**17, 1, False)]
-)
-def test_only_an_input_too_small_for_all_cores_is_dealt_out(spark, tmp_path, monkeypatch, n_rows, ample, dealt_out):
-    monkeypatch.setattr("pedalcast.sources.landing._AMPLE_BYTES_PER_CORE", ample)
-    written, landing = spark.range(n_rows).select(F.xxhash64("id").alias("id")), Landing(spark, str(tmp_path), PARQUET)
-    landing.land(written)
-    rows = landing.read_packed(written.schema)
-    assert rows.sameSemantics(landing.read(written.schema)) != dealt_out
-    assert rows.count() == n_rows
-
-
 def test_stored_tables_can_be_read_by_name(spark, warehouse):
-    warehouse.store("raw", "numbers", spark.range(3))
-    assert ids(spark.sql("SELECT * FROM raw_numbers")) == ids(warehouse.table("raw", "numbers").read()) == [0, 1, 2]
+    warehouse.store("raw_data", "numbers", spark.range(3))
+    by_name = spark.sql("SELECT * FROM raw_data_numbers")
+    assert ids(by_name) == ids(warehouse.table("raw_data", "numbers").read()) == [0, 1, 2]
+
+
+def test_a_new_session_finds_the_published_tables_and_no_others(spark, warehouse):
+    warehouse.table("raw_data", "rides").replace(cleaned(spark, [raw_ride("published")]))
+    warehouse.table("raw_data", "rides").draft(cleaned(spark, [raw_ride("unfinished")]))
+    warehouse.table("analytics", "unfinished").draft(spark.range(1))
+    session = spark.newSession()
+    assert Warehouse(session, warehouse.root).offer_tables() == [("raw_data", "rides")]
+    assert rows_of(session.sql("SELECT ride_id FROM raw_data_rides")) == [("published",)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
