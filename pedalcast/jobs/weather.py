@@ -19,7 +19,7 @@ from pedalcast.jobs.runs import has_seen_run, run_note
 from pedalcast.operators.history import extract_of, run_times
 from pedalcast.operators.joins import lookup
 from pedalcast.operators.merge import upsert
-from pedalcast.plans import hourly, polls
+from pedalcast.plans import hourly, located, polls
 from pedalcast.sources.landing import Landing
 from pedalcast.sources.tables import Table
 from pedalcast.workspace import cached, materialize, run_together
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 def ingest_hourly_weather(landing: Landing, target: Table, **notes: Any) -> LoadReport:
     """Replace the hourly table by the complete hours of all landed responses."""
-    payloads = landing.read_packed(schemas.HOURLY_PAYLOADS)
+    payloads = landing.read(schemas.HOURLY_PAYLOADS)
     report, draft = run_together(
         target.spark,
         lambda: report_invalid_payloads(payloads, target),
@@ -75,10 +75,23 @@ def refresh_places(fetches: DataFrame, target: Table) -> None:
 
 def ingest_observations(landing: Landing, target: Table) -> None:
     """Replace `target` by one row for each usable landed poll."""
-    with parsed_polls(landing.read_packed(schemas.POLLS), target) as parsed:
+    with parsed_polls(landing.read(schemas.POLLS), target) as parsed:
         target.replace(polls.accepted(parsed).drop("polled_at"))
 
 
+def ingest_documents(landing: Landing, places: DataFrame, target: Table) -> LoadReport:
+    """Replace `target` by one row for each usable document of the weather service, with the place that it is for.
+
+    The others are listed in the companion `rejected_documents`, with their file and the reason.
+    """
+    documents = landing.read(schemas.DOCUMENTS).select("body", "_metadata.file_path")
+    with cached(located.parse(documents)) as parsed:
+        rejected = target.companion("rejected_documents")
+        seen = report_faults(parsed.select("file_path", "body", "reason"), "reason", polls.REJECT_REASONS, rejected)
+        target.replace(located.with_place(located.observations(parsed), places))
+    return LoadReport(seen["sound"], seen["faulty"])
+
+
 def create_current_weather(stored: DataFrame, target: Table) -> None:
     """Create the current-weather table from the rows that earlier loads left. An existing table is kept."""
     if not target.exists():
@@ -87,7 +100,7 @@ def create_current_weather(stored: DataFrame, target: Table) -> None:
 
 def merge_observations(landing: Landing, target: Table) -> None:
     """Merge the landed polls into the current-weather table by place and date, in their order of arrival."""
-    with parsed_polls(landing.read_packed(schemas.POLLS), target) as parsed:
+    with parsed_polls(landing.read(schemas.POLLS), target) as parsed:
         stored = target.read(or_empty=schemas.WEATHER)
         target.replace(upsert(stored, polls.accepted(parsed), ["place_id", "date"], "poll_seq"))
 

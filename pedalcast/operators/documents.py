@@ -25,3 +25,18 @@ def with_json_object(rows: DataFrame, name: str, text: Column, members: str) ->
 def holds_number_or_null(member: Column) -> Column:
     """Whether a member parsed as VARIANT is a JSON number or a JSON null. A text that looks like one is neither."""
     return F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)")
+
+
+def as_text(member: Column) -> Column:
+    """A member parsed as VARIANT if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
+
+
+def as_number(member: Column) -> Column:
+    """A member parsed as VARIANT if it is a JSON number, else null."""
+    return F.when(holds_number_or_null(member), member.try_cast("double"))
+
+
+def as_integer(member: Column) -> Column:
+    """A member parsed as VARIANT if it is a JSON number without fraction or exponent, else null."""
+    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("long"))

@@ -9,7 +9,7 @@ from pedalcast import schemas
 from pedalcast.jobs.rides import load_rides, transform_rides
 from pedalcast.operators.columns import named
 from pedalcast.operators.history import extract_of, run_times
-from pedalcast.plans import archives, hourly, polls, ridership
+from pedalcast.plans import archives, hourly, located, polls, ridership
 from pedalcast.queries.inputs import DataFolder, fresh_landing, fresh_table, fresh_warehouse
 from pedalcast.queries.rides import rides_within_duration_limit
 from pedalcast.sources.formats import CSV, GZIP_CSV, JSON_LINES
@@ -64,11 +64,16 @@ def polls_through_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.observations(landing.read(schemas.POLLS))
 
 
+def document_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location and the current conditions of each usable document, read from the document alone."""
+    return located.observations(located.parse(DataFolder(spark, data_dir).polls().select("body")))
+
+
 def stored_weather_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current weather, put into the raw layer and read by its SQL name."""
     stored = polls.stored_weather(DataFolder(spark, data_dir).table("weather_stored"))
-    fresh_warehouse(spark).store("raw", "weather_current", stored)
-    return spark.table("raw_weather_current")
+    fresh_warehouse(spark).store("raw_data", "weather_stored", stored)
+    return spark.table("raw_data_weather_stored")
 
 
 def summary_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

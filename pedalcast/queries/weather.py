@@ -52,6 +52,13 @@ def weather_current_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def weather_documents_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polled documents read on their own, each matched to a place by the position that it reports."""
+    data, target = DataFolder(spark, data_dir), fresh_table(spark, "weather_documents")
+    jobs.ingest_documents(data.landing("weather_polls"), data.table("places"), target)
+    return target.read()
+
+
 def weather_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current-weather table after merging all polls into it by place and date."""
     data, target = DataFolder(spark, data_dir), fresh_table(spark, "weather_current")
@@ -63,7 +70,7 @@ def weather_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with its comfort index, built from the raw layer into the analytics layer."""
     data, warehouse = DataFolder(spark, data_dir), fresh_warehouse(spark)
-    jobs.ingest_observations(data.landing("weather_polls"), warehouse.table("raw", "weather_current"))
+    jobs.ingest_observations(data.landing("weather_polls"), warehouse.table("raw_data", "weather_current"))
     return build_comfort(warehouse)
 
 
