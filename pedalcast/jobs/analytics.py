@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pedalcast import schemas
 from pedalcast.functions.times import time_literal
-from pedalcast.jobs.history import advance_history, version_counts
+from pedalcast.jobs.history import prepare_history, version_counts
 from pedalcast.jobs.runs import has_seen_run, run_name, run_note
 from pedalcast.operators.columns import literal_row, union_by_name
 from pedalcast.operators.quality import not_null_report
@@ -26,23 +26,35 @@ log = logging.getLogger(__name__)
 # The columns of the analytics tables that must never be null.
 NOT_NULL = {"ride_monthly_summary": ("year", "month"), "weather_comfort": ("date", "comfort_index")}
 
-# The raw tables that have a history of the same name.
+# The raw tables that have a history, `<name>_history`.
 HISTORIES = {"rides": histories.RIDES, "weather_hourly": histories.WEATHER, "weather_current": histories.WEATHER}
 
 
-def refresh_analytics(warehouse: Warehouse, run_at: datetime) -> bool:
+def refresh_analytics(warehouse: Warehouse, run_at: datetime, recorded: Collection[str] = tuple(HISTORIES)) -> bool:
     """Run one refresh, add a row about it to `analytics.refresh_log`, and return whether the checks passed.
 
-    Each history remembers the last run it took in, so a refresh that was stopped can simply be run again.
+    Each raw table is read at one version, so the `recorded` histories take in just the rows that were checked, whatever
+    a stream publishes meanwhile. None of them is published before all are written and sound. A refresh that was stopped
+    can be run again, and repeating a finished one changes nothing.
     """
-    spark = warehouse.spark
-    summary, comfort = run_together(spark, partial(build_monthly_summary, warehouse), partial(build_comfort, warehouse))
-    checks = not_null_checks({"ride_monthly_summary": summary, "weather_comfort": comfort})
-    n_rows, failures = report_checks(checks)
-    if not failures:
-        run_together(spark, *(partial(record_history, warehouse, name, run_at) for name in HISTORIES))
-
-    versions = {name: version_counts(warehouse.table("history", name)) for name in HISTORIES}
+    spark, refresh_log = warehouse.spark, warehouse.table("analytics", "refresh_log")
+    if run_name(run_at) in refresh_log.version().parts:
+        return refresh_log.read([run_name(run_at)]).first().passed
+
+    sources = {name: warehouse.table("raw_data", name).read() for name in {"rides", "weather_current", *recorded}}
+    targets = {name: warehouse.table("snapshots", f"{name}_history") for name in HISTORIES}
+    summary, comfort = run_together(
+        spark,
+        partial(build_monthly_summary, warehouse, sources["rides"]),
+        partial(build_comfort, warehouse, sources["weather_current"]),
+    )
+    n_rows, failures = report_checks(not_null_checks({"ride_monthly_summary": summary, "weather_comfort": comfort}))
+    if recorded and not failures:
+        steps = (partial(prepare_history, targets[name], sources[name], HISTORIES[name], run_at) for name in recorded)
+        for publish in run_together(spark, *steps):
+            publish()
+
+    versions = {name: version_counts(target) for name, target in targets.items()}
     entry = literal_row(
         spark,
         schemas.REFRESH_LOG,
@@ -57,25 +69,20 @@ def refresh_analytics(warehouse: Warehouse, run_at: datetime) -> bool:
         current_versions=versions["weather_current"][0],
         open_versions=sum(n_open for _, n_open in versions.values()),
     )
-    warehouse.table("analytics", "refresh_log").draft_part(run_name(run_at), entry).publish()
+    refresh_log.draft_part(run_name(run_at), entry).publish()
     return not failures
 
 
-def build_monthly_summary(warehouse: Warehouse) -> DataFrame:
-    """Rebuild `analytics.ride_monthly_summary` from `raw.rides`."""
-    summary = ridership.monthly_summary(warehouse.table("raw", "rides").read())
-    return warehouse.store("analytics", "ride_monthly_summary", summary)
-
-
-def build_comfort(warehouse: Warehouse) -> DataFrame:
-    """Rebuild `analytics.weather_comfort` from `raw.weather_current`."""
-    comfort = polls.with_comfort(warehouse.table("raw", "weather_current").read())
-    return warehouse.store("analytics", "weather_comfort", comfort)
+def build_monthly_summary(warehouse: Warehouse, rides: DataFrame | None = None) -> DataFrame:
+    """Rebuild `analytics.ride_monthly_summary` from a version of `raw_data.rides`, by default the current one."""
+    rides = warehouse.table("raw_data", "rides").read() if rides is None else rides
+    return warehouse.store("analytics", "ride_monthly_summary", ridership.monthly_summary(rides))
 
 
-def record_history(warehouse: Warehouse, name: str, run_at: datetime) -> None:
-    """Advance the history of one raw table to what that table now holds."""
-    advance_history(warehouse.table("history", name), warehouse.table("raw", name).read(), HISTORIES[name], run_at)
+def build_comfort(warehouse: Warehouse, weather: DataFrame | None = None) -> DataFrame:
+    """Rebuild `analytics.weather_comfort` from a version of `raw_data.weather_current`, by default the current one."""
+    weather = warehouse.table("raw_data", "weather_current").read() if weather is None else weather
+    return warehouse.store("analytics", "weather_comfort", polls.with_comfort(weather))
 
 
 def not_null_checks(tables: Mapping[str, DataFrame]) -> DataFrame:

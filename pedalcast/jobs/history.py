@@ -6,8 +6,9 @@ only what is open, however long the history has grown.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -29,20 +30,32 @@ def advance_history(
     target: Table, extract: DataFrame, tracking: history.Tracking, run_at: datetime, close_missing: bool = True
 ) -> None:
     """Record one run's extract in a history table. An extract with repeated or null keys is refused."""
+    prepare_history(target, extract, tracking, run_at, close_missing)()
+
+
+def prepare_history(
+    target: Table, extract: DataFrame, tracking: history.Tracking, run_at: datetime, close_missing: bool = True
+) -> Callable[[], None]:
+    """Write and check what `advance_history` would record. Nothing shows until the returned function is called."""
     if has_seen_run(target, run_at):
-        return
+        return lambda: None
     open_versions = target.read([OPEN], or_empty=history.versions_schema(extract))
     versions = history.advance(open_versions, extract, tracking, run_at, close_missing)
     draft, counts = draft_versions(target, versions, tracking.keys, run_name(run_at))
     require_primary_key(draft.read([OPEN]), tracking.keys)
-    draft.publish(**counts, **run_note(run_at))
+    return partial(draft.publish, **counts, **run_note(run_at))
+
+
+def replace_history(target: Table, versions: DataFrame, identity: Sequence[str]) -> None:
+    """Replace a whole history by versions that were derived in one go."""
+    draft, counts = draft_versions(target, versions, identity, "rebuilt", from_scratch=True)
+    draft.publish(**counts)
 
 
 def rebuild_current_weather_history(landing: Landing, target: Table) -> None:
     """Replace the history of current weather by a replay of all landed polls."""
-    observed = materialize(polls.accepted(polls.parse(landing.read_packed(schemas.POLLS))))
-    draft, counts = draft_versions(target, polls.versions(observed), ["poll_seq"], "rebuilt", from_scratch=True)
-    draft.publish(**counts)
+    observed = materialize(polls.accepted(polls.parse(landing.read(schemas.POLLS))))
+    replace_history(target, polls.versions(observed), ["poll_seq"])
 
 
 def draft_versions(

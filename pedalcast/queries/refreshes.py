@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 from functools import partial
 
@@ -11,11 +12,17 @@ from pyspark.sql import functions as F
 from pedalcast import schemas
 from pedalcast.functions.times import time_literal
 from pedalcast.jobs import analytics
+from pedalcast.jobs.catalog import describe_tables
 from pedalcast.jobs.daily import refresh_raw_layer
+from pedalcast.jobs.history import rebuild_current_weather_history, replace_history
+from pedalcast.jobs.rides import transform_rides
+from pedalcast.jobs.weather import ingest_hourly_weather, ingest_observations
+from pedalcast.operators import history
 from pedalcast.operators.columns import union_by_name
 from pedalcast.operators.history import BOOKKEEPING, extract_of, run_times
 from pedalcast.plans import hourly, polls, ridership, rides
 from pedalcast.queries.inputs import DataFolder, fresh_table, fresh_warehouse
+from pedalcast.sources.warehouse import Warehouse
 from pedalcast.workspace import materialize, run_together
 
 
@@ -34,10 +41,35 @@ def analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily history of current weather, which advances only in the refreshes whose checks pass."""
-    versions = _refresh_every_run(DataFolder(spark, data_dir)).table("history", "weather_current")
+    warehouse = _refresh_every_run(DataFolder(spark, data_dir), ["weather_current"])
+    versions = warehouse.table("snapshots", "weather_current_history")
     return versions.read(or_empty=schemas.OBSERVATION_VERSIONS).drop(*BOOKKEEPING)
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all three layers, and describe their columns as a new session finds them that knows only the folder."""
+    data, warehouse = DataFolder(spark, data_dir), fresh_warehouse(spark)
+    raw, snapshot = partial(warehouse.table, "raw_data"), partial(warehouse.table, "snapshots")
+
+    def rebuild(name: str, reloads: DataFrame, prepare: Callable[..., DataFrame]) -> None:
+        tracking = analytics.HISTORIES[name]
+        versions = history.rebuild(prepare(reloads, within=["run_at"]), tracking, history.schedule_of(reloads))
+        replace_history(snapshot(f"{name}_history"), versions, tracking.keys)
+
+    run_together(
+        spark,
+        partial(transform_rides, data.table("rides_raw"), raw("rides")),
+        partial(ingest_hourly_weather, data.landing("hourly_payloads"), raw("weather_hourly")),
+        partial(ingest_observations, data.landing("weather_polls"), raw("weather_current")),
+        partial(rebuild, "rides", data.table("ride_reloads"), rides.clean),
+        partial(rebuild, "weather_hourly", data.table("hourly_reloads"), hourly.hourly_weather),
+        partial(rebuild_current_weather_history, data.landing("weather_polls"), snapshot("weather_current_history")),
+    )
+    analytics.build_monthly_summary(warehouse)
+    analytics.build_comfort(warehouse)
+    return describe_tables(Warehouse(spark.newSession(), warehouse.root))
+
+
 def ride_summary_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month whose published summary a daily extract changed."""
     extracts, summary = DataFolder(spark, data_dir).table("ride_reloads"), fresh_table(spark, "ride_monthly_summary")
@@ -65,19 +97,22 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.unpivot("flow", ["extracted", "complete", "unique"], "stage", "n_rows")
 
 
-def _refresh_every_run(data: DataFolder) -> Warehouse:
-    """For each daily run, load the raw layer as it then stood and refresh the analytics."""
+def _refresh_every_run(data: DataFolder, recorded: Collection[str] = tuple(analytics.HISTORIES)) -> Warehouse:
+    """Clean all daily runs at once. Then, for each, load the raw layer as it then stood and refresh the analytics."""
     warehouse, extracts, fetches = fresh_warehouse(data.spark), data.table("ride_reloads"), data.table("hourly_reloads")
-    observed = materialize(polls.accepted(polls.parse(data.polls())))
-    cleaned, hours = rides.clean(extracts, within=["run_at"]), hourly.hourly_weather(fetches, within=["run_at"])
+    stacks = {"rides": rides.clean(extracts, within=["run_at"])}
+    if "weather_hourly" in recorded:
+        stacks["weather_hourly"] = hourly.hourly_weather(fetches, within=["run_at"])
+    observed, *by_run = run_together(
+        data.spark,
+        partial(materialize, polls.accepted(polls.parse(data.polls()))),
+        *(partial(history.stored_by_run, stack) for stack in stacks.values()),
+    )
     for run_at in run_times(extracts.select("run_at").union(fetches.select("run_at"))):
         polled = observed.where(F.col("polled_at") <= time_literal(run_at)).drop("polled_at")
-        raw_layer = {
-            "rides": extract_of(cleaned, run_at),
-            "weather_hourly": extract_of(hours, run_at),
-            "weather_current": polls.last_arrivals(polled),
-        }
-        loads = [partial(warehouse.table("raw", name).replace, rows) for name, rows in raw_layer.items()]
+        raw_layer = {name: extract_of(stack, run_at) for name, stack in zip(stacks, by_run, strict=True)}
+        raw_layer["weather_current"] = polls.last_arrivals(polled)
+        loads = [partial(warehouse.table("raw_data", name).replace, rows) for name, rows in raw_layer.items()]
         run_together(data.spark, *loads)
-        analytics.refresh_analytics(warehouse, run_at)
+        analytics.refresh_analytics(warehouse, run_at, recorded)
     return warehouse

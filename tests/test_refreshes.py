@@ -6,9 +6,10 @@ from pedalcast import schemas
 from pedalcast.jobs import analytics
 from pedalcast.jobs.daily import refresh_raw_layer
 from pedalcast.jobs.history import version_counts
+from pedalcast.operators.quality import CheckFailed
 from pedalcast.plans import hourly, polls, ridership
 from pedalcast.queries.inputs import DataFolder
-from pedalcast.queries.refreshes import daily_historical_refresh
+from pedalcast.queries.refreshes import daily_historical_refresh, warehouse_catalog
 from tests.builders import (
     START,
     archive,
@@ -56,10 +57,10 @@ def daily(spark, tmp_path, warehouse):
 
 
 def raw_versions(warehouse):
-    return [warehouse.table("raw", name).version().number for name in ("rides", "weather_hourly")]
+    return [warehouse.table("raw_data", name).version().number for name in ("rides", "weather_hourly")]
 
 
-@pytest.mark.parametrize(("failing", "published"), [("raw/rides", [0, 1]), ("raw/weather_hourly", [1, 0])])
+@pytest.mark.parametrize(("failing", "published"), [("raw_data/rides", [0, 1]), ("raw_data/weather_hourly", [1, 0])])
 def test_a_restarted_daily_refresh_does_only_the_step_that_failed(daily, warehouse, failing, published):
     with stopping_at(failing), pytest.raises(ExceptionGroup) as failure:
         daily(FIRST)
@@ -80,15 +81,16 @@ def test_a_table_that_was_never_published_is_described_as_empty(spark, tmp_path)
 
 def load_raw_layer(warehouse, ride_ids, body):
     spark = warehouse.spark
-    warehouse.table("raw", "rides").replace(cleaned(spark, map(raw_ride, ride_ids)))
-    warehouse.table("raw", "weather_hourly").replace(
+    warehouse.table("raw_data", "rides").replace(cleaned(spark, map(raw_ride, ride_ids)))
+    warehouse.table("raw_data", "weather_hourly").replace(
         hourly.hourly_weather(frame(spark, schemas.HOURLY_PAYLOADS, PAYLOADS))
     )
-    warehouse.table("raw", "weather_current").replace(polls.observations(frame(spark, schemas.POLLS, [poll(1, body)])))
+    current = polls.observations(frame(spark, schemas.POLLS, [poll(1, body)]))
+    warehouse.table("raw_data", "weather_current").replace(current)
 
 
 def history_counts(warehouse):
-    return [version_counts(warehouse.table("history", name)) for name in analytics.HISTORIES]
+    return [version_counts(warehouse.table("snapshots", f"{name}_history")) for name in analytics.HISTORIES]
 
 
 def test_a_failed_check_publishes_the_summaries_but_no_history(warehouse, caplog):
@@ -105,7 +107,7 @@ def test_a_stopped_analytics_refresh_adds_no_version_twice(warehouse):
     load_raw_layer(warehouse, "a", document())
     analytics.refresh_analytics(warehouse, FIRST)
     load_raw_layer(warehouse, "", document("2024-12-05 16:00"))
-    with stopping_at("history/rides"), pytest.raises(Stopped):
+    with stopping_at("rides_history"), pytest.raises(Stopped):
         analytics.refresh_analytics(warehouse, SECOND)
     analytics.refresh_analytics(warehouse, SECOND)
     assert history_counts(warehouse) == [(1, 0), (2, 2), (2, 1)]
@@ -115,6 +117,53 @@ def test_a_stopped_analytics_refresh_adds_no_version_twice(warehouse):
     ]
 
 
+def test_the_histories_take_the_checked_rows_whatever_is_published_after_the_check(spark, warehouse, monkeypatch):
+    def report_then_publish(checks, report=analytics.report_checks):
+        results = report(checks)
+        load_raw_layer(warehouse, "bc", document(None))
+        return results
+
+    load_raw_layer(warehouse, "a", document())
+    monkeypatch.setattr(analytics, "report_checks", report_then_publish)
+    assert analytics.refresh_analytics(warehouse, FIRST)
+    assert rows_of(warehouse.table("snapshots", "rides_history").read(), "ride_id") == [("a",)]
+    weather = warehouse.table("snapshots", "weather_current_history").read()
+    assert rows_of(weather, "date") == [(at("2024-12-05 15:30"),)]
+
+
+def test_no_history_advances_if_one_of_them_is_refused(warehouse):
+    load_raw_layer(warehouse, "a", document())
+    rides = warehouse.table("raw_data", "rides")
+    rides.replace(rides.read().union(rides.read()))
+    with pytest.raises(CheckFailed):
+        analytics.refresh_analytics(warehouse, FIRST)
+    assert history_counts(warehouse) == [(0, 0)] * 3
+
+
+def test_repeating_an_old_run_keeps_its_log_row(warehouse):
+    for ride_ids, run_at in [("a", FIRST), ("bc", SECOND), ("def", FIRST)]:
+        load_raw_layer(warehouse, ride_ids, document())
+        assert analytics.refresh_analytics(warehouse, run_at)
+    logged = warehouse.table("analytics", "refresh_log").read()
+    assert rows_of(logged, "run_at", "total_rides") == [(FIRST, 1), (SECOND, 2)]
+
+
+def test_the_catalog_has_every_declared_column_also_of_empty_tables(spark, tmp_path):
+    tables = {
+        "rides_raw": [raw_ride("a"), raw_ride("b")],
+        "ride_reloads": [raw_ride("a", run_at=FIRST), raw_ride("b", run_at=SECOND)],
+        "weather_polls": [poll(1, document()), poll(2, document(None)), poll(3, None)],
+    }
+    catalog = {row[:3]: row[3:] for row in rows_of(warehouse_catalog(spark, write_folder(tmp_path, **tables)))}
+    assert len(catalog) == 18 + 12 + 11 + 9 + 12 + 20 + 14 + 13
+    assert catalog["raw_data", "rides", "started_at"] == (3, "timestamp_ntz", 2, 0)
+    assert catalog["raw_data", "weather_hourly", "day_temp_min"] == (12, "double", 0, 0)
+    assert catalog["analytics", "ride_monthly_summary", "year"] == (1, "int", 1, 0)
+    assert catalog["analytics", "weather_comfort", "date"] == (3, "timestamp_ntz", 2, 1)
+    assert catalog["snapshots", "rides_history", "valid_to"] == (20, "timestamp_ntz", 2, 1)
+    assert catalog["snapshots", "weather_current_history", "poll_seq"] == (1, "bigint", 1, 0)
+
+
 def test_restatements_survive_a_stop_and_a_repeat(spark, table):
     def rides_in(*months):
         raw = [raw_ride(str(number), at(f"2024-0{month}-01")) for number, month in enumerate(months)]
