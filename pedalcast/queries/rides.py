@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalcast import schemas
+from pedalcast.jobs import bulk_load
 from pedalcast.jobs import rides as jobs
 from pedalcast.operators.columns import preview
 from pedalcast.plans import archives, places, rides
@@ -65,6 +69,16 @@ def rides_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def rides_external_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The publishers' own CSV files, loaded by position and uncleaned. A file with one misfit record is left out."""
+    manifest, landed = DataFolder(spark, data_dir).archives()
+    readable = archives.load_statuses(manifest, landed).where(F.col("status").isin(*archives.READABLE))
+    delivery = readable.select(F.col("archive_name").alias("file_name"), "place_id", "file_month")
+    target = replace(fresh_table(spark, "delivered_rides"), schema=schemas.DELIVERED_RIDES)
+    bulk_load.load_files(landed.toDF("file_name", "content"), schemas.TYPED_RIDE_SOURCE, target, delivery)
+    return target.read(or_empty=schemas.DELIVERED_RIDES)
+
+
 def rides_within_duration_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rides without outliers, offered to other queries as a view of this name."""
     return offer_view(rides.within_duration_limit(DataFolder(spark, data_dir).rides()), "rides_within_duration_limit")
@@ -94,7 +108,7 @@ def ride_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_ride_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's rides were delivered only in later files, and how much later."""
+    """How many of each month's rides were delivered only in later files, and how many a later copy withdrew."""
     return rides.late_filings(DataFolder(spark, data_dir).table("rides_raw"))
 
 
