@@ -116,10 +116,11 @@ def backtest(demand: DataFrame, places: DataFrame, cutoff: datetime) -> holdout.
     """Learn from the hours before `cutoff` and predict the rest. The baseline predicts each place's mean."""
     hours = materialize(with_slot(demand.select("place_id", "date", "temp", "rain", "total_rides"), places))
     earlier, later = holdout.split(hours, "date", cutoff)
-    return holdout.evaluate(
-        "hourly demand",
-        train(earlier).predict(later),
-        ["place_id", "date", "total_rides", "predicted_rides"],
-        squared_error=F.sum((F.col("total_rides") - F.col("predicted_rides")) ** 2),
-        baseline_squared_error=F.sum((F.col("total_rides") - F.col("place_mean")) ** 2),
-    )
+    columns = ["place_id", "date", "total_rides", "predicted_rides"]
+    return holdout.evaluate("hourly demand", train(earlier).predict(later), columns, **squared_errors())
+
+
+def squared_errors() -> dict[str, Column]:
+    """Aggregates: the summed squared errors of the predictions, and of predicting each place's mean."""
+    guesses = {"squared_error": "predicted_rides", "baseline_squared_error": "place_mean"}
+    return {name: F.sum((F.col("total_rides") - F.col(guess)) ** 2) for name, guess in guesses.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pedalcast import schemas
 from pedalcast.functions.times import to_epoch
+from pedalcast.jobs import nowcast
 from pedalcast.operators.history import BOOKKEEPING
 from pedalcast.queries.inputs import DataFolder, fresh_landing, fresh_table, fresh_warehouse
 from pedalcast.sources.formats import JSON_LINES, PARQUET
@@ -20,6 +22,8 @@ from pedalcast.streaming import rides, weather
 from pedalcast.streaming.replay import replay
 from pedalcast.workspace import materialize, scratch_path
 
+NOWCAST_CUTOFF = datetime(2024, 10, 28)
+
 # For each feed, the format in which it lands and a number that gives its order of arrival.
 _FEEDS = {
     "weather_polls": (JSON_LINES, lambda: F.col("poll_seq")),
@@ -47,7 +51,8 @@ def stream_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that the whole live chain leaves: current weather, comfort index, checks and versions."""
     warehouse = fresh_warehouse(spark)
     _replay(DataFolder(spark, data_dir), "weather_polls", weather.keep_current_weather_history, warehouse)
-    return warehouse.table("history", "weather_polls").read(or_empty=schemas.OBSERVATION_VERSIONS).drop(*BOOKKEEPING)
+    versions = warehouse.table("snapshots", "weather_polls_history")
+    return versions.read(or_empty=schemas.OBSERVATION_VERSIONS).drop(*BOOKKEEPING)
 
 
 def stream_observation_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +105,15 @@ def stream_ridership_by_comfort(spark: SparkSession, data_dir: str) -> DataFrame
     return target.read(or_empty=schemas.DAILY_RIDES_BY_COMFORT)
 
 
+def stream_demand_nowcast(spark: SparkSession, data_dir: str, cutoff: datetime = NOWCAST_CUTOFF) -> DataFrame:
+    """The rides expected in the hour of each live observation, by a model of the hours before `cutoff`."""
+    data, model, target = DataFolder(spark, data_dir), fresh_table(spark, "model"), fresh_table(spark, "nowcasts")
+    demand, places = materialize(data.hourly_demand()), data.table("places")
+    nowcast.train_model(demand, places, cutoff, model)
+    _replay(data, "weather_polls", partial(weather.append_nowcasts, model, places), target)
+    return nowcast.report_error(target.read(or_empty=schemas.NOWCASTS), demand, model).predictions
+
+
 def _replay(data: DataFolder, feed: str, stream: Callable[..., StreamingQuery], target: Table | Warehouse) -> None:
     file_format, arrival = _FEEDS[feed]
     landing, checkpoint = fresh_landing(data.spark, file_format), scratch_path(data.spark, "stream")

@@ -52,7 +52,7 @@ class Batch:
 
     def publish(self, draft: Draft, **notes: Any) -> None:
         """Publish an update and mark its table as having taken in this batch."""
-        draft.publish(batch=self.name, **notes)
+        draft.publish(batch=self.name, n_buckets=bucket_count(draft.table), **notes)
 
 
 def start(arrivals: DataFrame, apply: Callable[[Batch], None], checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -76,8 +76,18 @@ def month_part(time: Column) -> Column:
     return (F.year(time) * 100 + F.month(time)).cast("string")
 
 
+def bucket_count(table: Table) -> int:
+    """Into how many buckets a table's places or ids are hashed: the session's shuffle partitions at its first batch."""
+    return table.note("n_buckets") or int(table.spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def place_part(table: Table, *periods: Column) -> Column:
+    """The name of the part for a row's bucket of places and, if any are given, its `periods`."""
+    return F.concat_ws("-", F.pmod(F.xxhash64("place_id"), F.lit(bucket_count(table))), *periods)
+
+
 def touched_parts(rows: DataFrame, part: Column) -> list[str]:
-    """The days or months that rows fall into. The calendar bounds their number."""
+    """The parts that rows fall into. The calendar and the number of buckets bound how many there are."""
     return rows.agg(F.collect_set(part)).first()[0]
 
 

@@ -1,13 +1,15 @@
 """Streams over arriving rides. After each batch, the tables equal a cleaning of all rows so far.
 
 A second copy of an id withdraws the first, however much later it comes. Each stream therefore keeps a ledger of the
-ids it has seen, with just the columns that it needs to take a ride out again.
+ids it has seen, with just the columns that it needs to take a ride out again. The ledger is bucketed by id, so only
+the batch is shuffled to meet it, and only the parts of a table whose places and months the batch touches are rewritten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,20 @@ from pedalcast.jobs.rides import report_skipped_archives
 from pedalcast.operators.merge import add_totals, ledger_entries
 from pedalcast.plans import archives, demand, ridership, rides
 from pedalcast.sources.archives import DEFAULT_PUBLISHER, Publisher, month_manifest, stream_archives
+from pedalcast.sources.bucketed import BucketedTable
 from pedalcast.sources.landing import Landing
 from pedalcast.sources.tables import Table
-from pedalcast.streaming.batches import POLL_INTERVAL, Batch, month_part, redraft, start, touched_parts
-from pedalcast.workspace import cached, materialize
+from pedalcast.streaming.batches import (
+    POLL_INTERVAL,
+    Batch,
+    bucket_count,
+    month_part,
+    place_part,
+    redraft,
+    start,
+    touched_parts,
+)
+from pedalcast.workspace import materialize
 
 # No time zone is this far from UTC.
 _ZONE_REACH = timedelta(days=1)
@@ -35,17 +47,17 @@ def keep_rides(
     interval: str | None = POLL_INTERVAL,
     publisher: Publisher = DEFAULT_PUBLISHER,
 ) -> StreamingQuery:
-    """Ingest archives as they land. Each is read once, and only the months that gain or lose a ride are rewritten."""
-    manifest, part = month_manifest(month_ranges, publisher), month_part(F.col("started_at"))
+    """Ingest archives as they land. Each is read once."""
+    manifest, part = month_manifest(month_ranges, publisher), place_part(target, month_part(F.col("started_at")))
+    whereabouts = ["ride_id", "copies", "place_id", "started_at"]
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(target):
             return
-        with cached(batch.rows) as landed:
-            statuses, records = archives.extract(manifest, landed, more_to_come=True)
-            report_skipped_archives(statuses, target, batch.name)
-            arrivals = _complete_arrivals(records, schemas.RIDES.names)
-        entries = _post(batch, target, arrivals, lambda rows: rows.select("ride_id", "copies", "started_at"))
+        statuses, records = archives.extract(manifest, batch.rows, more_to_come=True)
+        report_skipped_archives(statuses, target, batch.name)
+        arrivals = _complete_arrivals(records, schemas.RIDES.names)
+        entries = _post(batch, target, arrivals, lambda rows: rows.select(*whereabouts))
         changed = entries.where(F.col("sign") != 0)
 
         def updated(stored: DataFrame) -> DataFrame:
@@ -63,14 +75,18 @@ def keep_monthly_summary(
     """Keep each place's monthly summary current, by adding each batch's rides to stored totals."""
     totals = target.companion("totals")
     columns = ["ride_id", "place_id", "start_year", "start_month", "member_casual", "rideable_type", "duration"]
+    part = place_part(totals)
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(totals):
             entries = _post(batch, target, _complete_arrivals(batch.rows, columns))
             changes = ridership.monthly_totals(entries, by=["place_id"], weight=F.col("sign"))
-            stored = totals.read(or_empty=changes.schema)
-            batch.publish(totals.draft(add_totals(stored, changes, ["place_id", "year", "month"], "total_rides")))
-        target.replace(ridership.with_average_duration(totals.read()))
+            update = partial(add_totals, changes=changes, keys=["place_id", "year", "month"], count="total_rides")
+            touched = touched_parts(entries, part)
+            batch.publish(redraft(totals, changes.schema, touched, part, update), touched=touched)
+        touched = totals.note("touched")
+        summary = ridership.with_average_duration(totals.read(touched))
+        redraft(target, schemas.PLACE_MONTHLY_SUMMARY, touched, part, lambda _: summary).publish()
 
     return start(landing.stream(schemas.RIDE_EXTRACT), apply, checkpoint, interval)
 
@@ -84,7 +100,7 @@ def keep_rides_by_comfort(
     interval: str | None = POLL_INTERVAL,
 ) -> StreamingQuery:
     """Keep each place's daily ride counts by the comfort index of the stored `hours` in which the rides started."""
-    keys, part = ["place_id", "ride_day", "comfort_index"], month_part(F.col("ride_day"))
+    keys, part = ["place_id", "ride_day", "comfort_index"], place_part(target, F.year("ride_day"))
 
     def with_comfort(arrivals: DataFrame) -> DataFrame:
         enriched = demand.with_weather(arrivals, _hours_around(arrivals, hours), places)
@@ -106,6 +122,17 @@ def keep_rides_by_comfort(
     return start(landing.stream(schemas.RIDE_EXTRACT), apply, checkpoint, interval)
 
 
+def ledger_of(target: Table) -> BucketedTable:
+    """The ledger of the stream that keeps a table."""
+    plain = target.companion("ledger")
+    return BucketedTable(plain.spark, plain.location, key="ride_id", n_buckets=bucket_count(plain))
+
+
+def entries_about(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The entries for the ids of some arrivals. The ledger streams past those ids, neither shuffled nor sorted."""
+    return ledger.join(arrivals.select("ride_id").hint("shuffle_hash"), "ride_id", "left_semi")
+
+
 def _hours_around(arrivals: DataFrame, hours: DataFrame) -> DataFrame:
     """The hours in the months that a batch's rides can fall into, so that the rest of the weather is not shuffled."""
     reach = F.array(F.col("started_at") - _ZONE_REACH, F.col("started_at") + _ZONE_REACH)
@@ -123,10 +150,10 @@ def _post(
     batch: Batch, target: Table, arrivals: DataFrame, describe: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
     """Enter a batch in the ledger beside `target`, once, and return its entries. `describe` picks their columns."""
-    ledger = target.companion("ledger")
+    ledger = ledger_of(target)
     if batch.is_new_to(ledger):
         described = describe(arrivals)
-        schema = described.withColumn("sign", F.lit(0)).drop("copies").schema
-        earlier = ledger.read(or_empty=schema).join(arrivals.select("ride_id"), "ride_id", "left_semi")
-        batch.publish(ledger.draft_part(batch.name, ledger_entries(described, earlier, "ride_id")))
+        stored = ledger.read(or_empty=described.withColumn("sign", F.lit(0)).drop("copies").schema)
+        entries = ledger_entries(described, entries_about(arrivals, stored), "ride_id")
+        batch.publish(ledger.draft_part(batch.name, entries))
     return ledger.read([batch.name])

@@ -1,4 +1,8 @@
-"""Streams over the weather feeds. Polls must land in their order of arrival; their dates may be in any order."""
+"""Streams over the weather feeds.
+
+The dates of polls may be in any order. The history, the comfort changes and the outages follow the order of arrival,
+so their streams refuse a batch with a poll that should have come in an earlier one.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +10,34 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalcast import schemas
-from pedalcast.jobs.analytics import build_comfort, not_null_checks, report_checks
+from pedalcast.jobs import nowcast
+from pedalcast.jobs.analytics import not_null_checks, report_checks
 from pedalcast.jobs.history import OPEN, draft_versions
 from pedalcast.jobs.weather import parsed_polls, report_invalid_payloads
 from pedalcast.operators.cleaning import keep_latest
+from pedalcast.operators.columns import union_by_name
 from pedalcast.operators.merge import latest_per_key
+from pedalcast.operators.quality import CheckFailed
 from pedalcast.plans import hourly, polls
 from pedalcast.sources.landing import Landing
 from pedalcast.sources.tables import Table
 from pedalcast.sources.warehouse import Warehouse
-from pedalcast.streaming.batches import POLL_INTERVAL, Batch, day_part, month_part, redraft, start, touched_parts
-from pedalcast.workspace import run_together
+from pedalcast.streaming.batches import (
+    POLL_INTERVAL,
+    Batch,
+    day_part,
+    month_part,
+    place_part,
+    redraft,
+    start,
+    touched_parts,
+)
+from pedalcast.workspace import cached, run_together
 
 _PLACE_AND_DATE = ["place_id", "date"]
 
@@ -57,16 +73,18 @@ def keep_hourly_rollup(
 def keep_current_weather_history(
     landing: Landing, warehouse: Warehouse, checkpoint: str, interval: str | None = POLL_INTERVAL
 ) -> StreamingQuery:
-    """Keep `raw.weather_current`, `analytics.weather_comfort` and `history.weather_polls` current.
+    """Keep `raw_data.weather_current`, `analytics.weather_comfort_live` and `snapshots.weather_polls_history` current.
 
     Every poll is a step of its own in the history, also when several share a batch. One that fails the not-null
-    checks still becomes its place's current weather, but leaves the history alone.
+    checks still becomes its place's current weather, but leaves the history alone. The analytics refresh writes none
+    of these tables, so it may run at the same time.
     """
-    current, history = warehouse.table("raw", "weather_current"), warehouse.table("history", "weather_polls")
+    current = warehouse.table("raw_data", "weather_current")
+    history = warehouse.table("snapshots", "weather_polls_history")
 
     def refresh_tables(batch: Batch) -> None:
         _replace_current(batch, current)
-        build_comfort(warehouse)
+        warehouse.store("analytics", "weather_comfort_live", polls.with_comfort(current.read()))
 
     def check(batch: Batch) -> None:
         report_checks(not_null_checks({"weather_comfort": polls.with_comfort(polls.accepted(batch.rows))}))
@@ -76,7 +94,7 @@ def keep_current_weather_history(
         if batch.is_new_to(history):
             _advance_history(batch, history)
 
-    return _start_on_polls(landing, current, apply, checkpoint, interval)
+    return _start_on_polls(landing, current, _in_order_only(history, apply), checkpoint, interval)
 
 
 def append_comfort_changes(
@@ -98,7 +116,7 @@ def append_comfort_changes(
         events.publish()
         batch.publish(newest)
 
-    return _start_on_polls(landing, target, apply, checkpoint, interval)
+    return _start_on_polls(landing, target, _in_order_only(target, apply), checkpoint, interval)
 
 
 def append_poll_outages(
@@ -115,14 +133,32 @@ def append_poll_outages(
         target.draft_part(batch.name, polls.outages(draft.read(["finished"]))).publish()
         batch.publish(draft)
 
+    return _start_on_polls(landing, target, _in_order_only(target, apply), checkpoint, interval)
+
+
+def append_nowcasts(
+    model: Table,
+    places: DataFrame,
+    landing: Landing,
+    target: Table,
+    checkpoint: str,
+    interval: str | None = POLL_INTERVAL,
+) -> StreamingQuery:
+    """Append the rides to expect in the hour of each observation, by the demand model as it is stored at the start."""
+    loaded = nowcast.load_model(model)
+
+    def apply(batch: Batch) -> None:
+        if batch.is_new_to(target):
+            batch.publish(target.draft_part(batch.name, nowcast.estimate(loaded, polls.accepted(batch.rows), places)))
+
     return _start_on_polls(landing, target, apply, checkpoint, interval)
 
 
 def keep_hourly_weather(
     landing: Landing, target: Table, checkpoint: str, interval: str | None = POLL_INTERVAL
 ) -> StreamingQuery:
-    """Merge archive responses into the hourly table. The daily extremes of the touched months are derived anew."""
-    part = month_part(F.col("date"))
+    """Merge archive responses into the hourly table, rewriting only the months and buckets of places they touch."""
+    part = place_part(target, month_part(F.col("date")))
 
     def merge(batch: Batch) -> None:
         arrived = hourly.complete_rows(batch.rows)
@@ -131,11 +167,12 @@ def keep_hourly_weather(
             stacked = arrived.unionByName(stored.select(*arrived.columns))
             return hourly.with_derived_columns(keep_latest(stacked, _PLACE_AND_DATE, "payload_id"))
 
-        redraft(target, schemas.MERGED_HOURLY_WEATHER, touched_parts(arrived, part), part, merged).publish()
+        batch.publish(redraft(target, schemas.MERGED_HOURLY_WEATHER, touched_parts(arrived, part), part, merged))
 
     def apply(batch: Batch) -> None:
-        report = partial(report_invalid_payloads, batch.rows, target, batch.name)
-        run_together(target.spark, partial(merge, batch), report)
+        with cached(batch.rows) as payloads:
+            report_invalid_payloads(payloads, target, batch.name)
+            merge(replace(batch, rows=payloads))
 
     return start(landing.stream(schemas.HOURLY_PAYLOADS), apply, checkpoint, interval)
 
@@ -152,6 +189,27 @@ def _start_on_polls(
     return start(landing.stream(schemas.POLLS), on_batch, checkpoint, interval)
 
 
+def _in_order_only(target: Table, apply: Callable[[Batch], None]) -> Callable[[Batch], None]:
+    """Guard `apply`: fail, before anything changes, on a poll whose `poll_seq` is not above its place's last."""
+    marks = target.companion("last_polls")
+
+    def guarded(batch: Batch) -> None:
+        if not batch.is_new_to(marks):
+            return
+        arrived, overtaken = batch.rows.select("place_id", "poll_seq"), Observation()
+        earlier = marks.read(or_empty=arrived.schema).withColumnRenamed("poll_seq", "earlier")
+        places = union_by_name(arrived, earlier).groupBy("place_id")
+        last, is_late = F.max(F.coalesce("poll_seq", "earlier")), F.min("poll_seq") <= F.max("earlier")
+        compared = places.agg(last.alias("poll_seq"), is_late.alias("is_late"))
+        draft = marks.draft(compared.observe(overtaken, F.count_if("is_late").alias("n_places")).drop("is_late"))
+        if n_places := overtaken.get.get("n_places"):
+            raise CheckFailed(f"polls of {n_places} places landed after later ones; rebuild {target.location} in order")
+        apply(batch)
+        batch.publish(draft)
+
+    return guarded
+
+
 def _replace_current(batch: Batch, target: Table) -> None:
     arrived = polls.accepted(batch.rows).drop("polled_at")
     target.replace(polls.last_arrivals(arrived.unionByName(target.read(or_empty=schemas.OBSERVATIONS))))

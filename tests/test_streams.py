@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pedalcast import schemas
+from pedalcast.jobs import nowcast
 from pedalcast.jobs.history import version_counts
 from pedalcast.operators.history import BOOKKEEPING
 from pedalcast.plans import demand, hourly, polls, ridership
@@ -17,7 +18,7 @@ from pedalcast.sources.landing import Landing
 from pedalcast.streaming import rides, weather
 from pedalcast.streaming.replay import replay
 from tests.builders import START, archive, at, cleaned, csv_text, document, frame, payload, place, poll, raw_ride
-from tests.compare import rows_of
+from tests.compare import moved_columns, rows_of
 from tests.faults import stopping_once_after_each_table
 
 
@@ -107,11 +108,13 @@ def test_the_rollup_follows_revisions(run_stream, table, parsed):
 
 def test_the_live_chain_keeps_all_three_tables(run_stream, warehouse, parsed, caplog):
     run_stream(weather.keep_current_weather_history, warehouse, landing_as(schemas.POLLS), POLL_WAVES)
-    history, expected = warehouse.table("history", "weather_polls"), rows_of(polls.versions(polls.accepted(parsed)))
+    history = warehouse.table("snapshots", "weather_polls_history")
+    expected = rows_of(polls.versions(polls.accepted(parsed)))
     assert rows_of(history.read().drop(*BOOKKEEPING)) == expected
     assert version_counts(history) == (len(expected), 2)
     current = polls.last_arrivals(polls.accepted(parsed)).drop("polled_at")
-    assert rows_of(warehouse.table("analytics", "weather_comfort").read()) == rows_of(polls.with_comfort(current))
+    assert rows_of(warehouse.table("analytics", "weather_comfort_live").read()) == rows_of(polls.with_comfort(current))
+    assert not warehouse.table("analytics", "weather_comfort").exists()
     assert "weather_comfort.date is null" in caplog.text
 
 
@@ -193,6 +196,66 @@ def test_a_new_checkpoint_cannot_withdraw_every_ride_by_reading_it_again(spark,
     assert rows_of(table.read(), "total_rides") == [(1,)]
 
 
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Lands one wave of rows and lets a stream take it in."""
+    landing = Landing(spark, str(tmp_path / "landing"), JSON_LINES)
+
+    def feed_wave(stream, target, schema, rows):
+        landing.land(frame(spark, schema, rows))
+        stream(landing, target, str(tmp_path / "checkpoint"), interval=None).awaitTermination()
+
+    return feed_wave
+
+
+@pytest.mark.parametrize("stream", [weather.append_poll_outages, weather.append_comfort_changes])
+def test_polls_that_were_overtaken_are_refused(feed, table, stream):
+    feed(stream, table, schemas.POLLS, [poll(0, document()), poll(3, document())])
+    feed(stream, table, schemas.POLLS, [poll(-1, document(), place_id=2)])
+    before = table.version()
+    with pytest.raises(StreamingQueryException, match="polls of 1 places landed after later ones"):
+        feed(stream, table, schemas.POLLS, [poll(1, document()), poll(2, document())])
+    assert table.version() == before
+
+
+@pytest.mark.parametrize(
+    ("stream", "schema", "row"),
+    [
+        (weather.keep_hourly_weather, schemas.HOURLY_PAYLOADS, partial(payload, start="2024-05-06", temps=[50])),
+        (rides.keep_monthly_summary, schemas.RIDE_EXTRACT, lambda number, **place: raw_ride(str(number), **place)),
+    ],
+    ids=["hours", "summary"],
+)
+def test_one_places_batch_leaves_the_files_of_other_buckets_alone(feed, table, stream, schema, row):
+    feed(stream, table, schema, [row(number, place_id=number) for number in range(12)])
+    before = table.version().parts
+    feed(stream, table, schema, [row(99, place_id=1)])
+    assert len(before) > 3 and len(table.version().parts.items() - before.items()) == 1
+
+
+def test_only_the_batch_is_shuffled_to_meet_the_ledger(spark, feed, table, without_broadcasts):
+    for wave in RIDE_WAVES[:2]:
+        feed(rides.keep_monthly_summary, table, schemas.RIDE_EXTRACT, wave)
+    earlier = rides.entries_about(frame(spark, schemas.RIDE_EXTRACT, RIDE_WAVES[2]), rides.ledger_of(table).read())
+    assert moved_columns(earlier) == {"ride_id"}
+    assert rows_of(earlier, "ride_id", "sign") == [("twice", -1), ("twice", 1)]
+
+
+def test_nowcasts_come_from_the_stored_model_once_for_each_dated_observation(spark, run_stream, table, parsed):
+    places, model = frame(spark, schemas.DATA_FOLDER["places"], [place(1), place(2)]), table.companion("model")
+    dates = [at("2024-11-01") + timedelta(hours=hour) for hour in range(24 * 40)]
+    hours = [(1, date, 50.0 + date.day, 0.0, 30 * (date.hour == 4)) for date in dates]
+    hours = frame(spark, "place_id BIGINT, date TIMESTAMP_NTZ, temp DOUBLE, rain DOUBLE, total_rides BIGINT", hours)
+    nowcast.train_model(hours, places, at("2024-12-01"), model)
+    run_stream(partial(weather.append_nowcasts, model, places), table, landing_as(schemas.POLLS), POLL_WAVES)
+
+    observed = polls.accepted(parsed)
+    assert rows_of(table.read(), "poll_seq") == rows_of(polls.dated(observed).where("place_id = 1"), "poll_seq")
+    assert rows_of(table.read()) == rows_of(nowcast.estimate(nowcast.load_model(model), observed, places))
+    errors = nowcast.report_error(table.read(), hours, model).metrics
+    assert errors["squared_error"] < 0.2 * errors["baseline_squared_error"] and model.version().number == 1
+
+
 def test_a_running_stream_picks_up_files_at_its_interval(spark, tmp_path, table):
     landing = Landing(spark, str(tmp_path / "landing"), JSON_LINES, files_per_batch=1)
     landing.land(frame(spark, schemas.POLLS, [poll(1, document("2024-12-05 15:30"))]))
