@@ -8,13 +8,16 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pedalcast import queries, schemas
-from pedalcast.jobs import analytics, daily, history, rides, weather
+from pedalcast.jobs import analytics, bulk_load, catalog, daily, history, nowcast, rides, weather
+from pedalcast.plans import demand
 from pedalcast.session import build_session
 from pedalcast.sources import formats
 from pedalcast.sources.landing import Landing
@@ -38,8 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def ingest_rides(spark: SparkSession, args: Arguments) -> None:
-    """Refresh raw.rides from landed archives."""
-    rides.ingest_rides(_places(spark, args), _landing(spark, args), _table(spark, args, "raw.rides"))
+    """Refresh raw_data.rides from landed archives."""
+    rides.ingest_rides(_places(spark, args), _landing(spark, args), _table(spark, args, "raw_data.rides"))
 
 
 def extract_rides(spark: SparkSession, args: Arguments) -> None:
@@ -53,27 +56,42 @@ def transform_rides(spark: SparkSession, args: Arguments) -> None:
 
 
 def load_rides(spark: SparkSession, args: Arguments) -> None:
-    """Stage 3 of 3: load the cleaned CSV into raw.rides."""
-    rides.load_rides(_cleaned(spark, args), _table(spark, args, "raw.rides"))
+    """Stage 3 of 3: load the cleaned CSV into raw_data.rides."""
+    rides.load_rides(_cleaned(spark, args), _table(spark, args, "raw_data.rides"))
+
+
+def load_csv(spark: SparkSession, args: Arguments) -> int:
+    """Replace a table by CSV files from elsewhere, bound by position. Files that do not fit are refused whole."""
+    schema = StructType.fromDDL(args.schema) if args.schema else schemas.TYPED_RIDE_SOURCE
+    target = _table(spark, args, args.table)
+    declared = replace(target, schema=target.schema or schema)
+    return 0 if bulk_load.load_files(bulk_load.read_files(spark, args.files), schema, declared).inputs_loaded else 1
+
+
+def ingest_documents(spark: SparkSession, args: Arguments) -> None:
+    """Refresh raw_data.weather_documents from the weather service's own JSON documents, one per file."""
+    landing = Landing(spark, args.landing, formats.WHOLE_TEXTS)
+    weather.ingest_documents(landing, _places(spark, args), _table(spark, args, "raw_data.weather_documents"))
 
 
 def ingest_hourly(spark: SparkSession, args: Arguments) -> None:
-    """Refresh raw.weather_hourly from landed archive responses."""
-    weather.ingest_hourly_weather(_landing(spark, args), _table(spark, args, "raw.weather_hourly"))
+    """Refresh raw_data.weather_hourly from landed archive responses."""
+    weather.ingest_hourly_weather(_landing(spark, args), _table(spark, args, "raw_data.weather_hourly"))
 
 
 def merge_polls(spark: SparkSession, args: Arguments) -> None:
-    """Merge landed polls into raw.weather_merged by place and date."""
-    weather.merge_observations(_landing(spark, args), _table(spark, args, "raw.weather_merged"))
+    """Merge landed polls into raw_data.weather_merged by place and date."""
+    weather.merge_observations(_landing(spark, args), _table(spark, args, "raw_data.weather_merged"))
 
 
 def rebuild_poll_history(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild history.weather_replayed from all landed polls."""
-    history.rebuild_current_weather_history(_landing(spark, args), _table(spark, args, "history.weather_replayed"))
+    """Rebuild snapshots.weather_replayed_history from all landed polls."""
+    target = _table(spark, args, "snapshots.weather_replayed_history")
+    history.rebuild_current_weather_history(_landing(spark, args), target)
 
 
 def refresh_daily(spark: SparkSession, args: Arguments) -> None:
-    """Refresh raw.rides and then raw.weather_hourly. Give the same --run-at to resume."""
+    """Refresh raw_data.rides and then raw_data.weather_hourly. Give the same --run-at to resume."""
     archives = Landing(spark, args.archives, FORMATS[args.format or "zip"])
     payloads = Landing(spark, args.payloads, FORMATS[args.format or "json"])
     warehouse = Warehouse(spark, args.warehouse)
@@ -85,16 +103,35 @@ def refresh_analytics(spark: SparkSession, args: Arguments) -> int:
     return 0 if analytics.refresh_analytics(Warehouse(spark, args.warehouse), args.run_at) else 1
 
 
+def train_demand(spark: SparkSession, args: Arguments) -> None:
+    """Learn analytics.demand_model from the raw layer, for the demand-nowcast stream."""
+    places, model = _places(spark, args), _table(spark, args, "analytics.demand_model")
+    cleaned, hours = (_table(spark, args, f"raw_data.{name}").read() for name in ("rides", "weather_hourly"))
+    nowcast.train_model(demand.hourly_demand(cleaned, hours, places), places, args.before, model)
+
+
+def describe(spark: SparkSession, args: Arguments) -> None:
+    """List the columns of all published tables, with their types and nulls."""
+    _deliver(catalog.describe_tables(Warehouse(spark, args.warehouse)), args)
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a SQL statement over the published tables, which it names as <layer>_<table>."""
+    Warehouse(spark, args.warehouse).offer_tables()
+    _deliver(spark.sql(args.statement), args)
+
+
 # Each stream with the table that it keeps, the format in which its feed usually lands, and the tables that it consults.
 STREAMS = {
-    "current-weather": (weather_streams.keep_current_weather, "raw.weather_current", "json", ()),
-    "observations": (weather_streams.keep_observations, "raw.weather_observations", "json", ()),
+    "current-weather": (weather_streams.keep_current_weather, "raw_data.weather_current", "json", ()),
+    "observations": (weather_streams.keep_observations, "raw_data.weather_observations", "json", ()),
     "weather-history": (weather_streams.keep_current_weather_history, None, "json", ()),
     "hourly-rollup": (weather_streams.keep_hourly_rollup, "analytics.observation_rollup", "json", ()),
     "comfort-changes": (weather_streams.append_comfort_changes, "analytics.comfort_changes", "json", ()),
     "poll-outages": (weather_streams.append_poll_outages, "analytics.poll_outages", "json", ()),
-    "hourly-weather": (weather_streams.keep_hourly_weather, "raw.weather_hourly_merged", "json", ()),
-    "rides": (ride_streams.keep_rides, "raw.rides_merged", "zip", ("places",)),
+    "demand-nowcast": (weather_streams.append_nowcasts, "analytics.demand_nowcast", "json", ("model", "places")),
+    "hourly-weather": (weather_streams.keep_hourly_weather, "raw_data.weather_hourly_merged", "json", ()),
+    "rides": (ride_streams.keep_rides, "raw_data.rides_merged", "zip", ("places",)),
     "monthly-summary": (ride_streams.keep_monthly_summary, "analytics.place_monthly_summary", "csv", ()),
     "rides-by-comfort": (ride_streams.keep_rides_by_comfort, "analytics.rides_by_comfort", "csv", ("hours", "places")),
 }
@@ -103,7 +140,11 @@ STREAMS = {
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current as files land."""
     start, table_name, usual_format, consults = STREAMS[args.name]
-    readers = {"places": partial(_places, spark, args), "hours": _table(spark, args, "raw.weather_hourly").read}
+    readers = {
+        "places": partial(_places, spark, args),
+        "hours": _table(spark, args, "raw_data.weather_hourly").read,
+        "model": partial(_table, spark, args, "analytics.demand_model"),
+    }
     landing = Landing(spark, args.landing, FORMATS[args.format or usual_format], args.files_per_batch)
     target = _table(spark, args, table_name) if table_name else Warehouse(spark, args.warehouse)
     consulted = [readers[name]() for name in consults]
@@ -112,11 +153,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a data folder, and show or store its result."""
-    result = available_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(available_queries()[args.name](spark, args.data), args)
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -136,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     locations = {
         "places": "Parquet table of the places, with their zones, archive prefixes and month ranges",
         "landing": "folder of landed files",
+        "files": "a CSV file, plain, gzip or zipped, or a folder of them",
         "archives": "folder of landed ride archives",
         "payloads": "folder of landed weather responses",
         "staging": "folder in which the stages hand over CSV files",
@@ -157,12 +195,18 @@ def _parser() -> argparse.ArgumentParser:
     command(extract_rides, "places", "landing", "staging", default="zip")
     command(transform_rides, "staging")
     command(load_rides, "staging", "warehouse")
+    bulk = command(load_csv, "files", "warehouse")
+    bulk.add_argument("--table", default="raw_data.delivered_rides", help="<layer>.<table>; default: %(default)s")
+    bulk.add_argument("--schema", help="the files' columns, such as 'id STRING, km DOUBLE'; default: those of a ride")
+    command(ingest_documents, "places", "landing", "warehouse")
     for job in (ingest_hourly, merge_polls, rebuild_poll_history):
         command(job, "landing", "warehouse", default="json")
     daily_refresh = command(refresh_daily, "places", "archives", "payloads", "warehouse", default=None)
     now = datetime.now(UTC).isoformat()
     for refresh in (daily_refresh, command(refresh_analytics, "warehouse")):
         refresh.add_argument("--run-at", type=_utc, default=now, help="the run's time in ISO form; default: now")
+    training = command(train_demand, "places", "warehouse")
+    training.add_argument("--before", type=_utc, default=now, help="learn from the hours before this; default: now")
 
     streams = command(stream, "landing", "warehouse", "checkpoint", default=None)
     streams.add_argument("name", choices=STREAMS)
@@ -173,10 +217,21 @@ def _parser() -> argparse.ArgumentParser:
 
     ready_made = command(query, "data")
     ready_made.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
-    ready_made.add_argument("--output", help="new folder for the result as Parquet; default: show the first rows")
+    statement = command(sql, "warehouse")
+    statement.add_argument("statement")
+    for reader in (ready_made, statement, command(describe, "warehouse")):
+        reader.add_argument("--output", help="new folder for the result as Parquet; default: show the first rows")
+        reader.add_argument("--rows", type=int, default=20, help="how many rows to show; default: %(default)s")
     return parser
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def _utc(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

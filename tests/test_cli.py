@@ -1,3 +1,4 @@
+import gzip
 import json
 
 import pytest
@@ -39,7 +40,7 @@ def test_a_day_of_operations(run, tmp_path, warehouse):
     assert run("refresh-daily", places="places", archives="archives", payloads="payloads", warehouse="warehouse") == 0
     assert take_in_polls() == 0
     assert run("refresh-analytics", "--run-at=2024-11-01T17:30-04:00", warehouse="warehouse") == 0
-    versions = warehouse.table("history", "rides").read()
+    versions = warehouse.table("snapshots", "rides_history").read()
     assert rows_of(versions.selectExpr("ride_id", "string(valid_from)")) == [("a", "2024-11-01 21:30:00")]
 
     (tmp_path / "polls" / "2.json").write_text(json.dumps(poll(2, document(None)), default=str))
@@ -53,9 +54,20 @@ def test_the_stages_run_one_by_one(run, warehouse):
     run("extract-rides", places="places", landing="archives", staging="staging")
     run("transform-rides", staging="staging")
     run("load-rides", staging="staging", warehouse="warehouse")
-    assert rows_of(warehouse.table("raw", "rides").read(), "ride_id") == [("a",)]
+    assert rows_of(warehouse.table("raw_data", "rides").read(), "ride_id") == [("a",)]
 
 
 def test_a_query_is_found_by_name_and_stored(spark, run, tmp_path):
     run("query", "ridership_growth", data="data", output="result")
     assert rows_of(spark.read.parquet(str(tmp_path / "result")), "year", "month", "total_rides") == [(2024, 5, 1)]
+
+
+def test_files_from_elsewhere_are_loaded_and_then_read_by_name(run, tmp_path, capsys):
+    (tmp_path / "trips.csv.gz").write_bytes(gzip.compress(csv_text([raw_ride("from elsewhere")]).encode()))
+    (tmp_path / "now.json").write_text(json.dumps(json.loads(document()), indent=2))
+    assert run("load-csv", files="trips.csv.gz", warehouse="warehouse") == 0
+    assert run("ingest-documents", places="places", landing="now.json", warehouse="warehouse") == 0
+    run("sql", "SELECT ride_id FROM raw_data_delivered_rides", warehouse="warehouse")
+    assert "from elsewhere" in capsys.readouterr().out
+    run("describe", warehouse="warehouse")
+    assert "location_name" in capsys.readouterr().out
