@@ -38,6 +38,10 @@ class Folder:
         finally:
             stream.close()
 
+    def delete(self) -> None:
+        """Remove the folder and all in it. This is only for scratch folders that the running job has just written."""
+        self._file_system.delete(self._path, True)
+
     def create_text(self, name: str, text: str) -> None:
         """Add a file that appears complete or not at all. An existing file is never replaced."""
         target = self._path_class(self._path, name)

@@ -6,14 +6,20 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from pedalcast.sources.folders import Folder
+
 # `spark.checkpoint.dir` cannot be given to a session that is already running. This setting can, and stands in for it.
 STAND_IN_SETTING = "spark.pedalcast.checkpoint.dir"
 
+# The new folders that this thread has written within the innermost `materialize_alone`.
+_steps: ContextVar[list[str]] = ContextVar("steps")
+
 
 def configured_folder(spark: SparkSession) -> str | None:
     """The session's shared folder, if it has one."""
@@ -39,6 +45,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path, partitionBy=list(partition_by))
+    _steps.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -48,6 +55,20 @@ def materialize_measuring(rows: DataFrame, metric: Column) -> tuple[DataFrame, A
     return materialize(rows.observe(observation, metric.alias("metric"))), observation.get["metric"]
 
 
+def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, then delete the folders that it materialized on the way, and no others."""
+    steps: list[str] = []
+    outer = _steps.set(steps)
+    try:
+        rows = compute()
+    finally:
+        _steps.reset(outer)
+    result = materialize(rows)
+    for step in steps:
+        Folder(rows.sparkSession, step).delete()
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the actions of a block. The lineage stays, so lost blocks are computed again."""

@@ -170,6 +170,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(workspace.shared_folder(spark).removeprefix("file:")) in Path(file.removeprefix("file:")).parents
 
 
+def test_only_the_steps_of_a_finished_computation_are_deleted(spark):
+    def compute():
+        steps.extend(workspace.materialize(earlier.limit(count)) for count in (1, 2))
+        return steps[0].union(steps[1])
+
+    earlier, steps = workspace.materialize(spark.range(3)), []
+    assert (workspace.materialize_alone(compute).count(), earlier.count()) == (3, 3)
+    assert not any(Path(file.removeprefix("file:")).exists() for step in steps for file in step.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
