@@ -89,6 +89,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def joined_bytes(fronts: pa.Array, backs: pa.Array) -> pa.Array:
+    """Each string of `fronts` followed by that of `backs`."""
+    return pc.binary_join_element_wise(fronts, backs, pa.scalar(b"", fronts.type))
+
+
 def cut_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """Values as lists that the offsets delimit."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

@@ -58,7 +58,8 @@ def with_classes(rows: DataFrame, key: str, copies: DataFrame, report: DataFrame
     component = F.coalesce("root", "item", key)
     n_links = F.coalesce(F.col("n_copies") - 1, F.lit(0)) + F.coalesce("n_partners", F.lit(0))
     results = n_links.alias("n_links"), component.alias("component_id"), (component == F.col(key)).alias("kept")
-    joined = join_groups(_with_own_digests(rows, key), classes, ["digest"], size="n_copies", spread_by=[key], how="left")
+    members = _with_own_digests(rows, key)
+    joined = join_groups(members, classes, ["digest"], size="n_copies", spread_by=[key], how="left")
     return joined.select(*rows.drop("digest").columns, *results)
 
 

@@ -1,41 +1,58 @@
-"""Spreading keys that may hold a third of all rows. These helpers decide where rows go, never what comes out."""
+"""Spreading keys that may hold a third of all rows. These helpers decide where rows go, never what comes out.
+
+Rows are thought of as equal *slices*, several for each shuffle partition. A key is *crowded* if it fills more than one
+slice. There are therefore fewer crowded keys than `MAX_SLICES`, whatever the data, and their list can be broadcast.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Bounds every broadcast list of crowded keys. A key that misses such a list holds less than 1/8192 of the rows.
-MAX_CROWDED_KEYS = 8192
+from pedalcast.functions.aggregates import total
+from pedalcast.llm.steps import store_measuring
+
+MAX_SLICES = 1 << 15
+
+_SLICES_PER_PARTITION = 8
+_MIN_SLICE_ROWS = 32
+_ONE_DOCUMENT_IN, _MIN_SIGHTINGS = 32, 4
+
 
-_ONE_DOCUMENT_IN = 32
-_MIN_SIGHTINGS = 4
-_ROWS_PER_SALT = 32
-_SALTS_PER_PARTITION = 4
+def slice_rows(spark: SparkSession, n_rows: int, at_least: int = _MIN_SLICE_ROWS) -> int:
+    """How many of `n_rows` make a slice."""
+    n_slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    return max(math.ceil(n_rows / n_slices), at_least)
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The commonest keys, at most `MAX_CROWDED_KEYS`, estimated from a fixed share of the documents."""
+    """The keys that look crowded in a fixed share of the documents, for rows that have not been counted yet."""
     glimpse = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(_ONE_DOCUMENT_IN)) == 0)
-    counted = glimpse.groupBy(*keys).count().where(F.col("count") >= _MIN_SIGHTINGS)
-    return counted.orderBy(F.desc("count"), *keys).limit(MAX_CROWDED_KEYS).select(*keys)
+    frequent = glimpse.groupBy(*keys).count().where(F.col("count") >= _MIN_SIGHTINGS)
+    frequent, n_sightings = store_measuring(frequent, total("count"))
+    return frequent.where(F.col("count") > slice_rows(rows.sparkSession, n_sightings, at_least=0)).select(*keys)
 
 
 def join_groups(
-    members: DataFrame, groups: DataFrame, keys: Sequence[str], *, size: str, spread_by: Sequence[str], how: str = "inner"
+    members: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    *,
+    size: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Join rows to a stored table with one row per key, whose column `size` tells how many rows have that key.
 
-    The members of a large group are salted by a hash of `spread_by`, so a task that is run again sends each of them
+    The members of a crowded group are salted by a hash of `spread_by`, so a task that is run again sends each of them
     to the same place, and the group's row is copied to every salt.
     """
-    keys = list(keys)
-    most_salts = _SALTS_PER_PARTITION * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest = groups.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size), *keys).limit(MAX_CROWDED_KEYS)
-    needed = F.least(F.ceil(F.col(size) / _ROWS_PER_SALT), F.lit(most_salts)).cast("int")
-    crowded, salts = F.broadcast(largest.select(*keys, needed.alias("_salts"))), F.coalesce("_salts", F.lit(1))
+    keys, rows_per_salt = list(keys), slice_rows(groups.sparkSession, groups.agg(total(size)).first()[0])
+    needed = F.ceil(F.col(size) / rows_per_salt).cast("int").alias("_salts")
+    crowded, salts = F.broadcast(groups.select(*keys, needed).where("_salts > 1")), F.coalesce("_salts", F.lit(1))
 
     salted = members.join(crowded, keys, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = groups.join(crowded, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pedalcast.session import with_local_folder
-from pedalcast.workspace import materialize, materialize_measuring
+from pedalcast.workspace import materialize, materialize_alone, materialize_measuring
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,6 +27,17 @@ def store_measuring(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
         return materialize_measuring(rows, metric)
 
 
+def leaving_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a function of rows whose steps are large or private: store its result, then delete the steps it stored."""
+
+    @wraps(compute)
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        with _releasing_shuffles(with_local_folder(rows.sparkSession)):
+            return materialize_alone(lambda: compute(rows, *arguments, **options))
+
+    return run
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Nothing reads the shuffle files of a written step again, so Spark may free them at once, unless told not to."""

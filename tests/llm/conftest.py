@@ -1,10 +1,7 @@
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")
@@ -17,11 +14,3 @@ def corpus_duck(corpus_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
     return connection
-
-
-@pytest.fixture
-def uncoalesced(spark: SparkSession, without_broadcasts: None) -> Iterator[None]:
-    """Leaves shuffles their partitions, so that a test can see how rows are spread over them."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

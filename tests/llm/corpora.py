@@ -57,9 +57,5 @@ def classes_of(n_items: int, links: Iterable[tuple[int, int]]) -> list[tuple[int
     return list(zip(n_links, roots, strict=True))
 
 
-def largest_task(rows: DataFrame) -> int:
-    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-
-
 def _word(number: int) -> str:
     return "".join("ba de fi go hu ka le mi no ru".split()[int(digit)] for digit in str(number))
