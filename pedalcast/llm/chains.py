@@ -1,13 +1,15 @@
-"""Classifier chains of sparse logistic models (Read et al., "Classifier Chains for Multi-label Classification", 2009)."""
+"""Chains of sparse logistic models (Read et al., "Classifier Chains for Multi-label Classification", 2009)."""
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 _SWEEPS, _SWEEPS_PER_FULL_SWEEP = 40, 10
 _LASSO, _RIDGE = 0.25, 0.05
+_MAX_STEP = 2
 
 
 class SparseMatrix(NamedTuple):
@@ -23,19 +25,19 @@ def fit_chain(features: SparseMatrix, labels: np.ndarray, folds: np.ndarray) ->
     """One model per column of `labels`: its intercept, a weight per earlier label, and a weight per feature.
 
     A later model learns from probabilities that earlier ones gave to rows of a fold they were not fitted on. It thereby
-    trusts them only as far as they hold for new texts.
+    trusts them only as far as they hold for new texts. A feature can speak for a label but never against it.
     """
     n_rows, n_features = features.shape
     everyone, bounds = np.arange(n_rows), np.searchsorted(features.columns, np.arange(n_features + 1))
     columns = [(features.rows[run], features.values[run]) for run in map(slice, bounds, bounds[1:])]
     earlier, links = [np.ones(n_rows)], []
     for index, label in enumerate(labels.T):
-        inputs = [(everyone, values) for values in earlier] + columns
-        links.append(_fit_logistic(inputs, label, np.ones(n_rows))[0])
+        fit = partial(_fit_logistic, [(everyone, values) for values in earlier] + columns, len(earlier), label)
+        links.append(fit(np.ones(n_rows))[0])
         if index + 1 < labels.shape[1]:
             out_of_fold = np.zeros(n_rows)
             for fold in np.unique(folds):
-                out_of_fold[folds == fold] = _fit_logistic(inputs, label, folds != fold)[1][folds == fold]
+                out_of_fold[folds == fold] = fit(folds != fold)[1][folds == fold]
             earlier.append(out_of_fold)
     return links
 
@@ -52,9 +54,12 @@ def predict_chain(links: list[np.ndarray], features: SparseMatrix) -> list[np.nd
 
 
 def _fit_logistic(
-    inputs: list[tuple[np.ndarray, np.ndarray]], label: np.ndarray, counted: np.ndarray
+    inputs: list[tuple[np.ndarray, np.ndarray]], n_signed: int, label: np.ndarray, counted: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Elastic-net coordinate descent on the `counted` rows. Returns the weights, and the probabilities of all rows."""
+    """Elastic-net coordinate descent on the `counted` rows. Returns the weights, and the probabilities of all rows.
+
+    Only the first `n_signed` weights may be negative.
+    """
     weights, margins = np.zeros(len(inputs)), np.zeros(len(label))
     for sweep in range(_SWEEPS):
         for index in np.flatnonzero(weights) if sweep % _SWEEPS_PER_FULL_SWEEP else range(len(inputs)):
@@ -64,7 +69,8 @@ def _fit_logistic(
             curvature = (expected * (1 - expected) * values) @ counted_values + _RIDGE
             unpenalised = weights[index] - slope / curvature
             shrinkage = _LASSO / curvature if index else 0
-            step = min(max(np.sign(unpenalised) * max(abs(unpenalised) - shrinkage, 0) - weights[index], -2), 2)
+            shrunk = max(unpenalised - shrinkage, 0) + min(unpenalised + shrinkage, 0) * (index < n_signed)
+            step = min(max(shrunk - weights[index], -_MAX_STEP), _MAX_STEP)
             weights[index] += step
             margins[rows] += step * values
     return weights, _sigmoid(margins)

@@ -1,9 +1,9 @@
 """Toxicity by a classifier chain: each category's linear model also sees the probabilities of those before it.
 
 The models read *cues*: whole words and their first letters, so that a stem covers its inflections in any language that
-separates words. A cue counts up to twice, wherever it is in a text, so that a long text can neither dilute abuse nor
-pile up harmless words. Spark counts all cues of the examples and picks the most telling; the chain is fitted on that
-bounded matrix and broadcast. Scoring shuffles nothing.
+separates words. A cue counts up to twice, wherever it is in a text, and never in the text's favour, so padding cannot
+dilute abuse. Spark counts all cues of the examples and picks the most telling; the chain is fitted on that bounded
+matrix and broadcast. Scoring shuffles nothing.
 """
 
 from __future__ import annotations
@@ -88,7 +88,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
     return fit_categories(split, ["insult", "other_abuse", "toxic"])
 
 
-def fit_categories(examples: DataFrame, categories: Sequence[str], n_cues: int = 2048, n_folds: int = 3) -> ToxicityChain:
+def fit_categories(
+    examples: DataFrame, categories: Sequence[str], n_cues: int = 2048, n_folds: int = 3
+) -> ToxicityChain:
     """Fit a chain, in the given order, on `labelled_examples`. Two bits per example and cue are collected.
 
     Without any example every probability is 0.5, so nothing is rejected.
