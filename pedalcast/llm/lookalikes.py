@@ -3,29 +3,24 @@
 from __future__ import annotations
 
 import hmac
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.llm.entities import CASELESS_KINDS, GIVEN_NAMES, GROUPED_KINDS, matched_by_kind
 
-# A character is replaced by one of its own class: digits, then the vowels and consonants of each script.
-LATIN_CONSONANTS = "bcdfghjklmnpqrstvwxyz"
-CHARACTER_CLASSES = (
-    "0123456789",
-    "aeiou",
-    LATIN_CONSONANTS,
-    "àáâãäåèéêëìíîïòóôõöøùúûü",
-    "аеёиоуыэюя",
-    "бвгджзйклмнпрстфхцчшщъь",
-    "αεηιουω",
-    "άέήίόύώ",
-    "βγδζθκλμνξπρστφχψ",
-)
+# The letters that stand-ins are spelt with: each script's consonants and vowels.
+ALPHABETS = {
+    "Latin": ("bcdfghjklmnprstvwz", "aeiou"),
+    "Cyrillic": ("бвгджзклмнпрстфхчш", "аеиоуя"),
+    "Greek": ("βγδζθκλμνξπρστφχ", "αεηιουω"),
+    "Armenian": ("բգդզթլկհմնշպսվտր", "աեիո"),
+}
 HEX_LETTERS = "abcdef"
 
 # The endings by which surnames show gender, in Latin, Cyrillic and Greek script.
-GENDERED_ENDINGS = "ová ova eva ov ev ska ski dóttir son ова ева ина ская ов ев ин ский ου ος ης ας η"
+GENDERED_ENDINGS = "ová ova eva ov ev ska ski dóttir son ова ева ина ская ов ев ин ский ου ού ος ός ης ής ας άς η ή"
 
 # What a stand-in keeps of a value: a card's network, an account's country, a top-level domain, a surname's gender.
 _HEADS = {"card": r"^\d", "iban": r"^[A-Z]{2}"}
@@ -64,7 +59,8 @@ def with_candidates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         "is_hex": kind.isin("ipv6", "secret") & value.rlike(r"^[0-9A-Fa-f:-]+\z"),
     }
     redrawn = F.concat("head", _redrawn(widened, seed, F.col("is_hex")), "tail")
-    return entities.withColumns(parts).withColumn("drawn", redrawn).select(*entities.columns, surrogate.alias("surrogate"))
+    prepared = entities.withColumns(parts).withColumn("drawn", redrawn)
+    return prepared.select(*entities.columns, surrogate.alias("surrogate"))
 
 
 def written_like(kind: Column, written: Column, surrogate: Column) -> Column:
@@ -79,14 +75,15 @@ def written_like(kind: Column, written: Column, surrogate: Column) -> Column:
 
 
 def _redrawn(text: Column, seed: Column, is_hex: Column) -> Column:
-    """Each letter and digit drawn anew from its class. Letters of no class become consonants, so that none is left."""
-
-    def class_of(character: Column) -> Column:
-        lower = F.lower(character)
-        found = F.when(is_hex & F.lit(HEX_LETTERS).contains(lower), HEX_LETTERS)
-        for members in CHARACTER_CLASSES:
-            found = found.when(F.lit(members).contains(lower), members)
-        return found.when(character.rlike(r"[\p{L}\p{N}]"), LATIN_CONSONANTS).otherwise(character)
+    """Each digit and letter drawn anew, consonants and vowels in turn. Letters of other scripts become Latin."""
+
+    def class_of(character: Column, position: Column) -> Column:
+        letters = {script: F.lit(list(alphabet))[position % 2] for script, alphabet in ALPHABETS.items()}
+        found = F.when(character.rlike(r"\p{N}"), string.digits).when(~character.rlike(r"\p{L}"), character)
+        found = found.when(is_hex, HEX_LETTERS)
+        for script, members in letters.items():
+            found = found.when(character.rlike(rf"\p{{Is{script}}}"), members)
+        return found.otherwise(letters["Latin"])
 
     def draw(members: Column, position: Column) -> Column:
         return F.substring(members, _below(F.length(members), seed, position) + 1, F.lit(1))
