@@ -72,7 +72,8 @@ class QualityVote:
             least = np.maximum(np.partition(cosines, last, axis=1)[:, last, None] - _TIE, _TIE)
             rows, neighbours = np.nonzero(cosines >= least)
             weights = cosines[rows, neighbours]
-            good, total = (np.bincount(rows, part, len(cosines)) for part in (weights * self.labels[neighbours], weights))
+            good = np.bincount(rows, weights * self.labels[neighbours], len(cosines))
+            total = np.bincount(rows, weights, len(cosines))
             np.divide(good, total, out=scores[block], where=total > 0)
         return scores.round(9)
 
