@@ -9,7 +9,10 @@ place of a learned partitioning:
 4. For the groups left, a query's overlap with the union bounds its overlap with any member. Only groups that qualify
    are opened, and their members are compared exactly.
 
-Every step discards only what provably cannot link. Shingles are compared by 64-bit hashes.
+A family of near copies may fill very many groups. Its members are connected beforehand, into a *crowd*, at a cost that
+grows only with their number, and groups of one crowd then need not meet.
+
+Every step discards only what provably cannot change a class. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -23,108 +26,83 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.llm.batches import Batches, cut_lists, list_offsets, offsets_of, with_computed_columns
-from pedalcast.llm.components import LINK_REPORT, copy_classes, link_report, with_classes
+from pedalcast.llm.batches import cut_lists, offsets_of, with_computed_columns
+from pedalcast.llm.components import copy_classes, smallest_reachable, with_classes
 from pedalcast.llm.documents import identified, text_or_empty
-from pedalcast.llm.skew import join_groups
-from pedalcast.llm.steps import store
-from pedalcast.llm.token_groups import TokenGroup, most_missing, shingle_sets
+from pedalcast.llm.group_matrix import GroupMatrix
+from pedalcast.llm.steps import leaving_only_result, store
+from pedalcast.llm.token_groups import shingle_sets
 
-# Items are grouped by the two smallest tokens, of their first eight, that are not theirs alone.
-_LEADING_TOKENS, _GROUPING_TOKENS = 8, 2
-_GROUP_TOKENS = 1 << 20
+# An item's leaders are the smallest tokens, of its first eight, that are not its own alone. Similar items share them.
+_LEADING_TOKENS, _N_LEADERS = 8, 2
 
 
+@leaving_only_result
 def similar_documents(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, group_size: int = 256
+    documents: DataFrame,
+    /,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    group_size: int = 128,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least `threshold`, ties included.
 
-    Returns `doc_id`, `n_shingles`, `n_links`, `component_id` (the smallest id reachable) and `kept` for every document.
+    Returns `doc_id`, `n_shingles`, `component_id` (the smallest id reachable) and `kept` for every document. With
+    `count_links` it also returns `n_links`, for which all pairs within a family of near copies must be compared.
+
     A null, empty or blank text has an empty set and links with nothing. Ids are treated as in `identified`, other
     columns are ignored, and no documents give no rows. `group_size` bounds a task's work and never affects the result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
-    documents = identified(documents.select("doc_id", "text"))
-    fields = "n_shingles long, digest binary, signature array<long>"
-    describe = partial(_describe, shingle_words, share)
+    matrix, documents = GroupMatrix(shingle_words, share, group_size), identified(documents.select("doc_id", "text"))
+    fields, describe = "n_shingles long, digest binary, signature array<long>", partial(_describe, shingle_words, share)
     described = store(with_computed_columns(documents, text_or_empty(), fields, lambda: describe))
     copies = copy_classes(described, "doc_id")
 
-    members = _partition(store(_linkable(described, copies, share)), group_size).hint("shuffle_hash")
     texts = documents.select(F.col("doc_id").cast("long").alias("item"), text_or_empty().alias("text"))
-    gathered = texts.join(members, "item").groupBy("group_id").agg(F.collect_list(F.struct("item", "n_copies", "text")))
-    groups = store(gathered.mapInArrow(partial(_unite, shingle_words), f"group_id long, sets {TokenGroup.spark_type()}"))
+    items = store(texts.join(store(_linkable(described, copies, share)).hint("shuffle_hash"), "item"))
+    crowds = _crowds(items.where(F.lit(not count_links)), matrix)
+    led = items.join(crowds, "item", "left").withColumn("leader", F.coalesce("crowd", F.xxhash64("leaders")))
+    groups = store(matrix.groups(led))
 
-    visits = (
-        _qualifying_pairs(groups, share)
-        .join(groups.toDF("query_id", "queries"), "query_id")
-        .join(groups.toDF("target_id", "target"), "target_id")
-    )
-    across = visits.select("queries", "target").mapInArrow(partial(_open_others, share), LINK_REPORT)
-    within = groups.where("size(sets.items) > 1").select("sets").mapInArrow(partial(_open_own, share), LINK_REPORT)
-    return with_classes(described.drop("signature"), "doc_id", copies, within.union(across))
+    known = crowds.selectExpr("item", "crowd AS root", "0L AS n_links")
+    report = known.union(matrix.links_within(groups.where("crowd IS NULL"))).union(matrix.links_across(groups))
+    classes = with_classes(described.drop("signature"), "doc_id", copies, report)
+    return classes if count_links else classes.drop("n_links")
 
 
 def _linkable(described: DataFrame, copies: DataFrame, share: Fraction) -> DataFrame:
-    """The items that may have a link, each with a `leader` that similar items are likely to have too.
+    """The items that may have a link, each with its `leaders`.
 
     Signatures hold all tokens below one fixed hash. A token in only one signature is therefore in only one set.
     """
     items = described.withColumnRenamed("doc_id", "item").join(copies.drop("digest").hint("shuffle_hash"), "item")
     postings = items.select("item", F.posexplode("signature").alias("rank", "token"))
-    bit = F.when(F.col("rank") < _LEADING_TOKENS, F.expr("shiftleft(1, rank)")).otherwise(0)
-    tokens = postings.groupBy("token").agg(F.count("*").alias("n"), F.min("item").alias("item"), F.min(bit).alias("bit"))
+    bit = F.min(F.when(F.col("rank") < _LEADING_TOKENS, F.expr("shiftleft(1, rank)")).otherwise(0))
+    tokens = postings.groupBy("token").agg(F.count("*").alias("n"), F.min("item").alias("item"), bit.alias("bit"))
     own = tokens.where("n = 1").groupBy("item").agg(F.count("*").alias("n_own"), F.sum("bit").alias("own_bits"))
 
     outlines = items.select("item", "n_copies", "n_shingles", F.slice("signature", 1, _LEADING_TOKENS).alias("leading"))
     in_reach = (F.col("n_shingles") - F.col("n_own")) * share.denominator >= F.col("n_shingles") * share.numerator
     shared = F.filter("leading", lambda _, rank: F.bit_get("own_bits", rank) == 0)
-    leader = F.xxhash64(F.slice(F.concat(shared, "leading"), 1, _GROUPING_TOKENS))
+    leaders = F.slice(F.array_union(shared, "leading"), 1, _N_LEADERS)
     linkable = outlines.join(own, "item", "left").fillna(0, ["n_own", "own_bits"]).where(in_reach)
-    return linkable.select("item", "n_copies", "n_shingles", leader.alias("leader"))
-
+    return linkable.select("item", "n_copies", "n_shingles", leaders.alias("leaders"))
 
-def _partition(items: DataFrame, group_size: int) -> DataFrame:
-    """Give each item a `group_id`. The items of a leader are dealt into as many groups as keep these small."""
-    needed = F.ceil(F.greatest(F.count("*") / group_size, F.sum("n_shingles") / _GROUP_TOKENS))
-    leaders = items.groupBy("leader").agg(F.count("*").alias("n_items"), needed.alias("n_groups"))
-    crowded = store(leaders.where("n_groups > 1"))
-    dealt = join_groups(items, crowded, ["leader"], size="n_items", spread_by=["item"], how="left")
-    group_id = F.xxhash64("leader", F.pmod(F.xxhash64("item"), F.col("n_groups")))
-    return dealt.select("item", "n_copies", group_id.alias("group_id"))
 
+def _crowds(items: DataFrame, matrix: GroupMatrix) -> DataFrame:
+    """Items with their `crowd`: the smallest item that links within groups alone connect them to.
 
-def _qualifying_pairs(groups: DataFrame, share: Fraction) -> DataFrame:
-    """The pairs of groups that the matrix cannot rule out. The members of the smaller group are the queries.
-
-    Two linked sets share one of their rarest tokens, and for the smaller set it is one of its very rarest. Tokens whose
-    columns of the matrix are equal lead to the same groups, so each distinct column is looked up once.
+    An item joins one group for each of its leaders that fills several. These groups are dealt independently and
+    overlap, so the links within them join up nearly all of a family. Those they miss are simply no part of the crowd.
     """
-    matrix = groups.select("group_id", F.posexplode("sets.union").alias("slot", "token"))
-    columns = matrix.groupBy("token").agg(F.count("*").alias("n_groups"), F.bit_xor("group_id").alias("column"))
-    cells = join_groups(matrix, store(columns.where("n_groups > 1")), ["token"], size="n_groups", spread_by=["group_id"])
-    rows = cells.groupBy("group_id").agg(F.collect_list(F.struct("slot", "n_groups", "column")).alias("cells"))
-
-    outline = F.struct(
-        F.size("sets.union").alias("n_tokens"),
-        "group_id",
-        F.array_min("sets.sizes").alias("smallest"),
-        F.array_max("sets.sizes").alias("largest"),
-    )
-    asked = groups.join(rows, "group_id").select(outline.alias("outline"), "sets", "cells")
-    schema = f"{asked.select('outline').schema.toDDL()}, column long, is_indexed boolean"
-    probes = store(asked.mapInArrow(partial(_choose_probes, share), schema))
-
-    one, other = F.col("outline"), F.col("other")
-    sizes_meet = F.least(one["largest"], other["largest"]) * share.denominator >= (
-        F.greatest(one["smallest"], other["smallest"]) * share.numerator
-    )
-    met = probes.join(probes.where("is_indexed").select("column", one.alias("other")), "column")
-    query, target = F.least(one, other)["group_id"], F.greatest(one, other)["group_id"]
-    return met.where((one != other) & sizes_meet).select(query.alias("query_id"), target.alias("target_id")).distinct()
+    listed = items.withColumns({"leader": F.explode("leaders"), "crowd": F.lit(None).cast("long")})
+    links = matrix.links_within(matrix.groups(listed, split_only=True)).where("item <> root")
+    roots = smallest_reachable(store(links.select("item", "root").distinct()))
+    return roots.union(roots.selectExpr("root AS item", "root").distinct()).withColumnRenamed("root", "crowd")
 
 
 def _describe(shingle_words: int, share: Fraction, texts: pa.Array) -> list[pa.Array]:
@@ -137,37 +115,3 @@ def _describe(shingle_words: int, share: Fraction, texts: pa.Array) -> list[pa.A
         pa.array([xxhash.xxh3_128_digest(tokens) if len(tokens) else None for tokens in sets], pa.binary()),
         cut_lists(np.concatenate(signatures), offsets_of([*map(len, signatures)])),
     ]
-
-
-def _unite(shingle_words: int, batches: Batches) -> Batches:
-    for group_ids, member_lists in (batch.columns for batch in batches):
-        (items, n_copies, texts), bounds = member_lists.flatten().flatten(), list_offsets(member_lists)
-        items, n_copies, sets = items.to_numpy(), n_copies.to_numpy(), shingle_sets(texts, shingle_words)
-        groups = [TokenGroup.of(items[run], n_copies[run], sets[run]) for run in map(slice, bounds, bounds[1:])]
-        yield pa.record_batch({"group_id": group_ids, "sets": TokenGroup.to_arrow(groups)})
-
-
-def _choose_probes(share: Fraction, batches: Batches) -> Batches:
-    # A set shares at least this much of itself with a linked set that is no smaller.
-    share_with_larger = 2 * share / (1 + share)
-    for batch in batches:
-        slots, n_groups, columns = (field.to_numpy() for field in batch["cells"].flatten().flatten())
-        bounds, probed, indexed = list_offsets(batch["cells"]), [], []
-        for group, run in zip(TokenGroup.from_arrow(batch["sets"]), map(slice, bounds, bounds[1:]), strict=True):
-            frequencies = np.ones(len(group.union), np.int64)
-            frequencies[slots[run]] = n_groups[run]
-            probed.append(np.unique(columns[run][group.rarest(frequencies, share)[slots[run]]]))
-            indexed.append(np.isin(probed[-1], columns[run][group.rarest(frequencies, share_with_larger)[slots[run]]]))
-        outlines = batch["outline"].take(np.repeat(np.arange(len(batch)), [*map(len, probed)]))
-        yield pa.record_batch({"outline": outlines, "column": np.hstack(probed), "is_indexed": np.hstack(indexed)})
-
-
-def _open_own(share: Fraction, batches: Batches) -> Batches:
-    for batch in batches:
-        yield link_report(group.links_to(group, share) for group in TokenGroup.from_arrow(batch["sets"]))
-
-
-def _open_others(share: Fraction, batches: Batches) -> Batches:
-    for batch in batches:
-        visits = zip(TokenGroup.from_arrow(batch["queries"]), TokenGroup.from_arrow(batch["target"]), strict=True)
-        yield link_report(queries.links_to(target, share) for queries, target in visits)

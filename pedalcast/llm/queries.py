@@ -51,12 +51,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def standard_mix(documents: DataFrame) -> DataFrame:
     """The plan of a mix of 150% of all words, with repeating source weights and two epochs at most."""
-    return mixing.plan_mix(documents, mixing.repeating_weights(documents, SOURCE_WEIGHTS), total_share=1.5, max_epochs=2)
+    weights = mixing.repeating_weights(documents, SOURCE_WEIGHTS)
+    return mixing.plan_mix(documents, weights, total_share=1.5, max_epochs=2)
 
 
 def standard_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> byte_bpe.ByteLevelBpe:
     """The multilingual vocabulary in a folder, by default the one that `TOKENIZER_DIR` names."""
-    return byte_bpe.ByteLevelBpe(spark, byte_bpe.read_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)))
+    rank_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    return byte_bpe.ByteLevelBpe(spark, byte_bpe.read_ranks(rank_file))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +81,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class under links of Jaccard similarity 0.85 or more between four-word shingles."""
-    classes = jaccard_join.similar_documents(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,19 +79,29 @@ class TokenGroup:
     @classmethod
     def from_arrow(cls, column: pa.Array) -> Iterator[TokenGroup]:
         """The groups of a column."""
-        return map(cls, *(np.split(lists.flatten().to_numpy(), list_offsets(lists)[1:-1]) for lists in column.flatten()))
+        parts = (np.split(lists.flatten().to_numpy(), list_offsets(lists)[1:-1]) for lists in column.flatten())
+        return map(cls, *parts)
 
-    def rarest(self, frequencies: np.ndarray, share: Fraction) -> np.ndarray:
-        """Mark the fewest rare tokens of each member of which a set must have one to hold `share` of the member.
+    def probes(self, slots: np.ndarray, n_groups: np.ndarray, columns: np.ndarray, share: Fraction) -> np.ndarray:
+        """The columns to look up, each with the size of the smallest member that does, and of the largest partner.
 
-        Ties go by token, so all groups rank tokens in the same order.
+        The arguments describe the union's tokens that other groups have too. All groups rank tokens alike, by rarity
+        and then by value. A partner lacks every token of a member before the first that they share, so only the rarest
+        can be that first one, and the later it comes the smaller the partner must be.
         """
-        by_rarity, chosen = np.argsort(frequencies, kind="stable"), np.zeros(len(self.union), bool)
+        distinct, of_cell = np.unique(columns, return_inverse=True)
+        frequencies, of_slot = np.ones(len(self.union), np.int64), np.full(len(self.union), len(distinct))
+        frequencies[slots], of_slot[slots] = n_groups, of_cell
+        by_rarity = np.argsort(frequencies, kind="stable")
         bits = np.ascontiguousarray(self._bits()[by_rarity].T)
+
+        smallest, reach = np.full(len(distinct) + 1, self.sizes.max()), np.zeros(len(distinct) + 1, np.int64)
         for member, size in enumerate(self.sizes):
-            own = np.flatnonzero(bits[member // 8] & (0x80 >> member % 8))
-            chosen[by_rarity[own[: most_missing(size, share) + 1]]] = True
-        return chosen
+            rarest = np.flatnonzero(bits[member // 8] & (0x80 >> member % 8))[: most_missing(size, share) + 1]
+            probed, overlaps = of_slot[by_rarity[rarest]], size - np.arange(len(rarest))
+            np.minimum.at(smallest, probed, size)
+            np.maximum.at(reach, probed, overlaps * share.denominator // share.numerator + overlaps - size)
+        return np.stack([distinct, smallest[:-1], reach[:-1]], axis=1)[reach[:-1] > 0]
 
     def links_to(self, target: TokenGroup, threshold: Fraction) -> np.ndarray:
         """Query a group, which may be this one, with every member. Returns rows of a link report.

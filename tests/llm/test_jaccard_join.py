@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pedalcast.llm import queries
+from pedalcast.llm.group_matrix import GroupMatrix
 from pedalcast.llm.jaccard_join import similar_documents
 from pedalcast.llm.token_groups import TokenGroup, shingle_sets
 from tests.compare import rows_of
@@ -33,6 +34,10 @@ def brute_force(texts, n_words, threshold):
     return [(index, len(sets[index]), *found) for index, found in enumerate(classes_of(len(texts), links))]
 
 
+def without_link_counts(rows):
+    return [(doc_id, n_shingles, component, component == doc_id) for doc_id, n_shingles, _, component in rows]
+
+
 def families(seed):
     """Near copies at all distances, chains of them, shared passages, exact copies and very short texts."""
     chance, texts = random.Random(seed), list(ODD_TEXTS)
@@ -49,10 +54,31 @@ def families(seed):
 @pytest.mark.parametrize(("n_words", "threshold", "group_size"), [(4, 0.85, 256), (5, 0.8, 3), (1, 0.3, 16)])
 def test_links_and_classes_are_those_of_comparing_all_pairs(spark, without_broadcasts, n_words, threshold, group_size):
     texts = families(n_words)
-    found = similar_documents(corpus(spark, texts), n_words, threshold, group_size)
+    found = similar_documents(corpus(spark, texts), n_words, threshold, group_size, count_links=True)
     assert rows_of(found, *COLUMNS) == brute_force(texts, n_words, threshold)
 
 
+@pytest.mark.parametrize(("n_words", "threshold", "group_size"), [(4, 0.85, 4), (2, 0.6, 16)])
+def test_connecting_crowds_first_changes_no_class(spark, n_words, threshold, group_size):
+    texts = families(group_size)
+    found = similar_documents(corpus(spark, texts), n_words, threshold, group_size)
+    assert rows_of(found) == without_link_counts(brute_force(texts, n_words, threshold))
+
+
+def test_the_groups_of_a_large_family_do_not_meet_in_pairs(spark, monkeypatch):
+    def counting(matrix, groups, find=GroupMatrix.qualifying_pairs):
+        counts.extend([groups.count(), (pairs := find(matrix, groups)).count()])
+        return pairs
+
+    chance, counts = random.Random(5), []
+    base = prose(chance, 300)
+    texts = [edited(chance, base, 2) for _ in range(3_000)] + [edited(chance, base, 10) for _ in range(200)]
+    monkeypatch.setattr(GroupMatrix, "qualifying_pairs", counting)
+    classes = rows_of(similar_documents(corpus(spark, texts), 4, 0.85, group_size=16), "doc_id", "component_id")
+    n_groups, n_pairs = counts
+    assert {component for _, component in classes[:3_000]} == {0} and n_pairs < 10 * n_groups and n_groups > 200
+
+
 def test_a_tie_links_and_untidy_rows_change_nothing(spark):
     words = [f"w{index}" for index in range(20)]
     long = prose(random.Random(0), 200_000)
@@ -79,4 +105,4 @@ def test_a_group_is_not_opened_when_its_union_is_out_of_reach():
 def test_the_query_matches_brute_force(spark, tables_dir):
     texts = pq.read_table(f"{tables_dir}/sf0.001/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     found = queries.near_duplicate_documents(spark, f"{tables_dir}/sf0.001")
-    assert rows_of(found, *COLUMNS) == brute_force(texts, 4, 0.85)
+    assert rows_of(found) == without_link_counts(brute_force(texts, 4, 0.85))
