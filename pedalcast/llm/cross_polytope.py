@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -12,6 +13,9 @@ from pedalcast.llm.batches import mixed
 _AXES = 64
 _HADAMARD_ROUNDS = 3
 
+_BUCKETS_PER_VECTOR = 64
+_TRIAL_PAIRS = 4_000
+
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal fast Walsh-Hadamard transform of each column. Their length is a power of two."""
@@ -38,6 +42,19 @@ class CrossPolytopeHash:
         if min(self.tables, self.rotations, self.probes) < 1 or self.rotations > 8 or self.probes > _AXES:
             raise ValueError("it takes at least one table, 1 to 8 rotations and 1 to 64 probes")
 
+    @classmethod
+    def tuned(cls, n_vectors: int, cosine: float, recall: float = 0.999) -> CrossPolytopeHash:
+        """Enough rotations that unrelated vectors seldom meet, and enough tables for the `recall` of pairs at `cosine`.
+
+        How often one table brings such a pair together is measured on random pairs.
+        """
+        rotations = max(math.ceil(math.log(max(n_vectors, 1) * _BUCKETS_PER_VECTOR, 2 * _AXES)), cls.rotations)
+        planes, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(_TRIAL_PAIRS, _AXES, 2)))
+        single = cls(tables=1, rotations=rotations)
+        one, other = (single.buckets(planes @ way)[:, 0] for way in ([1, 0], [cosine, math.sqrt(1 - cosine**2)]))
+        n_met = ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).sum()
+        return replace(single, tables=math.ceil(math.log(1 - recall, 1 - (n_met + 1) / (_TRIAL_PAIRS + 2))))
+
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """The buckets of unit vectors by vector, table and probe.
 

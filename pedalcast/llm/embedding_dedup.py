@@ -20,27 +20,31 @@ from pedalcast.llm.components import LINK_REPORT, copy_classes, link_report, sum
 from pedalcast.llm.cross_polytope import CrossPolytopeHash
 from pedalcast.llm.documents import identified
 from pedalcast.llm.skew import join_groups
-from pedalcast.llm.steps import store
+from pedalcast.llm.steps import leaving_only_result, store
 
 _BUCKET = ["scope", "bucket"]
 _COMPONENTS_PER_BATCH = 1 << 16
 _ROWS_PER_PRODUCT = 128
 
 
+@leaving_only_result
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.93, hashing: CrossPolytopeHash | None = None, slice_rows: int = 256
+    embeddings: DataFrame, /, threshold: float = 0.93, hashing: CrossPolytopeHash | None = None, slice_rows: int = 256
 ) -> DataFrame:
     """Link vectors (`vec_id`, `embedding`, `label`) of equal label and length whose cosine is at least `threshold`.
 
     Returns `vec_id`, `n_links`, `component_id` (the smallest id reachable) and `kept` for every vector. No link is
-    below the threshold. The default hashing finds 99% of the pairs at cosine 0.93, and more of the closer ones.
+    below the threshold. By default the hashing is `tuned` to the largest label, to find 99.9% of the pairs at the
+    threshold and more of the closer ones.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if a component is null or not
     finite. Ids are treated as in `identified`, other columns are ignored, and no vectors give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    hashing = hashing or CrossPolytopeHash()
+    if hashing is None:
+        n_vectors = embeddings.groupBy("label").count().agg(F.max("count")).first()[0]
+        hashing = CrossPolytopeHash.tuned(n_vectors or 0, threshold)
     vectors = _described(identified(embeddings.select("vec_id", "embedding", "label"), "vec_id", "embedding"))
     copies = copy_classes(vectors, "vec_id")
     items = vectors.selectExpr("bigint(vec_id) AS item", "scope", "embedding").join(copies.drop("digest"), "item")
@@ -104,9 +108,10 @@ def _links_by_run(hashing: CrossPolytopeHash, threshold: float, tiles: pa.Record
     sizes, is_diagonal = np.diff(list_offsets(tiles["members"])), tiles["is_diagonal"].to_numpy(False)
     for start, stop in runs_of_size(sizes, _ROWS_PER_PRODUCT):
         members, tile = tiles["members"][start:stop].flatten(), np.repeat(np.arange(start, stop), sizes[start:stop])
-        items, n_copies, slots, slices = (members.field(name).to_numpy() for name in ("item", "n_copies", "slot", "slice"))
-        buckets = members.field("buckets").flatten().to_numpy().reshape(-1, hashing.tables, hashing.probes)
-        units, (tables, probes) = _units(members.field("embedding")), np.divmod(slots, hashing.probes)
+        *numbers, embeddings, bucket_lists = members.flatten()
+        items, n_copies, slots, slices = (column.to_numpy() for column in numbers)
+        buckets = bucket_lists.flatten().to_numpy().reshape(-1, hashing.tables, hashing.probes)
+        units, (tables, probes) = _units(embeddings), np.divmod(slots, hashing.probes)
 
         facing = (tile[:, None] == tile) & (is_diagonal[tile] | (slices[:, None] != slices))
         guests, hosts = np.nonzero(facing & (probes == 0) & (units @ units.T >= threshold))
@@ -116,7 +121,7 @@ def _links_by_run(hashing: CrossPolytopeHash, threshold: float, tiles: pa.Record
 def _first_meetings(
     items: np.ndarray, buckets: np.ndarray, tables: np.ndarray, guests: np.ndarray, hosts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Keep the pairs that met in no earlier table. If each visits the other in this one, the smaller id's visit counts."""
+    """Keep the pairs that met in no earlier table. If each visits the other here, the smaller id's visit counts."""
 
     def visits(guest: np.ndarray, host: np.ndarray, table: np.ndarray | int) -> np.ndarray:
         return (buckets[guest, table] == buckets[host, table, :1]).any(axis=1)

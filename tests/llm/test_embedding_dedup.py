@@ -28,7 +28,8 @@ def turned(chance, vectors, cosine):
 def brute_force(vectors, labels):
     vectors = units(np.array(vectors, np.float32).astype(float))
     linked = np.triu((vectors @ vectors.T >= 0.93) & np.equal.outer(labels, labels), 1)
-    return [(index, *found, found[1] == index) for index, found in enumerate(classes_of(len(labels), np.argwhere(linked)))]
+    classes = classes_of(len(labels), np.argwhere(linked))
+    return [(index, n_links, root, root == index) for index, (n_links, root) in enumerate(classes)]
 
 
 def test_the_fast_transform_is_the_hadamard_matrix():
@@ -46,6 +47,15 @@ def test_probing_finds_pairs_at_the_threshold(length):
     assert probed.mean() >= 0.99 > at_home.mean()
 
 
+@pytest.mark.parametrize(("n_vectors", "cosine", "rotations"), [(0, 1, 3), (10**4, 0.8, 3), (10**8, 0.93, 5)])
+def test_tuning_keeps_the_recall_at_any_size_and_threshold(n_vectors, cosine, rotations):
+    chance, hashing = np.random.default_rng(1), CrossPolytopeHash.tuned(n_vectors, cosine)
+    vectors = units(chance.normal(size=(1000, 100)))
+    one, other = map(hashing.buckets, (vectors, turned(chance, vectors, cosine)))
+    assert hashing.rotations == rotations
+    assert ((one == other[:, :, :1]) | (other == one[:, :, :1])).any(axis=(1, 2)).mean() >= 0.995
+
+
 def test_unrelated_vectors_seldom_meet():
     buckets = CrossPolytopeHash().buckets(units(np.random.default_rng(0).normal(size=(2000, 64))))
     assert (buckets[1:] == buckets[:-1, :, :1]).any(axis=(1, 2)).mean() < 0.002
@@ -81,4 +91,5 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_the_query_matches_brute_force(spark, corpus_dir):
     table = pq.read_table(f"{corpus_dir}/embeddings.parquet").sort_by("vec_id").to_pydict()
-    assert rows_of(queries.near_duplicate_embeddings(spark, corpus_dir)) == brute_force(table["embedding"], table["label"])
+    found = queries.near_duplicate_embeddings(spark, corpus_dir)
+    assert rows_of(found) == brute_force(table["embedding"], table["label"])
