@@ -1,7 +1,7 @@
 """Toxicity by a classifier chain: each category's linear model also sees the probabilities of those before it.
 
 The models read *cues*: whole words and their first letters, so that a stem covers its inflections in any language that
-separates words. A cue counts up to twice, wherever it is in a text, and never in the text's favour, so padding cannot
+separates words. A cue counts up to three times, wherever it is, and never in a text's favour, so padding cannot
 dilute abuse. Spark counts all cues of the examples and picks the most telling; the chain is fitted on that bounded
 matrix and broadcast. Scoring shuffles nothing.
 """
@@ -37,7 +37,7 @@ from pedalcast.llm.steps import store_measuring
 INSULTS = "bastard cretin dumb fool idiot imbecile jerk loser moron stupid"
 
 _STEM_LENGTHS = range(3, 9)
-_MAX_COUNT = 2
+_MAX_COUNT = 3
 _LETTERS_ONLY = np.array([byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(0x100)], np.uint8)
 _BYTES_PER_COUNT = 2 << 20
 
@@ -91,7 +91,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
 def fit_categories(
     examples: DataFrame, categories: Sequence[str], n_cues: int = 2048, n_folds: int = 3
 ) -> ToxicityChain:
-    """Fit a chain, in the given order, on `labelled_examples`. Two bits per example and cue are collected.
+    """Fit a chain, in the given order, on `labelled_examples`. Three bits per example and cue are collected.
 
     Without any example every probability is 0.5, so nothing is rejected.
     """
