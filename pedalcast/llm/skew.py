@@ -50,10 +50,13 @@ def join_groups(
     The members of a crowded group are salted by a hash of `spread_by`, so a task that is run again sends each of them
     to the same place, and the group's row is copied to every salt.
     """
-    keys, rows_per_salt = list(keys), slice_rows(groups.sparkSession, groups.agg(total(size)).first()[0])
+    n_rows, largest = groups.agg(total(size), F.max(size)).first()
+    keys, rows_per_salt = list(keys), slice_rows(groups.sparkSession, n_rows)
+    if not n_rows or largest <= rows_per_salt:
+        return members.join(groups, keys, how)
+
     needed = F.ceil(F.col(size) / rows_per_salt).cast("int").alias("_salts")
     crowded, salts = F.broadcast(groups.select(*keys, needed).where("_salts > 1")), F.coalesce("_salts", F.lit(1))
-
     salted = members.join(crowded, keys, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = groups.join(crowded, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
