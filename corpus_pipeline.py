@@ -6,13 +6,16 @@ the columns that they were given, whatever these are called, and no rows if they
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.llm import jaccard_join, line_dedup, mixing, toxicity
-from pedalcast.llm.documents import identified, keep_only, with_columns_of
+from pedalcast.llm.documents import identified, keep_only, with_texts_edited
 from pedalcast.llm.queries import limit_batches, read_table, standard_mix, standard_tokenizer
 from pedalcast.llm.steps import store
+from pedalcast.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,8 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the lines that ten or more documents share. One row per id stays, even if its text is then empty."""
-    return with_columns_of(docs, line_dedup.apply_keep_bitmaps(docs, line_dedup.keep_bitmaps(docs, min_documents=10)))
+    """Keep only the first occurrence of a line that ten or more documents share, and drop those left without a word.
+
+    A text that had no words to begin with stays. So does one row per id.
+    """
+    bitmaps = line_dedup.keep_bitmaps(docs, min_documents=10, keep_first=True)
+    survives = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
+    return with_texts_edited(docs, lambda texts: line_dedup.apply_keep_bitmaps(texts, bitmaps).where(survives))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source to its target. A document comes once per epoch, under its id; one without words does not."""
-    return with_columns_of(docs, mixing.apply_mix(docs, standard_mix(docs)))
+    plan = standard_mix(docs)
+    return with_texts_edited(docs, lambda texts: mixing.apply_mix(texts, plan))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)

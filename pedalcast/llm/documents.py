@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,10 +45,10 @@ def keep_only(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return documents.join(ids, "doc_id", "left_semi").select(_columns(documents.columns))
 
 
-def with_columns_of(original: DataFrame, edited: DataFrame) -> DataFrame:
-    """Edited documents with just the original's columns. An `n_chars` among them is counted anew."""
-    recounted = edited.withColumn("n_chars", F.length("text").cast("long"))
-    return recounted.select(_columns(original.columns))
+def with_texts_edited(documents: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that rewrites texts, and keep none of its other results. An `n_chars` is counted anew."""
+    recounted = {"n_chars": F.length("text").cast("long")} if "n_chars" in documents.columns else {}
+    return unpacked(edit(packed(documents)), documents.columns, **recounted)
 
 
 def packed(documents: DataFrame) -> DataFrame:
