@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pedalcast.functions.labels import any_of
+
 # Common given names by script and gender. They mark a person's name, and they replace each other.
 GIVEN_NAMES = {
     ("Latin", "female"): "Alice Anna Barbara Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel Jane "
@@ -30,13 +32,15 @@ ABBREVIATED_TITLES = "Mr Mrs Ms Dr Prof Mme Mlle Sr Sra Srta"
 # Scripts without case also lack spaces or capitals, so their letters count as the edge of a mention.
 _ALPHANUMERIC = r"\p{Ll}\p{Lu}\d"
 _START, _END = rf"(?<![{_ALPHANUMERIC}])", rf"(?![{_ALPHANUMERIC}])"
+_DOMAIN = rf"(?:[{_ALPHANUMERIC}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"[0-9A-Fa-f]{1,4}"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?(?: ?= ?|: ?(?=["']|\S{0,64}\d))["']?"""
-_KEY_PREFIX = r"(?:AKIA|ghp_|sk-)"
+_KEY_PREFIXES = ("AKIA", "ghp_", "sk-")
+_KEY_PREFIX = f"(?:{'|'.join(_KEY_PREFIXES)})"
 
 # The kinds of personal data that are known by their form. Where two fit, the first applies.
 FORMS = {
-    "email": rf"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,63}}+@(?:[{_ALPHANUMERIC}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
+    "email": rf"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,63}}+@{_DOMAIN}",
     "secret": rf"""{_ASSIGNMENT}[A-Za-z\d][^\s"']{{4,}}[A-Za-z\d]|{_KEY_PREFIX}[A-Za-z\d]{{16,}}""",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"[0-9A-Fa-f]{{4}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
@@ -60,8 +64,13 @@ _FORM = "|".join(FORMS.values())
 
 
 def has_mention(text: Column) -> Column:
-    """Whether a text holds any personal data."""
-    return text.rlike(rf"{_START}(?:{_FORM}|{_PERSON}){_END}")
+    """Whether a text holds any personal data.
+
+    Only addresses and secrets can begin like an ordinary word. In a text without their signs, such words are skipped.
+    """
+    mention = rf"{_START}(?:{_FORM}|{_PERSON}){_END}"
+    has_sign = any_of(map(text.contains, ("@", ":", "=", *_KEY_PREFIXES)))
+    return F.when(has_sign, text.rlike(mention)).otherwise(text.rlike(rf"(?=[^a-z ]){mention}"))
 
 
 def mention_pattern(text: Column) -> Column:

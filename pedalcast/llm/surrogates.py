@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.llm.documents import identified, packed, text_or_empty, unpacked
 from pedalcast.llm.entities import has_mention, kind_of, label_of, mention_pattern, value_of
 from pedalcast.llm.lookalikes import given_name_swaps, with_candidates, written_like
 from pedalcast.llm.skew import join_groups
-from pedalcast.llm.steps import store, store_measuring
+from pedalcast.llm.steps import leaving_only_result, store, store_measuring
 
 _ENTITY = ["kind", "value"]
 _SPANS = "array<struct<kind: string, start: long, length: int>>"
@@ -26,28 +26,16 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in `text`, their `n_entities` (mentions replaced), and the `spans` of these.
 
     A span has a `kind`, and a `start` (from 0) and `length` in code points of the new text. The result holds no
-    original value. Whoever has the `key` can test guesses at them, so keep it secret, and with it query plans and the
-    shared folder, which holds the originals until it is cleared.
+    original value, and the steps that did are deleted. Whoever has the `key` can test guesses at the originals, so keep
+    it secret, and with it the query plans.
 
     A null or empty text stays as it is. Ids are treated as in `identified`. Other columns pass through, but for those
     that the two new ones replace.
     """
     rows, is_affected = packed(identified(documents)), has_mention(text_or_empty())
-    patterned = rows.where(is_affected).withColumn("pattern", mention_pattern(F.col("text")))
-    gaps, found = F.split("text", F.col("pattern")), F.regexp_extract_all("text", F.col("pattern"), 0)
-    affected = store(patterned.select("doc_id", "other", gaps.alias("gaps"), found.alias("mentions")))
-
-    mentions = store(_mentions(affected))
-    surrogates = assign_surrogates(mentions.groupBy(*_ENTITY).agg(F.count("*").alias("n_mentions")), key)
-    resolved = join_groups(mentions, surrogates, _ENTITY, size="n_mentions", spread_by=["doc_id", "position"])
-    joined = affected.drop("mentions").join(_replacements(resolved).hint("shuffle_hash"), "doc_id")
-
-    def result(source: DataFrame, text: Column, spans: Column) -> DataFrame:
-        return unpacked(source, documents.columns, text=text, n_entities=F.size(spans).cast("long"), spans=spans)
-
-    pieces = F.zip_with("gaps", "replacements.text", lambda gap, replacement: F.concat_ws("", gap, replacement))
-    rewritten = result(joined, F.array_join(pieces, ""), F.col("replacements.span"))
-    return result(rows.where(~is_affected), F.col("text"), F.array().cast(_SPANS)).union(rewritten)
+    untouched = rows.where(~is_affected).withColumn("spans", F.array().cast(_SPANS))
+    replaced = untouched.unionByName(_rewritten(rows.where(is_affected), key))
+    return unpacked(replaced, documents.columns, n_entities=F.size("spans").cast("long"), spans=F.col("spans"))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -74,6 +62,22 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         pending = judged.where("NOT accepted").select(entities.columns)
 
 
+@leaving_only_result
+def _rewritten(rows: DataFrame, key: str) -> DataFrame:
+    """Cut texts into mentions and the gaps between them, and join the gaps again with surrogates."""
+    patterned = rows.withColumn("pattern", mention_pattern(F.col("text")))
+    gaps, found = F.split("text", F.col("pattern")), F.regexp_extract_all("text", F.col("pattern"), 0)
+    affected = store(patterned.select("doc_id", "other", gaps.alias("gaps"), found.alias("mentions")))
+
+    mentions = store(_mentions(affected))
+    surrogates = assign_surrogates(mentions.groupBy(*_ENTITY).agg(F.count("*").alias("n_mentions")), key)
+    resolved = join_groups(mentions, surrogates, _ENTITY, size="n_mentions", spread_by=["doc_id", "position"])
+    joined = affected.drop("mentions").join(_replacements(resolved).hint("shuffle_hash"), "doc_id")
+    pieces = F.zip_with("gaps", "replacements.text", lambda gap, replacement: F.concat_ws("", gap, replacement))
+    text, spans = F.array_join(pieces, ""), F.col("replacements.span")
+    return joined.select("doc_id", "other", text.alias("text"), spans.alias("spans"))
+
+
 def _mentions(affected: DataFrame) -> DataFrame:
     """One row per mention, with its entity and the length of the text between it and the one before."""
     mention, kind = F.col("found.mentions"), F.col("kind")
@@ -95,4 +99,5 @@ def _replacements(resolved: DataFrame) -> DataFrame:
     end = F.sum(F.col("gap_length") + length).over(Window.partitionBy("doc_id").orderBy("position"))
     span = F.struct("kind", (end - length).alias("start"), length.alias("length"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "text", "span")))
-    return resolved.withColumn("text", text).withColumn("span", span).groupBy("doc_id").agg(in_order.alias("replacements"))
+    placed = resolved.withColumn("text", text).withColumn("span", span)
+    return placed.groupBy("doc_id").agg(in_order.alias("replacements"))
