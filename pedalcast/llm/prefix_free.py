@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pedalcast.llm.batches import flat_bytes, ranges
+from pedalcast.llm.batches import flat_bytes, joined_bytes, ranges
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _BYTES_PER_SCAN = 1 << 16
@@ -73,20 +73,20 @@ class PrefixFreeParser:
         """The phrases that own a window, of the texts that `offsets` delimit. Every window has exactly one owner."""
         span = _BYTES_PER_SCAN + self.trigger_bytes - 1
         scans = range(0, len(data) - self.trigger_bytes + 1, _BYTES_PER_SCAN)
-        triggers = np.hstack([np.empty(0, int), *(start + self._triggers(data[start : start + span]) for start in scans)])
+        found = (start + self._triggers(data[start : start + span]) for start in scans)
+        triggers = np.hstack([np.empty(0, int), *found])
         rows = np.searchsorted(offsets, triggers, "right") - 1
         starts, text_ends = np.maximum(np.append(0, triggers)[:-1], offsets[rows]), offsets[rows + 1]
         owns = (starts < triggers) & (starts + self.window <= text_ends)
-        return Phrases(rows[owns], starts[owns], triggers[owns], np.minimum(triggers - 1 + self.window, text_ends)[owns])
+        ends = np.minimum(triggers - 1 + self.window, text_ends)
+        return Phrases(rows[owns], starts[owns], triggers[owns], ends[owns])
 
-    def order(self, heads: pa.Array, tails: pa.Array, shared: np.ndarray) -> SuffixOrder:
-        """Sort the windows of phrases that are given in the order of the parse's suffixes.
+    def order(self, heads: pa.Array, tails: pa.Array) -> SuffixOrder:
+        """Sort the windows of phrases that are given, for each trigger, in the order of the parse's suffixes.
 
-        `heads` are the phrases up to their triggers, `tails` the parse suffixes from there on as bytes, and `shared`
-        their `common_prefixes`.
+        `heads` are the phrases up to their triggers, and `tails` the parse suffixes from there on, as bytes.
         """
-        closing = pc.binary_slice(tails, 0, self.trigger_bytes)
-        phrases = pc.binary_join_element_wise(heads, closing, pa.scalar(b"", heads.type)).dictionary_encode()
+        phrases = joined_bytes(heads, pc.binary_slice(tails, 0, self.trigger_bytes)).dictionary_encode()
         dictionary, phrase_starts = flat_bytes(phrases.dictionary)
         head_bytes, tail_bytes = pc.binary_length(heads).to_numpy(), pc.binary_length(tails).to_numpy()
 
@@ -98,13 +98,14 @@ class PrefixFreeParser:
         rows, leads, ranks = rows[order], leads[order], ranks[order]
 
         equal, tied = np.zeros(len(rows), bool), 1 + np.flatnonzero(ranks[1:] == ranks[:-1])
-        equal[tied] = leads[tied] + _range_minima(shared, rows[tied - 1], rows[tied]) >= self.window
+        equal[tied] = leads[tied] + _range_minima(_common_prefixes(tails), rows[tied - 1], rows[tied]) >= self.window
         return SuffixOrder(rows, leads, equal)
 
     def _triggers(self, data: np.ndarray) -> np.ndarray:
         padded = np.append(data, np.zeros(8, np.uint8))
         # The rolling state is a shift register of the last bytes, which overlapping views give without computing it.
-        states = np.ndarray(len(data) - self.hashed_bytes + 1, "<u8", padded, strides=(1,)) << 64 - 8 * self.hashed_bytes
+        eight_bytes = np.ndarray(len(data) - self.hashed_bytes + 1, "<u8", padded, strides=(1,))
+        states = eight_bytes << 8 * (8 - self.hashed_bytes)
         least = hashes = (states * _GOLDEN_RATIO >> 32).astype(np.uint32)
         covered = 1
         while covered <= self.reach:
@@ -128,7 +129,7 @@ def suffix_ranks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def common_prefixes(strings: pa.Array) -> np.ndarray:
+def _common_prefixes(strings: pa.Array) -> np.ndarray:
     """How many leading bytes each string has in common with the next."""
     data, offsets = flat_bytes(strings)
     lengths = np.diff(offsets)

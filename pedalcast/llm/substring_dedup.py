@@ -5,9 +5,10 @@ The order comes from a prefix-free parse (see `prefix_free`), and is built only
 1. Texts are parsed where they lie. Only fingerprints of phrases are shuffled.
 2. A phrase whose closing trigger is unique has no repeated window. Phrases with the same *context*, the bytes under all
    their windows, repeat entirely and go on as one row. That is what makes highly repetitive text cheap.
-3. Spark range-sorts the remaining suffixes of the parse, which spreads even one passage's occurrences evenly.
-4. For each bounded run of them, a task sorts the suffixes of the run's dictionary and combines the two orders.
-5. A window that may have its equal in another run is matched across runs by its fingerprint.
+3. Spark sorts the remaining suffixes of the parse, in buckets by the trigger that they begin with. Equal windows always
+   fall into one bucket.
+4. For each bounded run of buckets, a task sorts the suffixes of the run's dictionary and combines the two orders.
+5. The bucket of a passage in very many documents is split into slices, whose distinct windows meet by fingerprint.
 """
 
 from __future__ import annotations
@@ -21,16 +22,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.llm.batches import Batches, bounded, flat_bytes
+from pedalcast.llm.batches import Batches, bounded, flat_bytes, joined_bytes
 from pedalcast.llm.documents import identified, text_or_empty
-from pedalcast.llm.prefix_free import PrefixFreeParser, common_prefixes
+from pedalcast.llm.prefix_free import PrefixFreeParser, SuffixOrder
 from pedalcast.llm.skew import join_groups
-from pedalcast.llm.steps import store
+from pedalcast.llm.steps import leaving_only_result, store
 
 _CONTEXT = ["trigger_hash", "context_hash"]
 _RANGE = ["doc_id", "start", "end"]
 _RANGE_FIELDS = "doc_id long, start long, end long"
-_TAIL_BYTES_PER_RUN = 1 << 19
+_PHRASES_PER_RUN = 2048
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -41,21 +42,23 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     be cut inside a character. A null text is empty. Ids are treated as in `identified`, so a row delivered twice does
     not repeat itself. Other columns are ignored, and no documents give no rows.
     """
-    parser = PrefixFreeParser(min_bytes)
-    documents = identified(documents.select("doc_id", "text"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().cast("binary").alias("bytes"))
-    phrases = _phrases_with_shared_triggers(texts, parser)
+    parser, content = PrefixFreeParser(min_bytes), text_or_empty().cast("binary").alias("bytes")
+    texts = identified(documents.select("doc_id", "text")).select(F.col("doc_id").cast("long").alias("doc_id"), content)
+    marked = texts.join(_repeated_spans(texts, parser).hint("shuffle_hash"), "doc_id", "left")
+    marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start: long, end: long>>")))
+    return marked.select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), "spans", _kept().alias("kept"))
+
 
+@leaving_only_result
+def _repeated_spans(texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
+    phrases = _phrases_with_shared_triggers(texts, parser)
     first = F.min(F.struct("doc_id", "start", "trigger", "end")).alias("first")
     contexts = phrases.groupBy(*_CONTEXT, "n_triggers").agg(F.count("*").alias("n_copies"), first)
     contexts = store(contexts.select(*_CONTEXT, "n_triggers", "n_copies", "first.*"))
     copied = contexts.where("n_copies > 1").select(*_CONTEXT, "n_copies")
     whole = join_groups(phrases, copied, _CONTEXT, size="n_copies", spread_by=_RANGE).select(_RANGE)
     partly = _partial_repeats(texts, contexts.where("n_copies < n_triggers"), parser)
-
-    spans = F.coalesce("spans", F.array().cast("array<struct<start: long, end: long>>"))
-    marked = texts.join(_merged(whole.union(partly)).hint("shuffle_hash"), "doc_id", "left").withColumn("spans", spans)
-    return marked.select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), "spans", _kept().alias("kept"))
+    return _merged(whole.union(partly))
 
 
 def _phrases_with_shared_triggers(texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
@@ -67,20 +70,24 @@ def _phrases_with_shared_triggers(texts: DataFrame, parser: PrefixFreeParser) ->
 
 def _partial_repeats(texts: DataFrame, contexts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
     """The byte ranges that repeat between different contexts, in the first occurrence of each."""
-    wanted = contexts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "trigger", "end")).alias("places"))
+    n_slices = F.ceil(F.col("n_triggers") / _PHRASES_PER_RUN).alias("n_slices")
+    places = F.collect_list(F.struct("start", "trigger", "end", "trigger_hash", n_slices))
+    wanted = contexts.groupBy("doc_id").agg(places.alias("places"))
 
     def cut(place: Column) -> Column:
         head, tail = _between(place["start"], place["trigger"]), _between(place["trigger"], place["end"])
-        return F.struct(place["trigger"].alias("trigger"), head.alias("head"), tail.alias("tail"))
+        return place.dropFields("start", "end").withField("head", head).withField("tail", tail)
 
     fetched = texts.join(wanted.hint("shuffle_hash"), "doc_id").select("doc_id", F.inline(F.transform("places", cut)))
-    parse_order = store(fetched).repartitionByRange("tail", "head").sortWithinPartitions("tail", "head")
+    slices = fetched.groupBy("trigger_hash", F.pmod(F.hash("doc_id", "trigger"), "n_slices"))
+    suffixes = F.sort_array(F.collect_list(F.struct("tail", "head", "doc_id", "trigger", "n_slices")))
+    parse_order = slices.agg(suffixes.alias("suffixes")).select("suffixes")
     findings = store(parse_order.mapInArrow(partial(_compare, parser), f"{_RANGE_FIELDS}, fingerprint binary"))
 
     undecided = findings.where("fingerprint IS NOT NULL")
     matched = store(undecided.groupBy("fingerprint").count().where("count > 1"))
-    across_runs = join_groups(undecided, matched, ["fingerprint"], size="count", spread_by=_RANGE)
-    return findings.where("fingerprint IS NULL").select(_RANGE).union(across_runs.select(_RANGE))
+    across_slices = join_groups(undecided, matched, ["fingerprint"], size="count", spread_by=_RANGE)
+    return findings.where("fingerprint IS NULL").select(_RANGE).union(across_slices.select(_RANGE))
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
@@ -113,35 +120,41 @@ def _parse(parser: PrefixFreeParser, batches: Batches) -> Batches:
     for batch in bounded(batches, "bytes"):
         data, offsets = flat_bytes(batch["bytes"])
         rows, starts, triggers, ends = parser.phrases(data, offsets)
-        places = {"start": starts - offsets[rows], "end": ends - offsets[rows], "trigger": triggers - offsets[rows]}
+        places = (in_batch - offsets[rows] for in_batch in (starts, ends, triggers))
         pieces = _pieces(data, triggers, triggers + parser.trigger_bytes), _pieces(data, starts, ends)
         hashes = (np.fromiter(map(xxhash.xxh3_64_intdigest, each), np.uint64).view(np.int64) for each in pieces)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **places, **dict(zip(_CONTEXT, hashes, strict=True))})
+        yield pa.record_batch([batch["doc_id"].take(rows), *places, *hashes], names=[*_RANGE, "trigger", *_CONTEXT])
 
 
 def _compare(parser: PrefixFreeParser, batches: Batches) -> Batches:
-    """For runs of sorted parse suffixes: the ranges that repeat within a run, and the windows that may beyond it."""
-    for run in bounded(batches, "tail", _TAIL_BYTES_PER_RUN):
-        doc_ids, triggers, shared = run["doc_id"].to_numpy(), run["trigger"].to_numpy(), common_prefixes(run["tail"])
-        rows, leads, equals_previous = parser.order(run["head"], run["tail"], shared)
-
-        # The windows of one phrase overlap, so its first and last repeated one delimit a single range.
-        repeated = equals_previous | np.roll(equals_previous, -1)
-        longest, shortest = np.zeros(len(run), np.int64), np.full(len(run), parser.window)
-        np.maximum.at(longest, rows[repeated], leads[repeated])
-        np.minimum.at(shortest, rows[repeated], leads[repeated])
-        found = [doc_ids, triggers - longest, triggers - shortest + parser.window, pa.nulls(len(run), pa.binary())]
-        yield pa.record_batch(found, names=[*_RANGE, "fingerprint"]).filter(longest > 0)
-
-        # Whatever a tail shares with one in another run, it also shares with this run's first or last.
-        with_first = np.minimum.accumulate(np.append(parser.window, shared))
-        with_last = np.minimum.accumulate(np.append(parser.window, shared[::-1]))[::-1]
-        undecided = ~equals_previous & (leads + np.maximum(with_first, with_last)[rows] >= parser.window)
-        rows, leads = rows[undecided], leads[undecided]
-        data, offsets = flat_bytes(pc.binary_join_element_wise(run["head"], run["tail"], pa.scalar(b"", run["tail"].type)))
-        places, starts = offsets[rows] + pc.binary_length(run["head"]).to_numpy()[rows] - leads, triggers[rows] - leads
-        digests = pa.array(map(xxhash.xxh3_128_digest, _pieces(data, places, places + parser.window)), pa.binary())
-        yield pa.record_batch([doc_ids[rows], starts, starts + parser.window, digests], names=[*_RANGE, "fingerprint"])
+    """For sorted parse suffixes: the ranges that repeat within a slice, and the windows that may beyond it."""
+    for slices in bounded(batches, "suffixes", _PHRASES_PER_RUN):
+        run = pa.RecordBatch.from_struct_array(slices["suffixes"].flatten())
+        order = parser.order(run["head"], run["tail"])
+        yield _repeats_within(run, order, parser.window)
+        yield _undecided_windows(run, order, parser.window)
+
+
+def _repeats_within(run: pa.RecordBatch, order: SuffixOrder, window: int) -> pa.RecordBatch:
+    """The windows of one phrase overlap, so its first and last repeated one delimit a single range."""
+    repeated, triggers = order.equals_previous | np.roll(order.equals_previous, -1), run["trigger"].to_numpy()
+    longest, shortest = np.zeros(len(run), np.int64), np.full(len(run), window)
+    np.maximum.at(longest, order.row[repeated], order.lead[repeated])
+    np.minimum.at(shortest, order.row[repeated], order.lead[repeated])
+    found = [run["doc_id"], triggers - longest, triggers - shortest + window, pa.nulls(len(run), pa.binary())]
+    return pa.record_batch(found, names=[*_RANGE, "fingerprint"]).filter(longest > 0)
+
+
+def _undecided_windows(run: pa.RecordBatch, order: SuffixOrder, window: int) -> pa.RecordBatch:
+    """One of each window that another slice may have too, with its fingerprint."""
+    undecided = ~order.equals_previous & (run["n_slices"].to_numpy() > 1)[order.row]
+    rows, leads = order.row[undecided], order.lead[undecided]
+
+    data, offsets = flat_bytes(joined_bytes(run["head"], run["tail"]))
+    places = offsets[rows] + pc.binary_length(run["head"]).to_numpy()[rows] - leads
+    digests = pa.array(map(xxhash.xxh3_128_digest, _pieces(data, places, places + window)), pa.binary())
+    starts = run["trigger"].to_numpy()[rows] - leads
+    return pa.record_batch([run["doc_id"].take(rows), starts, starts + window, digests], names=[*_RANGE, "fingerprint"])
 
 
 def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> map:

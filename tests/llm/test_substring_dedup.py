@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from pedalcast.llm import queries
 from pedalcast.llm.batches import flat_bytes
-from pedalcast.llm.prefix_free import PrefixFreeParser, common_prefixes
+from pedalcast.llm.prefix_free import PrefixFreeParser
 from pedalcast.llm.substring_dedup import remove_repeats
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, untidy
@@ -42,7 +42,7 @@ def test_the_combined_order_is_the_suffix_order_of_all_windows(texts, width):
     assert bool(cut) == bool(expected)
     if cut:
         tails, heads = map(pa.array, zip(*cut, strict=True))
-        order = parser.order(heads, tails, common_prefixes(tails))
+        order = parser.order(heads, tails)
         windows = [(cut[row][1][-lead:] + cut[row][0])[:width] for row, lead in zip(order.row, order.lead, strict=True)]
         assert windows == expected
         assert order.equals_previous.tolist() == [a == b for a, b in zip([None, *expected], expected, strict=False)]
@@ -69,6 +69,13 @@ def test_removed_bytes_are_those_of_counting_all_windows(spark, uncoalesced, wid
     assert rows_of(remove_repeats(corpus(spark, texts), width)) == list(brute_force(texts, width))
 
 
+def test_a_passage_that_fills_several_slices_is_matched_across_them(spark, uncoalesced):
+    chance = random.Random(2)
+    passage = "".join(chance.choices("ABCDEFGH", k=34))
+    texts = [prose(chance, 3, 500) + passage + prose(chance, 3, 500) for _ in range(7_000)]
+    assert rows_of(remove_repeats(corpus(spark, texts), 40)) == list(brute_force(texts, 40))
+
+
 def test_a_row_delivered_twice_does_not_repeat_itself_and_long_texts_are_read_to_the_end(spark):
     chance = random.Random(1)
     long, passage = prose(chance, 200_000), "".join(chance.choices("ABCDEFGH", k=450))
