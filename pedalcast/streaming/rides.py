@@ -8,7 +8,6 @@ the batch is shuffled to meet it, and only the parts of a table whose places and
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,10 +32,7 @@ from pedalcast.streaming.batches import (
     start,
     touched_parts,
 )
-from pedalcast.workspace import materialize
-
-# No time zone is this far from UTC.
-_ZONE_REACH = timedelta(days=1)
+from pedalcast.workspace import materialize, materialize_measuring
 
 
 def keep_rides(
@@ -134,10 +130,14 @@ def entries_about(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _hours_around(arrivals: DataFrame, hours: DataFrame) -> DataFrame:
-    """The hours in the months that a batch's rides can fall into, so that the rest of the weather is not shuffled."""
-    reach = F.array(F.col("started_at") - _ZONE_REACH, F.col("started_at") + _ZONE_REACH)
-    month = month_part(F.col("date"))
-    return hours.where(month.isin(touched_parts(arrivals.select(F.explode(reach).alias("date")), month)))
+    """The hours of the places and days that a batch's rides can fall into. Their span is pushed down to the files."""
+    started = F.col("started_at").cast("date")
+    # No time zone is a whole day from UTC.
+    days = arrivals.select("place_id", F.explode(F.sequence(started - 1, started + 1)).alias("_day")).distinct()
+    days, (first, last) = materialize_measuring(days, F.struct(F.min("_day"), F.max("_day") + 1))
+    spanned = hours.where(F.col("date").between(*(F.lit(day).cast("timestamp_ntz") for day in (first, last))))
+    dated = spanned.withColumn("_day", F.col("date").cast("date"))
+    return dated.join(days, ["place_id", "_day"], "left_semi").drop("_day")
 
 
 def _complete_arrivals(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
