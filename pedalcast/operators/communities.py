@@ -20,7 +20,7 @@ from pedalcast.functions.aggregates import best_by, sums, total
 from pedalcast.operators.columns import union_by_name
 from pedalcast.operators.graphs import connected_components
 from pedalcast.operators.joins import lookup
-from pedalcast.workspace import materialize, materialize_measuring, run_together
+from pedalcast.workspace import materialize, materialize_alone, materialize_measuring, run_together
 
 # Once a step adds less than this share of what a level has gained, contracting is the quicker way on.
 _WANING = 0.3
@@ -40,7 +40,7 @@ def communities(edges: DataFrame, graph: Sequence[str], tolerance: float = 1e-4)
     degrees = materialize(arcs.groupBy(*graph, F.col("src").alias("node")).agg(F.sum("weight").alias("degree")))
     nodes = lookup(degrees, degrees.groupBy(*graph).agg(F.sum("degree").alias("volume")), graph)
     methods = partial(_divide, nodes, arcs, graph, tolerance), partial(_tie_to_heaviest, nodes, arcs, graph)
-    divisions = enumerate(run_together(edges.sparkSession, *methods))
+    divisions = enumerate(run_together(edges.sparkSession, *(partial(materialize_alone, each) for each in methods)))
     return _best(union_by_name(*(found.withColumn("method", F.lit(n)) for n, found in divisions)), arcs, graph)
 
 
@@ -126,7 +126,7 @@ def _wishes(division: DataFrame, arcs: DataFrame, graph: Sequence[str]) -> DataF
 
 def _tie_to_heaviest(nodes: DataFrame, arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
     ties = arcs.groupBy(*graph, "src").agg(best_by("dst", F.col("weight")).alias("dst"))
-    return materialize(connected_components(nodes, ties, graph).withColumnRenamed("component", "community"))
+    return connected_components(nodes, ties, graph).withColumnRenamed("component", "community")
 
 
 def _labelled(division: DataFrame, arcs: DataFrame, graph: Sequence[str], variants: Sequence[str] = ()) -> DataFrame:
