@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 Batches = Iterator[pa.RecordBatch]
 
 # A task works on this much text at a time, or on one longer text, whatever the size of the batches that Spark sends.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
@@ -28,17 +28,15 @@ class Words(NamedTuple):
 
 
 def with_computed_columns(
-    rows: DataFrame, source: Column, fields: str, prepare: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]]
+    rows: DataFrame, source: Column, fields: str, compute: Callable[[pa.Array], Sequence[pa.Array]]
 ) -> DataFrame:
-    """Each row's `doc_id` and the `fields` computed from `source` by a function that `prepare` makes once per task."""
+    """Each row's `doc_id` and the `fields` that a function computes from bounded batches of `source`."""
     inputs = rows.select("doc_id", source.alias("source"))
     schema = StructType([inputs.schema[0], *StructType.fromDDL(fields)])
     names = schema.names
 
     def compute_all(batches: Batches) -> Batches:
-        compute = None
         for batch in bounded(batches, "source"):
-            compute = compute or prepare()
             yield pa.record_batch([batch[0], *compute(batch["source"])], names=names)
 
     return inputs.mapInArrow(compute_all, schema)

@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import itertools
 from collections.abc import Mapping
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -70,7 +69,8 @@ class ByteLevelBpe:
         if any(bytes([byte]) not in ranks for byte in range(0x100)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
         tokenizer = tokenizer_from_ranks(ranks)
-        self._definition = spark.sparkContext.broadcast(tokenizer.to_str())
+        # A worker unpickles a broadcast once for all its tasks. Each tokenizer built anew would leave a cache behind.
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._token_bytes = spark.sparkContext.broadcast(_token_bytes(tokenizer))
 
     def encode(self, documents: DataFrame, with_offsets: bool = False) -> DataFrame:
@@ -79,16 +79,14 @@ class ByteLevelBpe:
         With offsets, token i covers the code points from `starts[i]` up to `ends[i]`. Tokens that share the bytes of a
         character each cover all of it.
         """
-        definition, token_bytes = self._definition, self._token_bytes
+        tokenizer, token_bytes = self._tokenizer, self._token_bytes
 
-        def encode(tokenizer: Tokenizer, texts: pa.Array) -> list[pa.Array]:
-            ids = encode_texts(tokenizer, token_bytes.value, texts)
+        def encode(texts: pa.Array) -> list[pa.Array]:
+            ids = encode_texts(tokenizer.value, token_bytes.value, texts)
             return [ids, *token_offsets(token_bytes.value, texts, ids)] if with_offsets else [ids]
 
         fields = "ids array<int>" + ", starts array<int>, ends array<int>" * with_offsets
-        return with_computed_columns(
-            documents, valid_text(), fields, lambda: partial(encode, Tokenizer.from_str(definition.value))
-        )
+        return with_computed_columns(documents, valid_text(), fields, encode)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """The exact `decoded` bytes of each list of `ids`, and their `text`.
@@ -102,21 +100,18 @@ class ByteLevelBpe:
             return [decode_ids(token_bytes.value, ids)]
 
         ids = F.coalesce(F.col("ids").cast("array<long>"), F.array().cast("array<long>"))
-        decoded = with_computed_columns(encoded, ids, "decoded binary", lambda: decode)
+        decoded = with_computed_columns(encoded, ids, "decoded binary", decode)
         return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
     def round_trip(self, documents: DataFrame) -> DataFrame:
         """The `ids` of `encode` and the bytes `decoded` from them, in one pass."""
-        definition, token_bytes = self._definition, self._token_bytes
+        tokenizer, token_bytes = self._tokenizer, self._token_bytes
 
-        def both(tokenizer: Tokenizer, texts: pa.Array) -> list[pa.Array]:
-            ids = encode_texts(tokenizer, token_bytes.value, texts)
+        def both(texts: pa.Array) -> list[pa.Array]:
+            ids = encode_texts(tokenizer.value, token_bytes.value, texts)
             return [ids, decode_ids(token_bytes.value, ids)]
 
-        fields = "ids array<int>, decoded binary"
-        return with_computed_columns(
-            documents, valid_text(), fields, lambda: partial(both, Tokenizer.from_str(definition.value))
-        )
+        return with_computed_columns(documents, valid_text(), "ids array<int>, decoded binary", both)
 
 
 def encode_texts(tokenizer: Tokenizer, token_bytes: pa.Array, texts: pa.Array) -> pa.Array:

@@ -59,7 +59,7 @@ def similar_documents(
     share = Fraction(threshold).limit_denominator(1_000_000)
     matrix, documents = GroupMatrix(shingle_words, share, group_size), identified(documents.select("doc_id", "text"))
     fields, describe = "n_shingles long, digest binary, signature array<long>", partial(_describe, shingle_words, share)
-    described = store(with_computed_columns(documents, text_or_empty(), fields, lambda: describe))
+    described = store(with_computed_columns(documents, text_or_empty(), fields, describe))
     copies = copy_classes(described, "doc_id")
 
     texts = documents.select(F.col("doc_id").cast("long").alias("item"), text_or_empty().alias("text"))
@@ -100,7 +100,7 @@ def _crowds(items: DataFrame, matrix: GroupMatrix) -> DataFrame:
     overlap, so the links within them join up nearly all of a family. Those they miss are simply no part of the crowd.
     """
     listed = items.withColumns({"leader": F.explode("leaders"), "crowd": F.lit(None).cast("long")})
-    links = matrix.links_within(matrix.groups(listed, split_only=True)).where("item <> root")
+    links = matrix.links_within(store(matrix.groups(listed, split_only=True))).where("item <> root")
     roots = smallest_reachable(store(links.select("item", "root").distinct()))
     return roots.union(roots.selectExpr("root AS item", "root").distinct()).withColumnRenamed("root", "crowd")
 

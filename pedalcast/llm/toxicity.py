@@ -39,7 +39,6 @@ INSULTS = "bastard cretin dumb fool idiot imbecile jerk loser moron stupid"
 _STEM_LENGTHS = range(3, 9)
 _MAX_COUNT = 3
 _LETTERS_ONLY = np.array([byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(0x100)], np.uint8)
-_BYTES_PER_COUNT = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -109,9 +108,7 @@ def fit_categories(
 
     table = examples.select(F.xxhash64("text").alias("key"), "marks", cue_bits("text").alias("bits")).toArrow()
     keys, marks, bits = (column.combine_chunks() for column in table.sort_by("key").columns)
-    packed = flat_bytes(bits)[0].reshape(len(keys), (len(cues) + 7) // 8, _MAX_COUNT)
-    columns, rows, repeats = np.nonzero(np.unpackbits(packed, axis=1).swapaxes(0, 1))
-    features = SparseMatrix(rows, columns, repeats + 1.0, (len(keys), len(cues)))
+    features = _unpacked(flat_bytes(bits)[0].reshape(len(keys), (len(cues) + 7) // 8, _MAX_COUNT), len(cues))
     labels = marks.flatten().to_numpy().reshape(len(keys), len(categories))
     return ToxicityChain(tuple(categories), cues, fit_chain(features, labels, keys.to_numpy() % n_folds))
 
@@ -136,6 +133,17 @@ def find_cues(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array,
     return cues, SparseMatrix(rows, columns, np.minimum(counts, _MAX_COUNT), (len(texts), len(cues)))
 
 
+def _unpacked(packed: np.ndarray, n_cues: int) -> SparseMatrix:
+    """The counts that bits by example, cue and count stand for, taken one cue at a time to save memory."""
+    rows, values = [np.empty(0, np.int32)], [np.empty(0, np.uint8)]
+    for cue in range(n_cues):
+        holders, repeats = np.nonzero(packed[:, cue // 8] & (0x80 >> cue % 8))
+        rows.append(holders.astype(np.int32))
+        values.append(repeats.astype(np.uint8) + 1)
+    columns = np.repeat(np.arange(n_cues, dtype=np.int32), [*map(len, rows[1:])])
+    return SparseMatrix(np.concatenate(rows), columns, np.concatenate(values), (len(packed), n_cues))
+
+
 def _telling_cues(examples: DataFrame, totals: Sequence[int], n_cues: int) -> pa.Array:
     """The cues that go with any category most clearly, by the likelihood ratio of their examples' labels."""
     n_examples, *n_marked = totals
@@ -158,7 +166,7 @@ def _telling_cues(examples: DataFrame, totals: Sequence[int], n_cues: int) -> pa
 
 def _count_cues(names: Sequence[str], batches: Batches) -> Batches:
     """For each cue of a batch: the examples that have it, and those of them in each category."""
-    for batch in bounded(batches, "text", _BYTES_PER_COUNT):
+    for batch in bounded(batches, "text"):
         cues, found = find_cues(batch["text"])
         marks = batch["marks"].flatten().to_numpy().reshape(len(batch), -1)
         counts = [np.bincount(found.columns, mark[found.rows], len(cues)) for mark in (np.ones(len(batch)), *marks.T)]
