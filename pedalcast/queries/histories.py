@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,18 @@ DEFAULT_AS_OF = datetime(2024, 11, 3, 21, 30)
 
 def rides_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of rides after all daily extracts. A ride that disappears is closed."""
-    return _record_runs(*_cleaned_extracts(spark, data_dir), histories.RIDES)
+    return _record_runs(DataFolder(spark, data_dir).table("ride_reloads"), rides.clean, histories.RIDES)
 
 
 def weather_hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of hourly weather, as the daily fetches revised, added and withdrew hours."""
-    return _record_runs(*_fetched_hours(spark, data_dir), histories.WEATHER)
+    return _record_runs(DataFolder(spark, data_dir).table("hourly_reloads"), hourly.hourly_weather, histories.WEATHER)
 
 
 def rides_history_without_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of rides if extracts are taken as partial, so that a ride which disappears stays open."""
-    return _record_runs(*_cleaned_extracts(spark, data_dir), histories.RIDES, close_missing=False)
+    extracts = DataFolder(spark, data_dir).table("ride_reloads")
+    return _record_runs(extracts, rides.clean, histories.RIDES, close_missing=False)
 
 
 def rides_history_rebuilt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +77,9 @@ def _fetched_hours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def _record_runs(
-    extracts: DataFrame, schedule: DataFrame, tracking: history.Tracking, close_missing: bool = True
+    reloads: DataFrame, prepare: Callable[..., DataFrame], tracking: history.Tracking, close_missing: bool = True
 ) -> DataFrame:
-    target = fresh_table(extracts.sparkSession, "history")
-    for run_at in history.run_times(schedule):
+    extracts, target = prepare(reloads, within=["run_at"]), fresh_table(reloads.sparkSession, "history")
+    for run_at in history.run_times(reloads):
         advance_history(target, history.extract_of(extracts, run_at), tracking, run_at, close_missing)
     return target.read(or_empty=history.versions_schema(extracts.drop("run_at"))).drop(*history.BOOKKEEPING)
