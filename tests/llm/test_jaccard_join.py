@@ -79,6 +79,24 @@ def test_the_groups_of_a_large_family_do_not_meet_in_pairs(spark, monkeypatch):
     assert {component for _, component in classes[:3_000]} == {0} and n_pairs < 10 * n_groups and n_groups > 200
 
 
+def test_groups_of_unlike_texts_are_read_back_in_small_pieces(spark, monkeypatch):
+    def measuring(matrix, groups, find=GroupMatrix.links_within):
+        for footer in map(pq.read_metadata, groups.inputFiles()):
+            for row_group in footer.to_dict()["row_groups"]:
+                n_values.append(sum(column["num_values"] for column in row_group["columns"]))
+        return find(matrix, groups)
+
+    # The notice with the smallest hash leads all the texts, so it fills groups with texts that share nothing else.
+    chance, n_values, notices = random.Random(6), [], [f"this is notice {index}" for index in range(100_000)]
+    notice = notices[np.concatenate(shingle_sets(pa.array(notices), 4)).argmin()]
+    bodies = [prose(chance, 2_000) for _ in range(600)]
+    texts = [f"{notice} {body}{ending}" for body in bodies for ending in ("", " again")]
+    monkeypatch.setattr(GroupMatrix, "links_within", measuring)
+    classes = rows_of(similar_documents(corpus(spark, texts), 4, 0.85), "doc_id", "component_id")
+    assert classes == [(index, index - index % 2) for index in range(len(texts))]
+    assert 2_000_000 < sum(n_values) < 5_000_000 and max(n_values) < 700_000
+
+
 def test_a_tie_links_and_untidy_rows_change_nothing(spark):
     words = [f"w{index}" for index in range(20)]
     long = prose(random.Random(0), 200_000)
