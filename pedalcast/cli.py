@@ -112,7 +112,7 @@ def train_demand(spark: SparkSession, args: Arguments) -> None:
 
 def describe(spark: SparkSession, args: Arguments) -> None:
     """List the columns of all published tables, with their types and nulls."""
-    _deliver(catalog.describe_tables(Warehouse(spark, args.warehouse)), args)
+    _deliver(catalog.describe_tables(Warehouse(catalog.catalog_session(spark), args.warehouse)), args)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:

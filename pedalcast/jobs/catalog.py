@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast import schemas
@@ -12,6 +12,16 @@ from pedalcast.operators.quality import not_null_report
 from pedalcast.sources.warehouse import Layer, Warehouse, view_name
 
 
+def catalog_session(spark: SparkSession) -> SparkSession:
+    """A new session for `describe_tables`, in which Spark takes plain counts from the footers of Parquet files."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    # Only Spark's newer Parquet reader can do that.
+    older_readers = session.conf.get("spark.sql.sources.useV1SourceList").split(",")
+    session.conf.set("spark.sql.sources.useV1SourceList", ",".join(name for name in older_readers if name != "parquet"))
+    return session
+
+
 def describe_tables(warehouse: Warehouse) -> DataFrame:
     """One row per published table and column, with its type and nulls. The bookkeeping of histories is left out."""
     spark = warehouse.spark

@@ -52,9 +52,12 @@ def replace_history(target: Table, versions: DataFrame, identity: Sequence[str])
     draft.publish(**counts)
 
 
-def rebuild_current_weather_history(landing: Landing, target: Table) -> None:
-    """Replace the history of current weather by a replay of all landed polls."""
-    observed = materialize(polls.accepted(polls.parse(landing.read(schemas.POLLS))))
+def rebuild_current_weather_history(landing: Landing, target: Table, parsed: DataFrame | None = None) -> None:
+    """Replace the history of current weather by a replay of all landed polls. Pass them `parsed` if they are cached."""
+    if parsed is None:
+        observed = materialize(polls.accepted(polls.parse(landing.read(schemas.POLLS))))
+    else:
+        observed = polls.accepted(parsed)
     replace_history(target, polls.versions(observed), ["poll_seq"])
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
 from typing import Any
@@ -73,10 +73,12 @@ def refresh_places(fetches: DataFrame, target: Table) -> None:
             target.replace(fresh.unionByName(kept), **run_note(run_at))
 
 
-def ingest_observations(landing: Landing, target: Table) -> None:
-    """Replace `target` by one row for each usable landed poll."""
+def ingest_observations(landing: Landing, target: Table, then: Callable[[DataFrame], None] | None = None) -> None:
+    """Replace `target` by one row for each usable landed poll. `then` gets the parsed polls while they are cached."""
     with parsed_polls(landing.read(schemas.POLLS), target) as parsed:
         target.replace(polls.accepted(parsed).drop("polled_at"))
+        if then:
+            then(parsed)
 
 
 def ingest_documents(landing: Landing, places: DataFrame, target: Table) -> LoadReport:

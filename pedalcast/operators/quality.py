@@ -6,9 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalcast.functions.labels import any_of
 
+# The types whose nulls a Parquet footer always counts. It omits that count for a column with very long texts.
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
+
 
 class CheckFailed(ValueError):
     """The data breaks a rule that its table promises."""
@@ -16,9 +20,9 @@ class CheckFailed(ValueError):
 
 def not_null_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per checked column, from a single pass: `n_rows`, the `failures` among them and whether it `passed`."""
-    nulls = F.map_from_arrays(F.lit(list(columns)), F.array(*(F.count_if(F.isnull(f"`{name}`")) for name in columns)))
+    nulls = F.map_from_arrays(F.lit(list(columns)), F.array(*(_count_nulls(rows, name) for name in columns)))
     return (
-        rows.agg(F.count("*").alias("n_rows"), nulls.alias("nulls"))
+        rows.agg(_count("*").alias("n_rows"), nulls.alias("nulls"))
         .select("n_rows", F.explode("nulls").alias("column_name", "failures"))
         .select("column_name", "n_rows", "failures", (F.col("failures") == 0).alias("passed"))
     )
@@ -35,3 +39,15 @@ def require_primary_key(rows: DataFrame, keys: Sequence[str]) -> None:
     violations = key_violations(rows, keys).count()
     if violations:
         raise CheckFailed(f"{violations} values of the key ({', '.join(keys)}) are repeated or null")
+
+
+def _count_nulls(rows: DataFrame, name: str) -> Column:
+    """Spark can take a plain count from footers, but reads the rows for a conditional one."""
+    if isinstance(rows.schema[name].dataType, _FIXED_WIDTH):
+        return _count("*") - _count(f"`{name}`")
+    return F.count_if(F.isnull(f"`{name}`"))
+
+
+def _count(column: str) -> Column:
+    """A count from footers is null if no file has a row. Spark would drop a `coalesce` of a count as needless."""
+    return F.greatest(F.count(column), F.lit(0))

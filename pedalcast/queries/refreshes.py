@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pedalcast import schemas
 from pedalcast.functions.times import time_literal
 from pedalcast.jobs import analytics
-from pedalcast.jobs.catalog import describe_tables
+from pedalcast.jobs.catalog import catalog_session, describe_tables
 from pedalcast.jobs.daily import refresh_raw_layer
 from pedalcast.jobs.history import rebuild_current_weather_history, replace_history
 from pedalcast.jobs.rides import transform_rides
@@ -56,18 +56,20 @@ def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         versions = history.rebuild(prepare(reloads, within=["run_at"]), tracking, history.schedule_of(reloads))
         replace_history(snapshot(f"{name}_history"), versions, tracking.keys)
 
+    def rebuild_current(parsed: DataFrame) -> None:
+        rebuild_current_weather_history(data.landing("weather_polls"), snapshot("weather_current_history"), parsed)
+
     run_together(
         spark,
         partial(transform_rides, data.table("rides_raw"), raw("rides")),
         partial(ingest_hourly_weather, data.landing("hourly_payloads"), raw("weather_hourly")),
-        partial(ingest_observations, data.landing("weather_polls"), raw("weather_current")),
+        partial(ingest_observations, data.landing("weather_polls"), raw("weather_current"), then=rebuild_current),
         partial(rebuild, "rides", data.table("ride_reloads"), rides.clean),
         partial(rebuild, "weather_hourly", data.table("hourly_reloads"), hourly.hourly_weather),
-        partial(rebuild_current_weather_history, data.landing("weather_polls"), snapshot("weather_current_history")),
     )
     analytics.build_monthly_summary(warehouse)
     analytics.build_comfort(warehouse)
-    return describe_tables(Warehouse(spark.newSession(), warehouse.root))
+    return describe_tables(Warehouse(catalog_session(spark), warehouse.root))
 
 
 def ride_summary_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
