@@ -62,6 +62,17 @@ def latest_hours(payloads: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return keep_latest(complete_rows(payloads, within), ["place_id", "date", *within], "payload_id")
 
 
+def without_revised(hours: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Keep the last response's row of each hour, among stacked tables that each have an hour at most once.
+
+    If the rows are already partitioned by `within`, this and `with_derived_columns` share one sort and shuffle nothing.
+    """
+    day, turn = [*within, "place_id", F.col("date").cast("date")], ["date", "payload_id"]
+    is_revised = F.lead("date").over(Window.partitionBy(*day).orderBy(*turn)).eqNullSafe(F.col("date"))
+    marked = hours.sortWithinPartitions(*day, *turn).withColumn("_is_revised", is_revised)
+    return marked.where(~F.col("_is_revised")).drop("_is_revised")
+
+
 def with_derived_columns(hours: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the calendar fields and the extremes of each place's UTC day."""
     day = Window.partitionBy(*within, "place_id", F.col("date").cast("date"))

@@ -21,8 +21,8 @@ from pedalcast.operators.columns import no_rows
 from pedalcast.sources.folders import Folder
 from pedalcast.sources.formats import PARQUET, FileFormat
 
+PART_COLUMN = "part"
 _WHOLE = "whole"
-_PART_COLUMN = "part"
 
 
 class SchemaMismatch(ValueError):
@@ -102,18 +102,22 @@ class Table:
         rows = self._fitted(rows, self.schema, base.schema)
         return Draft(self, base.followed_by(rows.schema, {**base.parts, name: self._write(rows)}))
 
-    def draft_parts(self, replaced: Collection[str], rows: DataFrame, part: Column) -> Draft:
-        """Write rows to take the place of some parts, each in the part that `part` names. Other parts stay."""
+    def draft_parts(self, replaced: Collection[str], rows: DataFrame, part: Column | None = None) -> Draft:
+        """Write rows to take the place of some parts, each in the part that `part` names. Other parts stay.
+
+        Without `part`, the rows bring that name in `PART_COLUMN`, and are not sorted again if they are in its order.
+        """
         base = self.version()
-        rows = self._fitted(rows, self.schema, base.schema)
-        path = self._write(rows.withColumn(_PART_COLUMN, part), _PART_COLUMN)
-        prefix = f"{_PART_COLUMN}="
+        schema = self._fitted(rows.drop(PART_COLUMN) if part is None else rows, self.schema, base.schema).schema
+        parted = rows if part is None else rows.withColumn(PART_COLUMN, part)
+        path = self._write(parted.select(*(f"`{name}`" for name in schema.names), PART_COLUMN), PART_COLUMN)
+        prefix = f"{PART_COLUMN}="
         folders = [name for name in self._folder(path).names() if name.startswith(prefix)]
         written = {name.removeprefix(prefix): f"{path}/{name}" for name in folders}
         kept = {name: folder for name, folder in base.parts.items() if name not in replaced}
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows belong to parts that are not being replaced: {clashes}")
-        return Draft(self, base.followed_by(rows.schema, kept | written))
+        return Draft(self, base.followed_by(schema, kept | written))
 
     def companion(self, name: str) -> Table:
         """A Parquet table kept with this one, such as a report about its load or the state of its stream."""

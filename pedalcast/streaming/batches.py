@@ -10,6 +10,7 @@ published with the batch's name and skipped if the table already carries it.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -19,11 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pedalcast.functions.times import month_number
 from pedalcast.sources.folders import Folder
-from pedalcast.sources.tables import Draft, Table
+from pedalcast.sources.tables import PART_COLUMN, Draft, Table
 
 POLL_INTERVAL = "30 minutes"
 
+# The columns that `gather_months` adds. A window within them needs no shuffle of its own.
+GATHERED_BY = (PART_COLUMN, "_task")
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -78,7 +83,7 @@ def month_part(time: Column) -> Column:
 
 def bucket_count(table: Table) -> int:
     """Into how many buckets a table's places or ids are hashed: the session's shuffle partitions at its first batch."""
-    return table.note("n_buckets") or int(table.spark.conf.get("spark.sql.shuffle.partitions"))
+    return table.note("n_buckets") or _shuffle_partitions(table)
 
 
 def place_part(table: Table, *periods: Column) -> Column:
@@ -91,11 +96,33 @@ def touched_parts(rows: DataFrame, part: Column) -> list[str]:
     return rows.agg(F.collect_set(part)).first()[0]
 
 
+def gather_months(table: Table, rows: DataFrame, time: Column) -> DataFrame:
+    """Shuffle rows to the tasks that will write them, for a table with a part per bucket of places and month.
+
+    Parts are dealt out in turn, since hashing the few of one month would give some tasks several. If the session has
+    more shuffle partitions than the table has buckets, each part is split by place.
+    """
+    n_buckets = bucket_count(table)
+    n_tasks = n_buckets * math.ceil(_shuffle_partitions(table) / n_buckets)
+    task = F.pmod(F.xxhash64("place_id"), F.lit(n_tasks)).cast("int") + month_number(F.year(time), F.month(time))
+    gathered = rows.withColumn("_task", task).repartitionById(n_tasks, "_task")
+    return gathered.withColumn(PART_COLUMN, place_part(table, month_part(time)))
+
+
 def redraft(
     table: Table, schema: StructType, names: list[str], part: Column, update: Callable[[DataFrame], DataFrame]
 ) -> Draft:
-    """Rewrite some parts of a table as `update` of their rows. The other parts are neither read nor written."""
-    updated = update(table.read(names, or_empty=schema)).select(*schema.names)
+    """Rewrite some parts of a table as `update` of their rows. The other parts are neither read nor written.
+
+    An update that has gathered its rows by part returns them with `PART_COLUMN`, and they are written as they lie.
+    """
+    updated = update(table.read(names, or_empty=schema))
+    if PART_COLUMN in updated.columns:
+        return table.draft_parts(names, updated.select(*schema.names, PART_COLUMN))
     # Rebalancing gives each part a few files of even size, and splits a large part over many tasks.
-    clustered = updated.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
+    clustered = updated.select(*schema.names).withColumn("_part", part).hint("rebalance", "_part").drop("_part")
     return table.draft_parts(names, clustered, part)
+
+
+def _shuffle_partitions(table: Table) -> int:
+    return int(table.spark.conf.get("spark.sql.shuffle.partitions"))

@@ -28,9 +28,11 @@ from pedalcast.sources.landing import Landing
 from pedalcast.sources.tables import Table
 from pedalcast.sources.warehouse import Warehouse
 from pedalcast.streaming.batches import (
+    GATHERED_BY,
     POLL_INTERVAL,
     Batch,
     day_part,
+    gather_months,
     month_part,
     place_part,
     redraft,
@@ -164,8 +166,10 @@ def keep_hourly_weather(
         arrived = hourly.complete_rows(batch.rows)
 
         def merged(stored: DataFrame) -> DataFrame:
-            stacked = arrived.unionByName(stored.select(*arrived.columns))
-            return hourly.with_derived_columns(keep_latest(stacked, _PLACE_AND_DATE, "payload_id"))
+            # Only the batch can repeat an hour. Its copies collapse first, so stored rows need just one shuffle.
+            stacked = keep_latest(arrived, _PLACE_AND_DATE, "payload_id").unionByName(stored.select(*arrived.columns))
+            gathered = gather_months(target, stacked, F.col("date"))
+            return hourly.with_derived_columns(hourly.without_revised(gathered, GATHERED_BY), GATHERED_BY)
 
         batch.publish(redraft(target, schemas.MERGED_HOURLY_WEATHER, touched_parts(arrived, part), part, merged))
 

@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,10 +16,12 @@ from pedalcast.operators.history import BOOKKEEPING
 from pedalcast.plans import demand, hourly, polls, ridership
 from pedalcast.sources.formats import CSV, JSON_LINES, ZIP_FILES
 from pedalcast.sources.landing import Landing
+from pedalcast.sources.tables import PART_COLUMN, Table
 from pedalcast.streaming import rides, weather
+from pedalcast.streaming.batches import gather_months
 from pedalcast.streaming.replay import replay
 from tests.builders import START, archive, at, cleaned, csv_text, document, frame, payload, place, poll, raw_ride
-from tests.compare import moved_columns, rows_of
+from tests.compare import largest_task, moved_columns, physical_plan, rows_of
 from tests.faults import stopping_once_after_each_table
 
 
@@ -233,6 +236,41 @@ def test_one_places_batch_leaves_the_files_of_other_buckets_alone(feed, table, s
     assert len(before) > 3 and len(table.version().parts.items() - before.items()) == 1
 
 
+def test_stored_hours_are_shuffled_and_sorted_once_in_a_merge(feed, table):
+    merge = partial(feed, weather.keep_hourly_weather, table, schemas.HOURLY_PAYLOADS)
+    merge([payload(1, "2024-05-06", [50, 60])])
+    with patch.object(Table, "_save", autospec=True, side_effect=Table._save) as save:
+        merge([payload(2, "2024-05-06", [70])])
+    # The writer sorts by part unless the rows are in that order.
+    plan = physical_plan(save.call_args.args[1].sortWithinPartitions(PART_COLUMN))
+    of_all_rows, of_one_side = plan.split("Union", 1)
+    assert (of_all_rows.count("Exchange"), of_all_rows.count("Sort [")) == (1, 1)
+    assert "partial_max_by" in of_one_side
+
+
+def test_repeated_late_and_placeless_responses_merge_as_in_one_batch(spark, feed, table):
+    hours = partial(payload, start="2024-01-31 22:00")
+    waves = [
+        [hours(9, temps=[])],
+        [hours(5, temps=[10, 30, 50])] * 2 + [hours(6, temps=[1, 2], place_id=None)],
+        [hours(5, temps=[10, 30, 50]), hours(2, temps=[99, 99, 99, 40]), hours(7, temps=[3, None], place_id=None)],
+        [hours(None, temps=[77] * 5), hours(8, temps=[float("nan"), 5])],
+    ]
+    for wave in waves:
+        feed(weather.keep_hourly_weather, table, schemas.HOURLY_PAYLOADS, wave)
+    expected = hourly.with_derived_columns(hourly.latest_hours(frame(spark, schemas.HOURLY_PAYLOADS, sum(waves, []))))
+    assert rows_of(table.read()) == rows_of(expected, *schemas.MERGED_HOURLY_WEATHER.names)
+    assert rows_of(table.read(), "payload_id") == [(None,), (2,), (5,), (5,), (6,), (7,), (8,)]
+
+
+@pytest.mark.parametrize("n_buckets", [2, 8])
+@pytest.mark.parametrize(("place_id", "month"), [("id", "0"), ("1L", "id % 24")], ids=["one month", "one place"])
+def test_gathered_months_are_spread_over_all_shuffle_partitions(spark, table, n_buckets, place_id, month):
+    table.replace(spark.range(1), n_buckets=n_buckets)
+    rows = spark.range(2400).selectExpr(f"{place_id} AS place_id", f"add_months(DATE'2024-01-01', {month}) AS date")
+    assert largest_task(gather_months(table, rows, F.col("date"))) < 1.2 * 2400 / 8
+
+
 def test_only_the_batch_is_shuffled_to_meet_the_ledger(spark, feed, table, without_broadcasts):
     for wave in RIDE_WAVES[:2]:
         feed(rides.keep_monthly_summary, table, schemas.RIDE_EXTRACT, wave)
