stream_ridership_by_comfort: read only a batch's months of weather

Symptom: Every batch of rides scanned the whole weather history and shuffled its measures, only to derive the same comfort index again.
Evidence: Each of three batches read all 3,510,626 stored hours, 45% of the 23,373,911 rows read; the filter on their time skipped nothing.
Fix: Store each hour's comfort index once, in files ordered by month, and filter on the batch's months so that Parquet skips the other pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3814 -> 3209 s, shuffle 3.86 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.94 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 13235 -> 4815 s, shuffle 27.96 -> 21.26 GB, spill 4.62 -> 3.42 GB, read 20.01 -> 17.89 GB, longest task 101 -> 39 s, peak JVM execution memory of a task 1376 -> 1107 MB; with hot keys, at 1 GB of input CPU 3200 -> 1173 s, shuffle 3.13 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.88 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -25,14 +25,23 @@ def with_weather_hour(rides: DataFrame, places: DataFrame) -> DataFrame:
     return converted.withColumn("weather_hour", floor_to_hour(F.col("started_utc")))
 
 
-def with_weather(rides: DataFrame, hours: DataFrame, places: DataFrame) -> DataFrame:
-    """Add the measures and `comfort_index` of the hour in which each ride started; null without such an hour."""
+def with_rating(weather: DataFrame) -> DataFrame:
+    """Add the `comfort_index` that rides get from an hour's measures; null without a temperature."""
+    return weather.withColumn("comfort_index", F.when(F.isnotnull("temp"), comfort_index()))
+
+
+def with_weather(rides: DataFrame, hours: DataFrame, places: DataFrame, rated: bool = False) -> DataFrame:
+    """Add the measures and `comfort_index` of the hour in which each ride started; null without such an hour.
+
+    Hours that are `rated` already, by `with_rating`, need no measures and give only their index.
+    """
+    carried = ["comfort_index"] if rated else MEASURES
     # The join is on a key of its own, so that both sides come straight from a shuffle. Only then can adaptive
     # execution split a crowded hour, or the null hour of a place without a zone.
-    weather = hours.select("place_id", to_epoch(F.col("date")).alias("_hour"), *MEASURES)
+    weather = hours.select("place_id", to_epoch(F.col("date")).alias("_hour"), *carried)
     timed = with_weather_hour(rides, places).withColumn("_hour", to_epoch(F.col("weather_hour")))
     joined = timed.join(weather.hint("merge"), ["place_id", "_hour"], "left").drop("_hour")
-    return joined.withColumn("comfort_index", F.when(F.isnotnull("temp"), comfort_index()))
+    return joined if rated else with_rating(joined)
 
 
 def with_latest_observation(rides: DataFrame, observations: DataFrame, max_age_minutes: int = 60) -> DataFrame:

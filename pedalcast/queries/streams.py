@@ -100,7 +100,7 @@ def stream_ride_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_ridership_by_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's daily rides by comfort index, kept current as rides arrive."""
     data, target = DataFolder(spark, data_dir), fresh_table(spark, "daily_rides_by_comfort")
-    stream = partial(rides.keep_rides_by_comfort, materialize(data.hours()), data.table("places"))
+    stream = partial(rides.keep_rides_by_comfort, rides.stored_comfort(data.hours()), data.table("places"))
     _replay(data, "rides_raw", stream, target)
     return target.read(or_empty=schemas.DAILY_RIDES_BY_COMFORT)
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalcast import schemas
+from pedalcast.functions.times import month_number
 from pedalcast.jobs.rides import report_skipped_archives
 from pedalcast.operators.merge import add_totals, ledger_entries
 from pedalcast.plans import archives, demand, ridership, rides
@@ -95,11 +96,15 @@ def keep_rides_by_comfort(
     checkpoint: str,
     interval: str | None = POLL_INTERVAL,
 ) -> StreamingQuery:
-    """Keep each place's daily ride counts by the comfort index of the stored `hours` in which the rides started."""
+    """Keep each place's daily ride counts by the comfort index of the stored `hours` in which the rides started.
+
+    Every batch scans a plain table of hours in full. Of their `stored_comfort`, it reads only the months of its rides.
+    """
     keys, part = ["place_id", "ride_day", "comfort_index"], place_part(target, F.year("ride_day"))
+    comfort = hours if "_month" in hours.columns else _hourly_comfort(hours)
 
     def with_comfort(arrivals: DataFrame) -> DataFrame:
-        enriched = demand.with_weather(arrivals, _hours_around(arrivals, hours), places)
+        enriched = demand.with_weather(arrivals, _hours_around(arrivals, comfort), places, rated=True)
         dated = enriched.withColumn("ride_day", F.col("started_at").cast("date"))
         return dated.select("ride_id", "copies", "member_casual", *keys)
 
@@ -118,6 +123,11 @@ def keep_rides_by_comfort(
     return start(landing.stream(schemas.RIDE_EXTRACT), apply, checkpoint, interval)
 
 
+def stored_comfort(hours: DataFrame) -> DataFrame:
+    """Compute each hour's comfort index once, into files in order of `_month`, so that a filter on it skips pages."""
+    return materialize(_hourly_comfort(hours).sortWithinPartitions("_month"))
+
+
 def ledger_of(target: Table) -> BucketedTable:
     """The ledger of the stream that keeps a table."""
     plain = target.companion("ledger")
@@ -129,17 +139,26 @@ def entries_about(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
     return ledger.join(arrivals.select("ride_id").hint("shuffle_hash"), "ride_id", "left_semi")
 
 
+def _hourly_comfort(hours: DataFrame) -> DataFrame:
+    return demand.with_rating(hours).select("place_id", "date", "comfort_index", _month(F.col("date")).alias("_month"))
+
+
 def _hours_around(arrivals: DataFrame, hours: DataFrame) -> DataFrame:
-    """The hours of the places and days that a batch's rides can fall into. Their span is pushed down to the files."""
+    """The hours of the places and days that a batch's rides can fall into. Only `_month` is pushed to the files."""
     started = F.col("started_at").cast("date")
     # No time zone is a whole day from UTC.
     days = arrivals.select("place_id", F.explode(F.sequence(started - 1, started + 1)).alias("_day")).distinct()
-    days, (first, last) = materialize_measuring(days, F.struct(F.min("_day"), F.max("_day") + 1))
+    extent = F.struct(F.min("_day"), F.max("_day") + 1, F.collect_set(_month(F.col("_day"))))
+    days, (first, last, months) = materialize_measuring(days, extent)
     spanned = hours.where(F.col("date").between(*(F.lit(day).cast("timestamp_ntz") for day in (first, last))))
-    dated = spanned.withColumn("_day", F.col("date").cast("date"))
+    dated = spanned.where(F.col("_month").isin(months)).withColumn("_day", F.col("date").cast("date"))
     return dated.join(days, ["place_id", "_day"], "left_semi").drop("_day")
 
 
+def _month(time: Column) -> Column:
+    return month_number(F.year(time), F.month(time))
+
+
 def _complete_arrivals(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per id among a batch's complete rows, with its `copies` in the batch."""
     complete = rides.tally(raw).where(F.isnull("fault"))

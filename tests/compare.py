@@ -35,6 +35,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows a plan with one scan and no shuffle takes from its files."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def largest_task(rows: DataFrame) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 

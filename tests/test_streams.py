@@ -1,6 +1,7 @@
 """Each stream, stopped after every table it publishes and resumed, ends where the batch plan does."""
 
 import random
+import re
 from datetime import timedelta
 from functools import partial
 from unittest.mock import patch
@@ -21,7 +22,7 @@ from pedalcast.streaming import rides, weather
 from pedalcast.streaming.batches import gather_months
 from pedalcast.streaming.replay import replay
 from tests.builders import START, archive, at, cleaned, csv_text, document, frame, payload, place, poll, raw_ride
-from tests.compare import largest_task, moved_columns, physical_plan, rows_of
+from tests.compare import largest_task, moved_columns, physical_plan, rows_of, rows_scanned
 from tests.faults import stopping_once_after_each_table
 
 
@@ -271,6 +272,40 @@ def test_gathered_months_are_spread_over_all_shuffle_partitions(spark, table, n_
     assert largest_task(gather_months(table, rows, F.col("date"))) < 1.2 * 2400 / 8
 
 
+def test_a_batch_reads_only_the_comfort_of_its_months(spark, feed, table):
+    places = frame(spark, schemas.DATA_FOLDER["places"], [place()])
+    years = [payload(number, "2023-01-01", [50.0] * 24 * 730, place_id=number) for number in range(8)]
+    comfort = rides.stored_comfort(hourly.latest_hours(frame(spark, schemas.HOURLY_PAYLOADS, years)).coalesce(1))
+    with patch.object(demand, "with_weather", wraps=demand.with_weather) as join:
+        feed(partial(rides.keep_rides_by_comfort, comfort, places), table, schemas.RIDE_EXTRACT, [raw_ride("a")])
+    joined_hours, month = join.call_args.args[1], START.year * 12 + START.month - 1
+    assert re.search(rf"_month#\d+ = {month}", physical_plan(joined_hours))
+    assert rows_scanned(comfort.where(F.col("_month") == month)) < comfort.count() / 3
+    assert not set(joined_hours.columns) & set(schemas.MEASURES)
+    assert rows_of(table.read(), "comfort_index", "total_rides") == [(4, 1)]
+
+
+@pytest.mark.parametrize("stored", [False, True], ids=["plain hours", "stored comfort"])
+def test_odd_and_late_rides_get_the_comfort_that_one_batch_gives_them(spark, feed, table, stored):
+    zones = [place(1), place(2, tz_id="Pacific/Auckland"), place(3, tz_id=None)]
+    places = frame(spark, schemas.DATA_FOLDER["places"], zones)
+    wet = {"place_id": 1, "date": at("2024-05-06 12:00"), "temp": 50.0, "rain": 20.0}
+    changes = [{"temp": None}, {"place_id": None}, {"date": None}, {"date": at("2020-01-01 04:00")}]
+    changes += [{"place_id": 2, "date": at("2024-02-29 11:00"), "rain": None}]
+    hours = frame(spark, schemas.WEATHER, [wet | change for change in changes])
+    waves = [
+        [raw_ride("no temp"), raw_ride("no place", place_id=None), raw_ride("no zone", place_id=3), raw_ride("twice")],
+        [raw_ride(None), raw_ride("no time", started_at=None)],
+        [raw_ride("late", at("2019-12-31 23:30")), raw_ride("east", at("2024-03-01"), place_id=2), raw_ride("twice")],
+    ]
+    stream = partial(rides.keep_rides_by_comfort, rides.stored_comfort(hours) if stored else hours, places)
+    for wave in waves:
+        feed(stream, table, schemas.RIDE_EXTRACT, wave)
+    expected = demand.with_weather(cleaned(spark, sum(waves, [])), hours, places)
+    assert rows_of(table.read(), "place_id", "comfort_index") == rows_of(expected, "place_id", "comfort_index")
+    assert rows_of(table.read(), "comfort_index", "total_rides") == [(None, 1)] * 3 + [(3, 1), (4, 1)]
+
+
 def test_only_the_batch_is_shuffled_to_meet_the_ledger(spark, feed, table, without_broadcasts):
     for wave in RIDE_WAVES[:2]:
         feed(rides.keep_monthly_summary, table, schemas.RIDE_EXTRACT, wave)
